@@ -140,3 +140,139 @@ def latest_province_state(spark: SparkSession, base_dir: str) -> DataFrame:
 def repeated_crawls(spark: SparkSession, base_dir: str) -> DataFrame:
     """Provinces reported more than once for a crawl date, and whether they differ."""
     return C.repeated_crawls(_provinces(spark, base_dir))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) stating what the jobs above return, over the
+# input tables registered as views under their names.  Tests compare each job
+# with its statement; they are written independently of the Spark code.
+
+_INT_FIELDS = ["currentConfirmedCount", "confirmedCount", "suspectedCount", "curedCount",
+               "deadCount", "locationId", "pid"]
+_TEXT_FIELDS = ["provinceName", "provinceShortName", "cityName", "statisticsData", "datetime"]
+_COUNTERS = _INT_FIELDS[:5]
+
+
+def _is_int(raw: str) -> str:
+    return f"coalesce(regexp_full_match({raw}, '-?[0-9]+') AND TRY_CAST({raw} AS BIGINT) IS NOT NULL, false)"
+
+
+# Every distinct case message, parsed, with its reject reason (null when valid).
+CASE_PARSE_SQL = (
+    "case_msg AS (SELECT topic, \"partition\", \"offset\", \"timestamp\", "
+    "CASE WHEN value IS NULL THEN NULL ELSE decode(value) END AS txt "
+    "FROM (SELECT DISTINCT ON (topic, \"partition\", \"offset\") * FROM case_messages)), "
+    "case_obj AS (SELECT *, coalesce(CASE WHEN json_valid(txt) THEN json_type(txt) = 'OBJECT' END, false) AS is_obj "
+    "FROM case_msg), "
+    "case_raw AS (SELECT topic, \"partition\", \"offset\", \"timestamp\", txt, is_obj, "
+    + ", ".join(f"CASE WHEN is_obj THEN json_extract_string(txt, '$.{f}') END AS {f}"
+                for f in _TEXT_FIELDS + _INT_FIELDS)
+    + " FROM case_obj), "
+    "case_parsed AS (SELECT *, CASE WHEN txt IS NULL OR length(txt) = 0 THEN 'null' "
+    "WHEN NOT is_obj THEN 'not_json' "
+    "WHEN " + " OR ".join(f"({f} IS NOT NULL AND NOT {_is_int(f)})" for f in _INT_FIELDS)
+    + " THEN 'bad_number' END AS reason FROM case_raw), "
+    "records AS (SELECT topic, \"partition\", \"offset\", \"timestamp\", provinceName, provinceShortName, cityName, "
+    + ", ".join(f"coalesce(TRY_CAST({f} AS BIGINT), 0) AS {f}" for f in _INT_FIELDS)
+    + ", statisticsData, datetime FROM case_parsed WHERE reason IS NULL), "
+    "provinces AS (SELECT * FROM records WHERE statisticsData IS NOT NULL), "
+    "cities AS (SELECT * FROM records WHERE statisticsData IS NULL)"
+)
+
+# History points of every distinct province message.
+HISTORY_POINTS_SQL = (
+    "hist AS (SELECT topic, \"partition\", \"offset\", \"timestamp\", datetime, provinceShortName, locationId, "
+    "CASE WHEN json_valid(statisticsData) THEN (CASE WHEN json_type(statisticsData) = 'ARRAY' "
+    "THEN json_extract(statisticsData, '$[*]') END) END AS arr FROM provinces), "
+    "hist_el AS (SELECT topic, \"partition\", \"offset\", \"timestamp\", datetime, provinceShortName, locationId, "
+    "unnest(arr) AS el, generate_subscripts(arr, 1) - 1 AS pos FROM hist WHERE arr IS NOT NULL), "
+    "points AS (SELECT topic, \"partition\", \"offset\", \"timestamp\", CAST(pos AS INTEGER) AS pos, datetime, "
+    "provinceShortName, locationId, json_extract_string(el, '$.dateId') AS dateId, "
+    + ", ".join(f"coalesce(CASE WHEN {_is_int(f'json_extract_string(el, {chr(39)}$.{f}{chr(39)})')} "
+                f"THEN TRY_CAST(json_extract_string(el, '$.{f}') AS BIGINT) END, 0) AS {f}"
+                for f in _COUNTERS + ["confirmedIncr", "currentConfirmedIncr", "curedIncr",
+                                      "suspectedCountIncr", "deadIncr"])
+    + " FROM hist_el WHERE json_type(el) = 'OBJECT' AND json_extract_string(el, '$.dateId') IS NOT NULL)"
+)
+
+_SUMS = ", ".join(f"CAST(sum({c}) AS BIGINT) AS {c}" for c in _COUNTERS)
+_TREND = ", ".join(f"CAST(sum({c}) AS BIGINT) AS {c}"
+                   for c in ["confirmedIncr", "confirmedCount", "suspectedCount", "curedCount", "deadCount"])
+
+DECODE_CASE_MESSAGES_SQL = f"WITH {CASE_PARSE_SQL} SELECT * FROM records"
+CASE_MESSAGE_REJECTS_SQL = (f"WITH {CASE_PARSE_SQL} SELECT topic, \"partition\", \"offset\", \"timestamp\", "
+                            "txt AS value, reason FROM case_parsed WHERE reason IS NOT NULL")
+PROVINCE_RECORDS_SQL = f"WITH {CASE_PARSE_SQL} SELECT * EXCLUDE (cityName, pid) FROM provinces"
+CITY_RECORDS_SQL = f"WITH {CASE_PARSE_SQL} SELECT * EXCLUDE (statisticsData) FROM cities"
+NATIONAL_SUMMARY_SQL = (
+    f"WITH {CASE_PARSE_SQL}, latest AS (SELECT * FROM provinces QUALIFY row_number() OVER ("
+    "PARTITION BY datetime, locationId ORDER BY \"timestamp\" DESC, \"partition\" DESC, \"offset\" DESC) = 1) "
+    f"SELECT datetime, {_SUMS} FROM latest GROUP BY datetime")
+NATIONAL_SUMMARY_RAW_SQL = f"WITH {CASE_PARSE_SQL} SELECT datetime, {_SUMS} FROM provinces GROUP BY datetime"
+EXPLODE_HISTORY_SQL = f"WITH {CASE_PARSE_SQL}, {HISTORY_POINTS_SQL} SELECT * EXCLUDE (\"timestamp\") FROM points"
+_KEPT_POINTS = (
+    "kept AS (SELECT * FROM points QUALIFY row_number() OVER (PARTITION BY locationId, dateId "
+    "ORDER BY datetime DESC NULLS LAST, \"timestamp\" DESC, \"partition\" DESC, \"offset\" DESC, pos DESC) = 1)")
+NATIONAL_TREND_SQL = (f"WITH {CASE_PARSE_SQL}, {HISTORY_POINTS_SQL}, {_KEPT_POINTS} "
+                      f"SELECT dateId, {_TREND} FROM kept GROUP BY dateId")
+NATIONAL_TREND_RAW_SQL = (f"WITH {CASE_PARSE_SQL}, {HISTORY_POINTS_SQL} "
+                          f"SELECT dateId, {_TREND} FROM points GROUP BY dateId")
+PROVINCE_DAILY_SERIES_SQL = (
+    f"WITH {CASE_PARSE_SQL}, {HISTORY_POINTS_SQL}, {_KEPT_POINTS} "
+    "SELECT locationId, dateId, provinceShortName, currentConfirmedCount, confirmedCount, suspectedCount, "
+    "curedCount, deadCount, confirmedIncr, currentConfirmedIncr, curedIncr, suspectedCountIncr, deadIncr FROM kept")
+HISTORY_INCREMENT_CHECK_SQL = (
+    f"WITH {CASE_PARSE_SQL}, {HISTORY_POINTS_SQL}, {_KEPT_POINTS}, "
+    "lagged AS (SELECT locationId, dateId, confirmedIncr, "
+    "lag(dateId) OVER (PARTITION BY locationId ORDER BY dateId) AS prev_dateId, "
+    "confirmedCount - lag(confirmedCount) OVER (PARTITION BY locationId ORDER BY dateId) AS derived FROM kept) "
+    "SELECT locationId, dateId, prev_dateId, confirmedIncr, derived FROM lagged "
+    "WHERE prev_dateId IS NOT NULL AND confirmedIncr <> derived")
+IMPORTED_RECORDS_SQL = (
+    f"WITH {CASE_PARSE_SQL} SELECT topic, \"partition\", \"offset\", \"timestamp\", provinceShortName, cityName, "
+    "confirmedCount, locationId, pid, datetime FROM cities WHERE contains(cityName, '境外输入')")
+_LATEST_CITIES = (
+    "kept_cities AS (SELECT * FROM cities WHERE cityName IS NOT NULL QUALIFY row_number() OVER ("
+    "PARTITION BY datetime, pid, cityName ORDER BY \"timestamp\" DESC, \"partition\" DESC, \"offset\" DESC) = 1)")
+IMPORTED_BY_PROVINCE_SQL = (
+    f"WITH {CASE_PARSE_SQL}, {_LATEST_CITIES} SELECT datetime, provinceShortName, pid, "
+    "CAST(sum(confirmedCount) AS BIGINT) AS confirmedCount FROM kept_cities "
+    "WHERE contains(cityName, '境外输入') GROUP BY datetime, provinceShortName, pid")
+IMPORTED_BY_PROVINCE_RAW_SQL = (
+    f"WITH {CASE_PARSE_SQL} SELECT datetime, provinceShortName, pid, "
+    "CAST(sum(confirmedCount) AS BIGINT) AS confirmedCount FROM cities "
+    "WHERE contains(cityName, '境外输入') GROUP BY datetime, provinceShortName, pid")
+PROVINCE_SNAPSHOT_SQL = (
+    f"WITH {CASE_PARSE_SQL} SELECT datetime, locationId, provinceShortName, "
+    + ", ".join(_COUNTERS) + " FROM provinces QUALIFY row_number() OVER (PARTITION BY datetime, locationId "
+    "ORDER BY \"timestamp\" DESC, \"partition\" DESC, \"offset\" DESC) = 1")
+CITY_SNAPSHOT_SQL = (
+    f"WITH {CASE_PARSE_SQL} SELECT datetime, provinceShortName, cityName, locationId, "
+    + ", ".join(_COUNTERS) + " FROM cities WHERE provinceShortName = '澜川' AND cityName IS NOT NULL "
+    "QUALIFY row_number() OVER (PARTITION BY datetime, provinceShortName, cityName "
+    "ORDER BY \"timestamp\" DESC, \"partition\" DESC, \"offset\" DESC) = 1")
+PROVINCE_FROM_CITIES_SQL = (
+    f"WITH {CASE_PARSE_SQL}, {_LATEST_CITIES} SELECT datetime, provinceShortName, "
+    "CAST(sum(confirmedCount) AS BIGINT) AS confirmedCount FROM kept_cities GROUP BY datetime, provinceShortName")
+PROVINCE_CITY_RECONCILIATION_SQL = (
+    f"WITH {CASE_PARSE_SQL}, {_LATEST_CITIES}, "
+    "snap AS (SELECT * FROM provinces QUALIFY row_number() OVER (PARTITION BY datetime, locationId "
+    "ORDER BY \"timestamp\" DESC, \"partition\" DESC, \"offset\" DESC) = 1), "
+    "sums AS (SELECT datetime, pid, CAST(sum(confirmedCount) AS BIGINT) AS from_cities FROM kept_cities "
+    "GROUP BY datetime, pid) "
+    "SELECT s.datetime, s.locationId, s.provinceShortName, s.confirmedCount AS reported, c.from_cities, "
+    "s.confirmedCount - c.from_cities AS gap FROM snap s LEFT JOIN sums c "
+    "ON s.datetime IS NOT DISTINCT FROM c.datetime AND s.locationId = c.pid")
+DAILY_COVERAGE_SQL = (
+    f"WITH {CASE_PARSE_SQL} SELECT datetime, "
+    "count(DISTINCT CASE WHEN statisticsData IS NOT NULL THEN locationId END) AS provinces, "
+    "count(DISTINCT CASE WHEN statisticsData IS NULL AND cityName IS NOT NULL THEN (pid, cityName) END) AS cities, "
+    "count(*) AS records FROM records GROUP BY datetime")
+LATEST_PROVINCE_STATE_SQL = (
+    f"WITH {CASE_PARSE_SQL} SELECT locationId, datetime, provinceName, provinceShortName, "
+    + ", ".join(_COUNTERS) + " FROM provinces QUALIFY row_number() OVER (PARTITION BY locationId "
+    "ORDER BY datetime DESC NULLS LAST, \"timestamp\" DESC, \"partition\" DESC, \"offset\" DESC) = 1")
+REPEATED_CRAWLS_SQL = (
+    f"WITH {CASE_PARSE_SQL} SELECT datetime, locationId, count(*) AS versions, min(\"timestamp\") AS first_ts, "
+    "max(\"timestamp\") AS last_ts, min(confirmedCount) <> max(confirmedCount) AS changed FROM provinces "
+    "GROUP BY datetime, locationId HAVING count(*) >= 2")

@@ -33,3 +33,18 @@ def top_imported(spark: SparkSession, base_dir: str, day: str = DEFAULT_DAY, k:
 def trend_view(spark: SparkSession, base_dir: str) -> DataFrame:
     """National trend with the dashboard's series labels."""
     return V.trend_view(P.national_trend(spark, base_dir))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) for the dashboard reads.
+
+HEADLINE_VIEW_SQL = "SELECT * FROM (" + P.NATIONAL_SUMMARY_SQL + ") WHERE datetime = '2022-04-15'"
+MAP_VIEW_SQL = ("SELECT provinceShortName AS name, confirmedCount AS value FROM ("
+                + P.PROVINCE_SNAPSHOT_SQL + ") WHERE datetime = '2022-04-15'")
+IMPORTED_RANKING_SQL = (
+    "SELECT CAST(row_number() OVER (ORDER BY confirmedCount DESC, datetime, provinceShortName, pid) AS INTEGER) "
+    "AS rank, datetime, provinceShortName, pid, confirmedCount FROM (" + P.IMPORTED_BY_PROVINCE_SQL + ")")
+TOP_IMPORTED_SQL = (
+    "SELECT CAST(row_number() OVER (ORDER BY confirmedCount DESC, provinceShortName, pid) AS INTEGER) AS rank, "
+    "provinceShortName AS name, confirmedCount AS value FROM (" + P.IMPORTED_BY_PROVINCE_SQL + ") "
+    "WHERE datetime = '2022-04-15' ORDER BY rank LIMIT 10")

@@ -91,3 +91,87 @@ def pending_supply_changes(spark: SparkSession, base_dir: str, groupid: str = AU
     """Per item, the signed change a restarted group still has to apply."""
     unread = resume_from_offsets(spark, base_dir, groupid)
     return S.supply_balance(S.signed_movements(D.movements(unread)))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) stating what the jobs above return, over the
+# input tables registered as views under their names.
+
+# Every distinct supply message, parsed, with its reject reason (null when valid).
+SUPPLY_PARSE_SQL = (
+    "sup_msg AS (SELECT topic, \"partition\", \"offset\", \"timestamp\", key, value, "
+    "CASE WHEN value IS NULL THEN NULL ELSE decode(value) END AS txt "
+    "FROM (SELECT DISTINCT ON (topic, \"partition\", \"offset\") * FROM supply_messages)), "
+    "sup_obj AS (SELECT *, coalesce(CASE WHEN json_valid(txt) THEN json_type(txt) = 'OBJECT' END, false) AS is_obj "
+    "FROM sup_msg), "
+    "sup_raw AS (SELECT *, CASE WHEN is_obj THEN json_type(txt, '$.name') END AS name_type, "
+    "CASE WHEN is_obj THEN json_extract_string(txt, '$.name') END AS name, "
+    "CASE WHEN is_obj THEN json_extract_string(txt, '$.from') END AS kind, "
+    "CASE WHEN is_obj THEN json_extract_string(txt, '$.count') END AS count_raw FROM sup_obj), "
+    "sup_parsed AS (SELECT *, CASE WHEN txt IS NULL OR length(txt) = 0 THEN 'null' "
+    "WHEN NOT is_obj THEN 'not_json' "
+    "WHEN name_type IS DISTINCT FROM 'VARCHAR' THEN 'no_name' "
+    "WHEN kind IS NULL OR kind NOT IN ('采购', '下拨', '捐赠', '消耗', '需求') THEN 'bad_kind' "
+    "WHEN count_raw IS NULL OR NOT regexp_full_match(count_raw, '-?[0-9]+') "
+    "OR TRY_CAST(count_raw AS BIGINT) IS NULL THEN 'bad_count' END AS reason FROM sup_raw), "
+    "moves AS (SELECT topic, \"partition\", \"offset\", \"timestamp\", name, kind, "
+    "CAST(count_raw AS BIGINT) AS quantity FROM sup_parsed WHERE reason IS NULL), "
+    "signed AS (SELECT topic, \"partition\", \"offset\", \"timestamp\", name, "
+    "CASE WHEN kind = '采购' THEN quantity ELSE 0 END AS cg, "
+    "CASE WHEN kind = '下拨' THEN quantity ELSE 0 END AS xb, "
+    "CASE WHEN kind = '捐赠' THEN quantity ELSE 0 END AS jz, "
+    "CASE WHEN kind = '消耗' THEN -quantity ELSE 0 END AS xh, "
+    "CASE WHEN kind = '需求' THEN -quantity ELSE 0 END AS xq FROM moves), "
+    "signed_kc AS (SELECT *, cg + xb + jz + xh + xq AS kc FROM signed), "
+    "balance AS (SELECT name, CAST(sum(cg) AS BIGINT) AS cg, CAST(sum(xb) AS BIGINT) AS xb, "
+    "CAST(sum(jz) AS BIGINT) AS jz, CAST(sum(xh) AS BIGINT) AS xh, CAST(sum(xq) AS BIGINT) AS xq, "
+    "CAST(sum(kc) AS BIGINT) AS kc FROM signed_kc GROUP BY name)"
+)
+
+_LATEST_COMMITS = (
+    "commits AS (SELECT topic, \"partition\", groupid, \"offset\", committed_at FROM offset_commits "
+    "QUALIFY row_number() OVER (PARTITION BY topic, \"partition\", groupid "
+    "ORDER BY committed_at DESC, \"offset\" DESC) = 1)")
+
+DECODE_SUPPLY_MESSAGES_SQL = f"WITH {SUPPLY_PARSE_SQL} SELECT * FROM moves"
+SUPPLY_MESSAGE_REJECTS_SQL = (f"WITH {SUPPLY_PARSE_SQL} SELECT topic, \"partition\", \"offset\", \"timestamp\", "
+                              "txt AS value, reason FROM sup_parsed WHERE reason IS NOT NULL")
+SIGNED_MOVEMENTS_SQL = f"WITH {SUPPLY_PARSE_SQL} SELECT * EXCLUDE (\"timestamp\") FROM signed_kc"
+SUPPLY_BALANCE_SQL = f"WITH {SUPPLY_PARSE_SQL} SELECT * FROM balance"
+SUPPLY_DEFICIT_ITEMS_SQL = (
+    f"WITH {SUPPLY_PARSE_SQL} SELECT CAST(row_number() OVER (ORDER BY kc, name) AS INTEGER) AS rank, "
+    "name, kc, -kc AS shortfall FROM balance WHERE kc < 0")
+SUPPLY_DAILY_MOVEMENTS_SQL = (
+    f"WITH {SUPPLY_PARSE_SQL} SELECT name, strftime(\"timestamp\" + INTERVAL 8 HOUR, '%Y-%m-%d') AS day, kind, "
+    "count(*) AS movements, CAST(sum(quantity) AS BIGINT) AS quantity FROM moves GROUP BY ALL")
+SUPPLY_BALANCE_BY_INTERVAL_SQL = (
+    f"WITH {SUPPLY_PARSE_SQL}, iv AS (SELECT name, "
+    "epoch_us(\"timestamp\") - (epoch_us(\"timestamp\") % 10000000) AS s, "
+    "sum(cg) AS cg, sum(xb) AS xb, sum(jz) AS jz, sum(xh) AS xh, sum(xq) AS xq, sum(kc) AS kc "
+    "FROM signed_kc GROUP BY ALL) "
+    "SELECT name, make_timestamp(s) AS interval_start, "
+    + ", ".join(f"CAST(sum({c}) OVER (PARTITION BY name ORDER BY s) AS BIGINT) AS {c}"
+                for c in ["cg", "xb", "jz", "xh", "xq", "kc"]) + " FROM iv")
+OFFSET_LEDGER_SQL = (
+    "SELECT topic, \"partition\", 'relief-balance' AS groupid, max(\"offset\") + 1 AS \"offset\" "
+    "FROM supply_messages GROUP BY topic, \"partition\"")
+LATEST_COMMITTED_OFFSETS_SQL = f"WITH {_LATEST_COMMITS} SELECT * FROM commits"
+RESUME_FROM_OFFSETS_SQL = (
+    f"WITH {_LATEST_COMMITS}, m AS (SELECT DISTINCT ON (topic, \"partition\", \"offset\") * FROM supply_messages) "
+    "SELECT m.topic, m.\"partition\", m.\"offset\", m.\"timestamp\", m.key, m.value FROM m "
+    "LEFT JOIN (SELECT * FROM commits WHERE groupid = 'relief-audit') c "
+    "ON m.topic = c.topic AND m.\"partition\" = c.\"partition\" "
+    "WHERE c.\"offset\" IS NULL OR m.\"offset\" >= c.\"offset\"")
+CONSUMER_LAG_SQL = (
+    f"WITH {_LATEST_COMMITS}, ends AS (SELECT topic, \"partition\", max(\"offset\") + 1 AS end_offset "
+    "FROM supply_messages GROUP BY ALL), d AS (SELECT DISTINCT topic, \"partition\", \"offset\" FROM supply_messages) "
+    "SELECT c.topic, c.\"partition\", c.groupid, c.\"offset\" AS committed, e.end_offset, "
+    "e.end_offset - c.\"offset\" AS lag, "
+    "(SELECT count(*) FROM d WHERE d.topic = c.topic AND d.\"partition\" = c.\"partition\" "
+    "AND d.\"offset\" >= c.\"offset\") AS pending "
+    "FROM commits c LEFT JOIN ends e ON c.topic = e.topic AND c.\"partition\" = e.\"partition\"")
+PENDING_SUPPLY_CHANGES_SQL = (
+    "WITH " + SUPPLY_PARSE_SQL.replace(
+        "FROM (SELECT DISTINCT ON (topic, \"partition\", \"offset\") * FROM supply_messages)",
+        "FROM (" + RESUME_FROM_OFFSETS_SQL + ")", 1)
+    + " SELECT * FROM balance")
