@@ -1,0 +1,866 @@
+"""Flatten one HTML document into element rows.
+
+This is the per-page helper behind ``page_elements``: Spark distributes the
+pages (``mapInPandas``) and this module turns one page into rows.  It follows
+the tree-construction rules of the HTML standard (scripting disabled) for the
+markup feed pages contain: the implied ``html``/``head``/``body`` elements,
+void elements, raw-text elements (``script``, ``style``, ``title``,
+``textarea``), paragraphs and list items closed by the next block,
+end tags that close everything inside them, and the reconstruction and
+adoption-agency rules for misnested formatting tags such as an unclosed
+``<b>``.  Table insertion modes and foreign (SVG/MathML) content are parsed as
+ordinary elements.
+"""
+
+from __future__ import annotations
+
+import html as _html
+import re
+
+ASCII_WS = "\t\n\f\r "
+_WS_RUN = re.compile(r"[\t\n\f\r ]+")
+
+VOID = {"area", "base", "basefont", "bgsound", "br", "col", "embed", "frame", "hr", "image",
+        "img", "input", "keygen", "link", "meta", "param", "source", "track", "wbr"}
+RAWTEXT = {"style", "xmp", "iframe", "noembed", "noframes"}
+RCDATA = {"title", "textarea"}
+FORMATTING = {"a", "b", "big", "code", "em", "font", "i", "nobr", "s", "small", "strike",
+              "strong", "tt", "u"}
+SPECIAL = {
+    "address", "applet", "area", "article", "aside", "base", "basefont", "bgsound", "blockquote",
+    "body", "br", "button", "caption", "center", "col", "colgroup", "dd", "details", "dir", "div",
+    "dl", "dt", "embed", "fieldset", "figcaption", "figure", "footer", "form", "frame", "frameset",
+    "h1", "h2", "h3", "h4", "h5", "h6", "head", "header", "hgroup", "hr", "html", "iframe", "img",
+    "input", "keygen", "li", "link", "listing", "main", "marquee", "menu", "meta", "nav",
+    "noembed", "noframes", "noscript", "object", "ol", "p", "param", "plaintext", "pre", "script",
+    "search", "section", "select", "source", "style", "summary", "table", "tbody", "td",
+    "template", "textarea", "tfoot", "th", "thead", "title", "tr", "track", "ul", "wbr", "xmp"}
+CLOSES_P = {
+    "address", "article", "aside", "blockquote", "center", "details", "dialog", "dir", "div", "dl",
+    "fieldset", "figcaption", "figure", "footer", "header", "hgroup", "main", "menu", "nav", "ol",
+    "p", "search", "section", "summary", "ul"}
+BLOCK_END = CLOSES_P | {"button", "listing", "pre"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+IMPLIED_END = {"dd", "dt", "li", "optgroup", "option", "p", "rb", "rp", "rt", "rtc"}
+SCOPE = {"applet", "caption", "html", "table", "td", "th", "marquee", "object", "template"}
+HEAD_CONTENT = {"base", "basefont", "bgsound", "link", "meta", "noframes", "script", "style",
+                "template", "title"}
+
+_TAG_NAME = re.compile(r"[^\t\n\f />]*")
+_ATTR = re.compile(
+    r"""[\t\n\f ]*([^\t\n\f />][^\t\n\f /=>]*)(?:[\t\n\f ]*=[\t\n\f ]*("[^"]*"|'[^']*'|[^\t\n\f >]*))?""")
+_TAG_TAIL = re.compile(r"[\t\n\f /]*")
+
+
+class Element:
+    __slots__ = ("tag", "attrs", "children", "parent")
+
+    def __init__(self, tag: str, attrs: dict):
+        self.tag = tag
+        self.attrs = attrs
+        self.children: list = []
+        self.parent: Element | None = None
+
+    def append(self, child) -> None:
+        if isinstance(child, Element):
+            if child.parent is not None:
+                child.parent.children.remove(child)
+            child.parent = self
+        self.children.append(child)
+
+    def clone(self) -> "Element":
+        return Element(self.tag, dict(self.attrs))
+
+
+MARKER = None
+
+
+def tokenize(doc: str):
+    """Yield tokens: ('text', s), ('start', tag, attrs, self_closing), ('end', tag)."""
+    doc = doc.replace("\r\n", "\n").replace("\r", "\n")
+    n = len(doc)
+    i = 0
+    while i < n:
+        lt = doc.find("<", i)
+        if lt < 0:
+            yield ("text", _html.unescape(doc[i:]))
+            return
+        if lt > i:
+            yield ("text", _html.unescape(doc[i:lt]))
+        i = lt
+        nxt = doc[i + 1] if i + 1 < n else ""
+        if doc.startswith("<!--", i):
+            if doc.startswith("<!-->", i):
+                i += 5
+                continue
+            if doc.startswith("<!--->", i):
+                i += 6
+                continue
+            end = doc.find("-->", i + 4)
+            bang = doc.find("--!>", i + 4)
+            if end < 0 and bang < 0:
+                return
+            if bang >= 0 and (end < 0 or bang < end):
+                i = bang + 4
+            else:
+                i = end + 3
+            continue
+        if nxt in ("!", "?"):
+            end = doc.find(">", i + 2)
+            if doc[i + 2:i + 9].lower() == "doctype":
+                yield ("doctype",)
+            if end < 0:
+                return
+            i = end + 1
+            continue
+        if nxt == "/":
+            c = doc[i + 2] if i + 2 < n else ""
+            if c == ">":
+                i += 3
+                continue
+            if not c:
+                yield ("text", "</")
+                return
+            if not c.isascii() or not c.isalpha():
+                end = doc.find(">", i + 2)
+                if end < 0:
+                    return
+                i = end + 1
+                continue
+            m = _TAG_NAME.match(doc, i + 2)
+            name = m.group(0).lower()
+            j = m.end()
+            end = _find_tag_end(doc, j)
+            if end < 0:
+                return
+            i = end + 1
+            yield ("end", name)
+            continue
+        if nxt.isascii() and nxt.isalpha():
+            m = _TAG_NAME.match(doc, i + 1)
+            name = m.group(0).lower()
+            j = m.end()
+            attrs: dict[str, str] = {}
+            self_closing = False
+            while True:
+                t = _TAG_TAIL.match(doc, j)
+                j = t.end()
+                if j >= n:
+                    return
+                if doc[j] == ">":
+                    self_closing = t.group(0).rstrip("\t\n\f ").endswith("/")
+                    j += 1
+                    break
+                a = _ATTR.match(doc, j)
+                if a is None or a.end() == j:
+                    j += 1
+                    continue
+                key = a.group(1).lower()
+                raw = a.group(2)
+                if raw is None:
+                    value = ""
+                elif raw[:1] in ("'", '"'):
+                    if len(raw) < 2 or raw[-1] != raw[0]:
+                        return
+                    value = _html.unescape(raw[1:-1])
+                else:
+                    value = _html.unescape(raw)
+                attrs.setdefault(key, value)
+                j = a.end()
+            i = j
+            yield ("start", name, attrs, self_closing)
+            if name == "script" or name in RAWTEXT or name in RCDATA or name == "plaintext":
+                if name == "plaintext":
+                    yield ("text", doc[i:])
+                    return
+                close = re.compile(r"</" + re.escape(name) + r"[\t\n\f />]", re.I)
+                m2 = close.search(doc, i)
+                stop = m2.start() if m2 else n
+                content = doc[i:stop]
+                if name in RCDATA:
+                    content = _html.unescape(content)
+                yield ("raw", content)
+                if m2 is None:
+                    return
+                end = _find_tag_end(doc, m2.end() - 1)
+                if end < 0:
+                    return
+                i = end + 1
+                yield ("end", name)
+            continue
+        yield ("text", "<")
+        i += 1
+
+
+def _find_tag_end(doc: str, j: int) -> int:
+    """Index of the '>' closing a tag whose attributes start at ``j`` (quotes respected)."""
+    n = len(doc)
+    while j < n:
+        c = doc[j]
+        if c == ">":
+            return j
+        if c in "\"'" and j > 0 and doc[j - 1] == "=":
+            close = doc.find(c, j + 1)
+            if close < 0:
+                return -1
+            j = close + 1
+            continue
+        j += 1
+    return -1
+
+
+class TreeBuilder:
+    """The insertion-mode state machine, building a tree of :class:`Element`."""
+
+    def __init__(self):
+        self.root: Element | None = None
+        self.head: Element | None = None
+        self.form: Element | None = None
+        self.stack: list[Element] = []
+        self.active: list = []
+        self.mode = "initial"
+        self.skip_newline = False
+
+    # -- helpers -----------------------------------------------------------
+    @property
+    def current(self) -> Element:
+        return self.stack[-1]
+
+    def insert(self, tag: str, attrs: dict) -> Element:
+        el = Element(tag, attrs)
+        self.current.append(el)
+        self.stack.append(el)
+        return el
+
+    def insert_text(self, text: str) -> None:
+        if not text:
+            return
+        kids = self.current.children
+        if kids and isinstance(kids[-1], str):
+            kids[-1] += text
+        else:
+            kids.append(text)
+
+    def in_scope(self, tags, extra=frozenset()) -> bool:
+        for el in reversed(self.stack):
+            if el.tag in tags:
+                return True
+            if el.tag in SCOPE or el.tag in extra:
+                return False
+        return False
+
+    def in_button_scope(self, tag: str) -> bool:
+        return self.in_scope({tag}, {"button"})
+
+    def generate_implied(self, exclude: str | None = None) -> None:
+        while self.stack and self.current.tag in IMPLIED_END and self.current.tag != exclude:
+            self.stack.pop()
+
+    def pop_until(self, tags) -> None:
+        while self.stack:
+            el = self.stack.pop()
+            if el.tag in tags:
+                return
+
+    def close_p(self) -> None:
+        self.generate_implied("p")
+        self.pop_until({"p"})
+
+    def reconstruct(self) -> None:
+        if not self.active:
+            return
+        last = self.active[-1]
+        if last is MARKER or last in self.stack:
+            return
+        i = len(self.active) - 1
+        while i > 0:
+            prev = self.active[i - 1]
+            if prev is MARKER or prev in self.stack:
+                break
+            i -= 1
+        for k in range(i, len(self.active)):
+            clone = self.active[k].clone()
+            self.current.append(clone)
+            self.stack.append(clone)
+            self.active[k] = clone
+
+    def push_formatting(self, el: Element) -> None:
+        same = [k for k in range(len(self.active)) if self.active[k] is not MARKER
+                and k > self._last_marker() and self.active[k].tag == el.tag
+                and self.active[k].attrs == el.attrs]
+        if len(same) >= 3:
+            del self.active[same[0]]
+        self.active.append(el)
+
+    def _last_marker(self) -> int:
+        for k in range(len(self.active) - 1, -1, -1):
+            if self.active[k] is MARKER:
+                return k
+        return -1
+
+    def clear_to_marker(self) -> None:
+        while self.active:
+            if self.active.pop() is MARKER:
+                return
+
+    def adoption_agency(self, subject: str) -> None:
+        cur = self.current
+        if cur.tag == subject and cur not in self.active:
+            self.stack.pop()
+            return
+        for _ in range(8):
+            fe = None
+            for k in range(len(self.active) - 1, self._last_marker(), -1):
+                if self.active[k].tag == subject:
+                    fe = self.active[k]
+                    break
+            if fe is None:
+                self.any_other_end(subject)
+                return
+            if fe not in self.stack:
+                self.active.remove(fe)
+                return
+            if not self.in_scope({fe.tag}) or not any(e is fe for e in self.stack):
+                return
+            fe_index = next(k for k in range(len(self.stack)) if self.stack[k] is fe)
+            furthest = None
+            for el in self.stack[fe_index + 1:]:
+                if el.tag in SPECIAL:
+                    furthest = el
+                    break
+            if furthest is None:
+                del self.stack[fe_index:]
+                self.active.remove(fe)
+                return
+            common = self.stack[fe_index - 1]
+            bookmark = self.active.index(fe)
+            node = last = furthest
+            node_index = self.stack.index(furthest)
+            inner = 0
+            while True:
+                inner += 1
+                node_index -= 1
+                node = self.stack[node_index]
+                if node is fe:
+                    break
+                if inner > 3 and node in self.active:
+                    k = self.active.index(node)
+                    del self.active[k]
+                    if k < bookmark:
+                        bookmark -= 1
+                if node not in self.active:
+                    del self.stack[node_index]
+                    continue
+                clone = node.clone()
+                self.active[self.active.index(node)] = clone
+                self.stack[node_index] = clone
+                node = clone
+                if last is furthest:
+                    bookmark = self.active.index(clone) + 1
+                node.append(last)
+                last = node
+            common.append(last)
+            clone = fe.clone()
+            for child in list(furthest.children):
+                if isinstance(child, Element):
+                    child.parent = None
+                clone.append(child)
+            furthest.children = []
+            furthest.append(clone)
+            k = self.active.index(fe)
+            del self.active[k]
+            if k < bookmark:
+                bookmark -= 1
+            self.active.insert(bookmark, clone)
+            self.stack.remove(fe)
+            self.stack.insert(self.stack.index(furthest) + 1, clone)
+
+    def any_other_end(self, tag: str) -> None:
+        for k in range(len(self.stack) - 1, -1, -1):
+            node = self.stack[k]
+            if node.tag == tag:
+                self.generate_implied(tag)
+                del self.stack[k:]
+                return
+            if node.tag in SPECIAL:
+                return
+
+    # -- driver ------------------------------------------------------------
+    def feed(self, tokens) -> Element:
+        pending_raw = None
+        for tok in tokens:
+            kind = tok[0]
+            if kind == "raw":
+                if pending_raw is not None and tok[1]:
+                    pending_raw.children.append(tok[1])
+                continue
+            pending_raw = None
+            if kind == "start" and (tok[1] == "script" or tok[1] in RAWTEXT or tok[1] in RCDATA):
+                el = self.process(tok)
+                pending_raw = el
+                continue
+            self.process(tok)
+        self.finish()
+        return self.root
+
+    def finish(self) -> None:
+        if self.root is None:
+            self.process(("eof",))
+        if self.mode in ("initial", "before_html", "before_head", "in_head", "after_head"):
+            self.process(("eof",))
+
+    def process(self, tok):
+        handler = getattr(self, "mode_" + self.mode)
+        return handler(tok)
+
+    @staticmethod
+    def _is_ws(tok) -> bool:
+        return tok[0] == "text" and tok[1].strip(ASCII_WS) == ""
+
+    def _split_ws(self, tok):
+        """Split a text token into its leading whitespace and the rest."""
+        text = tok[1]
+        rest = text.lstrip(ASCII_WS)
+        return text[: len(text) - len(rest)], rest
+
+    def mode_initial(self, tok):
+        if tok[0] == "text":
+            ws, rest = self._split_ws(tok)
+            if not rest:
+                return None
+            tok = ("text", rest)
+        if tok[0] == "doctype":
+            self.mode = "before_html"
+            return None
+        self.mode = "before_html"
+        return self.process(tok)
+
+    def mode_before_html(self, tok):
+        if tok[0] == "doctype":
+            return None
+        if tok[0] == "text":
+            ws, rest = self._split_ws(tok)
+            if not rest:
+                return None
+            tok = ("text", rest)
+        if tok[0] == "start" and tok[1] == "html":
+            self.root = Element("html", dict(tok[2]))
+            self.stack.append(self.root)
+            self.mode = "before_head"
+            return None
+        if tok[0] == "end" and tok[1] not in ("head", "body", "html", "br"):
+            return None
+        self.root = Element("html", {})
+        self.stack.append(self.root)
+        self.mode = "before_head"
+        if tok[0] == "eof":
+            return self.process(tok)
+        return self.process(tok)
+
+    def mode_before_head(self, tok):
+        if tok[0] == "text":
+            ws, rest = self._split_ws(tok)
+            if not rest:
+                return None
+            tok = ("text", rest)
+        if tok[0] == "doctype":
+            return None
+        if tok[0] == "start" and tok[1] == "html":
+            return self.mode_in_body(tok)
+        if tok[0] == "start" and tok[1] == "head":
+            self.head = self.insert("head", dict(tok[2]))
+            self.mode = "in_head"
+            return None
+        if tok[0] == "end" and tok[1] not in ("head", "body", "html", "br"):
+            return None
+        self.head = self.insert("head", {})
+        self.mode = "in_head"
+        return self.process(tok)
+
+    def mode_in_head(self, tok):
+        kind = tok[0]
+        if kind == "text":
+            ws, rest = self._split_ws(tok)
+            self.insert_text(ws)
+            if not rest:
+                return None
+            tok = ("text", rest)
+            kind = "text"
+        if kind == "doctype":
+            return None
+        if kind == "start":
+            tag = tok[1]
+            if tag == "html":
+                return self.mode_in_body(tok)
+            if tag in ("base", "basefont", "bgsound", "link", "meta"):
+                self.insert(tag, dict(tok[2]))
+                self.stack.pop()
+                return None
+            if tag in ("title", "style", "noframes", "script") or tag in RCDATA or tag in RAWTEXT:
+                return self.insert(tag, dict(tok[2]))
+            if tag == "noscript":
+                self.insert(tag, dict(tok[2]))
+                self.mode = "in_head_noscript"
+                return None
+            if tag == "head":
+                return None
+        if kind == "end":
+            tag = tok[1]
+            if tag in ("title", "style", "noframes", "script", "textarea", "xmp", "iframe", "noembed"):
+                if self.current.tag == tag:
+                    self.stack.pop()
+                return None
+            if tag == "head":
+                self.stack.pop()
+                self.mode = "after_head"
+                return None
+            if tag not in ("body", "html", "br"):
+                return None
+        if self.current is self.head:
+            self.stack.pop()
+        self.mode = "after_head"
+        return self.process(tok)
+
+    def mode_in_head_noscript(self, tok):
+        kind = tok[0]
+        if kind == "end" and tok[1] == "noscript":
+            self.stack.pop()
+            self.mode = "in_head"
+            return None
+        if kind == "doctype":
+            return None
+        if self._is_ws(tok) or (kind == "start" and tok[1] in (
+                "basefont", "bgsound", "link", "meta", "noframes", "style")):
+            return self.mode_in_head(tok)
+        if kind == "start" and tok[1] == "html":
+            return self.mode_in_body(tok)
+        if kind == "start" and tok[1] in ("head", "noscript"):
+            return None
+        if kind == "end" and tok[1] != "br":
+            return None
+        self.stack.pop()
+        self.mode = "in_head"
+        return self.process(tok)
+
+    def mode_after_head(self, tok):
+        kind = tok[0]
+        if kind == "text":
+            ws, rest = self._split_ws(tok)
+            self.insert_text(ws)
+            if not rest:
+                return None
+            tok = ("text", rest)
+            kind = "text"
+        if kind == "doctype":
+            return None
+        if kind == "start":
+            tag = tok[1]
+            if tag == "html":
+                return self.mode_in_body(tok)
+            if tag == "body":
+                self.insert("body", dict(tok[2]))
+                self.mode = "in_body"
+                return None
+            if tag in HEAD_CONTENT:
+                self.stack.append(self.head)
+                el = self.mode_in_head(tok)
+                if self.head in self.stack:
+                    self.stack.remove(self.head)
+                return el
+            if tag == "head":
+                return None
+        if kind == "end" and tok[1] not in ("body", "html", "br"):
+            if tok[1] in ("title", "style", "noframes", "script") and self.current.tag == tok[1]:
+                self.stack.pop()
+            return None
+        self.insert("body", {})
+        self.mode = "in_body"
+        return self.process(tok)
+
+    def mode_after_body(self, tok):
+        kind = tok[0]
+        if self._is_ws(tok) or (kind == "start" and tok[1] == "html"):
+            return self.mode_in_body(tok)
+        if kind == "doctype":
+            return None
+        if kind == "end" and tok[1] == "html":
+            self.mode = "after_after_body"
+            return None
+        if kind == "eof":
+            return None
+        self.mode = "in_body"
+        return self.process(tok)
+
+    def mode_after_after_body(self, tok):
+        if self._is_ws(tok) or tok[0] == "doctype" or (tok[0] == "start" and tok[1] == "html"):
+            return self.mode_in_body(tok)
+        if tok[0] == "eof":
+            return None
+        self.mode = "in_body"
+        return self.process(tok)
+
+    def mode_in_body(self, tok):
+        kind = tok[0]
+        if kind == "text":
+            text = tok[1].replace("\x00", "")
+            if self.skip_newline:
+                self.skip_newline = False
+                if text.startswith("\n"):
+                    text = text[1:]
+            if text:
+                self.reconstruct()
+                self.insert_text(text)
+            return None
+        self.skip_newline = False
+        if kind in ("doctype", "eof"):
+            return None
+        if kind == "start":
+            return self.start_in_body(tok[1], dict(tok[2]), tok[3])
+        return self.end_in_body(tok[1])
+
+    def start_in_body(self, tag: str, attrs: dict, self_closing: bool):
+        if tag == "html":
+            for k, v in attrs.items():
+                self.root.attrs.setdefault(k, v)
+            return None
+        if tag in HEAD_CONTENT:
+            return self.mode_in_head(("start", tag, attrs, self_closing))
+        if tag == "body":
+            if len(self.stack) > 1 and self.stack[1].tag == "body":
+                for k, v in attrs.items():
+                    self.stack[1].attrs.setdefault(k, v)
+            return None
+        if tag == "frameset" or tag == "head":
+            return None
+        if tag in CLOSES_P:
+            if self.in_button_scope("p"):
+                self.close_p()
+            self.insert(tag, attrs)
+            return None
+        if tag in HEADINGS:
+            if self.in_button_scope("p"):
+                self.close_p()
+            if self.current.tag in HEADINGS:
+                self.stack.pop()
+            self.insert(tag, attrs)
+            return None
+        if tag in ("pre", "listing"):
+            if self.in_button_scope("p"):
+                self.close_p()
+            self.insert(tag, attrs)
+            self.skip_newline = True
+            return None
+        if tag == "form":
+            if self.form is not None:
+                return None
+            if self.in_button_scope("p"):
+                self.close_p()
+            self.form = self.insert(tag, attrs)
+            return None
+        if tag in ("li", "dd", "dt"):
+            family = {"li"} if tag == "li" else {"dd", "dt"}
+            for node in reversed(self.stack):
+                if node.tag in family:
+                    self.generate_implied(node.tag)
+                    self.pop_until({node.tag})
+                    break
+                if node.tag in SPECIAL and node.tag not in ("address", "div", "p"):
+                    break
+            if self.in_button_scope("p"):
+                self.close_p()
+            self.insert(tag, attrs)
+            return None
+        if tag == "plaintext":
+            if self.in_button_scope("p"):
+                self.close_p()
+            self.insert(tag, attrs)
+            return None
+        if tag == "button":
+            if self.in_scope({"button"}):
+                self.generate_implied()
+                self.pop_until({"button"})
+            self.reconstruct()
+            self.insert(tag, attrs)
+            return None
+        if tag == "a":
+            for k in range(len(self.active) - 1, self._last_marker(), -1):
+                if self.active[k].tag == "a":
+                    el = self.active[k]
+                    self.adoption_agency("a")
+                    if el in self.active:
+                        self.active.remove(el)
+                    if el in self.stack:
+                        self.stack.remove(el)
+                    break
+            self.reconstruct()
+            self.push_formatting(self.insert(tag, attrs))
+            return None
+        if tag == "nobr":
+            self.reconstruct()
+            if self.in_scope({"nobr"}):
+                self.adoption_agency("nobr")
+                self.reconstruct()
+            self.push_formatting(self.insert(tag, attrs))
+            return None
+        if tag in FORMATTING:
+            self.reconstruct()
+            self.push_formatting(self.insert(tag, attrs))
+            return None
+        if tag in ("applet", "marquee", "object"):
+            self.reconstruct()
+            self.insert(tag, attrs)
+            self.active.append(MARKER)
+            return None
+        if tag == "table":
+            if self.in_button_scope("p"):
+                self.close_p()
+            self.insert(tag, attrs)
+            return None
+        if tag in ("area", "br", "embed", "img", "keygen", "wbr", "input", "image"):
+            self.reconstruct()
+            self.insert("img" if tag == "image" else tag, attrs)
+            self.stack.pop()
+            return None
+        if tag in ("param", "source", "track"):
+            self.insert(tag, attrs)
+            self.stack.pop()
+            return None
+        if tag == "hr":
+            if self.in_button_scope("p"):
+                self.close_p()
+            self.insert(tag, attrs)
+            self.stack.pop()
+            return None
+        if tag == "textarea":
+            self.skip_newline = True
+            return self.insert(tag, attrs)
+        if tag in ("xmp",):
+            if self.in_button_scope("p"):
+                self.close_p()
+            self.reconstruct()
+            return self.insert(tag, attrs)
+        if tag in ("iframe", "noembed"):
+            return self.insert(tag, attrs)
+        if tag in ("optgroup", "option"):
+            if self.current.tag == "option":
+                self.stack.pop()
+            self.reconstruct()
+            self.insert(tag, attrs)
+            return None
+        if tag in ("rb", "rtc"):
+            if self.in_scope({"ruby"}):
+                self.generate_implied()
+            self.insert(tag, attrs)
+            return None
+        if tag in ("rp", "rt"):
+            if self.in_scope({"ruby"}):
+                self.generate_implied("rtc")
+            self.insert(tag, attrs)
+            return None
+        self.reconstruct()
+        el = self.insert(tag, attrs)
+        if self_closing and tag in ("math", "svg"):
+            self.stack.pop()
+        elif self_closing and tag in VOID:
+            self.stack.pop()
+        return el
+
+    def end_in_body(self, tag: str):
+        if tag == "body":
+            if self.in_scope({"body"}):
+                self.mode = "after_body"
+            return None
+        if tag == "html":
+            if self.in_scope({"body"}):
+                self.mode = "after_body"
+                return self.process(("end", "html"))
+            return None
+        if tag in ("script", "style", "title", "textarea", "xmp", "iframe", "noembed", "noframes"):
+            if self.current.tag == tag:
+                self.stack.pop()
+                return None
+        if tag in BLOCK_END:
+            if not self.in_scope({tag}):
+                return None
+            self.generate_implied()
+            self.pop_until({tag})
+            return None
+        if tag == "form":
+            node, self.form = self.form, None
+            if node is None or not self.in_scope({node.tag}) or node not in self.stack:
+                return None
+            self.generate_implied()
+            self.stack.remove(node)
+            return None
+        if tag == "p":
+            if not self.in_button_scope("p"):
+                self.insert("p", {})
+            self.close_p()
+            return None
+        if tag == "li":
+            if not self.in_scope({"li"}, {"ol", "ul"}):
+                return None
+            self.generate_implied("li")
+            self.pop_until({"li"})
+            return None
+        if tag in ("dd", "dt"):
+            if not self.in_scope({tag}):
+                return None
+            self.generate_implied(tag)
+            self.pop_until({tag})
+            return None
+        if tag in HEADINGS:
+            if not self.in_scope(HEADINGS):
+                return None
+            self.generate_implied()
+            self.pop_until(HEADINGS)
+            return None
+        if tag in FORMATTING:
+            self.adoption_agency(tag)
+            return None
+        if tag in ("applet", "marquee", "object"):
+            if not self.in_scope({tag}):
+                return None
+            self.generate_implied()
+            self.pop_until({tag})
+            self.clear_to_marker()
+            return None
+        if tag == "br":
+            return self.start_in_body("br", {}, False)
+        self.any_other_end(tag)
+        return None
+
+
+def parse(doc: str) -> Element:
+    """Build the element tree of one document."""
+    builder = TreeBuilder()
+    return builder.feed(tokenize(doc or ""))
+
+
+def element_rows(doc: str) -> list[tuple]:
+    """Rows (node_id, parent_id, last_id, tag, attrs, text, data) in document order."""
+    root = parse(doc)
+    rows: list[list] = []
+    pieces: list[str] = []
+
+    def visit(el: Element, parent_id, hidden: bool) -> None:
+        node_id = len(rows)
+        row = [node_id, parent_id, node_id, el.tag, el.attrs, len(pieces), None]
+        rows.append(row)
+        raw = el.tag in ("script", "style")
+        if raw:
+            row[6] = "".join(c for c in el.children if isinstance(c, str))
+        for child in el.children:
+            if isinstance(child, Element):
+                visit(child, node_id, hidden or raw)
+            elif not (hidden or raw):
+                pieces.append(child)
+        row[2] = len(rows) - 1
+        row.append(len(pieces))
+
+    visit(root, None, False)
+    out = []
+    for node_id, parent_id, last_id, tag, attrs, start, data, stop in rows:
+        text = _WS_RUN.sub(" ", "".join(pieces[start:stop])).strip(ASCII_WS)
+        out.append((node_id, parent_id, last_id, tag, attrs, text, data))
+    return out

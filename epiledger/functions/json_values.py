@@ -49,3 +49,18 @@ def integer_or_null(raw: Column) -> Column:
 def json_elements(text: Column) -> Column:
     """The elements of a JSON array as raw JSON text; null unless an array."""
     return F.from_json(text, T.ArrayType(T.StringType()))
+
+
+def object_array(text: Column, element: T.StructType) -> Column:
+    """Parse a JSON array of objects into array<struct>.
+
+    Text that is not an array gives null.  Elements that are not objects
+    become null entries (so positions are kept and callers skip them).  The
+    usual case, an array of objects, is parsed in one pass; only when that
+    fails is the array split and each element parsed on its own.
+    """
+    whole = F.from_json(text, T.ArrayType(element))
+    by_element = F.transform(
+        json_elements(text),
+        lambda e: F.when(is_json_object(e), F.from_json(e, element)))
+    return F.when(text.rlike(r"^\s*\["), F.coalesce(whole, by_element))

@@ -11,10 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from epiledger.functions.json_values import (
-    is_json_object, integer_or_zero, json_elements, text_struct)
+from epiledger.functions.json_values import integer_or_zero, object_array, text_struct
 from epiledger.operators.decode import distinct_messages
 from epiledger.operators.latest import latest_per_key
 from epiledger.schemas import COUNTERS, IMPORTED_MARKER, INCREMENTS, MESSAGE_ORDER
@@ -75,17 +73,8 @@ def repeated_crawls(provinces: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- histories
 
 def _point_array(history: Column) -> Column:
-    """History text as array<struct> of points; null entries mark non-objects.
-
-    The common case (an array of objects) is parsed in one pass; only when
-    that fails is the array split and each element parsed on its own.
-    """
-    point = text_struct(POINT_FIELDS)
-    whole = F.from_json(history, T.ArrayType(point))
-    by_element = F.transform(
-        json_elements(history),
-        lambda e: F.when(is_json_object(e), F.from_json(e, point)))
-    return F.when(history.rlike(r"^\s*\["), F.coalesce(whole, by_element))
+    """History text as array<struct> of points; null entries mark non-objects."""
+    return object_array(history, text_struct(POINT_FIELDS))
 
 
 def explode_history(provinces: DataFrame) -> DataFrame:

@@ -1,0 +1,178 @@
+"""Element table of saved pages and selections over it.
+
+``page_elements`` flattens every page into one row per element, once, with
+Python running inside the tasks on Arrow batches.  Every selection after that
+is a Spark filter, equi-join or per-page window over the element table, so
+selector logic never goes back into Python.
+
+Element rows: ``page_id, node_id, parent_id, last_id, tag, attrs, text,
+data``.  ``node_id`` is document order, so an element's descendants are
+exactly the ids in ``(node_id, last_id]``.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+ELEMENT_SCHEMA = T.StructType([
+    T.StructField("page_id", T.LongType()),
+    T.StructField("node_id", T.IntegerType()),
+    T.StructField("parent_id", T.IntegerType()),
+    T.StructField("last_id", T.IntegerType()),
+    T.StructField("tag", T.StringType()),
+    T.StructField("attrs", T.MapType(T.StringType(), T.StringType())),
+    T.StructField("text", T.StringType()),
+    T.StructField("data", T.StringType()),
+])
+
+_CLASS_SPLIT = r"[\t\n\f\r ]+"
+
+
+def _flatten(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    from epiledger.functions.html_tree import element_rows
+
+    for batch in batches:
+        out = {name: [] for name in ELEMENT_SCHEMA.fieldNames()}
+        for page_id, doc in zip(batch["page_id"], batch["html"]):
+            for node_id, parent_id, last_id, tag, attrs, text, data in element_rows(doc or ""):
+                out["page_id"].append(page_id)
+                out["node_id"].append(node_id)
+                out["parent_id"].append(parent_id)
+                out["last_id"].append(last_id)
+                out["tag"].append(tag)
+                out["attrs"].append(attrs)
+                out["text"].append(text)
+                out["data"].append(data)
+        frame = pd.DataFrame(out)
+        frame["parent_id"] = frame["parent_id"].astype("Int32")
+        yield frame
+
+
+def page_elements(pages: DataFrame) -> DataFrame:
+    """One row per element of every page (``pages`` needs ``page_id, html``)."""
+    return pages.select("page_id", "html").mapInPandas(_flatten, ELEMENT_SCHEMA)
+
+
+def attr(name: str) -> Column:
+    """The value of attribute ``name`` (null when absent)."""
+    return F.try_element_at(F.col("attrs"), F.lit(name.lower()))
+
+
+def has_class(name: str) -> Column:
+    """True when the class attribute has ``name`` as one of its tokens."""
+    return F.coalesce(F.array_contains(F.split(attr("class"), _CLASS_SPLIT), name), F.lit(False))
+
+
+def tag_is(tag: str) -> Column:
+    return F.col("tag") == tag.lower()
+
+
+def elements_by_id(elements: DataFrame, element_id: str) -> DataFrame:
+    """Elements whose id attribute equals ``element_id`` exactly."""
+    return elements.where(attr("id") == element_id)
+
+
+def elements_by_tag(elements: DataFrame, tag: str) -> DataFrame:
+    """Elements with tag name ``tag`` (ASCII case ignored; tags are stored lower-case)."""
+    return elements.where(tag_is(tag))
+
+
+def elements_by_class(elements: DataFrame, name: str) -> DataFrame:
+    """Elements carrying class ``name`` among their white-space separated classes."""
+    return elements.where(has_class(name))
+
+
+def elements_with_attribute(elements: DataFrame, key: str) -> DataFrame:
+    """Elements that have attribute ``key`` (names are stored lower-case)."""
+    return elements.where(F.map_contains_key("attrs", key.lower())).withColumn("value", attr(key))
+
+
+def elements_by_attribute(elements: DataFrame, key: str, value: str) -> DataFrame:
+    """Elements whose attribute ``key`` equals ``value`` as a whole, ignoring case."""
+    return elements.where(F.lower(attr(key)) == F.lower(F.lit(value)))
+
+
+def elements_matching(elements: DataFrame, tag: str | None = None, element_id: str | None = None,
+                      classes: list[str] | None = None, attributes: list[str] | None = None) -> DataFrame:
+    """Elements meeting every given criterion (tag, id, classes, present attributes)."""
+    cond = F.lit(True)
+    if tag is not None:
+        cond = cond & tag_is(tag)
+    if element_id is not None:
+        cond = cond & (attr("id") == element_id)
+    for name in classes or []:
+        cond = cond & has_class(name)
+    for key in attributes or []:
+        cond = cond & F.map_contains_key("attrs", key.lower())
+    return elements.where(cond)
+
+
+def descendants_of(ancestors: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Candidates nested at any depth inside some ancestor of the same page, once each.
+
+    Ancestor intervals ``(node_id, last_id]`` are laminar, so a candidate is
+    inside one exactly when the greatest ``last_id`` among ancestors that
+    start before it reaches it.  One per-page window over both sets in
+    document order answers that for every candidate, with no pairwise join.
+    """
+    marks = ancestors.select("page_id", "node_id", F.col("last_id").alias("_reach"),
+                             F.lit(1).alias("_anc"))
+    cands = candidates.withColumn("_reach", F.lit(None).cast("int")).withColumn("_anc", F.lit(0))
+    both = cands.unionByName(marks, allowMissingColumns=True)
+    before = Window.partitionBy("page_id").orderBy("node_id", "_anc").rowsBetween(
+        Window.unboundedPreceding, -1)
+    reached = both.withColumn("_max_reach", F.max("_reach").over(before))
+    return (reached.where((F.col("_anc") == 0) & (F.col("_max_reach") >= F.col("node_id")))
+            .drop("_reach", "_anc", "_max_reach"))
+
+
+def children_of(parents: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Candidates whose parent element is one of ``parents`` (same page)."""
+    keys = parents.select("page_id", F.col("node_id").alias("parent_id")).distinct()
+    return candidates.join(keys, ["page_id", "parent_id"], "left_semi")
+
+
+def child_chain(elements: DataFrame, tags: list[str]) -> DataFrame:
+    """Elements matching ``tags[0] > tags[1] > ...``, e.g. ['nav', 'ul', 'li']."""
+    current = elements_by_tag(elements, tags[0])
+    for tag in tags[1:]:
+        current = children_of(current, elements_by_tag(elements, tag))
+    return current
+
+
+def first_last_match(matches: DataFrame) -> DataFrame:
+    """Per page, the first and the last match in document order."""
+    return (matches.groupBy("page_id")
+            .agg(F.min(F.struct("node_id", "text")).alias("_f"), F.max(F.struct("node_id", "text")).alias("_l"))
+            .select("page_id", F.col("_f.node_id").alias("first_node"), F.col("_f.text").alias("first_text"),
+                    F.col("_l.node_id").alias("last_node"), F.col("_l.text").alias("last_text")))
+
+
+def element_fields(matches: DataFrame, attr_name: str) -> DataFrame:
+    """Common fields of matched elements; a missing attribute reads as ''."""
+    return matches.select(
+        "page_id", "node_id",
+        F.coalesce(attr("id"), F.lit("")).alias("id"),
+        F.coalesce(attr("class"), F.lit("")).alias("class_name"),
+        F.coalesce(attr(attr_name), F.lit("")).alias("attr_value"),
+        F.col("attrs").alias("attributes"), "text")
+
+
+def selection_text(matches: DataFrame) -> DataFrame:
+    """Per page, the match count and their texts joined by spaces in document order."""
+    ordered = F.sort_array(F.collect_list(F.struct("node_id", "text")))
+    return (matches.groupBy("page_id")
+            .agg(F.count(F.lit(1)).alias("matches"), ordered.alias("_m"))
+            .select("page_id", "matches", F.array_join(F.transform("_m", lambda m: m["text"]), " ").alias("text")))
+
+
+def page_titles(elements: DataFrame) -> DataFrame:
+    """Per page, the text of its first title element."""
+    titles = elements_by_tag(elements, "title")
+    return (titles.groupBy("page_id").agg(F.min(F.struct("node_id", "text")).alias("_t"))
+            .select("page_id", F.col("_t.text").alias("title")))

@@ -1,0 +1,87 @@
+"""Element-table jobs over the saved feed pages."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from epiledger.operators import elements as E
+from epiledger.sources.tables import read_table
+
+
+def _elements(spark: SparkSession, base_dir: str) -> DataFrame:
+    return E.page_elements(read_table(spark, base_dir, "feed_pages"))
+
+
+def _nav_items(elements: DataFrame) -> DataFrame:
+    return E.child_chain(elements, ["nav", "ul", "li"])
+
+
+def page_elements(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per HTML element of every saved page."""
+    return _elements(spark, base_dir)
+
+
+def page_titles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The title of every saved page."""
+    return E.page_titles(_elements(spark, base_dir))
+
+
+def elements_by_id(spark: SparkSession, base_dir: str, element_id: str = "root") -> DataFrame:
+    """Elements with a given id across all pages."""
+    return E.elements_by_id(_elements(spark, base_dir), element_id).select("page_id", "node_id", "tag", "text")
+
+
+def elements_by_tag(spark: SparkSession, base_dir: str, tag: str = "li") -> DataFrame:
+    """Elements with a given tag across all pages."""
+    return E.elements_by_tag(_elements(spark, base_dir), tag).select("page_id", "node_id", "parent_id", "text")
+
+
+def elements_by_class(spark: SparkSession, base_dir: str, name: str = "ad") -> DataFrame:
+    """Elements carrying a given class."""
+    return E.elements_by_class(_elements(spark, base_dir), name).select("page_id", "node_id", "tag", "text")
+
+
+def elements_with_attribute(spark: SparkSession, base_dir: str, key: str = "href") -> DataFrame:
+    """Elements that have a given attribute, with its value."""
+    return E.elements_with_attribute(_elements(spark, base_dir), key).select("page_id", "node_id", "tag", "value")
+
+
+def elements_by_attribute(spark: SparkSession, base_dir: str, key: str = "class",
+                          value: str = "S_NAME") -> DataFrame:
+    """Elements whose attribute has a given whole value, ignoring case."""
+    return E.elements_by_attribute(_elements(spark, base_dir), key, value).select(
+        "page_id", "node_id", "tag", "text")
+
+
+def elements_matching(spark: SparkSession, base_dir: str) -> DataFrame:
+    """div elements with classes 'page' and 'main' and an id attribute."""
+    matched = E.elements_matching(_elements(spark, base_dir), tag="div", classes=["page", "main"],
+                                  attributes=["id"])
+    return matched.select("page_id", "node_id", E.attr("id").alias("id"), "text")
+
+
+def descendants_of(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Links nested at any depth inside a nav element."""
+    elements = _elements(spark, base_dir)
+    found = E.descendants_of(E.elements_by_tag(elements, "nav"), E.elements_by_tag(elements, "a"))
+    return found.select("page_id", "node_id", "text", E.attr("href").alias("href"))
+
+
+def children_of(spark: SparkSession, base_dir: str) -> DataFrame:
+    """List items of navigation lists (nav > ul > li)."""
+    return _nav_items(_elements(spark, base_dir)).select("page_id", "node_id", "text")
+
+
+def first_last_match(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each page's first and last navigation list item."""
+    return E.first_last_match(_nav_items(_elements(spark, base_dir)))
+
+
+def element_fields(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Id, class, style, attributes and text of elements with class 'ad'."""
+    return E.element_fields(E.elements_by_class(_elements(spark, base_dir), "ad"), "style")
+
+
+def selection_text(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Joined text of each page's navigation list items."""
+    return E.selection_text(_nav_items(_elements(spark, base_dir)))
