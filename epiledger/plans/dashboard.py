@@ -48,3 +48,6 @@ TOP_IMPORTED_SQL = (
     "SELECT CAST(row_number() OVER (ORDER BY confirmedCount DESC, provinceShortName, pid) AS INTEGER) AS rank, "
     "provinceShortName AS name, confirmedCount AS value FROM (" + P.IMPORTED_BY_PROVINCE_SQL + ") "
     "WHERE datetime = '2022-04-15' ORDER BY rank LIMIT 10")
+IMPORTED_RANKING_RAW_SQL = (
+    "SELECT CAST(row_number() OVER (ORDER BY confirmedCount DESC, datetime, provinceShortName, pid) AS INTEGER) "
+    "AS rank, datetime, provinceShortName, pid, confirmedCount FROM (" + P.IMPORTED_BY_PROVINCE_RAW_SQL + ")")
