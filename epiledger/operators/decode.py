@@ -12,14 +12,15 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epiledger.functions.json_values import (
-    integer_or_null, integer_or_zero, is_bad_integer, is_json_object, text_struct)
+    integer_or_null, integer_or_zero, is_bad_integer, text_struct)
 from epiledger.schemas import CASE_INT_FIELDS, CASE_TEXT_FIELDS, MOVEMENT_KINDS
 
 MESSAGE_KEY = ["topic", "partition", "offset"]
+_CORRUPT = "_corrupt_record"
 POSITION = ["topic", "partition", "offset", "timestamp"]
 
 CASE_RECORD_COLUMNS = POSITION + [
@@ -36,20 +37,36 @@ def distinct_messages(df: DataFrame) -> DataFrame:
     return df.dropDuplicates(MESSAGE_KEY)
 
 
+def parse_once(df: DataFrame, keep: list[str], parsed: dict[str, Column]) -> DataFrame:
+    """Project ``keep`` plus ``parsed`` columns, evaluating each parse once per row.
+
+    Filters on parsed fields would otherwise be pushed below the projection
+    with the parse expression substituted into every field reference (and
+    ``from_json`` further split per field), parsing the same text many times.
+    Emitting the parsed values through ``inline`` of a one-element array
+    makes them generator output, which predicates cannot be pushed beneath.
+    """
+    packed = F.array(F.struct(*[expr.alias(name) for name, expr in parsed.items()]))
+    return df.select(*keep, F.inline(packed))
+
+
 def parse_case_messages(messages: DataFrame) -> DataFrame:
     """All messages with decoded case fields and ``reason`` (null when valid).
 
     Reasons, first that applies: 'null' (no bytes), 'not_json' (not a JSON
     object), 'bad_number' (a present counter or id that is neither a JSON
-    integer nor integer text).  Absent or null numbers decode as 0.
+    integer nor integer text).  Absent or null numbers decode as 0.  A
+    single ``from_json`` reads every field as text and flags input that is
+    not a JSON object in its corrupt-record column.
     """
     text = F.col("value").cast("string")
-    record = F.from_json(text, text_struct(CASE_TEXT_FIELDS + CASE_INT_FIELDS))
-    parsed = messages.select(*POSITION, text.alias("_text"), record.alias("_r"))
+    schema = text_struct(CASE_TEXT_FIELDS + CASE_INT_FIELDS + [_CORRUPT])
+    record = F.from_json(text, schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
+    parsed = parse_once(messages, POSITION, {"_text": text, "_r": record})
     bad_number = reduce(lambda a, b: a | b,
                         [is_bad_integer(F.col(f"_r.{name}")) for name in CASE_INT_FIELDS])
     reason = (F.when(F.col("_text").isNull() | (F.length("_text") == 0), F.lit("null"))
-              .when(~is_json_object(F.col("_text")), F.lit("not_json"))
+              .when(F.col("_r").isNull() | F.col(f"_r.{_CORRUPT}").isNotNull(), F.lit("not_json"))
               .when(bad_number, F.lit("bad_number")))
     fields = [F.col(f"_r.{name}").alias(name) for name in CASE_TEXT_FIELDS] + \
              [integer_or_zero(F.col(f"_r.{name}")).alias(name) for name in CASE_INT_FIELDS]
@@ -101,8 +118,7 @@ def parse_supply_messages(messages: DataFrame,
     """
     kinds = kinds or [kind for kind, _, _ in MOVEMENT_KINDS]
     text = F.col("value").cast("string")
-    parsed = messages.select(*POSITION, text.alias("_text")) \
-        .withColumn("_v", F.expr("try_parse_json(_text)"))
+    parsed = parse_once(messages, POSITION, {"_text": text, "_v": F.try_parse_json(text)})
     is_object = F.expr("schema_of_variant(_v)").startswith("OBJECT")
     name_type = F.expr("schema_of_variant(variant_get(_v, '$.name'))")
     name = F.expr("try_variant_get(_v, '$.name', 'string')")

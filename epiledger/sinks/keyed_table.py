@@ -55,8 +55,12 @@ class KeyedTable:
     def write(self, df: DataFrame, batch_id: int) -> None:
         """Write one batch's rows (already one row per key); replays overwrite."""
         parts = ([self.partition_by] if self.partition_by else []) + [BATCH]
-        (df.withColumn(BATCH, F.lit(int(batch_id)).cast("long"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        out = df.withColumn(BATCH, F.lit(int(batch_id)).cast("long"))
+        if self.partition_by:
+            # One task per folder: without this every task writes a file into
+            # every folder it has rows for.
+            out = out.repartition(F.col(self.partition_by))
+        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*parts).parquet(self.path))
 
     def exists(self, spark: SparkSession) -> bool:

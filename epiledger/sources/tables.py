@@ -6,20 +6,41 @@ from pyspark.sql import DataFrame, SparkSession
 
 from epiledger.schemas import TABLE_SCHEMAS
 
+# Tables whose rows carry text that is parsed per row (JSON values, HTML).
+PARSED_TABLES = {"case_messages", "supply_messages", "feed_pages", "history_fetches"}
+
 
 def table_path(base_dir: str, name: str) -> str:
     """Location of table ``name`` under ``base_dir`` (``<base>/<name>.parquet``)."""
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame, partitions: int) -> DataFrame:
+    """Spread ``df`` over ``partitions`` tasks when it is stored in fewer splits.
+
+    A table kept as one large row group is read by a single task, which
+    would then do all the parsing alone.  Below the target the rows are
+    redistributed round-robin; a table already split at least that finely
+    (any large input) is returned unchanged, with no shuffle.
+    """
+    if df.rdd.getNumPartitions() < partitions:
+        return df.repartition(partitions)
+    return df
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one input table; known tables are read with their fixed schema.
 
     Reading with a declared schema keeps the jobs independent of schema
     inference and lets Catalyst prune columns and push filters to the scan.
+    Tables that are parsed row by row are spread over the session's cores
+    when stored in fewer splits (see :func:`spread`).
     """
     reader = spark.read
     schema = TABLE_SCHEMAS.get(name)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(table_path(base_dir, name))
+    df = reader.parquet(table_path(base_dir, name))
+    if name in PARSED_TABLES:
+        df = spread(df, spark.sparkContext.defaultParallelism)
+    return df

@@ -24,6 +24,7 @@ from epiledger.operators.latest import latest_per_key
 from epiledger.operators.ranking import rank_rows
 from epiledger.schemas import COUNTERS, MESSAGE_ORDER
 from epiledger.sinks.keyed_table import BatchLog, KeyedTable
+from epiledger.sources.tables import spread
 
 DEFAULT_PROVINCE = "澜川"
 
@@ -43,7 +44,7 @@ class CaseTables:
         self.city_snapshot = KeyedTable(f"{root}/city_snapshot", ["datetime", "provinceShortName", "cityName"],
                                         version=MESSAGE_ORDER, partition_by="datetime")
         self.history_points = KeyedTable(f"{root}/history_points", ["locationId", "dateId"],
-                                         version=C.POINT_ORDER, partition_by="dateId")
+                                         version=C.POINT_ORDER, partition_by="month")
         self.imported_cities = KeyedTable(f"{root}/imported_cities", ["datetime", "pid", "cityName"],
                                           version=MESSAGE_ORDER, partition_by="datetime")
         self.national_summary = KeyedTable(f"{root}/national_summary", ["datetime"], replace_by=["datetime"])
@@ -78,6 +79,7 @@ def process_case_batch(batch: DataFrame, batch_id: int, tables: CaseTables,
                        province: str = DEFAULT_PROVINCE) -> None:
     """Apply one micro-batch of case messages to every table (idempotent per batch id)."""
     spark = batch.sparkSession
+    batch = spread(batch, spark.sparkContext.defaultParallelism)
     parsed = D.parse_case_messages(batch).persist()
     try:
         tables.rejects.write(parsed.where(F.col("reason").isNotNull()).select(*D.REJECT_COLUMNS), batch_id)
@@ -93,14 +95,21 @@ def process_case_batch(batch: DataFrame, batch_id: int, tables: CaseTables,
         current = tables.province_snapshot.read(spark, touched=snap.select("datetime"))
         tables.national_summary.write(current.groupBy("datetime").agg(*_sums(COUNTERS)), batch_id)
 
-        # History points, then the national trend of the days they touch.
+        # History points, then the national trend of the days they touch.  Every
+        # province message carries its whole history, so points are stored by
+        # month (yyyyMM of dateId): a batch rewrites a few month folders rather
+        # than one folder per day, and still reads back only touched months.
         point_cols = C.POINT_ORDER + C.TREND_MEASURES
         points = C.explode_history(provinces)
-        kept = latest_per_key(points.select("locationId", "dateId", *point_cols),
-                              ["locationId", "dateId"], C.POINT_ORDER, point_cols)
+        kept = (latest_per_key(points.select("locationId", "dateId", *point_cols),
+                               ["locationId", "dateId"], C.POINT_ORDER, point_cols)
+                .withColumn("month", F.substring("dateId", 1, 6)))
         tables.history_points.write(kept, batch_id)
-        days = tables.history_points.read(spark, touched=kept.select("dateId"))
-        tables.national_trend.write(days.groupBy("dateId").agg(*_sums(C.TREND_MEASURES)), batch_id)
+        days = tables.history_points.read(spark, touched=kept.select("month"))
+        touched_days = kept.select("dateId").distinct()
+        trend = (days.join(touched_days, days["dateId"].eqNullSafe(touched_days["dateId"]), "left_semi")
+                 .groupBy("dateId").agg(*_sums(C.TREND_MEASURES)))
+        tables.national_trend.write(trend, batch_id)
 
         # Imported-case rows, then the per-province totals of the dates they touch.
         imp_cols = MESSAGE_ORDER + ["provinceShortName", "confirmedCount"]
