@@ -54,22 +54,36 @@ def resume_from_offsets(messages: DataFrame, commits: DataFrame, groupid: str) -
     return distinct_messages(pending.select("topic", "partition", "offset", "timestamp", "key", "value"))
 
 
-def consumer_lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
-    """How far each group's stored position trails each partition's end."""
+def consumer_lag(messages: DataFrame, commits: DataFrame, bucket_width: int = 1 << 20) -> DataFrame:
+    """How far each group's stored position trails each partition's end.
+
+    ``pending`` counts distinct offsets at or after the stored offset without
+    pairing every message with every group: offsets are counted per bucket of
+    ``bucket_width``; buckets wholly after the stored offset contribute their
+    counts, and only the stored offset's own bucket is compared offset by
+    offset.
+    """
     latest = latest_committed_offsets(commits).select(
         *PARTITION_KEY, "groupid", F.col("offset").alias("committed"))
-    ends = (messages.groupBy(*PARTITION_KEY)
-            .agg((F.max("offset") + 1).alias("end_offset")))
-    distinct_offsets = messages.select(*PARTITION_KEY, "offset").distinct()
-    positions = sized_broadcast(latest)
-    pending = (distinct_offsets.join(positions, PARTITION_KEY)
-               .where(F.col("offset") >= F.col("committed"))
-               .groupBy(*PARTITION_KEY, "groupid").agg(F.count(F.lit(1)).alias("pending")))
+    positions = sized_broadcast(latest.withColumn("_bucket", F.floor(F.col("committed") / bucket_width)))
+    offsets = (messages.select(*PARTITION_KEY, "offset").distinct()
+               .withColumn("_bucket", F.floor(F.col("offset") / bucket_width)))
+    per_bucket = offsets.groupBy(*PARTITION_KEY, "_bucket").agg(F.count(F.lit(1)).alias("_n"),
+                                                               (F.max("offset") + 1).alias("_end"))
+    ends = per_bucket.groupBy(*PARTITION_KEY).agg(F.max("_end").alias("end_offset"))
+    after = (per_bucket.alias("b").join(positions.alias("p"), PARTITION_KEY)
+             .where(F.col("b._bucket") > F.col("p._bucket"))
+             .groupBy(*PARTITION_KEY, "groupid").agg(F.sum("_n").alias("_after")))
+    within = (offsets.join(positions, PARTITION_KEY + ["_bucket"])
+              .where(F.col("offset") >= F.col("committed"))
+              .groupBy(*PARTITION_KEY, "groupid").agg(F.count(F.lit(1)).alias("_within")))
     return (latest.join(ends, PARTITION_KEY, "left")
-            .join(pending, PARTITION_KEY + ["groupid"], "left")
+            .join(after, PARTITION_KEY + ["groupid"], "left")
+            .join(within, PARTITION_KEY + ["groupid"], "left")
             .select(*PARTITION_KEY, "groupid", "committed", "end_offset",
                     (F.col("end_offset") - F.col("committed")).alias("lag"),
-                    F.coalesce(F.col("pending"), F.lit(0)).cast("bigint").alias("pending")))
+                    (F.coalesce(F.col("_after"), F.lit(0)) + F.coalesce(F.col("_within"), F.lit(0)))
+                    .cast("bigint").alias("pending")))
 
 
 def starting_offsets_json(positions: DataFrame) -> str:

@@ -90,8 +90,10 @@ def test_latest_commit_honours_resets_and_lag(spark):
     assert latest == {0: 5, 1: 99}
     msgs = messages(spark, _values([("a", "采购", 1)] * 20), topic="s", partition=0)
     msgs = msgs.unionByName(msgs)  # verbatim repeats
-    lag = {r["partition"]: (r["end_offset"], r["lag"], r["pending"]) for r in O.consumer_lag(msgs, commits).collect()}
-    assert lag == {0: (20, 15, 15), 1: (None, None, 0)}
+    for width in (1 << 20, 3, 1):
+        lag = {r["partition"]: (r["end_offset"], r["lag"], r["pending"])
+               for r in O.consumer_lag(msgs, commits, width).collect()}
+        assert lag == {0: (20, 15, 15), 1: (None, None, 0)}
 
 
 def test_interval_balances_are_running_totals(spark):
