@@ -391,8 +391,11 @@ class TreeBuilder:
         for tok in tokens:
             kind = tok[0]
             if kind == "raw":
-                if pending_raw is not None and tok[1]:
-                    pending_raw.children.append(tok[1])
+                text = tok[1]
+                if pending_raw is not None and pending_raw.tag == "textarea" and text.startswith("\n"):
+                    text = text[1:]
+                if pending_raw is not None and text:
+                    pending_raw.children.append(text)
                 continue
             pending_raw = None
             if kind == "start" and (tok[1] == "script" or tok[1] in RAWTEXT or tok[1] in RCDATA):
@@ -496,7 +499,7 @@ class TreeBuilder:
                 self.insert(tag, dict(tok[2]))
                 self.stack.pop()
                 return None
-            if tag in ("title", "style", "noframes", "script") or tag in RCDATA or tag in RAWTEXT:
+            if tag in ("title", "style", "noframes", "script"):
                 return self.insert(tag, dict(tok[2]))
             if tag == "noscript":
                 self.insert(tag, dict(tok[2]))
