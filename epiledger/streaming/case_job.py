@@ -232,3 +232,19 @@ def start_snapshots(messages: DataFrame, root: str, checkpoint: str, province: s
 
     writer = messages.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     return _trigger(writer, trigger).start()
+
+
+def start_case_pipeline(messages: DataFrame, root: str, checkpoint: str, dedupe: bool = True,
+                        province: str = DEFAULT_PROVINCE, trigger: dict | None = None) -> list[StreamingQuery]:
+    """Feed every case table from one topic.
+
+    ``dedupe=True`` keeps the newest record per reporting key (repeated crawls
+    count once); ``dedupe=False`` sums every distinct message as the original
+    job did, alongside the same keyed snapshots.
+    """
+    cp = checkpoint.rstrip("/")
+    if dedupe:
+        return [start_case_analytics(messages, root, f"{cp}/analytics", province, trigger)]
+    return (start_raw_totals(messages, root, f"{cp}/totals", trigger)
+            + [start_imported_ranking(messages, root, f"{cp}/ranking", trigger),
+               start_snapshots(messages, root, f"{cp}/snapshots", province, trigger)])

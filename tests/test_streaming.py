@@ -126,3 +126,18 @@ def test_supply_ledger_restart_keeps_totals(spark, data_root, scratch):
     assert spark_rows(tables.read_balance(spark)) == spark_rows(want)
     assert spark_rows(tables.read_ledger(spark)) == spark_rows(O.offset_ledger(supply, "relief-balance"))
     assert spark_rows(tables.read_rejects(spark)) == spark_rows(D.supply_message_rejects(supply))
+
+
+def test_case_pipeline_raw_mode(spark, case_input, scratch):
+    slices = _split(case_input, f"{scratch}/slices", 2)
+    inbox = f"{scratch}/inbox"
+    _stage(slices, inbox)
+    root = f"{scratch}/tables"
+    _run(case_job.start_case_pipeline(file_topic_source(spark, inbox, files_per_batch=1), root,
+                                      f"{scratch}/cp", dedupe=False, trigger=DRAIN))
+    from epiledger.sinks.keyed_table import KeyedTable
+    summary = KeyedTable(f"{root}/national_summary_raw", ["datetime"], replace_by=["datetime"]).read(spark)
+    provinces = D.province_records(D.case_records(case_input))
+    assert spark_rows(summary.select("datetime", *C.COUNTERS)) == spark_rows(C.national_summary_raw(provinces))
+    snapshots = case_job.CaseTables(root).read_province_snapshot(spark)
+    assert spark_rows(snapshots) == spark_rows(C.province_snapshot(provinces))
