@@ -17,6 +17,13 @@ key on read (merge on read):
 
 ``partition_by`` lays the table out by a column (a date) so that a batch
 recomputing a few dates reads only those dates' folders.
+
+Folders accumulate with every batch, so a table can be compacted into a new
+*generation*: the resolved table is written as batch -1 of
+``generation=<g>``, later batches write into the same generation, and the
+generation counts only once its ``_COMPLETE`` marker exists.  Batch writes
+never touch batch -1, so a replay after compaction keeps the base intact.  Readers and writers use the newest complete
+generation; older generations are left in place for the operator to remove.
 """
 
 from __future__ import annotations
@@ -34,26 +41,89 @@ BATCH = "write_batch"
 PRUNE_LIST_LIMIT = 10_000
 
 
+def _fs(spark: SparkSession, path: str):
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = _fs(spark, path)
     return fs.exists(hpath)
 
 
+def _child_names(spark: SparkSession, path: str) -> list[str]:
+    fs, hpath = _fs(spark, path)
+    if not fs.exists(hpath):
+        return []
+    return [status.getPath().getName() for status in fs.listStatus(hpath)]
+
+
+def _mark_complete(spark: SparkSession, folder: str) -> None:
+    fs, hpath = _fs(spark, f"{folder}/{COMPLETE}")
+    fs.create(hpath, False).close()
+
+
+GENERATION = "generation"
+COMPLETE = "_COMPLETE"
+# Batch number given to the rows of a generation's base (older than any batch).
+BASE_BATCH = -1
+
+
 class KeyedTable:
     def __init__(self, path: str, keys: list[str], version: list[str] | None = None,
                  replace_by: list[str] | None = None, partition_by: str | None = None,
-                 whole: bool = False):
+                 whole: bool = False, compact_every: int | None = None):
         self.path = path.rstrip("/")
         self.keys = list(keys)
         self.version = list(version or [])
         self.replace_by = list(replace_by or [])
         self.partition_by = partition_by
         self.whole = whole
-
-    def write(self, df: DataFrame, batch_id: int) -> None:
-        """Write one batch's rows (already one row per key); replays overwrite."""
+        self.compact_every = compact_every
+
+    # -- generations ---------------------------------------------------------
+    def _generations(self, spark: SparkSession) -> list[int]:
+        gens = []
+        for name in _child_names(spark, self.path):
+            if name.startswith(GENERATION + "="):
+                gens.append(int(name.split("=", 1)[1]))
+        return sorted(gens)
+
+    def generation(self, spark: SparkSession) -> int:
+        """The newest complete generation (0 when never compacted)."""
+        done = [g for g in self._generations(spark)
+                if g == 0 or path_exists(spark, f"{self._gen_path(g)}/{COMPLETE}")]
+        return max(done, default=0)
+
+    def _gen_path(self, gen: int) -> str:
+        return f"{self.path}/{GENERATION}={gen}"
+
+    def compact(self, spark: SparkSession) -> int:
+        """Write the resolved table as a new generation; returns its number.
+
+        Each attempt takes an unused generation number, so an attempt that
+        stopped half way is never overwritten, only ignored.
+        """
+        current = self.read(spark)
+        gen = max(self._generations(spark), default=0) + 1
+        self._write_rows(current, BASE_BATCH, f"{self._gen_path(gen)}/rows")
+        _mark_complete(spark, self._gen_path(gen))
+        return gen
+
+    def write(self, df: DataFrame, batch_id: int, compact_every: int | None = None) -> None:
+        """Write one batch's rows (already one row per key); replays overwrite.
+
+        With ``compact_every`` (default: the table's own setting), every that
+        many batches the table is compacted into a new generation after the
+        write.
+        """
+        spark = df.sparkSession
+        compact_every = compact_every or self.compact_every
+        self._write_rows(df, batch_id, f"{self._gen_path(self.generation(spark))}/rows")
+        if compact_every and (int(batch_id) + 1) % compact_every == 0:
+            self.compact(spark)
+
+    def _write_rows(self, df: DataFrame, batch_id: int, folder: str) -> None:
         parts = ([self.partition_by] if self.partition_by else []) + [BATCH]
         out = df.withColumn(BATCH, F.lit(int(batch_id)).cast("long"))
         if self.partition_by:
@@ -61,14 +131,18 @@ class KeyedTable:
             # every folder it has rows for.
             out = out.repartition(F.col(self.partition_by))
         (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*parts).parquet(self.path))
+         .partitionBy(*parts).parquet(folder))
 
     def exists(self, spark: SparkSession) -> bool:
-        return path_exists(spark, self.path)
+        return path_exists(spark, f"{self._gen_path(self.generation(spark))}/rows")
 
     def raw(self, spark: SparkSession) -> DataFrame:
-        """Every stored row version, with ``write_batch``; partition values keep their text."""
-        inferred = spark.read.parquet(self.path).schema
+        """Every stored row version of the current generation, with ``write_batch``.
+
+        Partition values keep their text.
+        """
+        folder = f"{self._gen_path(self.generation(spark))}/rows"
+        inferred = spark.read.parquet(folder).schema
         fields = []
         for field in inferred.fields:
             if field.name == BATCH:
@@ -77,7 +151,7 @@ class KeyedTable:
                 fields.append(T.StructField(field.name, T.StringType()))
             else:
                 fields.append(field)
-        return spark.read.schema(T.StructType(fields)).parquet(self.path)
+        return spark.read.schema(T.StructType(fields)).parquet(folder)
 
     def read(self, spark: SparkSession, touched: DataFrame | None = None) -> DataFrame:
         """Current rows; ``touched`` (one column, the partition column) limits the scan."""

@@ -33,24 +33,31 @@ def _sums(columns: list[str]):
     return [F.sum(c).cast("bigint").alias(c) for c in columns]
 
 
+# Micro-batches between compactions of each keyed table.
+COMPACT_EVERY = 1000
+
+
 class CaseTables:
     """The tables the deduplicating case job keeps under one folder."""
 
-    def __init__(self, root: str):
+    def __init__(self, root: str, compact_every: int | None = COMPACT_EVERY):
         root = root.rstrip("/")
+        every = {"compact_every": compact_every}
         self.rejects = BatchLog(f"{root}/rejects", D.MESSAGE_KEY)
         self.province_snapshot = KeyedTable(f"{root}/province_snapshot", ["datetime", "locationId"],
-                                            version=MESSAGE_ORDER, partition_by="datetime")
+                                            version=MESSAGE_ORDER, partition_by="datetime", **every)
         self.city_snapshot = KeyedTable(f"{root}/city_snapshot", ["datetime", "provinceShortName", "cityName"],
-                                        version=MESSAGE_ORDER, partition_by="datetime")
+                                        version=MESSAGE_ORDER, partition_by="datetime", **every)
         self.history_points = KeyedTable(f"{root}/history_points", ["locationId", "dateId"],
-                                         version=C.POINT_ORDER, partition_by="month")
+                                         version=C.POINT_ORDER, partition_by="month", **every)
         self.imported_cities = KeyedTable(f"{root}/imported_cities", ["datetime", "pid", "cityName"],
-                                          version=MESSAGE_ORDER, partition_by="datetime")
-        self.national_summary = KeyedTable(f"{root}/national_summary", ["datetime"], replace_by=["datetime"])
-        self.national_trend = KeyedTable(f"{root}/national_trend", ["dateId"], replace_by=["dateId"])
+                                          version=MESSAGE_ORDER, partition_by="datetime", **every)
+        self.national_summary = KeyedTable(f"{root}/national_summary", ["datetime"],
+                                           replace_by=["datetime"], **every)
+        self.national_trend = KeyedTable(f"{root}/national_trend", ["dateId"], replace_by=["dateId"], **every)
         self.imported_by_province = KeyedTable(f"{root}/imported_by_province",
-                                               ["datetime", "provinceShortName", "pid"], replace_by=["datetime"])
+                                               ["datetime", "provinceShortName", "pid"],
+                                               replace_by=["datetime"], **every)
 
     # Reads of the maintained tables, shaped as the batch jobs return them.
     def read_national_summary(self, spark) -> DataFrame:
@@ -137,9 +144,10 @@ def _trigger(writer, trigger: dict | None):
 
 
 def start_case_analytics(messages: DataFrame, root: str, checkpoint: str,
-                         province: str = DEFAULT_PROVINCE, trigger: dict | None = None) -> StreamingQuery:
+                         province: str = DEFAULT_PROVINCE, trigger: dict | None = None,
+                         compact_every: int | None = COMPACT_EVERY) -> StreamingQuery:
     """Start the deduplicating case job; tables live under ``root`` (see :class:`CaseTables`)."""
-    tables = CaseTables(root)
+    tables = CaseTables(root, compact_every)
     writer = (messages.writeStream
               .foreachBatch(lambda df, batch_id: process_case_batch(df, batch_id, tables, province))
               .option("checkpointLocation", checkpoint))
@@ -170,8 +178,10 @@ def start_raw_totals(messages: DataFrame, root: str, checkpoint: str, trigger: d
     are upserted by key, so a late message always updates its day.
     """
     root = root.rstrip("/")
-    summary = KeyedTable(f"{root}/national_summary_raw", ["datetime"], replace_by=["datetime"])
-    trend = KeyedTable(f"{root}/national_trend_raw", ["dateId"], replace_by=["dateId"])
+    summary = KeyedTable(f"{root}/national_summary_raw", ["datetime"], replace_by=["datetime"],
+                         compact_every=COMPACT_EVERY)
+    trend = KeyedTable(f"{root}/national_trend_raw", ["dateId"], replace_by=["dateId"],
+                       compact_every=COMPACT_EVERY)
     provinces = D.province_records(D.case_records(messages))
     totals = (_distinct_stream(provinces.select("topic", "partition", "offset", "timestamp", "datetime",
                                                 *COUNTERS), dedupe_within)
@@ -191,7 +201,8 @@ def start_raw_totals(messages: DataFrame, root: str, checkpoint: str, trigger: d
 def start_imported_ranking(messages: DataFrame, root: str, checkpoint: str, trigger: dict | None = None,
                            dedupe_within: str | None = None) -> StreamingQuery:
     """Maintain the ranked raw imported totals; every batch rewrites the ranking."""
-    table = KeyedTable(f"{root.rstrip('/')}/imported_ranking", ["rank"], whole=True)
+    table = KeyedTable(f"{root.rstrip('/')}/imported_ranking", ["rank"], whole=True,
+                       compact_every=COMPACT_EVERY)
     imported = C.imported_records(D.city_records(D.case_records(messages)))
     totals = (_distinct_stream(imported.select("topic", "partition", "offset", "timestamp", "datetime",
                                                "provinceShortName", "pid", "confirmedCount"), dedupe_within)

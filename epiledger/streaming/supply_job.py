@@ -23,14 +23,20 @@ BATCH_INTERVAL = "10 seconds"
 DEFAULT_GROUP = "relief-balance"
 
 
+# Micro-batches between compactions of each keyed table (about 2.8 hours of 10-second batches).
+COMPACT_EVERY = 1000
+
+
 class SupplyTables:
     """The tables the supply job keeps under one folder."""
 
-    def __init__(self, root: str):
+    def __init__(self, root: str, compact_every: int | None = COMPACT_EVERY):
         root = root.rstrip("/")
-        self.balance = KeyedTable(f"{root}/supply_balance", ["name"], replace_by=["name"])
+        self.balance = KeyedTable(f"{root}/supply_balance", ["name"], replace_by=["name"],
+                                  compact_every=compact_every)
         self.rejects = BatchLog(f"{root}/rejects", D.MESSAGE_KEY)
-        self.ledger = KeyedTable(f"{root}/offset_ledger", ["topic", "partition", "groupid"], version=["offset"])
+        self.ledger = KeyedTable(f"{root}/offset_ledger", ["topic", "partition", "groupid"], version=["offset"],
+                                 compact_every=compact_every)
 
     def read_balance(self, spark) -> DataFrame:
         return self.balance.read(spark).select("name", *S.LEDGER)

@@ -100,3 +100,22 @@ def test_page_elements_cover_every_page(spark, odd):
     bad = els.alias("c").join(els.alias("p"), (F.col("c.page_id") == F.col("p.page_id"))
                               & (F.col("c.parent_id") == F.col("p.node_id")))
     assert bad.where((F.col("c.node_id") <= F.col("p.node_id")) | (F.col("c.last_id") > F.col("p.last_id"))).count() == 0
+
+
+@pytest.mark.parametrize("mode", ["version", "replace", "whole"])
+def test_compaction_keeps_the_table(spark, scratch, mode):
+    kwargs = {"version": dict(version=["v"], partition_by="d"), "replace": dict(replace_by=["d"]),
+              "whole": dict(whole=True)}[mode]
+    plain = KeyedTable(f"{scratch}/plain", ["k"], **kwargs)
+    packed = KeyedTable(f"{scratch}/packed", ["k"], **kwargs)
+    rows = lambda data: spark.createDataFrame(data, "k int, v int, d string, x string")
+    batches = [[(1, 5, "a", "p"), (2, 1, "b", "q")], [(1, 3, "a", "r"), (3, 1, None, "s")],
+               [(2, 9, "b", "t")], [(4, 1, "c", "u")], [(1, 7, "a", "w")]]
+    for i, data in enumerate(batches):
+        plain.write(rows(data), i)
+        packed.write(rows(data), i, compact_every=2)
+    packed.write(rows(batches[-1]), len(batches) - 1, compact_every=2)  # a replay after compaction
+    cols = ["k", "v", "d", "x"]
+    assert packed.generation(spark) == 2
+    assert sorted(map(tuple, packed.read(spark).select(*cols).collect())) == \
+        sorted(map(tuple, plain.read(spark).select(*cols).collect()))

@@ -50,9 +50,11 @@ def test_case_job_batches_and_restart(spark, case_input, scratch):
     slices = _split(case_input, f"{scratch}/slices", 4)
     inbox, root, cp = f"{scratch}/inbox", f"{scratch}/tables", f"{scratch}/cp"
     _stage(slices[:2], inbox)
-    _run(case_job.start_case_analytics(file_topic_source(spark, inbox, files_per_batch=1), root, cp, trigger=DRAIN))
+    _run(case_job.start_case_analytics(file_topic_source(spark, inbox, files_per_batch=1), root, cp,
+                                       trigger=DRAIN, compact_every=3))
     _stage(slices[2:], inbox)
-    _run(case_job.start_case_analytics(file_topic_source(spark, inbox, files_per_batch=1), root, cp, trigger=DRAIN))
+    _run(case_job.start_case_analytics(file_topic_source(spark, inbox, files_per_batch=1), root, cp,
+                                       trigger=DRAIN, compact_every=3))
     tables = case_job.CaseTables(root)
     records = D.case_records(case_input)
     provinces, cities = D.province_records(records), D.city_records(records)
