@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from epiledger.operators import elements as E
+from epiledger.session import checkpoint_root
 from epiledger.sources.tables import read_table
 
 
@@ -12,6 +13,18 @@ def _elements(spark: SparkSession, base_dir: str) -> DataFrame:
     return E.page_elements(read_table(spark, base_dir, "feed_pages"))
 
 
+def _shared_elements(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The element table written once to the checkpoint folder.
+
+    Selections that combine several filters of the element table (parents
+    and children, ancestors and candidates) would otherwise parse every page
+    once per branch; a reliable checkpoint parses them once and cuts the
+    lineage back to the pages.
+    """
+    checkpoint_root(spark)
+    return _elements(spark, base_dir).checkpoint()
+
+
 def _nav_items(elements: DataFrame) -> DataFrame:
     return E.child_chain(elements, ["nav", "ul", "li"])
 
@@ -62,19 +75,19 @@ def elements_matching(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def descendants_of(spark: SparkSession, base_dir: str) -> DataFrame:
     """Links nested at any depth inside a nav element."""
-    elements = _elements(spark, base_dir)
+    elements = _shared_elements(spark, base_dir)
     found = E.descendants_of(E.elements_by_tag(elements, "nav"), E.elements_by_tag(elements, "a"))
     return found.select("page_id", "node_id", "text", E.attr("href").alias("href"))
 
 
 def children_of(spark: SparkSession, base_dir: str) -> DataFrame:
     """List items of navigation lists (nav > ul > li)."""
-    return _nav_items(_elements(spark, base_dir)).select("page_id", "node_id", "text")
+    return _nav_items(_shared_elements(spark, base_dir)).select("page_id", "node_id", "text")
 
 
 def first_last_match(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each page's first and last navigation list item."""
-    return E.first_last_match(_nav_items(_elements(spark, base_dir)))
+    return E.first_last_match(_nav_items(_shared_elements(spark, base_dir)))
 
 
 def element_fields(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -84,4 +97,4 @@ def element_fields(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def selection_text(spark: SparkSession, base_dir: str) -> DataFrame:
     """Joined text of each page's navigation list items."""
-    return E.selection_text(_nav_items(_elements(spark, base_dir)))
+    return E.selection_text(_nav_items(_shared_elements(spark, base_dir)))
