@@ -385,7 +385,7 @@ class TreeBuilder:
             if node.tag in SPECIAL:
                 return
 
-    # -- driver ------------------------------------------------------------
+    # -- token dispatch ----------------------------------------------------
     def feed(self, tokens) -> Element:
         pending_raw = None
         for tok in tokens:

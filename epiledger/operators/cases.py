@@ -3,8 +3,8 @@
 Two counting rules are offered.  The "latest" rule keeps, per reporting key,
 the record with the greatest (timestamp, partition, offset) -- what a
 replace-by-key table holds -- so repeated crawls and re-sent messages count
-once.  The "raw" rule sums every distinct message, as the original streaming
-job did, so a second crawl of a date adds its counts again.
+once.  The "raw" rule sums every distinct message, as a streaming sum over
+the topic does, so a second crawl of a date adds its counts again.
 """
 
 from __future__ import annotations

@@ -250,8 +250,8 @@ def start_case_pipeline(messages: DataFrame, root: str, checkpoint: str, dedupe:
     """Feed every case table from one topic.
 
     ``dedupe=True`` keeps the newest record per reporting key (repeated crawls
-    count once); ``dedupe=False`` sums every distinct message as the original
-    job did, alongside the same keyed snapshots.
+    count once); ``dedupe=False`` sums every distinct message, so a repeated
+    crawl adds its counts again, alongside the same keyed snapshots.
     """
     cp = checkpoint.rstrip("/")
     if dedupe:
