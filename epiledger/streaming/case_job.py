@@ -45,13 +45,13 @@ class CaseTables:
         every = {"compact_every": compact_every}
         self.rejects = BatchLog(f"{root}/rejects", D.MESSAGE_KEY)
         self.province_snapshot = KeyedTable(f"{root}/province_snapshot", ["datetime", "locationId"],
-                                            version=MESSAGE_ORDER, partition_by="datetime", **every)
+                                            version=MESSAGE_ORDER, partition_by="month", **every)
         self.city_snapshot = KeyedTable(f"{root}/city_snapshot", ["datetime", "provinceShortName", "cityName"],
-                                        version=MESSAGE_ORDER, partition_by="datetime", **every)
+                                        version=MESSAGE_ORDER, partition_by="month", **every)
         self.history_points = KeyedTable(f"{root}/history_points", ["locationId", "dateId"],
                                          version=C.POINT_ORDER, partition_by="month", **every)
         self.imported_cities = KeyedTable(f"{root}/imported_cities", ["datetime", "pid", "cityName"],
-                                          version=MESSAGE_ORDER, partition_by="datetime", **every)
+                                          version=MESSAGE_ORDER, partition_by="month", **every)
         self.national_summary = KeyedTable(f"{root}/national_summary", ["datetime"],
                                            replace_by=["datetime"], **every)
         self.national_trend = KeyedTable(f"{root}/national_trend", ["dateId"], replace_by=["dateId"], **every)
@@ -82,6 +82,32 @@ class CaseTables:
         return self.rejects.read(spark)
 
 
+def _with_month(df: DataFrame) -> DataFrame:
+    """Add the storage folder key: the crawl month (yyyy-MM) of ``datetime``."""
+    return df.withColumn("month", F.substring("datetime", 1, 7))
+
+
+def _on_touched(stored: DataFrame, batch_rows: DataFrame, column: str) -> DataFrame:
+    """Stored rows whose ``column`` value occurs in the batch (null matches null)."""
+    touched = batch_rows.select(column).distinct()
+    return stored.join(touched, stored[column].eqNullSafe(touched[column]), "left_semi")
+
+
+def _province_rows(provinces: DataFrame) -> DataFrame:
+    """Within one batch, the newest province record per (datetime, locationId)."""
+    cols = MESSAGE_ORDER + ["provinceShortName"] + COUNTERS
+    return latest_per_key(provinces.select("datetime", "locationId", *cols),
+                          ["datetime", "locationId"], MESSAGE_ORDER, cols)
+
+
+def _city_rows(cities: DataFrame, province: str) -> DataFrame:
+    """Within one batch, the newest record per named city of ``province``."""
+    cols = MESSAGE_ORDER + ["locationId"] + COUNTERS
+    chosen = cities.where((F.col("provinceShortName") == province) & F.col("cityName").isNotNull())
+    keys = ["datetime", "provinceShortName", "cityName"]
+    return latest_per_key(chosen.select(*keys, *cols), keys, MESSAGE_ORDER, cols)
+
+
 def process_case_batch(batch: DataFrame, batch_id: int, tables: CaseTables,
                        province: str = DEFAULT_PROVINCE) -> None:
     """Apply one micro-batch of case messages to every table (idempotent per batch id)."""
@@ -95,11 +121,10 @@ def process_case_batch(batch: DataFrame, batch_id: int, tables: CaseTables,
         cities = D.city_records(records)
 
         # Province snapshots, then the national totals of the dates they touch.
-        snap_cols = MESSAGE_ORDER + ["provinceShortName"] + COUNTERS
-        snap = latest_per_key(provinces.select("datetime", "locationId", *snap_cols),
-                              ["datetime", "locationId"], MESSAGE_ORDER, snap_cols)
+        snap = _with_month(_province_rows(provinces))
         tables.province_snapshot.write(snap, batch_id)
-        current = tables.province_snapshot.read(spark, touched=snap.select("datetime"))
+        current = _on_touched(tables.province_snapshot.read(spark, touched=snap.select("month")),
+                              snap, "datetime")
         tables.national_summary.write(current.groupBy("datetime").agg(*_sums(COUNTERS)), batch_id)
 
         # History points, then the national trend of the days they touch.  Every
@@ -112,29 +137,22 @@ def process_case_batch(batch: DataFrame, batch_id: int, tables: CaseTables,
                                ["locationId", "dateId"], C.POINT_ORDER, point_cols)
                 .withColumn("month", F.substring("dateId", 1, 6)))
         tables.history_points.write(kept, batch_id)
-        days = tables.history_points.read(spark, touched=kept.select("month"))
-        touched_days = kept.select("dateId").distinct()
-        trend = (days.join(touched_days, days["dateId"].eqNullSafe(touched_days["dateId"]), "left_semi")
-                 .groupBy("dateId").agg(*_sums(C.TREND_MEASURES)))
-        tables.national_trend.write(trend, batch_id)
+        days = _on_touched(tables.history_points.read(spark, touched=kept.select("month")), kept, "dateId")
+        tables.national_trend.write(days.groupBy("dateId").agg(*_sums(C.TREND_MEASURES)), batch_id)
 
         # Imported-case rows, then the per-province totals of the dates they touch.
         imp_cols = MESSAGE_ORDER + ["provinceShortName", "confirmedCount"]
         imported = C.imported_records(cities).where(F.col("cityName").isNotNull())
-        imp = latest_per_key(imported.select("datetime", "pid", "cityName", *imp_cols),
-                             ["datetime", "pid", "cityName"], MESSAGE_ORDER, imp_cols)
+        imp = _with_month(latest_per_key(imported.select("datetime", "pid", "cityName", *imp_cols),
+                                         ["datetime", "pid", "cityName"], MESSAGE_ORDER, imp_cols))
         tables.imported_cities.write(imp, batch_id)
-        rows = tables.imported_cities.read(spark, touched=imp.select("datetime"))
+        rows = _on_touched(tables.imported_cities.read(spark, touched=imp.select("month")), imp, "datetime")
         tables.imported_by_province.write(
             rows.groupBy("datetime", "provinceShortName", "pid")
             .agg(F.sum("confirmedCount").cast("bigint").alias("confirmedCount")), batch_id)
 
         # City snapshots of the chosen province.
-        city_cols = MESSAGE_ORDER + ["locationId"] + COUNTERS
-        chosen = cities.where((F.col("provinceShortName") == province) & F.col("cityName").isNotNull())
-        keys = ["datetime", "provinceShortName", "cityName"]
-        tables.city_snapshot.write(
-            latest_per_key(chosen.select(*keys, *city_cols), keys, MESSAGE_ORDER, city_cols), batch_id)
+        tables.city_snapshot.write(_with_month(_city_rows(cities, province)), batch_id)
     finally:
         parsed.unpersist()
 
@@ -227,17 +245,8 @@ def start_snapshots(messages: DataFrame, root: str, checkpoint: str, province: s
     def apply(batch: DataFrame, batch_id: int) -> None:
         records = D.case_records(batch).persist()
         try:
-            provinces = D.province_records(records)
-            cities = D.city_records(records)
-            snap_cols = MESSAGE_ORDER + ["provinceShortName"] + COUNTERS
-            tables.province_snapshot.write(
-                latest_per_key(provinces.select("datetime", "locationId", *snap_cols),
-                               ["datetime", "locationId"], MESSAGE_ORDER, snap_cols), batch_id)
-            city_cols = MESSAGE_ORDER + ["locationId"] + COUNTERS
-            chosen = cities.where((F.col("provinceShortName") == province) & F.col("cityName").isNotNull())
-            keys = ["datetime", "provinceShortName", "cityName"]
-            tables.city_snapshot.write(
-                latest_per_key(chosen.select(*keys, *city_cols), keys, MESSAGE_ORDER, city_cols), batch_id)
+            tables.province_snapshot.write(_with_month(_province_rows(D.province_records(records))), batch_id)
+            tables.city_snapshot.write(_with_month(_city_rows(D.city_records(records), province)), batch_id)
         finally:
             records.unpersist()
 
