@@ -15,10 +15,18 @@ def rank_rows(df: DataFrame, order: list[Column], rank_col: str = "rank") -> Dat
     33 bits), a tiny per-range count gives each range its starting rank, and
     that table (one row per range, so bounded by the partition count) is
     broadcast back.
+
+    The numbered rows feed two branches (the counts and the join).  When the
+    session has a checkpoint folder they are checkpointed there, so both
+    branches read one materialisation whatever a recomputation after a lost
+    executor would do; without one, both branches recompute the same
+    deterministic plan (a total order, sorted within fixed ranges).
     """
     numbered = (df.repartitionByRange(*order)
                 .sortWithinPartitions(*order)
                 .withColumn("_id", F.monotonically_increasing_id()))
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        numbered = numbered.checkpoint()
     numbered = numbered.withColumn("_range", F.shiftright(F.col("_id"), 33)) \
         .withColumn("_local", F.col("_id") - F.shiftleft(F.col("_range"), 33))
     sizes = numbered.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from epiledger.operators import elements as E
-from epiledger.session import checkpoint_root
 from epiledger.sources.tables import read_table
 
 
@@ -19,10 +18,13 @@ def _shared_elements(spark: SparkSession, base_dir: str) -> DataFrame:
     Selections that combine several filters of the element table (parents
     and children, ancestors and candidates) would otherwise parse every page
     once per branch; a reliable checkpoint parses them once and cuts the
-    lineage back to the pages.
+    lineage back to the pages.  Without a checkpoint folder each branch
+    parses the pages itself.
     """
-    checkpoint_root(spark)
-    return _elements(spark, base_dir).checkpoint()
+    elements = _elements(spark, base_dir)
+    if spark.sparkContext.getCheckpointDir():
+        return elements.checkpoint()
+    return elements
 
 
 def _nav_items(elements: DataFrame) -> DataFrame:
