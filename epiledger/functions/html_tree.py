@@ -8,8 +8,9 @@ void elements, raw-text elements (``script``, ``style``, ``title``,
 ``textarea``), paragraphs and list items closed by the next block,
 end tags that close everything inside them, and the reconstruction and
 adoption-agency rules for misnested formatting tags such as an unclosed
-``<b>``.  Table insertion modes and foreign (SVG/MathML) content are parsed as
-ordinary elements.
+``<b>``, and the table modes (implied ``tbody`` and ``tr``, cells and rows
+closed by the next one, stray content foster-parented before the table).
+Foreign (SVG/MathML) content and templates are parsed as ordinary elements.
 """
 
 from __future__ import annotations
@@ -43,6 +44,10 @@ BLOCK_END = CLOSES_P | {"button", "listing", "pre"}
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 IMPLIED_END = {"dd", "dt", "li", "optgroup", "option", "p", "rb", "rp", "rt", "rtc"}
 SCOPE = {"applet", "caption", "html", "table", "td", "th", "marquee", "object", "template"}
+TABLE_CONTEXT = {"table", "tbody", "tfoot", "thead", "tr"}
+TABLE_SECTIONS = {"tbody", "tfoot", "thead"}
+CELLS = {"td", "th"}
+TABLE_SCOPE = {"html", "table", "template"}
 HEAD_CONTENT = {"base", "basefont", "bgsound", "link", "meta", "noframes", "script", "style",
                 "template", "title"}
 
@@ -68,6 +73,19 @@ class Element:
             child.parent = self
         self.children.append(child)
 
+    def insert_before(self, child, ref: "Element") -> None:
+        """Insert ``child`` (element or text) just before ``ref``, merging text."""
+        if isinstance(child, Element) and child.parent is not None:
+            child.parent.children.remove(child)
+        index = next(i for i, c in enumerate(self.children) if c is ref)
+        if isinstance(child, str):
+            if index > 0 and isinstance(self.children[index - 1], str):
+                self.children[index - 1] += child
+                return
+        else:
+            child.parent = self
+        self.children.insert(index, child)
+
     def clone(self) -> "Element":
         return Element(self.tag, dict(self.attrs))
 
@@ -220,26 +238,81 @@ class TreeBuilder:
         self.active: list = []
         self.mode = "initial"
         self.skip_newline = False
+        self.foster = False
 
     # -- helpers -----------------------------------------------------------
     @property
     def current(self) -> Element:
         return self.stack[-1]
 
+    def _place(self, node, target: "Element | None" = None) -> None:
+        """Append ``node`` at the insertion point, foster-parenting inside tables."""
+        target = target if target is not None else self.current
+        if self.foster and target.tag in TABLE_CONTEXT:
+            table = next((e for e in reversed(self.stack) if e.tag == "table"), None)
+            if table is not None and table.parent is not None:
+                table.parent.insert_before(node, table)
+                return
+            if table is not None:
+                target = self.stack[self.stack.index(table) - 1]
+        if isinstance(node, str):
+            kids = target.children
+            if kids and isinstance(kids[-1], str):
+                kids[-1] += node
+            else:
+                kids.append(node)
+        else:
+            target.append(node)
+
     def insert(self, tag: str, attrs: dict) -> Element:
         el = Element(tag, attrs)
-        self.current.append(el)
+        self._place(el)
         self.stack.append(el)
         return el
 
     def insert_text(self, text: str) -> None:
-        if not text:
+        if text:
+            self._place(text)
+
+    def in_table_scope(self, tags) -> bool:
+        for el in reversed(self.stack):
+            if el.tag in tags:
+                return True
+            if el.tag in TABLE_SCOPE:
+                return False
+        return False
+
+    def clear_back_to(self, tags) -> None:
+        while self.stack and self.current.tag not in tags:
+            self.stack.pop()
+
+    def reset_mode(self) -> None:
+        """Pick the insertion mode from the stack of open elements."""
+        for i in range(len(self.stack) - 1, -1, -1):
+            tag = self.stack[i].tag
+            last = i == 0
+            if tag in CELLS and not last:
+                self.mode = "in_cell"
+            elif tag == "tr":
+                self.mode = "in_row"
+            elif tag in TABLE_SECTIONS:
+                self.mode = "in_table_body"
+            elif tag == "caption":
+                self.mode = "in_caption"
+            elif tag == "colgroup":
+                self.mode = "in_column_group"
+            elif tag == "table":
+                self.mode = "in_table"
+            elif tag == "body":
+                self.mode = "in_body"
+            elif tag == "html":
+                self.mode = "before_head" if self.head is None else "after_head"
+            elif last:
+                self.mode = "in_body"
+            else:
+                continue
             return
-        kids = self.current.children
-        if kids and isinstance(kids[-1], str):
-            kids[-1] += text
-        else:
-            kids.append(text)
+        self.mode = "in_body"
 
     def in_scope(self, tags, extra=frozenset()) -> bool:
         for el in reversed(self.stack):
@@ -359,7 +432,10 @@ class TreeBuilder:
                     bookmark = self.active.index(clone) + 1
                 node.append(last)
                 last = node
-            common.append(last)
+            if last.parent is not None:
+                last.parent.children.remove(last)
+                last.parent = None
+            self._place(last, common)
             clone = fe.clone()
             for child in list(furthest.children):
                 if isinstance(child, Element):
@@ -602,6 +678,229 @@ class TreeBuilder:
         self.mode = "in_body"
         return self.process(tok)
 
+    # -- tables ----------------------------------------------------------------
+    def _in_body_fostered(self, tok):
+        """Process with the in-body rules, foster-parenting content out of the table."""
+        self.foster = True
+        try:
+            return self.mode_in_body(tok)
+        finally:
+            self.foster = False
+
+    def mode_in_table(self, tok):
+        kind = tok[0]
+        if kind == "text":
+            if self.current.tag in TABLE_CONTEXT:
+                ws, rest = self._split_ws(tok)
+                if not rest and not tok[1].strip(ASCII_WS):
+                    self.insert_text(tok[1])
+                    return None
+                return self._in_body_fostered(tok)
+            return self.mode_in_body(tok)
+        if kind in ("doctype",):
+            return None
+        if kind == "eof":
+            return self.mode_in_body(tok)
+        if kind == "start":
+            tag, attrs = tok[1], dict(tok[2])
+            if tag == "caption":
+                self.clear_back_to({"table", "template", "html"})
+                self.active.append(MARKER)
+                self.insert(tag, attrs)
+                self.mode = "in_caption"
+                return None
+            if tag == "colgroup":
+                self.clear_back_to({"table", "template", "html"})
+                self.insert(tag, attrs)
+                self.mode = "in_column_group"
+                return None
+            if tag == "col":
+                self.clear_back_to({"table", "template", "html"})
+                self.insert("colgroup", {})
+                self.mode = "in_column_group"
+                return self.process(tok)
+            if tag in TABLE_SECTIONS:
+                self.clear_back_to({"table", "template", "html"})
+                self.insert(tag, attrs)
+                self.mode = "in_table_body"
+                return None
+            if tag in CELLS or tag == "tr":
+                self.clear_back_to({"table", "template", "html"})
+                self.insert("tbody", {})
+                self.mode = "in_table_body"
+                return self.process(tok)
+            if tag == "table":
+                if not self.in_table_scope({"table"}):
+                    return None
+                self.pop_until({"table"})
+                self.reset_mode()
+                return self.process(tok)
+            if tag in ("style", "script", "template"):
+                return self.mode_in_head(tok)
+            if tag == "input" and attrs.get("type", "").lower() == "hidden":
+                self.insert(tag, attrs)
+                self.stack.pop()
+                return None
+            if tag == "form":
+                if self.form is None:
+                    self.form = self.insert(tag, attrs)
+                    self.stack.pop()
+                return None
+        if kind == "end":
+            tag = tok[1]
+            if tag == "table":
+                if self.in_table_scope({"table"}):
+                    self.pop_until({"table"})
+                    self.reset_mode()
+                return None
+            if tag in ("body", "caption", "col", "colgroup", "html", "tbody", "td", "tfoot", "th",
+                       "thead", "tr"):
+                return None
+            if tag in ("style", "script") and self.current.tag == tag:
+                self.stack.pop()
+                return None
+        return self._in_body_fostered(tok)
+
+    def mode_in_caption(self, tok):
+        kind = tok[0]
+        closing = (kind == "end" and tok[1] in ("caption", "table")) or (kind == "start" and tok[1] in (
+            "caption", "col", "colgroup", "tbody", "td", "tfoot", "th", "thead", "tr"))
+        if closing:
+            if not self.in_table_scope({"caption"}):
+                return None
+            self.generate_implied()
+            self.pop_until({"caption"})
+            self.clear_to_marker()
+            self.mode = "in_table"
+            if kind == "end" and tok[1] == "caption":
+                return None
+            return self.process(tok)
+        if kind == "end" and tok[1] in ("body", "col", "colgroup", "html", "tbody", "td", "tfoot", "th",
+                                        "thead", "tr"):
+            return None
+        return self.mode_in_body(tok)
+
+    def mode_in_column_group(self, tok):
+        kind = tok[0]
+        if kind == "text":
+            ws, rest = self._split_ws(tok)
+            self.insert_text(ws)
+            if not rest:
+                return None
+            tok = ("text", rest)
+            kind = "text"
+        if kind == "start" and tok[1] == "col":
+            self.insert("col", dict(tok[2]))
+            self.stack.pop()
+            return None
+        if kind == "end" and tok[1] == "colgroup":
+            if self.current.tag == "colgroup":
+                self.stack.pop()
+                self.mode = "in_table"
+            return None
+        if kind == "end" and tok[1] == "col":
+            return None
+        if kind == "eof":
+            return self.mode_in_body(tok)
+        if self.current.tag != "colgroup":
+            return None
+        self.stack.pop()
+        self.mode = "in_table"
+        return self.process(tok)
+
+    def mode_in_table_body(self, tok):
+        kind = tok[0]
+        if kind == "start" and tok[1] == "tr":
+            self.clear_back_to(TABLE_SECTIONS | {"template", "html"})
+            self.insert("tr", dict(tok[2]))
+            self.mode = "in_row"
+            return None
+        if kind == "start" and tok[1] in CELLS:
+            self.clear_back_to(TABLE_SECTIONS | {"template", "html"})
+            self.insert("tr", {})
+            self.mode = "in_row"
+            return self.process(tok)
+        if kind == "end" and tok[1] in TABLE_SECTIONS:
+            if not self.in_table_scope({tok[1]}):
+                return None
+            self.clear_back_to(TABLE_SECTIONS | {"template", "html"})
+            self.stack.pop()
+            self.mode = "in_table"
+            return None
+        if (kind == "start" and tok[1] in ("caption", "col", "colgroup", "tbody", "tfoot", "thead")) or (
+                kind == "end" and tok[1] == "table"):
+            if not self.in_table_scope(TABLE_SECTIONS):
+                return None
+            self.clear_back_to(TABLE_SECTIONS | {"template", "html"})
+            self.stack.pop()
+            self.mode = "in_table"
+            return self.process(tok)
+        if kind == "end" and tok[1] in ("body", "caption", "col", "colgroup", "html", "td", "th", "tr"):
+            return None
+        return self.mode_in_table(tok)
+
+    def mode_in_row(self, tok):
+        kind = tok[0]
+        if kind == "start" and tok[1] in CELLS:
+            self.clear_back_to({"tr", "template", "html"})
+            self.insert(tok[1], dict(tok[2]))
+            self.mode = "in_cell"
+            self.active.append(MARKER)
+            return None
+        if kind == "end" and tok[1] == "tr":
+            if not self.in_table_scope({"tr"}):
+                return None
+            self.clear_back_to({"tr", "template", "html"})
+            self.stack.pop()
+            self.mode = "in_table_body"
+            return None
+        if (kind == "start" and tok[1] in ("caption", "col", "colgroup", "tbody", "tfoot", "thead", "tr")) or (
+                kind == "end" and tok[1] == "table"):
+            if not self.in_table_scope({"tr"}):
+                return None
+            self.clear_back_to({"tr", "template", "html"})
+            self.stack.pop()
+            self.mode = "in_table_body"
+            return self.process(tok)
+        if kind == "end" and tok[1] in TABLE_SECTIONS:
+            if not self.in_table_scope({tok[1]}) or not self.in_table_scope({"tr"}):
+                return None
+            self.clear_back_to({"tr", "template", "html"})
+            self.stack.pop()
+            self.mode = "in_table_body"
+            return self.process(tok)
+        if kind == "end" and tok[1] in ("body", "caption", "col", "colgroup", "html", "td", "th"):
+            return None
+        return self.mode_in_table(tok)
+
+    def _close_cell(self) -> None:
+        self.generate_implied()
+        self.pop_until(CELLS)
+        self.clear_to_marker()
+        self.mode = "in_row"
+
+    def mode_in_cell(self, tok):
+        kind = tok[0]
+        if kind == "end" and tok[1] in CELLS:
+            if not self.in_table_scope({tok[1]}):
+                return None
+            self._close_cell()
+            return None
+        if kind == "start" and tok[1] in ("caption", "col", "colgroup", "tbody", "td", "tfoot", "th", "thead",
+                                          "tr"):
+            if not self.in_table_scope(CELLS):
+                return None
+            self._close_cell()
+            return self.process(tok)
+        if kind == "end" and tok[1] in ("body", "caption", "col", "colgroup", "html"):
+            return None
+        if kind == "end" and tok[1] in ("table", "tbody", "tfoot", "thead", "tr"):
+            if not self.in_table_scope({tok[1]}):
+                return None
+            self._close_cell()
+            return self.process(tok)
+        return self.mode_in_body(tok)
+
     def mode_in_body(self, tok):
         kind = tok[0]
         if kind == "text":
@@ -718,6 +1017,9 @@ class TreeBuilder:
             if self.in_button_scope("p"):
                 self.close_p()
             self.insert(tag, attrs)
+            self.mode = "in_table"
+            return None
+        if tag in ("caption", "col", "colgroup", "frame", "tbody", "td", "tfoot", "th", "thead", "tr"):
             return None
         if tag in ("area", "br", "embed", "img", "keygen", "wbr", "input", "image"):
             self.reconstruct()
