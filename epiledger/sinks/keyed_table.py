@@ -185,20 +185,3 @@ def restrict(df: DataFrame, touched: DataFrame, column: str) -> DataFrame:
             cond = cond | F.col(column).isNull()
         return df.where(cond)
     return df.join(keys, df[column].eqNullSafe(keys[column]), "left_semi")
-
-
-class BatchLog:
-    """Rows appended per batch (rejects); replays overwrite their batch, reads drop copies."""
-
-    def __init__(self, path: str, keys: list[str]):
-        self.path = path.rstrip("/")
-        self.keys = keys
-
-    def write(self, df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.path}/{BATCH}={int(batch_id)}")
-
-    def exists(self, spark: SparkSession) -> bool:
-        return path_exists(spark, self.path)
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.path).drop(BATCH).dropDuplicates(self.keys)

@@ -23,7 +23,7 @@ from epiledger.operators import decode as D
 from epiledger.operators.latest import latest_per_key
 from epiledger.operators.ranking import rank_rows
 from epiledger.schemas import COUNTERS, MESSAGE_ORDER
-from epiledger.sinks.keyed_table import BatchLog, KeyedTable
+from epiledger.sinks.keyed_table import KeyedTable
 from epiledger.sources.tables import spread
 
 DEFAULT_PROVINCE = "澜川"
@@ -43,7 +43,7 @@ class CaseTables:
     def __init__(self, root: str, compact_every: int | None = COMPACT_EVERY):
         root = root.rstrip("/")
         every = {"compact_every": compact_every}
-        self.rejects = BatchLog(f"{root}/rejects", D.MESSAGE_KEY)
+        self.rejects = KeyedTable(f"{root}/rejects", D.MESSAGE_KEY, **every)
         self.province_snapshot = KeyedTable(f"{root}/province_snapshot", ["datetime", "locationId"],
                                             version=MESSAGE_ORDER, partition_by="month", **every)
         self.city_snapshot = KeyedTable(f"{root}/city_snapshot", ["datetime", "provinceShortName", "cityName"],
@@ -79,7 +79,7 @@ class CaseTables:
             "datetime", "provinceShortName", "pid", "confirmedCount")
 
     def read_rejects(self, spark) -> DataFrame:
-        return self.rejects.read(spark)
+        return self.rejects.read(spark).select(*D.REJECT_COLUMNS)
 
 
 def _with_month(df: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from epiledger.operators import decode as D
 from epiledger.operators import supplies as S
 from epiledger.operators.offsets import offset_ledger
-from epiledger.sinks.keyed_table import BatchLog, KeyedTable
+from epiledger.sinks.keyed_table import KeyedTable
 
 BATCH_INTERVAL = "10 seconds"
 DEFAULT_GROUP = "relief-balance"
@@ -34,7 +34,7 @@ class SupplyTables:
         root = root.rstrip("/")
         self.balance = KeyedTable(f"{root}/supply_balance", ["name"], replace_by=["name"],
                                   compact_every=compact_every)
-        self.rejects = BatchLog(f"{root}/rejects", D.MESSAGE_KEY)
+        self.rejects = KeyedTable(f"{root}/rejects", D.MESSAGE_KEY, compact_every=compact_every)
         self.ledger = KeyedTable(f"{root}/offset_ledger", ["topic", "partition", "groupid"], version=["offset"],
                                  compact_every=compact_every)
 
@@ -45,7 +45,7 @@ class SupplyTables:
         return self.ledger.read(spark).select("topic", "partition", "groupid", "offset")
 
     def read_rejects(self, spark) -> DataFrame:
-        return self.rejects.read(spark)
+        return self.rejects.read(spark).select(*D.REJECT_COLUMNS)
 
 
 def _trigger(writer, trigger: dict | None):
