@@ -79,3 +79,22 @@ def pages_without_array(spark: SparkSession, base_dir: str) -> DataFrame:
 def backfill_national_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """National daily totals rebuilt from the page archive alone."""
     return I.backfill_national_summary(_provinces(spark, base_dir))
+
+
+def publish_crawl(spark: SparkSession, base_dir: str, target: str, topic: str = "epi_cases",
+                  kafka_options: dict | None = None) -> DataFrame:
+    """Publish the crawl of the page archive on the case topic; return pages with no array.
+
+    Rows of :func:`crawl_ingest` become JSON messages keyed by their 4-byte
+    message key and routed to their partition.  With ``kafka_options`` they
+    are sent to Kafka topic ``topic`` (``target`` unused); otherwise they are
+    appended to the topic dump folder ``target``.
+    """
+    from epiledger.sinks.topic import case_messages_from_records, publish_files, publish_kafka
+
+    messages = case_messages_from_records(crawl_ingest(spark, base_dir))
+    if kafka_options is not None:
+        publish_kafka(messages, topic, kafka_options)
+    else:
+        publish_files(messages, target, topic)
+    return pages_without_array(spark, base_dir)

@@ -150,3 +150,29 @@ def test_missing_day_headline_is_empty(spark):
     summary = C.national_summary(D.province_records(D.case_records(msgs)))
     assert V.headline_view(summary, "2021-03-01").count() == 0
     assert V.headline_view(summary, "2021-02-01").count() == 1
+
+
+def test_published_crawl_decodes_back_to_the_crawl(spark, data_root, scratch):
+    import os
+
+    from epiledger.plans import ingest as IP
+    from epiledger.schemas import MESSAGE_SCHEMA
+    from oracle import spark_rows
+
+    base = os.path.join(data_root, "sf0.01")
+    missing = IP.publish_crawl(spark, base, f"{scratch}/topic")
+    assert spark_rows(missing) == spark_rows(IP.pages_without_array(spark, base))
+    dump = spark.read.schema(MESSAGE_SCHEMA).parquet(f"{scratch}/topic")
+    crawl = IP.crawl_ingest(spark, base)
+    assert dump.count() == crawl.count()
+    assert dump.select("topic", "partition", "offset").distinct().count() == dump.count()
+    decoded = D.decode_case_messages(dump)
+    assert D.case_message_rejects(dump).count() == 0
+    fields = ["provinceName", "provinceShortName", "cityName", "currentConfirmedCount", "confirmedCount",
+              "suspectedCount", "curedCount", "deadCount", "locationId", "pid", "statisticsData", "datetime"]
+    # Absent numbers decode as 0, as the topic decoder defines.
+    expected = crawl.select(*[F.coalesce(F.col(c), F.lit(0)).alias(c) if c in C.COUNTERS + ["locationId", "pid"]
+                              else F.col(c) for c in fields])
+    assert spark_rows(decoded.select(*fields)) == spark_rows(expected)
+    keys = {(r["partition"], int.from_bytes(r["key"], "big", signed=True) % 3) for r in dump.collect()}
+    assert all(p == k for p, k in keys)
