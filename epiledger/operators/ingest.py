@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from epiledger.functions.dates import DEFAULT_PATTERN, DEFAULT_ZONE, local_text_from_millis
 from epiledger.functions.json_values import integer_or_null, object_array, text_struct
 from epiledger.functions.keys import route_partition
+from epiledger.operators.decode import parse_once
 from epiledger.operators.latest import latest_per_key
 from epiledger.schemas import COUNTERS
 
@@ -125,7 +126,7 @@ def history_payloads(fetches: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
     ok = successful_fetches(fetches).withColumn(
         "fetch_date", local_text_from_millis(F.col("fetched_ms"), zone))
     latest = latest_per_key(ok, ["url", "fetch_date"], ["fetched_ms", "body"], ["fetched_ms", "body"])
-    parsed = latest.withColumn("_v", F.expr("try_parse_json(body)"))
+    parsed = parse_once(latest, ["url", "fetch_date", "fetched_ms"], {"_v": F.try_parse_json(F.col("body"))})
     data = F.expr("variant_get(_v, '$.data')")
     payload = F.when(F.expr("schema_of_variant(_v)").startswith("OBJECT")
                      & data.isNotNull() & ~F.expr("is_variant_null(variant_get(_v, '$.data'))"),
