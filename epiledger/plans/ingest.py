@@ -98,3 +98,22 @@ def publish_crawl(spark: SparkSession, base_dir: str, target: str, topic: str =
     else:
         publish_files(messages, target, topic)
     return pages_without_array(spark, base_dir)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) for the jobs whose result plain SQL can state.
+
+SUCCESSFUL_FETCHES_SQL = (
+    "SELECT DISTINCT url, body, fetched_ms FROM history_fetches WHERE status = 200 AND body IS NOT NULL")
+STAMP_CRAWL_DATE_SQL = (
+    "SELECT page_id, strftime(make_timestamp(fetched_ms * 1000) + INTERVAL 8 HOUR, '%Y-%m-%d') AS datetime "
+    "FROM feed_pages")
+HISTORY_PAYLOADS_SQL = (
+    "WITH ok AS (SELECT DISTINCT url, body, fetched_ms, "
+    "strftime(make_timestamp(fetched_ms * 1000) + INTERVAL 8 HOUR, '%Y-%m-%d') AS fetch_date "
+    "FROM history_fetches WHERE status = 200 AND body IS NOT NULL), "
+    "latest AS (SELECT * FROM ok QUALIFY row_number() OVER (PARTITION BY url, fetch_date "
+    "ORDER BY fetched_ms DESC, body DESC) = 1) "
+    "SELECT url, fetch_date, fetched_ms, CASE WHEN json_valid(body) THEN (CASE WHEN json_type(body) = 'OBJECT' "
+    "AND json_type(body, '$.data') IS NOT NULL AND json_type(body, '$.data') <> 'NULL' "
+    "THEN CAST(json_extract(body, '$.data') AS VARCHAR) END) END AS payload FROM latest")

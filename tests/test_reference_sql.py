@@ -4,12 +4,12 @@ import os
 
 import pytest
 
-from epiledger.plans import cases, dashboard, supplies
+from epiledger.plans import cases, dashboard, ingest, supplies
 from oracle import assert_same, duckdb_over
 
 HELPERS = {"CASE_PARSE_SQL", "HISTORY_POINTS_SQL", "SUPPLY_PARSE_SQL"}
 PAIRS = [(module, name[:-4].lower())
-         for module in (cases, supplies, dashboard)
+         for module in (cases, supplies, dashboard, ingest)
          for name in dir(module)
          if name.endswith("_SQL") and not name.startswith("_") and name not in HELPERS
          and hasattr(module, name[:-4].lower())]
