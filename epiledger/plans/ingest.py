@@ -117,3 +117,86 @@ HISTORY_PAYLOADS_SQL = (
     "SELECT url, fetch_date, fetched_ms, CASE WHEN json_valid(body) THEN (CASE WHEN json_type(body) = 'OBJECT' "
     "AND json_type(body, '$.data') IS NOT NULL AND json_type(body, '$.data') <> 'NULL' "
     "THEN CAST(json_extract(body, '$.data') AS VARCHAR) END) END AS payload FROM latest")
+
+_COUNTER_FIELDS = ["currentConfirmedCount", "confirmedCount", "suspectedCount", "curedCount", "deadCount"]
+
+
+def _int_or_null(el: str, field: str) -> str:
+    raw = f"json_extract_string({el}, '$.{field}')"
+    return f"CASE WHEN regexp_full_match({raw}, '-?[0-9]+') THEN TRY_CAST({raw} AS BIGINT) END"
+
+
+def _json_text(el: str, field: str) -> str:
+    return (f"CASE WHEN json_type({el}, '$.{field}') IS NULL OR json_type({el}, '$.{field}') = 'NULL' THEN NULL "
+            f"WHEN json_type({el}, '$.{field}') = 'VARCHAR' THEN json_extract_string({el}, '$.{field}') "
+            f"ELSE CAST(json_extract({el}, '$.{field}') AS VARCHAR) END")
+
+
+# Pages with their crawl date, data script (comments removed first) and embedded array.
+PAGE_ARRAYS_SQL = (
+    "pg AS (SELECT page_id, fetched_ms, "
+    "strftime(make_timestamp(fetched_ms * 1000) + INTERVAL 8 HOUR, '%Y-%m-%d') AS datetime, "
+    "regexp_replace(html, '(?s)<!--.*?(-->|$)', '', 'g') AS visible FROM feed_pages), "
+    "scr AS (SELECT page_id, fetched_ms, datetime, "
+    "regexp_extract(visible, '(?is)<script(?:\\s[^>]*?)?\\sid\\s*=\\s*(?:\"getAreaStat\"|''getAreaStat'')[^>]*>(.*?)(?:</script[\\s/>]|$)', 1) "
+    "AS script FROM pg WHERE regexp_matches(visible, "
+    "'(?is)<script(?:\\s[^>]*?)?\\sid\\s*=\\s*(?:\"getAreaStat\"|''getAreaStat'')[^>]*>')), "
+    "arrays AS (SELECT page_id, fetched_ms, datetime, regexp_extract(script, '\\[.*\\]', 0) AS json FROM scr), "
+    "els AS (SELECT page_id, fetched_ms, datetime, unnest(l) AS el, generate_subscripts(l, 1) - 1 AS pos "
+    "FROM (SELECT *, CASE WHEN json_valid(json) THEN (CASE WHEN json_type(json) = 'ARRAY' "
+    "THEN json_extract(json, '$[*]') END) END AS l FROM arrays) WHERE l IS NOT NULL), "
+    "prov AS (SELECT page_id, CAST(pos AS INTEGER) AS pos, datetime, fetched_ms, "
+    "json_extract_string(el, '$.provinceName') AS provinceName, "
+    "json_extract_string(el, '$.provinceShortName') AS provinceShortName, "
+    + ", ".join(f"{_int_or_null('el', c)} AS {c}" for c in _COUNTER_FIELDS + ["locationId"]) + ", "
+    + _json_text("el", "statisticsData") + " AS statisticsData, " + _json_text("el", "cities") + " AS cities "
+    "FROM els WHERE json_type(el) = 'OBJECT'), "
+    "cels AS (SELECT page_id, pos AS ppos, datetime, provinceShortName, locationId AS pid, unnest(l) AS el, "
+    "generate_subscripts(l, 1) - 1 AS cpos FROM (SELECT *, CASE WHEN json_valid(cities) THEN "
+    "(CASE WHEN json_type(cities) = 'ARRAY' THEN json_extract(cities, '$[*]') END) END AS l FROM prov) "
+    "WHERE l IS NOT NULL), "
+    "city AS (SELECT page_id, ppos, CAST(cpos AS INTEGER) AS cpos, datetime, provinceShortName, pid, "
+    "json_extract_string(el, '$.cityName') AS cityName, "
+    + ", ".join(f"{_int_or_null('el', c)} AS {c}" for c in _COUNTER_FIELDS + ["locationId"])
+    + " FROM cels WHERE json_type(el) = 'OBJECT'), "
+    "payloads AS (" + HISTORY_PAYLOADS_SQL + "), "
+    "attached AS (SELECT p.*, h.payload FROM prov p LEFT JOIN payloads h "
+    "ON p.statisticsData = h.url AND p.datetime = h.fetch_date)"
+)
+
+_PROVINCE_COLUMNS = ("page_id, pos, datetime, provinceName, provinceShortName, "
+                     + ", ".join(_COUNTER_FIELDS) + ", locationId")
+
+SCRIPT_BLOCKS_SQL = f"WITH {PAGE_ARRAYS_SQL} SELECT page_id, script FROM scr"
+EXTRACT_EMBEDDED_JSON_SQL = f"WITH {PAGE_ARRAYS_SQL} SELECT page_id, json FROM arrays"
+EXPLODE_PROVINCES_SQL = (f"WITH {PAGE_ARRAYS_SQL} SELECT {_PROVINCE_COLUMNS}, statisticsData, cities "
+                         "FROM prov")
+EXPLODE_CITIES_SQL = (f"WITH {PAGE_ARRAYS_SQL} SELECT page_id, ppos, cpos, datetime, provinceShortName, pid, "
+                      "cityName, " + ", ".join(_COUNTER_FIELDS) + ", locationId FROM city")
+ATTACH_HISTORY_SQL = (f"WITH {PAGE_ARRAYS_SQL} SELECT {_PROVINCE_COLUMNS}, "
+                      "coalesce(payload, '[]') AS statisticsData FROM attached")
+FETCH_FAILURES_SQL = (
+    f"WITH {PAGE_ARRAYS_SQL}, log AS (SELECT DISTINCT url, status, body, fetched_ms, "
+    "strftime(make_timestamp(fetched_ms * 1000) + INTERVAL 8 HOUR, '%Y-%m-%d') AS fetch_date "
+    "FROM history_fetches), stats AS (SELECT url, fetch_date, count(*) AS attempts, "
+    "arg_max(status, (fetched_ms, status)) AS last_status FROM log GROUP BY url, fetch_date) "
+    "SELECT a.page_id, a.pos, a.datetime, a.locationId, a.statisticsData AS url, "
+    "coalesce(s.attempts, 0) AS attempts, s.last_status FROM attached a LEFT JOIN stats s "
+    "ON a.statisticsData = s.url AND a.datetime = s.fetch_date WHERE a.payload IS NULL")
+CRAWL_INGEST_SQL = (
+    f"WITH {PAGE_ARRAYS_SQL} "
+    "SELECT page_id, locationId AS msg_key, CAST(((locationId % 3) + 3) % 3 AS INTEGER) AS part, provinceName, "
+    "provinceShortName, CAST(NULL AS VARCHAR) AS cityName, " + ", ".join(_COUNTER_FIELDS) + ", locationId, "
+    "CAST(NULL AS BIGINT) AS pid, coalesce(payload, '[]') AS statisticsData, datetime FROM attached "
+    "UNION ALL SELECT page_id, pid AS msg_key, CAST(((pid % 3) + 3) % 3 AS INTEGER) AS part, "
+    "CAST(NULL AS VARCHAR) AS provinceName, provinceShortName, cityName, " + ", ".join(_COUNTER_FIELDS)
+    + ", locationId, pid, CAST(NULL AS VARCHAR) AS statisticsData, datetime FROM city")
+PAGES_WITHOUT_ARRAY_SQL = (
+    f"WITH {PAGE_ARRAYS_SQL} SELECT page_id, url, fetched_ms FROM feed_pages WHERE page_id NOT IN "
+    "(SELECT page_id FROM arrays WHERE length(json) > 0)")
+BACKFILL_NATIONAL_SUMMARY_SQL = (
+    f"WITH {PAGE_ARRAYS_SQL}, kept AS (SELECT * FROM prov WHERE locationId IS NOT NULL "
+    "QUALIFY row_number() OVER (PARTITION BY datetime, locationId ORDER BY fetched_ms DESC, page_id DESC, "
+    "pos DESC) = 1) SELECT datetime, "
+    + ", ".join(f"CAST(sum(coalesce({c}, 0)) AS BIGINT) AS {c}" for c in _COUNTER_FIELDS)
+    + " FROM kept GROUP BY datetime")

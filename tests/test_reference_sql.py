@@ -7,7 +7,7 @@ import pytest
 from epiledger.plans import cases, dashboard, ingest, supplies
 from oracle import assert_same, duckdb_over
 
-HELPERS = {"CASE_PARSE_SQL", "HISTORY_POINTS_SQL", "SUPPLY_PARSE_SQL"}
+HELPERS = {"CASE_PARSE_SQL", "HISTORY_POINTS_SQL", "SUPPLY_PARSE_SQL", "PAGE_ARRAYS_SQL"}
 PAIRS = [(module, name[:-4].lower())
          for module in (cases, supplies, dashboard, ingest)
          for name in dir(module)
