@@ -51,3 +51,6 @@ TOP_IMPORTED_SQL = (
 IMPORTED_RANKING_RAW_SQL = (
     "SELECT CAST(row_number() OVER (ORDER BY confirmedCount DESC, datetime, provinceShortName, pid) AS INTEGER) "
     "AS rank, datetime, provinceShortName, pid, confirmedCount FROM (" + P.IMPORTED_BY_PROVINCE_RAW_SQL + ")")
+TREND_VIEW_SQL = (
+    'SELECT dateId, confirmedIncr AS "新增确诊", confirmedCount AS "累计确诊", suspectedCount AS "疑似病例", '
+    'curedCount AS "累计治愈", deadCount AS "累计死亡" FROM (' + P.NATIONAL_TREND_SQL + ") ORDER BY dateId")

@@ -175,3 +175,6 @@ PENDING_SUPPLY_CHANGES_SQL = (
         "FROM (SELECT DISTINCT ON (topic, \"partition\", \"offset\") * FROM supply_messages)",
         "FROM (" + RESUME_FROM_OFFSETS_SQL + ")", 1)
     + " SELECT * FROM balance")
+SUPPLY_VIEW_SQL = (
+    f"WITH {SUPPLY_PARSE_SQL} SELECT name, cg AS \"采购\", xb AS \"下拨\", jz AS \"捐赠\", xh AS \"消耗\", "
+    "xq AS \"需求\", kc AS \"库存\" FROM balance")
