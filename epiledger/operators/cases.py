@@ -202,3 +202,23 @@ def daily_coverage(records: DataFrame) -> DataFrame:
         F.count_distinct(F.when(~is_province & F.col("cityName").isNotNull(),
                                 F.struct("pid", "cityName"))).alias("cities"),
         F.count_distinct(F.struct("topic", "partition", "offset")).alias("records")))
+
+
+def province_trend_gaps(series: DataFrame) -> DataFrame:
+    """Holes in each province's merged daily history.
+
+    One row per pair of consecutive reported days (by date) more than one
+    day apart: the last day before the hole, the first day after it and the
+    number of days missing.  Days whose dateId is not a yyyyMMdd date are
+    left out.  The window is per province over its distinct days.
+    """
+    days = (series.select("locationId", "dateId",
+                          F.try_to_date(F.col("dateId"), "yyyyMMdd").alias("_day"))
+            .where(F.col("_day").isNotNull()))
+    by_day = Window.partitionBy("locationId").orderBy("_day")
+    nxt = days.withColumn("_next", F.lead("_day").over(by_day)).withColumn(
+        "next_dateId", F.lead("dateId").over(by_day))
+    return (nxt.where(F.datediff("_next", "_day") > 1)
+            .select("locationId", F.col("dateId").alias("last_before"),
+                    F.col("next_dateId").alias("first_after"),
+                    (F.datediff("_next", "_day") - 1).cast("bigint").alias("missing_days")))

@@ -78,3 +78,15 @@ def supply_balance_by_interval(signed: DataFrame, seconds: int = 10) -> DataFram
         "name", F.timestamp_micros(F.col("_start")).alias("interval_start"),
         *[(F.col(f"_open_{c}") + F.sum(c).over(within_day)).cast("bigint").alias(c) for c in LEDGER])
     return running
+
+
+def supply_first_shortfall(by_interval: DataFrame) -> DataFrame:
+    """Per item whose running stock ever went below zero, the first such interval.
+
+    ``by_interval`` is :func:`supply_balance_by_interval`; the result carries
+    the interval start and the stock at its end.  A ``min`` over a struct is
+    combined per task before the shuffle, so a busy item costs one row per task.
+    """
+    short = by_interval.where(F.col("kc") < 0)
+    first = short.groupBy("name").agg(F.min(F.struct("interval_start", "kc")).alias("_f"))
+    return first.select("name", F.col("_f.interval_start").alias("interval_start"), F.col("_f.kc").alias("kc"))

@@ -87,6 +87,11 @@ def history_increment_check(spark: SparkSession, base_dir: str) -> DataFrame:
     return C.history_increment_check(province_daily_series(spark, base_dir))
 
 
+def province_trend_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Missing days in each province's merged daily history."""
+    return C.province_trend_gaps(province_daily_series(spark, base_dir))
+
+
 def imported_records(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct city records of cases imported from abroad."""
     rows = C.imported_records(_cities(spark, base_dir)).select(
@@ -276,3 +281,10 @@ REPEATED_CRAWLS_SQL = (
     f"WITH {CASE_PARSE_SQL} SELECT datetime, locationId, count(*) AS versions, min(\"timestamp\") AS first_ts, "
     "max(\"timestamp\") AS last_ts, min(confirmedCount) <> max(confirmedCount) AS changed FROM provinces "
     "GROUP BY datetime, locationId HAVING count(*) >= 2")
+PROVINCE_TREND_GAPS_SQL = (
+    f"WITH {CASE_PARSE_SQL}, {HISTORY_POINTS_SQL}, {_KEPT_POINTS}, "
+    "d AS (SELECT locationId, dateId, TRY_CAST(try_strptime(dateId, '%Y%m%d') AS DATE) AS day FROM kept), "
+    "n AS (SELECT locationId, dateId, day, lead(day) OVER (PARTITION BY locationId ORDER BY day) AS nday, "
+    "lead(dateId) OVER (PARTITION BY locationId ORDER BY day) AS ndateId FROM d WHERE day IS NOT NULL) "
+    "SELECT locationId, dateId AS last_before, ndateId AS first_after, "
+    "CAST(date_diff('day', day, nday) - 1 AS BIGINT) AS missing_days FROM n WHERE date_diff('day', day, nday) > 1")

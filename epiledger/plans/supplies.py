@@ -67,6 +67,11 @@ def supply_balance_by_interval(spark: SparkSession, base_dir: str, seconds: int
     return S.supply_balance_by_interval(_signed(spark, base_dir), seconds)
 
 
+def supply_first_shortfall(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per item, the first 10-second interval at whose end its stock was below zero."""
+    return S.supply_first_shortfall(supply_balance_by_interval(spark, base_dir))
+
+
 def offset_ledger(spark: SparkSession, base_dir: str, groupid: str = BALANCE_GROUP) -> DataFrame:
     """Next offset to read per supply partition after consuming everything."""
     return O.offset_ledger(_messages(spark, base_dir), groupid)
@@ -178,3 +183,6 @@ PENDING_SUPPLY_CHANGES_SQL = (
 SUPPLY_VIEW_SQL = (
     f"WITH {SUPPLY_PARSE_SQL} SELECT name, cg AS \"采购\", xb AS \"下拨\", jz AS \"捐赠\", xh AS \"消耗\", "
     "xq AS \"需求\", kc AS \"库存\" FROM balance")
+SUPPLY_FIRST_SHORTFALL_SQL = (
+    "SELECT name, arg_min(interval_start, interval_start) AS interval_start, arg_min(kc, interval_start) AS kc "
+    "FROM (" + SUPPLY_BALANCE_BY_INTERVAL_SQL + ") WHERE kc < 0 GROUP BY name")

@@ -176,3 +176,18 @@ def test_published_crawl_decodes_back_to_the_crawl(spark, data_root, scratch):
     assert spark_rows(decoded.select(*fields)) == spark_rows(expected)
     keys = {(r["partition"], int.from_bytes(r["key"], "big", signed=True) % 3) for r in dump.collect()}
     assert all(p == k for p, k in keys)
+
+
+def test_trend_gaps_find_missing_days(spark):
+    # Histories made up for the test: 20210130 and 20210203 are missing for province 1.
+    def history(days):
+        return as_json([{"dateId": d, "confirmedCount": i} for i, d in enumerate(days)])
+
+    values = [as_json({"provinceShortName": "甲", "locationId": 1, "datetime": "2021-02-05",
+                       "statisticsData": history([20210128, 20210129, 20210131, 20210201, 20210202, "20210204"])}),
+              as_json({"provinceShortName": "乙", "locationId": 2, "datetime": "2021-02-05",
+                       "statisticsData": history([20210131, 20210201, "bad"])})]
+    provinces = D.province_records(D.case_records(messages(spark, values)))
+    gaps = C.province_trend_gaps(C.province_daily_series(C.explode_history(provinces)))
+    assert sorted(tuple(r) for r in gaps.collect()) == [(1, "20210129", "20210131", 1),
+                                                        (1, "20210202", "20210204", 1)]
