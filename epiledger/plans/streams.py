@@ -24,11 +24,13 @@ def _run(queries) -> None:
 
 
 def _case_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    return file_topic_source(spark, table_path(base_dir, "case_messages"))
+    return file_topic_source(spark, table_path(base_dir, "case_messages"),
+                             spread_to=spark.sparkContext.defaultParallelism)
 
 
 def _supply_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    return file_topic_source(spark, table_path(base_dir, "supply_messages"))
+    return file_topic_source(spark, table_path(base_dir, "supply_messages"),
+                             spread_to=spark.sparkContext.defaultParallelism)
 
 
 def case_analytics_job(spark: SparkSession, base_dir: str) -> DataFrame:

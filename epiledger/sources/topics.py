@@ -12,16 +12,20 @@ from epiledger.schemas import MESSAGE_SCHEMA
 
 
 def kafka_topic_source(spark: SparkSession, topic: str, options: dict | None = None,
-                       starting_offsets: str = "latest") -> DataFrame:
+                       starting_offsets: str = "latest", min_partitions: int | None = None) -> DataFrame:
     """Subscribe to a Kafka topic (needs the Kafka connector on the classpath).
 
     ``starting_offsets`` may be 'latest', 'earliest' or Kafka's per-partition
     JSON (see :func:`epiledger.operators.offsets.starting_offsets_json`); it
-    only applies to a query without a checkpoint.
+    only applies to a query without a checkpoint.  ``min_partitions`` splits
+    the offset ranges of a topic with few partitions over more tasks, so the
+    JSON decoding is spread without a shuffle.
     """
     reader = (spark.readStream.format("kafka")
               .option("subscribe", topic)
               .option("startingOffsets", starting_offsets))
+    if min_partitions:
+        reader = reader.option("minPartitions", min_partitions)
     for key, value in (options or {}).items():
         reader = reader.option(key, value)
     return reader.load().select(*MESSAGE_SCHEMA.fieldNames())
@@ -34,16 +38,22 @@ def _is_file(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
 
 
-def file_topic_source(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+def file_topic_source(spark: SparkSession, path: str, files_per_batch: int | None = None,
+                      spread_to: int | None = None) -> DataFrame:
     """Stream a topic dump: a Parquet folder, or one Parquet file.
 
     New files dropped into the folder become new micro-batches.
-    ``files_per_batch`` bounds how many files one micro-batch takes.
+    ``files_per_batch`` bounds how many files one micro-batch takes.  A dump
+    written as a few large files is read by as many tasks; ``spread_to``
+    redistributes each micro-batch round-robin over that many tasks before
+    the JSON decoding.
     """
     reader = spark.readStream.schema(MESSAGE_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if _is_file(spark, path):
         parent, _, name = path.rstrip("/").rpartition("/")
-        return reader.option("pathGlobFilter", name).parquet(parent)
-    return reader.parquet(path)
+        stream = reader.option("pathGlobFilter", name).parquet(parent)
+    else:
+        stream = reader.parquet(path)
+    return stream.repartition(spread_to) if spread_to else stream
