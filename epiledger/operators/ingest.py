@@ -182,26 +182,38 @@ CASE_RECORD_FIELDS = ["provinceName", "provinceShortName", "cityName"] + COUNTER
     "locationId", "pid", "statisticsData", "datetime"]
 
 
-def crawl_records(provinces: DataFrame, fetches: DataFrame, partitions: int = 3,
-                  zone: str = DEFAULT_ZONE) -> DataFrame:
-    """Province and city case records ready to publish, with message key and partition.
+def case_feed(province_rows: DataFrame, city_rows: DataFrame) -> DataFrame:
+    """Province and city case records as one feed with its message key, copies kept.
 
-    Provinces are keyed by their own id and carry the attached history;
-    cities are keyed by their province's id (``pid``) so that a province and
-    its cities land in the same topic partition.
+    A province is keyed by its own id; a city by its province's id
+    (``pid``), so that a province and its cities share a topic partition.
     """
-    attached = attach_history(provinces, history_payloads(fetches, zone))
-    province_rows = attached.select(
+    provinces = province_rows.select(
         "page_id", F.col("locationId").alias("msg_key"), "provinceName", "provinceShortName",
         F.lit(None).cast("string").alias("cityName"), *COUNTERS, "locationId",
         F.lit(None).cast("bigint").alias("pid"), "statisticsData", "datetime")
-    city_rows = explode_cities(provinces).select(
+    cities = city_rows.select(
         "page_id", F.col("pid").alias("msg_key"), F.lit(None).cast("string").alias("provinceName"),
         "provinceShortName", "cityName", *COUNTERS, "locationId", "pid",
         F.lit(None).cast("string").alias("statisticsData"), "datetime")
-    rows = province_rows.unionByName(city_rows)
-    return rows.select("page_id", "msg_key", route_partition(F.col("msg_key"), partitions).alias("part"),
-                       *CASE_RECORD_FIELDS)
+    return provinces.unionByName(cities)
+
+
+def route_by_key(df: DataFrame, key: str = "msg_key", partitions: int = 3, column: str = "part") -> DataFrame:
+    """Add the topic partition of each row: its key's non-negative remainder."""
+    return df.withColumn(column, route_partition(F.col(key), partitions))
+
+
+def crawl_records(provinces: DataFrame, fetches: DataFrame, partitions: int = 3,
+                  zone: str = DEFAULT_ZONE) -> DataFrame:
+    """Province and city case records ready to publish, with message key and partition.
+
+    Provinces carry the history attached for their crawl date (see
+    :func:`attach_history`); cities come from each province's ``cities``.
+    """
+    attached = attach_history(provinces, history_payloads(fetches, zone))
+    routed = route_by_key(case_feed(attached, explode_cities(provinces)), "msg_key", partitions)
+    return routed.select("page_id", "msg_key", "part", *CASE_RECORD_FIELDS)
 
 
 def pages_without_array(pages: DataFrame, script_id: str = DATA_SCRIPT_ID) -> DataFrame:
