@@ -119,3 +119,25 @@ def test_compaction_keeps_the_table(spark, scratch, mode):
     assert packed.generation(spark) == 2
     assert sorted(map(tuple, packed.read(spark).select(*cols).collect())) == \
         sorted(map(tuple, plain.read(spark).select(*cols).collect()))
+
+
+@pytest.mark.parametrize("job", [ingest.stamp_crawl_date, ingest.history_payloads, supplies.supply_daily_movements,
+                                 supplies.supply_balance_by_interval])
+def test_results_do_not_depend_on_the_session_zone(spark, odd, job):
+    utc = spark_rows(job(spark, odd))
+    spark.conf.set("spark.sql.session.timeZone", "Pacific/Auckland")
+    try:
+        other = spark_rows(job(spark, odd))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert other == utc
+
+
+def test_spread_only_touches_inputs_with_few_splits(spark):
+    from epiledger.sources.tables import spread
+
+    wide = spark.range(0, 100, numPartitions=16)
+    assert spread(wide, 8) is wide
+    narrow = spark.range(0, 100, numPartitions=1)
+    spread_out = spread(narrow, 8)
+    assert spread_out.rdd.getNumPartitions() == 8 and spread_out.count() == 100
