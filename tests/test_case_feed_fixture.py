@@ -191,3 +191,29 @@ def test_trend_gaps_find_missing_days(spark):
     gaps = C.province_trend_gaps(C.province_daily_series(C.explode_history(provinces)))
     assert sorted(tuple(r) for r in gaps.collect()) == [(1, "20210129", "20210131", 1),
                                                         (1, "20210202", "20210204", 1)]
+
+
+def test_same_feed_next_day_adds_a_day_but_not_history(spark):
+    import json
+
+    _, msgs = _published(spark)
+    values = [r["value"].decode("utf-8") for r in msgs.collect()]
+    next_day = [json.dumps({**json.loads(v), "datetime": "2021-02-02"}, ensure_ascii=False) for v in values]
+    provinces = D.province_records(D.case_records(messages(spark, values + next_day)))
+    assert [r[0] for r in sorted(C.national_summary(provinces).select("datetime").collect())] == [
+        "2021-02-01", "2021-02-02"]
+    points = C.explode_history(D.distinct_messages(provinces))
+    assert _rows(C.national_trend(points), "dateId", "confirmedCount") == [("20210131", 96), ("20210201", 180)]
+    assert _rows(C.national_trend_raw(points), "dateId", "confirmedCount") == [("20210131", 192), ("20210201", 360)]
+
+
+def test_keys_round_trip_and_route_non_negative(spark):
+    from epiledger.functions.keys import int_from_key_bytes, int_key_bytes, route_partition
+
+    df = spark.createDataFrame([(k,) for k in (0, 1, 110000, -1, -7, 2 ** 31 - 1, -(2 ** 31))], "k long")
+    rows = df.select("k", int_key_bytes(F.col("k")).alias("b"), route_partition(F.col("k"), 3).alias("p")).collect()
+    for r in rows:
+        assert bytes(r["b"]) == r["k"].to_bytes(4, "big", signed=True)
+        assert r["p"] == r["k"] % 3
+    back = df.select("k", int_from_key_bytes(int_key_bytes(F.col("k"))).alias("k2")).collect()
+    assert all(r["k"] == r["k2"] for r in back)
