@@ -7,7 +7,7 @@ Two counting rules are served, as in :mod:`epiledger.operators.cases`:
   one incremental aggregation, so each micro-batch upserts its newest rows
   into keyed stores and then recomputes the totals of just the dates (or
   history days) the batch touched from those stores.  Stores are laid out by
-  date, so the recompute reads only the touched dates' folders.
+  month, so the recompute reads only the touched months' folders.
 * the raw jobs (:func:`start_raw_totals`, :func:`start_imported_ranking`) sum
   every distinct message with Spark's own streaming aggregation state.
 """
