@@ -60,7 +60,8 @@ def supply_balance_by_interval(signed: DataFrame, seconds: int = 10) -> DataFram
     taken in two levels so that no window spans a whole item: a day-level
     prefix (one row per item and day) gives each day's opening totals, and
     a window per (item, day) adds the intervals inside that day.  A hot item
-    thus spreads over as many tasks as it has active days.
+    thus spreads over as many tasks as it has active days.  With a checkpoint
+    folder the per-interval sums are checkpointed, since both levels read them.
     """
     micros = F.unix_micros("timestamp")
     step = seconds * 1_000_000
@@ -68,6 +69,10 @@ def supply_balance_by_interval(signed: DataFrame, seconds: int = 10) -> DataFram
     per_interval = (signed.groupBy("name", start_us.alias("_start"))
                     .agg(*_sums(LEDGER))
                     .withColumn("_day", F.floor(F.col("_start") / F.lit(86_400_000_000))))
+    if per_interval.sparkSession.sparkContext.getCheckpointDir():
+        # Both levels read the per-interval sums; materialising them once keeps
+        # the decode and de-duplication from running for each level.
+        per_interval = per_interval.checkpoint()
     per_day = per_interval.groupBy("name", "_day").agg(*_sums(LEDGER))
     before_day = Window.partitionBy("name").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
     openings = per_day.select("name", "_day", *[
