@@ -17,6 +17,7 @@ from epiledger.functions.json_values import integer_or_null, object_array, text_
 from epiledger.functions.keys import route_partition
 from epiledger.operators.decode import parse_once
 from epiledger.operators.latest import latest_per_key
+from epiledger.operators.reuse import shared
 from epiledger.schemas import COUNTERS
 
 DATA_SCRIPT_ID = "getAreaStat"
@@ -211,6 +212,7 @@ def crawl_records(provinces: DataFrame, fetches: DataFrame, partitions: int = 3,
     Provinces carry the history attached for their crawl date (see
     :func:`attach_history`); cities come from each province's ``cities``.
     """
+    provinces = shared(provinces)
     attached = attach_history(provinces, history_payloads(fetches, zone))
     routed = route_by_key(case_feed(attached, explode_cities(provinces)), "msg_key", partitions)
     return routed.select("page_id", "msg_key", "part", *CASE_RECORD_FIELDS)

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from epiledger.operators.reuse import shared
+
 
 def rank_rows(df: DataFrame, order: list[Column], rank_col: str = "rank") -> DataFrame:
     """Add ``rank_col`` = 1, 2, ... following ``order`` (which should be total).
@@ -22,11 +24,9 @@ def rank_rows(df: DataFrame, order: list[Column], rank_col: str = "rank") -> Dat
     executor would do; without one, both branches recompute the same
     deterministic plan (a total order, sorted within fixed ranges).
     """
-    numbered = (df.repartitionByRange(*order)
-                .sortWithinPartitions(*order)
-                .withColumn("_id", F.monotonically_increasing_id()))
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        numbered = numbered.checkpoint()
+    numbered = shared(df.repartitionByRange(*order)
+                      .sortWithinPartitions(*order)
+                      .withColumn("_id", F.monotonically_increasing_id()))
     numbered = numbered.withColumn("_range", F.shiftright(F.col("_id"), 33)) \
         .withColumn("_local", F.col("_id") - F.shiftleft(F.col("_range"), 33))
     sizes = numbered.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))

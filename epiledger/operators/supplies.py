@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from epiledger.functions.dates import DEFAULT_ZONE, local_text_from_timestamp
 from epiledger.operators.ranking import rank_rows
+from epiledger.operators.reuse import shared
 from epiledger.schemas import BUCKETS, MOVEMENT_KINDS
 
 LEDGER = BUCKETS + ["kc"]
@@ -69,10 +70,9 @@ def supply_balance_by_interval(signed: DataFrame, seconds: int = 10) -> DataFram
     per_interval = (signed.groupBy("name", start_us.alias("_start"))
                     .agg(*_sums(LEDGER))
                     .withColumn("_day", F.floor(F.col("_start") / F.lit(86_400_000_000))))
-    if per_interval.sparkSession.sparkContext.getCheckpointDir():
-        # Both levels read the per-interval sums; materialising them once keeps
-        # the decode and de-duplication from running for each level.
-        per_interval = per_interval.checkpoint()
+    # Both levels read the per-interval sums; materialising them once keeps
+    # the decode and de-duplication from running for each level.
+    per_interval = shared(per_interval)
     per_day = per_interval.groupBy("name", "_day").agg(*_sums(LEDGER))
     before_day = Window.partitionBy("name").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
     openings = per_day.select("name", "_day", *[

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from epiledger.operators import cases as C
 from epiledger.operators import decode as D
+from epiledger.operators.reuse import shared
 from epiledger.sources.tables import read_table
 
 CASE_TOPIC = "case_messages"
@@ -127,7 +128,7 @@ def province_from_cities(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def province_city_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Reported province confirmed counts beside the sums of their cities."""
-    records = _records(spark, base_dir)
+    records = shared(_records(spark, base_dir))
     snapshot = C.province_snapshot(D.province_records(records))
     return C.province_city_reconciliation(snapshot, D.city_records(records))
 

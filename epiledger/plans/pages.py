@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from epiledger.operators import elements as E
+from epiledger.operators.reuse import shared
 from epiledger.sources.tables import read_table
 
 
@@ -21,10 +22,7 @@ def _shared_elements(spark: SparkSession, base_dir: str) -> DataFrame:
     lineage back to the pages.  Without a checkpoint folder each branch
     parses the pages itself.
     """
-    elements = _elements(spark, base_dir)
-    if spark.sparkContext.getCheckpointDir():
-        return elements.checkpoint()
-    return elements
+    return shared(_elements(spark, base_dir))
 
 
 def _nav_items(elements: DataFrame) -> DataFrame:
