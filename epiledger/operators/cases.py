@@ -222,3 +222,41 @@ def province_trend_gaps(series: DataFrame) -> DataFrame:
             .select("locationId", F.col("dateId").alias("last_before"),
                     F.col("next_dateId").alias("first_after"),
                     (F.datediff("_next", "_day") - 1).cast("bigint").alias("missing_days")))
+
+
+def province_weekly_growth(series: DataFrame, days: int = 7) -> DataFrame:
+    """Per province and day, new confirmed cases over the ``days`` days ending that day.
+
+    Built on the merged daily series; days whose dateId is not a yyyyMMdd
+    date are left out, and missing days simply contribute nothing.  The
+    window is per province over its distinct days.
+    """
+    dated = (series.select("locationId", "dateId", "provinceShortName", "confirmedIncr",
+                           F.try_to_date(F.col("dateId"), "yyyyMMdd").alias("_day"))
+             .where(F.col("_day").isNotNull())
+             .withColumn("_n", F.unix_date("_day")))
+    trailing = Window.partitionBy("locationId").orderBy("_n").rangeBetween(-(days - 1), 0)
+    return dated.select("locationId", "dateId", "provinceShortName",
+                        F.sum("confirmedIncr").over(trailing).cast("bigint").alias("new_confirmed"),
+                        F.count(F.lit(1)).over(trailing).alias("days_reported"))
+
+
+def imported_share(snapshot: DataFrame, imported: DataFrame) -> DataFrame:
+    """Imported confirmed cases beside each province's reported total per crawl date.
+
+    ``snapshot`` is :func:`province_snapshot`, ``imported`` is
+    :func:`imported_by_province` (summed over name variants of a province).
+    ``share`` is imported / reported, null when the province reports 0.
+    """
+    totals = (imported.groupBy("datetime", "pid")
+              .agg(F.sum("confirmedCount").cast("bigint").alias("imported")))
+    joined = snapshot.alias("s").join(
+        totals.alias("i"),
+        F.col("s.datetime").eqNullSafe(F.col("i.datetime")) & (F.col("s.locationId") == F.col("i.pid")),
+        "left")
+    imported_col = F.coalesce(F.col("i.imported"), F.lit(0)).cast("bigint")
+    return joined.select(
+        F.col("s.datetime").alias("datetime"), F.col("s.locationId").alias("locationId"),
+        F.col("s.provinceShortName").alias("provinceShortName"),
+        F.col("s.confirmedCount").alias("reported"), imported_col.alias("imported"),
+        F.when(F.col("s.confirmedCount") != 0, imported_col / F.col("s.confirmedCount")).alias("share"))

@@ -93,6 +93,18 @@ def province_trend_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
     return C.province_trend_gaps(province_daily_series(spark, base_dir))
 
 
+def province_weekly_growth(spark: SparkSession, base_dir: str) -> DataFrame:
+    """New confirmed cases per province over the 7 days ending each day."""
+    return C.province_weekly_growth(province_daily_series(spark, base_dir))
+
+
+def imported_share(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Imported cases as a share of each province's reported confirmed count per crawl date."""
+    records = shared(_records(spark, base_dir))
+    snapshot = C.province_snapshot(D.province_records(records))
+    return C.imported_share(snapshot, C.imported_by_province(C.imported_records(D.city_records(records))))
+
+
 def imported_records(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct city records of cases imported from abroad."""
     rows = C.imported_records(_cities(spark, base_dir)).select(
@@ -289,3 +301,21 @@ PROVINCE_TREND_GAPS_SQL = (
     "lead(dateId) OVER (PARTITION BY locationId ORDER BY day) AS ndateId FROM d WHERE day IS NOT NULL) "
     "SELECT locationId, dateId AS last_before, ndateId AS first_after, "
     "CAST(date_diff('day', day, nday) - 1 AS BIGINT) AS missing_days FROM n WHERE date_diff('day', day, nday) > 1")
+PROVINCE_WEEKLY_GROWTH_SQL = (
+    f"WITH {CASE_PARSE_SQL}, {HISTORY_POINTS_SQL}, {_KEPT_POINTS}, "
+    "d AS (SELECT locationId, dateId, provinceShortName, confirmedIncr, "
+    "TRY_CAST(try_strptime(dateId, '%Y%m%d') AS DATE) AS day FROM kept) "
+    "SELECT locationId, dateId, provinceShortName, "
+    "CAST(sum(confirmedIncr) OVER w AS BIGINT) AS new_confirmed, count(*) OVER w AS days_reported "
+    "FROM d WHERE day IS NOT NULL "
+    "WINDOW w AS (PARTITION BY locationId ORDER BY day RANGE BETWEEN INTERVAL 6 DAY PRECEDING AND CURRENT ROW)")
+IMPORTED_SHARE_SQL = (
+    f"WITH {CASE_PARSE_SQL}, {_LATEST_CITIES}, "
+    "snap AS (SELECT * FROM provinces QUALIFY row_number() OVER (PARTITION BY datetime, locationId "
+    "ORDER BY \"timestamp\" DESC, \"partition\" DESC, \"offset\" DESC) = 1), "
+    "imp AS (SELECT datetime, pid, CAST(sum(confirmedCount) AS BIGINT) AS imported FROM kept_cities "
+    "WHERE contains(cityName, '境外输入') GROUP BY datetime, pid) "
+    "SELECT s.datetime, s.locationId, s.provinceShortName, s.confirmedCount AS reported, "
+    "coalesce(i.imported, 0) AS imported, "
+    "CASE WHEN s.confirmedCount <> 0 THEN coalesce(i.imported, 0) / s.confirmedCount END AS share "
+    "FROM snap s LEFT JOIN imp i ON s.datetime IS NOT DISTINCT FROM i.datetime AND s.locationId = i.pid")
