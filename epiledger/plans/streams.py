@@ -8,10 +8,15 @@ and reads back the maintained table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from epiledger.operators import decode as D
+from epiledger.operators.joins import sized_broadcast
+from epiledger.operators.latest import latest_per_key
+from epiledger.schemas import COUNTERS, MESSAGE_ORDER
 from epiledger.session import new_run_folder
 from epiledger.sinks.keyed_table import KeyedTable
-from epiledger.sources.tables import table_path
+from epiledger.sources.tables import read_table, table_path
 from epiledger.sources.topics import file_topic_source
 from epiledger.streaming import case_job, supply_job
 
@@ -91,14 +96,6 @@ def snapshot_upsert(spark: SparkSession, base_dir: str, batches: int = 4) -> Dat
     slices are written in order; each write replaces the rows of its keys,
     an older record never replacing a newer one.
     """
-    from pyspark.sql import functions as F
-
-    from epiledger.operators import decode as D
-    from epiledger.operators.joins import sized_broadcast
-    from epiledger.operators.latest import latest_per_key
-    from epiledger.schemas import COUNTERS, MESSAGE_ORDER
-    from epiledger.sources.tables import read_table
-
     run = new_run_folder(spark, "snapshot-upsert")
     table = KeyedTable(f"{run}/province_snapshot", ["datetime", "locationId"], version=MESSAGE_ORDER,
                        partition_by="datetime")
