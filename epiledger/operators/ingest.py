@@ -9,6 +9,8 @@ parsing stays in the JVM.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,7 +46,12 @@ CITY_FIELDS = ["cityName"] + COUNTERS + ["locationId"]
 
 
 def _script_with_id(script_id: str) -> str:
-    quoted = f"(?:\"{script_id}\"|'{script_id}'|{script_id}(?=[\\s/>]))"
+    """Pattern of a script start tag whose id attribute equals ``script_id`` exactly.
+
+    Tag and attribute names ignore case; the value does not (``(?-i:...)``).
+    """
+    value = re.escape(script_id)
+    quoted = f"(?-i:\"{value}\"|'{value}'|{value}(?=[\\s/>]))"
     return r"(?is)^<script(?=[\s/>])" + r"(?:[^>]*?[\s/])?id\s*=\s*" + quoted
 
 

@@ -137,9 +137,9 @@ PAGE_ARRAYS_SQL = (
     "strftime(make_timestamp(fetched_ms * 1000) + INTERVAL 8 HOUR, '%Y-%m-%d') AS datetime, "
     "regexp_replace(html, '(?s)<!--.*?(-->|$)', '', 'g') AS visible FROM feed_pages), "
     "scr AS (SELECT page_id, fetched_ms, datetime, "
-    "regexp_extract(visible, '(?is)<script(?:\\s[^>]*?)?\\sid\\s*=\\s*(?:\"getAreaStat\"|''getAreaStat'')[^>]*>(.*?)(?:</script[\\s/>]|$)', 1) "
+    "regexp_extract(visible, '(?is)<script(?:\\s[^>]*?)?\\sid\\s*=\\s*(?-i:\"getAreaStat\"|''getAreaStat'')[^>]*>(.*?)(?:</script[\\s/>]|$)', 1) "
     "AS script FROM pg WHERE regexp_matches(visible, "
-    "'(?is)<script(?:\\s[^>]*?)?\\sid\\s*=\\s*(?:\"getAreaStat\"|''getAreaStat'')[^>]*>')), "
+    "'(?is)<script(?:\\s[^>]*?)?\\sid\\s*=\\s*(?-i:\"getAreaStat\"|''getAreaStat'')[^>]*>')), "
     "arrays AS (SELECT page_id, fetched_ms, datetime, regexp_extract(script, '\\[.*\\]', 0) AS json FROM scr), "
     "els AS (SELECT page_id, fetched_ms, datetime, unnest(l) AS el, generate_subscripts(l, 1) - 1 AS pos "
     "FROM (SELECT *, CASE WHEN json_valid(json) THEN (CASE WHEN json_type(json) = 'ARRAY' "

@@ -217,3 +217,14 @@ def test_keys_round_trip_and_route_non_negative(spark):
         assert r["p"] == r["k"] % 3
     back = df.select("k", int_from_key_bytes(int_key_bytes(F.col("k"))).alias("k2")).collect()
     assert all(r["k"] == r["k2"] for r in back)
+
+
+def test_data_script_id_matches_exactly(spark):
+    def html(tag):
+        return "<html><body>" + tag + 'try { window.x = [{"locationId":1}] }catch(e){}</script></body></html>'
+
+    found = {}
+    for i, tag in enumerate(['<script id="getareastat">', '<SCRIPT ID="getAreaStat">', "<script id='getAreaStat'>",
+                             '<script data-id="getAreaStat">', '<script id=getAreaStat>', '<script id="getAreaStatX">']):
+        found[i] = I.script_blocks(page(spark, html(tag), page_id=i)).count()
+    assert found == {0: 0, 1: 1, 2: 1, 3: 0, 4: 1, 5: 0}
