@@ -51,8 +51,10 @@ def stream_case_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     run = new_run_folder(spark, "case-totals")
     _run(case_job.start_raw_totals(_case_stream(spark, base_dir), f"{run}/tables",
                                    f"{run}/checkpoint", trigger=DRAIN))
-    return (KeyedTable(f"{run}/tables/national_trend_raw", ["dateId"], replace_by=["dateId"]).read(spark)
-            .select("dateId", "confirmedIncr", "confirmedCount", "suspectedCount", "curedCount", "deadCount"))
+    measures = ["confirmedIncr", "confirmedCount", "suspectedCount", "curedCount", "deadCount"]
+    table = KeyedTable(f"{run}/tables/national_trend_raw", ["dateId"], replace_by=["dateId"])
+    ddl = "dateId string, " + ", ".join(f"{c} bigint" for c in measures)
+    return table.read(spark, empty=ddl).select("dateId", *measures)
 
 
 def stream_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -68,7 +70,8 @@ def stream_imported_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
     run = new_run_folder(spark, "imported-ranking")
     _run([case_job.start_imported_ranking(_case_stream(spark, base_dir), f"{run}/tables",
                                           f"{run}/checkpoint", trigger=DRAIN)])
-    return KeyedTable(f"{run}/tables/imported_ranking", ["rank"], whole=True).read(spark).select(
+    ddl = "rank int, datetime string, provinceShortName string, pid bigint, confirmedCount bigint"
+    return KeyedTable(f"{run}/tables/imported_ranking", ["rank"], whole=True).read(spark, empty=ddl).select(
         "rank", "datetime", "provinceShortName", "pid", "confirmedCount")
 
 
@@ -113,4 +116,5 @@ def snapshot_upsert(spark: SparkSession, base_dir: str, batches: int = 4) -> Dat
             table.write(latest_per_key(part, ["datetime", "locationId"], MESSAGE_ORDER, cols), k)
     finally:
         provinces.unpersist()
-    return table.read(spark).select("datetime", "locationId", "provinceShortName", *COUNTERS)
+    ddl = "datetime string, locationId bigint, provinceShortName string, " + ", ".join(f"{c} bigint" for c in COUNTERS)
+    return table.read(spark, empty=ddl).select("datetime", "locationId", "provinceShortName", *COUNTERS)

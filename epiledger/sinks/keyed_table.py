@@ -134,7 +134,9 @@ class KeyedTable:
          .partitionBy(*parts).parquet(folder))
 
     def exists(self, spark: SparkSession) -> bool:
-        return path_exists(spark, f"{self._gen_path(self.generation(spark))}/rows")
+        """True once some batch has written rows into the current generation."""
+        folder = f"{self._gen_path(self.generation(spark))}/rows"
+        return any(not name.startswith(("_", ".")) for name in _child_names(spark, folder))
 
     def raw(self, spark: SparkSession) -> DataFrame:
         """Every stored row version of the current generation, with ``write_batch``.
@@ -153,8 +155,20 @@ class KeyedTable:
                 fields.append(field)
         return spark.read.schema(T.StructType(fields)).parquet(folder)
 
-    def read(self, spark: SparkSession, touched: DataFrame | None = None) -> DataFrame:
-        """Current rows; ``touched`` (one column, the partition column) limits the scan."""
+    def read(self, spark: SparkSession, touched: DataFrame | None = None,
+             empty: DataFrame | str | None = None) -> DataFrame:
+        """Current rows; ``touched`` (one column, the partition column) limits the scan.
+
+        Before any row has been written the table has no files; ``empty`` (a
+        DataFrame with the table's columns, or a DDL schema) then gives the
+        shape of the empty result.
+        """
+        if not self.exists(spark):
+            if empty is None:
+                raise FileNotFoundError(f"keyed table {self.path} has no rows yet")
+            if isinstance(empty, str):
+                return spark.createDataFrame([], empty)
+            return empty.limit(0).drop(BATCH)
         df = self.raw(spark)
         if touched is not None:
             df = restrict(df, touched, self.partition_by)

@@ -35,6 +35,7 @@ def _sums(columns: list[str]):
 
 # Micro-batches between compactions of each keyed table.
 COMPACT_EVERY = 1000
+_COUNTER_DDL = ", ".join(f"{c} bigint" for c in COUNTERS)
 
 
 class CaseTables:
@@ -61,25 +62,31 @@ class CaseTables:
 
     # Reads of the maintained tables, shaped as the batch jobs return them.
     def read_national_summary(self, spark) -> DataFrame:
-        return self.national_summary.read(spark).select("datetime", *COUNTERS)
+        return self.national_summary.read(spark, empty=f"datetime string, {_COUNTER_DDL}").select(
+            "datetime", *COUNTERS)
 
     def read_national_trend(self, spark) -> DataFrame:
-        return self.national_trend.read(spark).select("dateId", *C.TREND_MEASURES)
+        ddl = "dateId string, " + ", ".join(f"{c} bigint" for c in C.TREND_MEASURES)
+        return self.national_trend.read(spark, empty=ddl).select("dateId", *C.TREND_MEASURES)
 
     def read_province_snapshot(self, spark) -> DataFrame:
-        return self.province_snapshot.read(spark).select(
+        ddl = f"datetime string, locationId bigint, provinceShortName string, {_COUNTER_DDL}"
+        return self.province_snapshot.read(spark, empty=ddl).select(
             "datetime", "locationId", "provinceShortName", *COUNTERS)
 
     def read_city_snapshot(self, spark) -> DataFrame:
-        return self.city_snapshot.read(spark).select(
+        ddl = f"datetime string, provinceShortName string, cityName string, locationId bigint, {_COUNTER_DDL}"
+        return self.city_snapshot.read(spark, empty=ddl).select(
             "datetime", "provinceShortName", "cityName", "locationId", *COUNTERS)
 
     def read_imported_by_province(self, spark) -> DataFrame:
-        return self.imported_by_province.read(spark).select(
+        ddl = "datetime string, provinceShortName string, pid bigint, confirmedCount bigint"
+        return self.imported_by_province.read(spark, empty=ddl).select(
             "datetime", "provinceShortName", "pid", "confirmedCount")
 
     def read_rejects(self, spark) -> DataFrame:
-        return self.rejects.read(spark).select(*D.REJECT_COLUMNS)
+        ddl = "topic string, partition int, offset bigint, timestamp timestamp, value string, reason string"
+        return self.rejects.read(spark, empty=ddl).select(*D.REJECT_COLUMNS)
 
 
 def _with_month(df: DataFrame) -> DataFrame:
@@ -123,7 +130,7 @@ def process_case_batch(batch: DataFrame, batch_id: int, tables: CaseTables,
         # Province snapshots, then the national totals of the dates they touch.
         snap = _with_month(_province_rows(provinces))
         tables.province_snapshot.write(snap, batch_id)
-        current = _on_touched(tables.province_snapshot.read(spark, touched=snap.select("month")),
+        current = _on_touched(tables.province_snapshot.read(spark, touched=snap.select("month"), empty=snap),
                               snap, "datetime")
         tables.national_summary.write(current.groupBy("datetime").agg(*_sums(COUNTERS)), batch_id)
 
@@ -137,7 +144,8 @@ def process_case_batch(batch: DataFrame, batch_id: int, tables: CaseTables,
                                ["locationId", "dateId"], C.POINT_ORDER, point_cols)
                 .withColumn("month", F.substring("dateId", 1, 6)))
         tables.history_points.write(kept, batch_id)
-        days = _on_touched(tables.history_points.read(spark, touched=kept.select("month")), kept, "dateId")
+        days = _on_touched(tables.history_points.read(spark, touched=kept.select("month"), empty=kept),
+                           kept, "dateId")
         tables.national_trend.write(days.groupBy("dateId").agg(*_sums(C.TREND_MEASURES)), batch_id)
 
         # Imported-case rows, then the per-province totals of the dates they touch.
@@ -146,7 +154,8 @@ def process_case_batch(batch: DataFrame, batch_id: int, tables: CaseTables,
         imp = _with_month(latest_per_key(imported.select("datetime", "pid", "cityName", *imp_cols),
                                          ["datetime", "pid", "cityName"], MESSAGE_ORDER, imp_cols))
         tables.imported_cities.write(imp, batch_id)
-        rows = _on_touched(tables.imported_cities.read(spark, touched=imp.select("month")), imp, "datetime")
+        rows = _on_touched(tables.imported_cities.read(spark, touched=imp.select("month"), empty=imp),
+                           imp, "datetime")
         tables.imported_by_province.write(
             rows.groupBy("datetime", "provinceShortName", "pid")
             .agg(F.sum("confirmedCount").cast("bigint").alias("confirmedCount")), batch_id)

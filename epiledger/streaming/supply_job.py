@@ -39,13 +39,16 @@ class SupplyTables:
                                  compact_every=compact_every)
 
     def read_balance(self, spark) -> DataFrame:
-        return self.balance.read(spark).select("name", *S.LEDGER)
+        ddl = "name string, " + ", ".join(f"{c} bigint" for c in S.LEDGER)
+        return self.balance.read(spark, empty=ddl).select("name", *S.LEDGER)
 
     def read_ledger(self, spark) -> DataFrame:
-        return self.ledger.read(spark).select("topic", "partition", "groupid", "offset")
+        ddl = "topic string, partition int, groupid string, offset bigint"
+        return self.ledger.read(spark, empty=ddl).select("topic", "partition", "groupid", "offset")
 
     def read_rejects(self, spark) -> DataFrame:
-        return self.rejects.read(spark).select(*D.REJECT_COLUMNS)
+        ddl = "topic string, partition int, offset bigint, timestamp timestamp, value string, reason string"
+        return self.rejects.read(spark, empty=ddl).select(*D.REJECT_COLUMNS)
 
 
 def _trigger(writer, trigger: dict | None):

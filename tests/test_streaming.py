@@ -143,3 +143,17 @@ def test_case_pipeline_raw_mode(spark, case_input, scratch):
     assert spark_rows(summary.select("datetime", *C.COUNTERS)) == spark_rows(C.national_summary_raw(provinces))
     snapshots = case_job.CaseTables(root).read_province_snapshot(spark)
     assert spark_rows(snapshots) == spark_rows(C.province_snapshot(provinces))
+
+
+def test_batches_without_provinces_or_rows(spark, scratch):
+    from helpers import messages
+
+    tables = case_job.CaseTables(f"{scratch}/tables")
+    # A made-up first batch holding only a city record and a reject.
+    city = '{"cityName":"甲市","pid":1,"provinceShortName":"澜川","confirmedCount":3,"datetime":"2021-02-01"}'
+    case_job.process_case_batch(messages(spark, [city, "ccc"]), 0, tables)
+    assert tables.read_national_summary(spark).count() == 0
+    assert tables.read_city_snapshot(spark).count() == 1
+    assert tables.read_rejects(spark).count() == 1
+    empty = supply_job.SupplyTables(f"{scratch}/supply")
+    assert empty.read_balance(spark).count() == 0 and empty.read_ledger(spark).count() == 0
