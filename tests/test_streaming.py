@@ -43,7 +43,9 @@ def _run(queries):
 
 @pytest.fixture(scope="module")
 def case_input(spark, data_root):
-    return read_table(spark, os.path.join(data_root, "odd"), "case_messages").cache()
+    df = read_table(spark, os.path.join(data_root, "odd"), "case_messages").cache()
+    yield df
+    df.unpersist()
 
 
 def test_case_job_batches_and_restart(spark, case_input, scratch):
@@ -116,7 +118,7 @@ def test_raw_totals_and_ranking_streams(spark, case_input, scratch):
 
 
 def test_supply_ledger_restart_keeps_totals(spark, data_root, scratch):
-    supply = read_table(spark, os.path.join(data_root, "odd"), "supply_messages").cache()
+    supply = read_table(spark, os.path.join(data_root, "odd"), "supply_messages")
     slices = _split(supply, f"{scratch}/slices", 4)
     inbox, root, cp = f"{scratch}/inbox", f"{scratch}/tables", f"{scratch}/cp"
     _stage(slices[:3], inbox)
