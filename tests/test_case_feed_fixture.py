@@ -166,6 +166,10 @@ def test_published_crawl_decodes_back_to_the_crawl(spark, data_root, scratch):
     crawl = IP.crawl_ingest(spark, base)
     assert dump.count() == crawl.count()
     assert dump.select("topic", "partition", "offset").distinct().count() == dump.count()
+    per_partition = {}
+    for r in dump.select("partition", "offset").collect():
+        per_partition.setdefault(r["partition"], []).append(r["offset"])
+    assert all(sorted(v) == list(range(len(v))) for v in per_partition.values())
     decoded = D.decode_case_messages(dump)
     assert D.case_message_rejects(dump).count() == 0
     fields = ["provinceName", "provinceShortName", "cityName", "currentConfirmedCount", "confirmedCount",
