@@ -3,6 +3,8 @@
 A text becomes symbols, one per character.  An agenda holds every adjacent
 pair whose joined text is in the vocabulary; the best score merges first, the
 leftmost on a tie, and each merge puts the new neighbours on the agenda.
+New words of a batch share one agenda in numpy: each round merges the first
+entry of every word.  Only very long words have a heap of their own.
 What is left and not in the vocabulary falls back to byte pieces.  No piece of
 such a vocabulary crosses from one word into the next space, so each run of
 spaces with the word behind it is merged by itself and remembered.
@@ -28,6 +30,9 @@ from epiledger.llm.storage import table
 SPACE = "▁"
 #: Words remembered by a Python worker before it starts afresh.
 REMEMBERED = 600_000
+#: Characters up to which words are merged together.
+TOGETHER = 40
+NEVER = np.iinfo(np.int64).max
 #: Ids per part when texts are decoded or joined.
 PART = 1 << 20
 
@@ -47,6 +52,70 @@ class Pieces:
         self.cost = {name: -self.library.get_score(i) for name, i in self.ids.items()}
         self.bytes = [self.library.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.words: dict[str, bytes] = {}
+        self.differing = 0  # words for which the library had other ids
+        # Merge table for whole batches: joined pairs as numbers, and the rank and id of what they become.
+        order = sorted(self.ids, key=self.cost.__getitem__)
+        rank = {name: i for i, name in enumerate(order)}
+        pairs = sorted((self.ids[a] * size + self.ids[b], rank[name], self.ids[name])
+                       for name in order for cut in range(1, len(name))
+                       if (a := name[:cut]) in self.ids and (b := name[cut:]) in self.ids)
+        self.pairs, self.ranks, self.joined = (np.array(x, np.int64) for x in zip(*pairs))
+        self.size = size
+        self.seen = np.zeros(1 << 24, bool)
+        self.seen[self._slot(self.pairs)] = True
+        # Numbers of single letters; ASCII letters in no piece at all stay the bytes they are.
+        self.letters = np.full(0x110000, -1, np.int32)
+        inner = set().union(*self.ids)
+        for letter in [*map(chr, range(128)), *inner]:
+            if letter in self.ids or letter not in inner:
+                self.letters[ord(letter)] = self.ids.get(letter, self.bytes[ord(letter) & 0xFF])
+        self.simple = {chr(i) for i in np.flatnonzero(self.letters >= 0)}
+
+    @staticmethod
+    def _slot(pairs: np.ndarray) -> np.ndarray:
+        return (pairs * 0x9E3779B1 >> 8) & 0xFFFFFF
+
+    def entries(self, left: np.ndarray, right: np.ndarray, place: np.ndarray) -> np.ndarray:
+        """Agenda entries of adjacent symbols: rank of the joined piece, then place; ``NEVER`` if it is none."""
+        pairs, out = left.astype(np.int64) * self.size + right, np.full(len(left), NEVER)
+        maybe = np.flatnonzero(self.seen[self._slot(pairs)])
+        at = np.minimum(np.searchsorted(self.pairs, pairs[maybe]), len(self.pairs) - 1)
+        right_ones = self.pairs[at] == pairs[maybe]
+        out[maybe[right_ones]] = self.ranks[at[right_ones]] << 32 | place[maybe[right_ones]]
+        return out
+
+    def merge_together(self, words: list[str]) -> list[np.ndarray]:
+        """Ids of words whose letters are all in the vocabulary, each with one space symbol before it."""
+        sizes = np.fromiter(map(len, words), np.int64, len(words)) + 1
+        symbols = self.letters[np.frombuffer((SPACE + SPACE.join(words)).encode("utf-32-le"), np.uint32)]
+        word = np.repeat(np.arange(len(words)), sizes)
+        place = np.arange(len(symbols))
+        end = np.append(np.diff(word) != 0, True)
+        entry = np.where(end, NEVER, self.entries(symbols, np.append(symbols[1:], 0), place))
+        done_words, done_symbols = [], []
+        while len(word):
+            heads = np.flatnonzero(np.append(True, np.diff(word) != 0))
+            best = np.minimum.reduceat(entry, heads)
+            over = np.repeat(best == NEVER, np.diff(np.append(heads, len(word))))
+            done_words.append(word[over])
+            done_symbols.append(symbols[over])
+            if over.all():
+                break
+            at = np.searchsorted(place, best[best != NEVER] & 0xFFFFFFFF)
+            left, right = symbols[at].astype(np.int64), symbols[at + 1]
+            symbols[at] = self.joined[np.searchsorted(self.pairs, left * self.size + right)]
+            end[at] = end[at + 1]
+            keep = ~over
+            keep[at + 1] = False
+            moved = np.cumsum(keep) - 1
+            at = moved[at]
+            word, symbols, place, entry, end = (x[keep] for x in (word, symbols, place, entry, end))
+            near = np.unique(np.concatenate([at, at[at > 0] - 1]))
+            entry[near] = np.where(end[near], NEVER, self.entries(
+                symbols[near], symbols[np.minimum(near + 1, len(symbols) - 1)], place[near]))
+        word, symbols = np.concatenate(done_words), np.concatenate(done_symbols)
+        symbols = symbols[np.argsort(word, kind="stable")]
+        return np.split(symbols, np.cumsum(np.bincount(word, minlength=len(words)))[:-1])
 
     def merge(self, text: str) -> list[str]:
         """The pieces of ``text``, which has its spaces written as the space symbol."""
@@ -86,10 +155,14 @@ class Pieces:
         if len(self.words) > REMEMBERED:
             self.words.clear()
         new = [w for w in words if w not in self.words]
+        short = [w for w in new if w and len(w) <= TOGETHER and self.simple.issuperset(w)]
+        own = dict(zip(short, self.merge_together(short))) if short else {}
         for word, expected in zip(new, self.library.encode(new, num_threads=1)):
-            own = self.encode_word(word)
+            ids = own[word] if word in own else np.array(self.encode_word(word), np.int32)
             # The library gives no ids for an empty text, so a lone space can't be asked for.
-            self.words[word] = np.array(expected if word and own != expected else own, np.int32).tobytes()
+            self.words[word] = np.array(expected, np.int32).tobytes() if word else ids.tobytes()
+            if word and self.words[word] != ids.tobytes():
+                self.differing += 1
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text; none for an empty one."""
