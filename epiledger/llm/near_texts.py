@@ -8,7 +8,8 @@ are candidates, and each candidate pair is verified on the full sets.
 
 Exact copies are joined first and take part as one text.  In a band's bucket
 every text is first compared with the one of smallest id only.  Where that
-leaves a bucket with texts of several groups, all pairs across groups follow.
+leaves a bucket with texts of several groups, the samples of all pairs across
+groups are compared, in blocks, and the likely pairs are verified as well.
 
 Rarity: a shingle in fewer than ``COMMON`` of the texts has the weight of one in
 exactly that share.  So only common shingles need a count, and there are never
@@ -32,6 +33,10 @@ WORDS = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 18, 5
 COMMON = 0.02
+#: Share of equal samples below which a pair can't be expected to be similar: three deviations under 0.8.
+LIKELY = 0.68
+#: Texts of a bucket whose samples are compared with as many others at once.
+BLOCK = 1024
 #: Texts among which a task looks for common shingles at once, at least.
 CROWD = 2000
 SLICE_BYTES = 1 << 20
@@ -132,13 +137,16 @@ def common_shingles(docs: DataFrame, common: float = COMMON) -> Rarity:
     return Rarity(sent.value[own], np.log1p(counts[-1] / np.maximum(counts[own], 1)), common)
 
 
-def band_keys(column: pa.Array, rarity: Rarity, usual: np.ndarray) -> np.ndarray:
-    """(text, band) keys; texts without words have zeros.  ``usual``: sample_order of all draws at the usual weight."""
+def band_keys(column: pa.Array, rarity: Rarity, usual: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(text, band) keys and (text, sample) digests; texts without words have zeros.
+
+    ``usual`` is the sample_order of all draws at the usual weight.
+    """
     found, counts, bounds = counted_shingles(column)
-    out = np.zeros((len(column), BANDS), np.uint64)
+    out, samples = np.zeros((len(column), BANDS), np.uint64), np.zeros((len(column), len(FACTORS)), np.uint16)
     rows = np.flatnonzero(np.diff(bounds))
     if not len(rows):
-        return out
+        return out, samples
     weights = rarity.weigh(found, counts)
     other = np.flatnonzero(weights != rarity.usual)
     keys = np.zeros((len(rows), BANDS), np.uint64)
@@ -149,31 +157,33 @@ def band_keys(column: pa.Array, rarity: Rarity, usual: np.ndarray) -> np.ndarray
         if len(other):
             order[other] = sample_order(draw[other], weights[other])
         order |= (mixed >> np.uint64(16)) & np.uint64(0xFFFFFFFF)
-        band = number // ROWS
-        keys[:, band] = scramble(keys[:, band] + np.minimum.reduceat(order, bounds[rows]) + np.uint64(band + 1))
+        band, least = number // ROWS, np.minimum.reduceat(order, bounds[rows])
+        samples[rows, number] = least & np.uint64(0xFFFF)
+        keys[:, band] = scramble(keys[:, band] + least + np.uint64(band + 1))
     out[rows] = keys
-    return out
+    return out, samples
 
 
 def signatures(docs: DataFrame, rarity: Rarity) -> DataFrame:
-    """(doc_id, digest, bands) of each text with words."""
+    """(doc_id, digest, bands, samples) of each text with words."""
     sent = docs.sparkSession.sparkContext.broadcast(rarity)
 
     def sign(batches):
         usual = sample_order(np.arange(DRAWS), sent.value.usual)
         for batch in slices(batches, "text", SLICE_BYTES):
-            keys = band_keys(batch.column("text"), sent.value, usual)
+            keys, samples = band_keys(batch.column("text"), sent.value, usual)
             own = np.flatnonzero(keys.any(1))
             texts = batch.column("text").take(pa.array(own))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").take(pa.array(own)),
                  pa.array([hashlib.blake2b(x.as_buffer(), digest_size=16).digest() for x in texts], pa.binary()),
                  pa.ListArray.from_arrays(pa.array(np.arange(len(own) + 1, dtype=np.int32) * BANDS),
-                                          pa.array(keys[own].ravel().view(np.int64)))],
-                ["doc_id", "digest", "bands"])
+                                          pa.array(keys[own].ravel().view(np.int64))),
+                 pa.array([x.tobytes() for x in samples[own]], pa.binary())],
+                ["doc_id", "digest", "bands", "samples"])
 
     return (docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
-            .mapInArrow(sign, "doc_id long, digest binary, bands array<long>"))
+            .mapInArrow(sign, "doc_id long, digest binary, bands array<long>, samples binary"))
 
 
 def weighted_jaccard(rarity: Rarity, one: pa.Array, two: pa.Array) -> np.ndarray:
@@ -202,6 +212,44 @@ def verified(pairs: DataFrame, texts: DataFrame, rarity: Rarity, similarity: flo
             .mapInArrow(verify, "a long, b long"))
 
 
+def likely_pairs(rows: DataFrame) -> DataFrame:
+    """(a, b): texts of one bucket, but of different groups, with enough equal samples.
+
+    ``rows`` has (band, doc_id, component, bands, samples).  A bucket is cut
+    into blocks, and each pair of blocks is one group of rows; buckets of a
+    single block share groups.  A pair comes from its smallest band only.
+    """
+    blocks = rows.groupBy("band").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
+    many = 1 + rows.count() // BLOCK
+    own = F.pmod(F.xxhash64("doc_id"), "blocks").cast("int")
+    dealt = (rows.join(blocks, "band").withColumn("own", own)
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+             .withColumn("i", F.least("own", "other")).withColumn("j", F.greatest("own", "other"))
+             .withColumn("part", F.when(F.col("blocks") == 1, F.pmod("band", F.lit(many))).otherwise(F.col("band"))))
+
+    def compare(group: pa.Table) -> pa.Table:
+        group = group.sort_by("band")
+        band, ids, component, block = (np.asarray(group.column(n).combine_chunks()) for n in ("band", "doc_id", "component", "own"))
+        bands = np.asarray(group.column("bands").combine_chunks().flatten()).reshape(-1, BANDS)
+        samples = np.frombuffer(b"".join(group.column("samples").to_pylist()), np.uint16).reshape(len(ids), -1)
+        single, found = group.column("i")[0].as_py() == group.column("j")[0].as_py(), [(ids[:0], ids[:0])]
+        edges = np.concatenate([[0], np.flatnonzero(np.diff(band)) + 1, [len(ids)]])
+        for low, high in zip(edges, edges[1:]):
+            at = slice(low, high)
+            one, two = np.nonzero((ids[at][:, None] < ids[at]) & (component[at][:, None] != component[at])
+                                  & (single | (block[at][:, None] != block[at])))
+            for start in range(0, len(one), 1 << 16):
+                a, b = one[start:start + (1 << 16)] + low, two[start:start + (1 << 16)] + low
+                near = (samples[a] == samples[b]).mean(1) >= LIKELY
+                a, b = a[near], b[near]
+                first = ~((bands[a] == bands[b]) & (bands[a] < band[low])).any(1)
+                found.append((ids[a[first]], ids[b[first]]))
+        a, b = map(np.concatenate, zip(*found))
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    return dealt.groupBy("part", "i", "j").applyInArrow(compare, "a long, b long")
+
+
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """(doc_id, component_id, kept) for every row of ``docs`` (doc_id unique, text).
 
@@ -211,12 +259,14 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     """
     rarity = common_shingles(docs)
     signed = stored(signatures(docs, rarity), "signatures")
-    copies = signed.groupBy("digest").agg(F.min("doc_id").alias("first"), F.first("bands").alias("bands"))
+    copies = signed.groupBy("digest").agg(F.min("doc_id").alias("first"), F.first("bands").alias("bands"),
+                                           F.first("samples").alias("samples"))
     banded = copies.select(F.col("first").alias("doc_id"), F.explode("bands").alias("band"))
     least = banded.groupBy("band").agg(F.min("doc_id").alias("least"), F.count(F.lit(1)).alias("n")).where("n > 1")
     shared = stored(banded.join(least, "band").select("band", "doc_id", "least"), "buckets")
+    # The ids grow with the corpus, so they are merged with the texts and not sent to all tasks.
     texts = stored(docs.select(F.col("doc_id").cast("long"), "text")
-                   .join(shared.select("doc_id").distinct(), "doc_id", "left_semi"), "texts")
+                   .join(shared.select("doc_id").distinct().hint("merge"), "doc_id", "left_semi"), "texts")
 
     first = shared.where("doc_id <> least").select(F.col("least").alias("a"), F.col("doc_id").alias("b")).distinct()
     links = stored(verified(first, texts, rarity, similarity), "links")
@@ -225,9 +275,9 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     split = shared.join(groups, F.col("doc_id") == F.col("node"), "left").select(
         "band", "doc_id", "least", F.coalesce("component", "doc_id").alias("component"))
     mixed = split.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
-    rest = stored(split.join(mixed.select("band"), "band").where("doc_id <> least"), "rest")
-    one, two = (rest.select("band", F.col("doc_id").alias(k), F.col("component").alias(f"c{k}")) for k in "ab")
-    across = (one.join(two, "band").where("a < b and ca <> cb").select("a", "b").distinct())
+    rest = (split.join(mixed.select("band"), "band").where("doc_id <> least").drop("least")
+            .join(copies.withColumnRenamed("first", "doc_id").drop("digest"), "doc_id"))
+    across = likely_pairs(stored(rest, "rest"))
     groups = components(links.union(verified(across, texts, rarity, similarity)))
 
     known = (signed.join(copies.select("digest", "first"), "digest")
