@@ -21,6 +21,17 @@ def text_struct(fields: list[str]) -> T.StructType:
     return T.StructType([T.StructField(name, T.StringType()) for name in fields])
 
 
+def is_one_value(text: Column) -> Column:
+    """True when the text is exactly one JSON value, with nothing behind it and no single quotes.
+
+    Spark's parser stops at the end of the first value.  Put into an array
+    before another element, the text must leave the array with two.
+    """
+    pair = F.from_json(F.concat(F.lit("["), text, F.lit(",0]")), T.ArrayType(T.StringType()),
+                       {"allowSingleQuotes": "false"})
+    return F.coalesce(F.size(pair) == 2, F.lit(False))
+
+
 def is_json_object(text: Column) -> Column:
     """True when the text is a JSON object (empty objects included)."""
     return F.json_object_keys(text).isNotNull()
@@ -63,4 +74,4 @@ def object_array(text: Column, element: T.StructType) -> Column:
     by_element = F.transform(
         json_elements(text),
         lambda e: F.when(is_json_object(e), F.from_json(e, element)))
-    return F.when(text.rlike(r"^\s*\["), F.coalesce(whole, by_element))
+    return F.when(text.rlike(r"^\s*\[") & is_one_value(text), F.coalesce(whole, by_element))

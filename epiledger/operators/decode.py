@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epiledger.functions.json_values import (
-    integer_or_null, integer_or_zero, is_bad_integer, text_struct)
+    integer_or_null, integer_or_zero, is_bad_integer, is_one_value, text_struct)
 from epiledger.schemas import CASE_INT_FIELDS, CASE_TEXT_FIELDS, MOVEMENT_KINDS
 
 MESSAGE_KEY = ["topic", "partition", "offset"]
@@ -62,11 +62,11 @@ def parse_case_messages(messages: DataFrame) -> DataFrame:
     text = F.col("value").cast("string")
     schema = text_struct(CASE_TEXT_FIELDS + CASE_INT_FIELDS + [_CORRUPT])
     record = F.from_json(text, schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
-    parsed = parse_once(messages, POSITION, {"_text": text, "_r": record})
+    parsed = parse_once(messages, POSITION, {"_text": text, "_r": record, "_whole": is_one_value(text)})
     bad_number = reduce(lambda a, b: a | b,
                         [is_bad_integer(F.col(f"_r.{name}")) for name in CASE_INT_FIELDS])
     reason = (F.when(F.col("_text").isNull() | (F.length("_text") == 0), F.lit("null"))
-              .when(F.col("_r").isNull() | F.col(f"_r.{_CORRUPT}").isNotNull(), F.lit("not_json"))
+              .when(~F.col("_whole") | F.col("_r").isNull() | F.col(f"_r.{_CORRUPT}").isNotNull(), F.lit("not_json"))
               .when(bad_number, F.lit("bad_number")))
     fields = [F.col(f"_r.{name}").alias(name) for name in CASE_TEXT_FIELDS] + \
              [integer_or_zero(F.col(f"_r.{name}")).alias(name) for name in CASE_INT_FIELDS]
@@ -107,6 +107,12 @@ def city_records(records: DataFrame) -> DataFrame:
     return records.where(F.col("statisticsData").isNull()).drop("statisticsData")
 
 
+def parse_variant(df: DataFrame, text: Column) -> Column:
+    """``text`` as a VARIANT, null unless it is exactly one JSON value; of a repeated key the last counts."""
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return F.when(is_one_value(text), F.try_parse_json(text))
+
+
 def parse_supply_messages(messages: DataFrame,
                           kinds: list[str] | None = None) -> DataFrame:
     """All supply messages with ``name, kind, quantity`` and ``reason``.
@@ -118,13 +124,14 @@ def parse_supply_messages(messages: DataFrame,
     """
     kinds = kinds or [kind for kind, _, _ in MOVEMENT_KINDS]
     text = F.col("value").cast("string")
-    parsed = parse_once(messages, POSITION, {"_text": text, "_v": F.try_parse_json(text)})
+    parsed = parse_once(messages, POSITION, {"_text": text, "_v": parse_variant(messages, text)})
     is_object = F.expr("schema_of_variant(_v)").startswith("OBJECT")
     name_type = F.expr("schema_of_variant(variant_get(_v, '$.name'))")
     name = F.expr("try_variant_get(_v, '$.name', 'string')")
     kind = F.expr("try_variant_get(_v, '$.from', 'string')")
     raw_count = F.expr("try_variant_get(_v, '$.count', 'string')")
-    count = integer_or_null(raw_count)
+    count_type = F.expr("schema_of_variant(variant_get(_v, '$.count'))")
+    count = F.when(count_type.isin("BIGINT", "STRING"), integer_or_null(raw_count))
     reason = (F.when(F.col("_text").isNull() | (F.length("_text") == 0), F.lit("null"))
               .when(F.col("_v").isNull() | ~F.coalesce(is_object, F.lit(False)), F.lit("not_json"))
               .when(F.coalesce(name_type != "STRING", F.lit(True)), F.lit("no_name"))

@@ -9,15 +9,13 @@ parsing stays in the JVM.
 
 from __future__ import annotations
 
-import re
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epiledger.functions.dates import DEFAULT_PATTERN, DEFAULT_ZONE, local_text_from_millis
 from epiledger.functions.json_values import integer_or_null, object_array, text_struct
 from epiledger.functions.keys import route_partition
-from epiledger.operators.decode import parse_once
+from epiledger.operators.decode import parse_once, parse_variant
 from epiledger.operators.latest import latest_per_key
 from epiledger.operators.reuse import shared
 from epiledger.schemas import COUNTERS
@@ -29,7 +27,7 @@ DATA_SCRIPT_ID = "getAreaStat"
 # other declarations and ordinary start/end tags.  Scanning tokens from the
 # start of the page is what keeps a script inside an HTML comment, or a tag
 # inside an attribute value, from being taken for a real element.
-_TAG_BODY = r"""(?:[^>"']|"[^"]*"|'[^']*')*"""
+_TAG_BODY = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
 MARKUP_TOKEN = (
     r"(?is)<!--.*?(?:-->|\z)"
     r"|<(script|style|textarea|title|xmp|iframe|noembed|noframes)(?=[\s/>])" + _TAG_BODY
@@ -45,14 +43,15 @@ PROVINCE_FIELDS = ["provinceName", "provinceShortName"] + COUNTERS + [
 CITY_FIELDS = ["cityName"] + COUNTERS + ["locationId"]
 
 
-def _script_with_id(script_id: str) -> str:
-    """Pattern of a script start tag whose id attribute equals ``script_id`` exactly.
+# One attribute of a start tag: its name, and its value if it has one.
+ATTRIBUTE = r"""[^\s=/>"']++(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>"']++))?+"""
 
-    Tag and attribute names ignore case; the value does not (``(?-i:...)``).
-    """
-    value = re.escape(script_id)
-    quoted = f"(?-i:\"{value}\"|'{value}'|{value}(?=[\\s/>]))"
-    return r"(?is)^<script(?=[\s/>])" + r"(?:[^>]*?[\s/])?id\s*=\s*" + quoted
+
+def _first_id(token: Column) -> Column:
+    """The first ``id`` attribute of a script token; the names of tag and attribute ignore case, the value does not."""
+    tag = F.regexp_extract(token, r"(?is)^<script" + _TAG_BODY + ">", 0)
+    ids = F.filter(F.regexp_extract_all(tag, F.lit(ATTRIBUTE), 0), lambda a: a.rlike(r"(?i)^id(?:\s*=|$)"))
+    return F.regexp_extract(F.try_element_at(ids, F.lit(1)), r"""(?is)^id\s*=\s*(["']?)(.*)\1$""", 2)
 
 
 def stamp_crawl_date(pages: DataFrame, zone: str = DEFAULT_ZONE,
@@ -62,13 +61,15 @@ def stamp_crawl_date(pages: DataFrame, zone: str = DEFAULT_ZONE,
                         .alias("datetime"))
 
 
-def script_blocks(pages: DataFrame, script_id: str = DATA_SCRIPT_ID) -> DataFrame:
-    """Per page, the body of the first ``<script id=script_id>`` outside comments."""
+def script_blocks(pages: DataFrame, script_id: str = DATA_SCRIPT_ID, keep: list[str] | None = None) -> DataFrame:
+    """Per page, the body of the first ``<script id=script_id>`` outside comments, with the page's columns ``keep``."""
     tokens = F.regexp_extract_all(F.col("html"), F.lit(MARKUP_TOKEN), 0)
-    matching = F.filter(tokens, lambda t: t.rlike(_script_with_id(script_id)))
-    return (pages.select("page_id", F.try_element_at(matching, F.lit(1)).alias("_tok"))
+    matching = F.filter(tokens, lambda t: t.rlike(r"(?i)^<script[\s/]") & t.contains(script_id)
+                        & (_first_id(t) == script_id))
+    keep = ["page_id", *(keep or [])]
+    return (pages.select(*keep, F.try_element_at(matching, F.lit(1)).alias("_tok"))
             .where(F.col("_tok").isNotNull())
-            .select("page_id", F.regexp_extract(
+            .select(*keep, F.regexp_extract(
                 F.col("_tok"), r"(?is)^<script" + _TAG_BODY + r">(.*?)(?:</script(?=[\s/>])[^>]*>)?\z", 1)
                 .alias("script")))
 
@@ -99,11 +100,10 @@ def explode_provinces(pages: DataFrame, script_id: str = DATA_SCRIPT_ID,
 
     Keeps ``fetched_ms`` so callers can order versions of a province.
     """
-    scripts = script_blocks(pages, script_id)
-    arrays = extract_embedded_json(scripts)
-    dated = pages.select("page_id", "fetched_ms",
-                         local_text_from_millis(F.col("fetched_ms"), zone).alias("datetime"))
-    return _province_rows(arrays.join(dated, "page_id"))
+    scripts = script_blocks(pages, script_id, ["fetched_ms"])
+    return _province_rows(scripts.select(
+        "page_id", "fetched_ms", local_text_from_millis(F.col("fetched_ms"), zone).alias("datetime"),
+        F.regexp_extract("script", EMBEDDED_ARRAY, 0).alias("json")))
 
 
 def explode_cities(provinces: DataFrame) -> DataFrame:
@@ -131,10 +131,11 @@ def history_payloads(fetches: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
     A later body without usable data is not replaced by an earlier one: the
     latest fetch is chosen first, its payload read second.
     """
-    ok = successful_fetches(fetches).withColumn(
+    good = fetches.where((F.col("status") == 200) & F.col("body").isNotNull())
+    ok = good.select("url", "body", "fetched_ms").withColumn(
         "fetch_date", local_text_from_millis(F.col("fetched_ms"), zone))
     latest = latest_per_key(ok, ["url", "fetch_date"], ["fetched_ms", "body"], ["fetched_ms", "body"])
-    parsed = parse_once(latest, ["url", "fetch_date", "fetched_ms"], {"_v": F.try_parse_json(F.col("body"))})
+    parsed = parse_once(latest, ["url", "fetch_date", "fetched_ms"], {"_v": parse_variant(fetches, F.col("body"))})
     data = F.expr("variant_get(_v, '$.data')")
     payload = F.when(F.expr("schema_of_variant(_v)").startswith("OBJECT")
                      & data.isNotNull() & ~F.expr("is_variant_null(variant_get(_v, '$.data'))"),

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epiledger.operators.decode import distinct_messages
-from epiledger.operators.joins import sized_broadcast
 from epiledger.operators.latest import latest_per_key
 
 PARTITION_KEY = ["topic", "partition"]
@@ -48,7 +47,7 @@ def resume_from_offsets(messages: DataFrame, commits: DataFrame, groupid: str) -
     broadcast after its size is checked; the message side is never shuffled
     by its (few, skewed) partition values.
     """
-    stored = sized_broadcast(stored_positions(commits, groupid))
+    stored = stored_positions(commits, groupid)
     pending = (messages.join(stored, PARTITION_KEY, "left")
                .where(F.col("_stored").isNull() | (F.col("offset") >= F.col("_stored"))))
     return distinct_messages(pending.select("topic", "partition", "offset", "timestamp", "key", "value"))
@@ -65,7 +64,7 @@ def consumer_lag(messages: DataFrame, commits: DataFrame, bucket_width: int = 1
     """
     latest = latest_committed_offsets(commits).select(
         *PARTITION_KEY, "groupid", F.col("offset").alias("committed"))
-    positions = sized_broadcast(latest.withColumn("_bucket", F.floor(F.col("committed") / bucket_width)))
+    positions = latest.withColumn("_bucket", F.floor(F.col("committed") / bucket_width))
     offsets = (messages.select(*PARTITION_KEY, "offset").distinct()
                .withColumn("_bucket", F.floor(F.col("offset") / bucket_width)))
     per_bucket = offsets.groupBy(*PARTITION_KEY, "_bucket").agg(F.count(F.lit(1)).alias("_n"),

@@ -6,14 +6,11 @@ from pyspark.sql import DataFrame
 
 
 def shared(df: DataFrame) -> DataFrame:
-    """``df`` checkpointed to the session's checkpoint folder, when one is set.
+    """``df`` checkpointed to the session's shared checkpoint folder, which must be set.
 
     A DataFrame read by two branches of a plan (two sides of a join, a
     count and a join) is otherwise computed once per branch whenever Spark
     cannot reuse the exchange between them.  A reliable checkpoint computes
-    it once, cuts the lineage and survives the loss of executors.  Without a
-    checkpoint folder the plan is returned unchanged.
+    it once, cuts the lineage and survives the loss of executors.
     """
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint()
-    return df
+    return df.checkpoint()

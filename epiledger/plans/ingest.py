@@ -5,9 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from epiledger.operators import ingest as I
+from epiledger.operators.reuse import shared
 from epiledger.sinks.topic import case_messages_from_records, publish_files, publish_kafka
+from epiledger.schemas import MESSAGE_SCHEMA
+from epiledger.session import new_run_folder
 from epiledger.sources.tables import read_table
 
+CASE_TOPIC = "epi_cases"
+
 
 def _pages(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "feed_pages")
@@ -68,10 +73,30 @@ def fetch_failures(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def crawl_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Province and city case records from the page archive, published on a new copy of the case topic.
+
+    The topic's messages and the list of pages that yield no array are kept
+    under the shared checkpoint folder.
+    """
+    run = new_run_folder(spark, "crawl")
+    records = shared(crawl_records(spark, base_dir))
+    publish_files(case_messages_from_records(records), f"{run}/messages", CASE_TOPIC)
+    pages_without_array(spark, base_dir).write.parquet(f"{run}/pages_without_array")
+    return records
+
+
+def crawl_records(spark: SparkSession, base_dir: str) -> DataFrame:
     """Province and city case records from the page archive, ready to publish."""
     return I.crawl_records(_provinces(spark, base_dir), _fetches(spark, base_dir))
 
 
+def crawl_messages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The crawl's case topic messages, read back from the topic they were published on."""
+    target = f"{new_run_folder(spark, 'crawl')}/messages"
+    publish_crawl(spark, base_dir, target)
+    return spark.read.schema(MESSAGE_SCHEMA).parquet(target).select("topic", "partition", "key", "value")
+
+
 def pages_without_array(spark: SparkSession, base_dir: str) -> DataFrame:
     """Saved pages that yield no embedded array."""
     return I.pages_without_array(_pages(spark, base_dir))
@@ -82,16 +107,16 @@ def backfill_national_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return I.backfill_national_summary(_provinces(spark, base_dir))
 
 
-def publish_crawl(spark: SparkSession, base_dir: str, target: str, topic: str = "epi_cases",
+def publish_crawl(spark: SparkSession, base_dir: str, target: str, topic: str = CASE_TOPIC,
                   kafka_options: dict | None = None) -> DataFrame:
     """Publish the crawl of the page archive on the case topic; return pages with no array.
 
-    Rows of :func:`crawl_ingest` become JSON messages keyed by their 4-byte
+    Rows of :func:`crawl_records` become JSON messages keyed by their 4-byte
     message key and routed to their partition.  With ``kafka_options`` they
     are sent to Kafka topic ``topic`` (``target`` unused); otherwise they are
     appended to the topic dump folder ``target``.
     """
-    messages = case_messages_from_records(crawl_ingest(spark, base_dir))
+    messages = case_messages_from_records(crawl_records(spark, base_dir))
     if kafka_options is not None:
         publish_kafka(messages, topic, kafka_options)
     else:

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epiledger.operators import decode as D
-from epiledger.operators.joins import sized_broadcast
 from epiledger.operators.latest import latest_per_key
 from epiledger.schemas import COUNTERS, MESSAGE_ORDER
 from epiledger.session import new_run_folder
@@ -29,13 +28,11 @@ def _run(queries) -> None:
 
 
 def _case_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    return file_topic_source(spark, table_path(base_dir, "case_messages"),
-                             spread_to=spark.sparkContext.defaultParallelism)
+    return file_topic_source(spark, table_path(base_dir, "case_messages"))
 
 
 def _supply_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    return file_topic_source(spark, table_path(base_dir, "supply_messages"),
-                             spread_to=spark.sparkContext.defaultParallelism)
+    return file_topic_source(spark, table_path(base_dir, "supply_messages"))
 
 
 def case_analytics_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -91,6 +88,23 @@ def supply_ledger_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return supply_job.SupplyTables(f"{run}/tables").read_balance(spark)
 
 
+def stream_offset_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Balances first, then the offsets consumed; returns the offset ledger the stream keeps."""
+    run = new_run_folder(spark, "offset-ledger")
+    stream = _supply_stream(spark, base_dir)
+    _run([supply_job.start_supply_balance(stream, f"{run}/tables", f"{run}/balance", trigger=DRAIN)])
+    _run([supply_job.start_offset_ledger(stream, f"{run}/tables", f"{run}/ledger", trigger=DRAIN)])
+    return supply_job.SupplyTables(f"{run}/tables").read_ledger(spark)
+
+
+def stream_case_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The deduplicating case job's table of messages that could not be decoded."""
+    run = new_run_folder(spark, "case-rejects")
+    _run([case_job.start_case_analytics(_case_stream(spark, base_dir), f"{run}/tables", f"{run}/checkpoint",
+                                        trigger=DRAIN)])
+    return case_job.CaseTables(f"{run}/tables").read_rejects(spark)
+
+
 def snapshot_upsert(spark: SparkSession, base_dir: str, batches: int = 4) -> DataFrame:
     """Write province snapshots batch by batch into a keyed table and read it back.
 
@@ -106,7 +120,7 @@ def snapshot_upsert(spark: SparkSession, base_dir: str, batches: int = 4) -> Dat
     ends = messages.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("_end"))
     cols = MESSAGE_ORDER + ["provinceShortName"] + COUNTERS
     provinces = (D.province_records(D.case_records(messages))
-                 .join(sized_broadcast(ends), ["topic", "partition"])
+                 .join(ends, ["topic", "partition"])
                  .withColumn("_slice", F.floor(F.col("offset") * batches / F.col("_end")).cast("int"))
                  .select("_slice", "datetime", "locationId", *cols)
                  .persist())

@@ -28,7 +28,7 @@ generation; older generations are left in place for the operator to remove.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -36,9 +36,8 @@ from epiledger.operators.latest import latest_per_key
 
 BATCH = "write_batch"
 
-# Touched keys up to this count prune the scan through a literal IN list;
-# beyond it the filter becomes a semi-join and the scan reads every folder.
-PRUNE_LIST_LIMIT = 10_000
+# Folder of the rows whose partition column is null, so that plain equality finds them.
+NO_VALUE = "none"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -127,9 +126,9 @@ class KeyedTable:
         parts = ([self.partition_by] if self.partition_by else []) + [BATCH]
         out = df.withColumn(BATCH, F.lit(int(batch_id)).cast("long"))
         if self.partition_by:
-            # One task per folder: without this every task writes a file into
-            # every folder it has rows for.
-            out = out.repartition(F.col(self.partition_by))
+            # Gather each folder's rows in few tasks; a large folder is split over several.
+            folder_value = F.coalesce(F.col(self.partition_by).cast("string"), F.lit(NO_VALUE))
+            out = out.withColumn(self.partition_by, folder_value).hint("rebalance", F.col(self.partition_by))
         (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*parts).parquet(folder))
 
@@ -172,7 +171,8 @@ class KeyedTable:
         df = self.raw(spark)
         if touched is not None:
             df = restrict(df, touched, self.partition_by)
-        cols = [c for c in df.columns if c != BATCH]
+        cols = [F.nullif(F.col(c), F.lit(NO_VALUE)).alias(c) if c == self.partition_by else c
+                for c in df.columns if c != BATCH]
         if self.whole:
             newest = df.agg(F.max(BATCH).alias("_newest"))
             return df.join(newest, F.col(BATCH) == F.col("_newest")).select(*cols)
@@ -181,21 +181,10 @@ class KeyedTable:
             df = (df.withColumn("_owner", F.max(BATCH).over(owner))
                   .where(F.col(BATCH) == F.col("_owner")).drop("_owner"))
             return df.select(*cols)
-        return latest_per_key(df, self.keys, self.version + [BATCH], cols)
+        return latest_per_key(df, self.keys, self.version + [BATCH]).select(*cols)
 
 
 def restrict(df: DataFrame, touched: DataFrame, column: str) -> DataFrame:
-    """Rows of ``df`` whose ``column`` is among ``touched`` values (nulls match nulls).
-
-    A short list of keys is inlined so the scan is pruned to those
-    partitions; a long one falls back to a semi-join.
-    """
-    keys = touched.select(column).distinct()
-    sample = keys.limit(PRUNE_LIST_LIMIT + 1).collect()
-    if len(sample) <= PRUNE_LIST_LIMIT:
-        values = [r[0] for r in sample]
-        cond: Column = F.col(column).isin([v for v in values if v is not None]) if values else F.lit(False)
-        if any(v is None for v in values):
-            cond = cond | F.col(column).isNull()
-        return df.where(cond)
-    return df.join(keys, df[column].eqNullSafe(keys[column]), "left_semi")
+    """Stored rows whose partition ``column`` is among ``touched`` values; Spark skips the other folders."""
+    keys = touched.select(F.coalesce(F.col(column).cast("string"), F.lit(NO_VALUE)).alias(column)).distinct()
+    return df.join(keys, column, "left_semi")

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from epiledger.functions.keys import int_key_bytes, route_partition
 from epiledger.operators.ingest import CASE_RECORD_FIELDS
 from epiledger.operators.ranking import rank_rows
+from epiledger.schemas import MESSAGE_SCHEMA
+from epiledger.sinks.keyed_table import path_exists
 
 
 def encode_records(df: DataFrame, key: str, fields: list[str], partitions: int | None = None,
@@ -30,7 +32,7 @@ def encode_records(df: DataFrame, key: str, fields: list[str], partitions: int |
 
 def case_messages_from_records(records: DataFrame) -> DataFrame:
     """Encode :func:`epiledger.operators.ingest.crawl_records` rows for the case topic."""
-    return encode_records(records, "msg_key", CASE_RECORD_FIELDS, partition_col="part")
+    return encode_records(records, "msg_key", sorted(CASE_RECORD_FIELDS), partition_col="part")
 
 
 def publish_kafka(messages: DataFrame, topic: str, options: dict | None = None) -> None:
@@ -44,16 +46,25 @@ def publish_kafka(messages: DataFrame, topic: str, options: dict | None = None)
 def publish_files(messages: DataFrame, path: str, topic: str) -> None:
     """Append messages to a topic dump folder with the Kafka columns.
 
-    Each message's offset is its position within this write and partition
-    (ordered by key and value), and its create time is the write time.
-    Positions come from a distributed ranking of the whole write, less the
-    rank where each partition starts, so no task holds a whole partition.
+    Each partition goes on after its highest stored offset, in the order of
+    key and value; the create time is the write time.  Messages without a key
+    go to partition 0.  Positions come from a distributed ranking of the whole
+    write, less the rank where each partition starts, so no task holds a
+    whole partition.
     """
-    ranked = rank_rows(messages, [F.col("partition").asc(), F.col("key").asc(), F.col("value").asc()], "_rank")
+    spark = messages.sparkSession
+    placed = messages.withColumn("partition", F.coalesce("partition", F.lit(0)))
+    ranked = rank_rows(placed, [F.col("partition").asc(), F.col("key").asc(), F.col("value").asc()], "_rank")
     starts = ranked.groupBy("partition").agg(F.min("_rank").alias("_start"))
-    (ranked.join(F.broadcast(starts), "partition")
+    if path_exists(spark, path):
+        stored = (spark.read.schema(MESSAGE_SCHEMA).parquet(path).groupBy("partition")
+                  .agg((F.max("offset") + 1).alias("_next")))
+        starts = starts.join(stored, "partition", "left")
+    else:
+        starts = starts.withColumn("_next", F.lit(0))
+    (ranked.join(F.broadcast(starts), "partition")  # a row per topic partition
      .select(F.lit(topic).alias("topic"), "partition",
-             (F.col("_rank") - F.col("_start")).cast("long").alias("offset"),
+             (F.col("_rank") - F.col("_start") + F.coalesce("_next", F.lit(0))).cast("long").alias("offset"),
              F.current_timestamp().alias("timestamp"), "key", "value")
      .write.mode("append").parquet(path))
 

@@ -24,7 +24,6 @@ from epiledger.operators.latest import latest_per_key
 from epiledger.operators.ranking import rank_rows
 from epiledger.schemas import COUNTERS, MESSAGE_ORDER
 from epiledger.sinks.keyed_table import KeyedTable
-from epiledger.sources.tables import spread
 
 DEFAULT_PROVINCE = "澜川"
 
@@ -119,7 +118,6 @@ def process_case_batch(batch: DataFrame, batch_id: int, tables: CaseTables,
                        province: str = DEFAULT_PROVINCE) -> None:
     """Apply one micro-batch of case messages to every table (idempotent per batch id)."""
     spark = batch.sparkSession
-    batch = spread(batch, spark.sparkContext.defaultParallelism)
     parsed = D.parse_case_messages(batch).persist()
     try:
         tables.rejects.write(parsed.where(F.col("reason").isNotNull()).select(*D.REJECT_COLUMNS), batch_id)
@@ -181,15 +179,8 @@ def start_case_analytics(messages: DataFrame, root: str, checkpoint: str,
     return _trigger(writer, trigger).start()
 
 
-def _distinct_stream(df: DataFrame, dedupe_within: str | None) -> DataFrame:
-    """Drop repeated messages in a stream.
-
-    Exact by default (the state keeps every message key).  With
-    ``dedupe_within`` (e.g. '7 days') only repeats within that span of
-    create time are removed and older keys leave the state.
-    """
-    if dedupe_within:
-        return df.withWatermark("timestamp", dedupe_within).dropDuplicatesWithinWatermark(D.MESSAGE_KEY)
+def _distinct_stream(df: DataFrame) -> DataFrame:
+    """Drop repeated messages; the state keeps every message position, so a late message still counts."""
     return df.dropDuplicates(D.MESSAGE_KEY)
 
 
@@ -197,8 +188,7 @@ def _upsert_updates(table: KeyedTable):
     return lambda df, batch_id: table.write(df, batch_id)
 
 
-def start_raw_totals(messages: DataFrame, root: str, checkpoint: str, trigger: dict | None = None,
-                     dedupe_within: str | None = None) -> list[StreamingQuery]:
+def start_raw_totals(messages: DataFrame, root: str, checkpoint: str, trigger: dict | None = None) -> list[StreamingQuery]:
     """Start the raw daily totals and raw trend (every distinct message summed).
 
     Two streaming aggregations in update mode; each batch's changed totals
@@ -211,11 +201,10 @@ def start_raw_totals(messages: DataFrame, root: str, checkpoint: str, trigger: d
                        compact_every=COMPACT_EVERY)
     provinces = D.province_records(D.case_records(messages))
     totals = (_distinct_stream(provinces.select("topic", "partition", "offset", "timestamp", "datetime",
-                                                *COUNTERS), dedupe_within)
+                                                *COUNTERS))
               .groupBy("datetime").agg(*_sums(COUNTERS)))
     history = _distinct_stream(provinces.select("topic", "partition", "offset", "timestamp", "datetime",
-                                                "provinceShortName", "locationId", "statisticsData"),
-                               dedupe_within)
+                                                "provinceShortName", "locationId", "statisticsData"))
     daily = C.explode_history(history).groupBy("dateId").agg(*_sums(C.TREND_MEASURES))
     queries = []
     for name, frame, table in (("summary", totals, summary), ("trend", daily, trend)):
@@ -225,14 +214,13 @@ def start_raw_totals(messages: DataFrame, root: str, checkpoint: str, trigger: d
     return queries
 
 
-def start_imported_ranking(messages: DataFrame, root: str, checkpoint: str, trigger: dict | None = None,
-                           dedupe_within: str | None = None) -> StreamingQuery:
+def start_imported_ranking(messages: DataFrame, root: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Maintain the ranked raw imported totals; every batch rewrites the ranking."""
     table = KeyedTable(f"{root.rstrip('/')}/imported_ranking", ["rank"], whole=True,
                        compact_every=COMPACT_EVERY)
     imported = C.imported_records(D.city_records(D.case_records(messages)))
     totals = (_distinct_stream(imported.select("topic", "partition", "offset", "timestamp", "datetime",
-                                               "provinceShortName", "pid", "confirmedCount"), dedupe_within)
+                                               "provinceShortName", "pid", "confirmedCount"))
               .groupBy("datetime", "provinceShortName", "pid")
               .agg(F.sum("confirmedCount").cast("bigint").alias("confirmedCount")))
 

@@ -55,15 +55,10 @@ def _trigger(writer, trigger: dict | None):
     return writer.trigger(**(trigger or {"processingTime": BATCH_INTERVAL}))
 
 
-def start_supply_balance(messages: DataFrame, root: str, checkpoint: str, trigger: dict | None = None,
-                         dedupe_within: str | None = None) -> StreamingQuery:
+def start_supply_balance(messages: DataFrame, root: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Per-item running totals, upserted by name every batch."""
     tables = SupplyTables(root)
-    moves = D.movements(messages)
-    if dedupe_within:
-        moves = moves.withWatermark("timestamp", dedupe_within).dropDuplicatesWithinWatermark(D.MESSAGE_KEY)
-    else:
-        moves = moves.dropDuplicates(D.MESSAGE_KEY)
+    moves = D.movements(messages).dropDuplicates(D.MESSAGE_KEY)
     totals = S.supply_balance(S.signed_movements(moves))
     writer = (totals.writeStream.outputMode("update")
               .foreachBatch(lambda df, batch_id: tables.balance.write(df, batch_id))
@@ -89,8 +84,8 @@ def start_offset_ledger(messages: DataFrame, root: str, checkpoint: str, groupid
 
 
 def start_supply_ledger(messages: DataFrame, root: str, checkpoint: str, groupid: str = DEFAULT_GROUP,
-                        trigger: dict | None = None, dedupe_within: str | None = None) -> list[StreamingQuery]:
+                        trigger: dict | None = None) -> list[StreamingQuery]:
     """Start the balance query and the ledger query (10-second batches by default)."""
     cp = checkpoint.rstrip("/")
-    return [start_supply_balance(messages, root, f"{cp}/balance", trigger, dedupe_within),
+    return [start_supply_balance(messages, root, f"{cp}/balance", trigger),
             start_offset_ledger(messages, root, f"{cp}/ledger", groupid, trigger)]

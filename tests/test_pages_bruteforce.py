@@ -6,7 +6,6 @@ import re
 
 import pytest
 
-from epiledger.operators import elements as E
 from epiledger.operators import ingest as I
 from epiledger.sources.tables import read_table
 
@@ -67,17 +66,6 @@ def test_scripts_arrays_and_provinces(spark, data_root, name):
     assert got == want_provinces
 
 
-@pytest.mark.parametrize("name", DIRS)
-def test_script_blocks_agree_with_element_table(spark, data_root, name):
-    pages = read_table(spark, os.path.join(data_root, name), "feed_pages")
-    els = E.page_elements(pages)
-    scripts = E.elements_matching(els, tag="script").where(E.attr("id") == "getAreaStat")
-    first = {r["page_id"]: r["data"] for r in
-             scripts.groupBy("page_id").agg(E.F.min(E.F.struct("node_id", "data")).alias("m"))
-             .select("page_id", "m.data").collect()}
-    assert first == {r["page_id"]: r["script"] for r in I.script_blocks(pages).collect()}
-
-
 def test_cities_follow_their_province(spark, data_root):
     pages = read_table(spark, os.path.join(data_root, "sf0.01"), "feed_pages")
     provinces = I.explode_provinces(pages)

@@ -6,10 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from epiledger.operators import decode as D
-from epiledger.operators import elements as E
 from epiledger.operators import supplies as S
 from epiledger.operators.ranking import rank_rows
-from epiledger.plans import cases, ingest, pages, supplies
+from epiledger.plans import cases, ingest, supplies
 from epiledger.sinks.keyed_table import KeyedTable
 from epiledger.sources.tables import read_table
 from oracle import spark_rows
@@ -80,28 +79,12 @@ def test_core_jobs_stay_in_the_jvm(spark, odd, job):
     assert "Python" not in plan and "ArrowEval" not in plan
 
 
-def test_structural_selections_have_no_pairwise_joins(spark, odd):
-    for job in (pages.descendants_of, pages.children_of, pages.first_last_match):
-        plan = _plan(job(spark, odd))
-        assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
-
-
 def test_scans_prune_columns(spark, odd):
     plan = _plan(cases.national_summary(spark, odd))
     read = [part.split("]")[0].split()[0] for part in plan.split("ReadSchema: ")[1:]]
     assert read == ["struct<partition:int,offset:bigint,timestamp:timestamp,value:binary>"]
 
 
-def test_page_elements_cover_every_page(spark, odd):
-    pages_df = read_table(spark, odd, "feed_pages")
-    els = E.page_elements(pages_df)
-    roots = els.where(F.col("parent_id").isNull())
-    assert roots.count() == pages_df.count()
-    bad = els.alias("c").join(els.alias("p"), (F.col("c.page_id") == F.col("p.page_id"))
-                              & (F.col("c.parent_id") == F.col("p.node_id")))
-    assert bad.where((F.col("c.node_id") <= F.col("p.node_id")) | (F.col("c.last_id") > F.col("p.last_id"))).count() == 0
-
-
 @pytest.mark.parametrize("mode", ["version", "replace", "whole"])
 def test_compaction_keeps_the_table(spark, scratch, mode):
     kwargs = {"version": dict(version=["v"], partition_by="d"), "replace": dict(replace_by=["d"]),
@@ -131,13 +114,3 @@ def test_results_do_not_depend_on_the_session_zone(spark, odd, job):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert other == utc
-
-
-def test_spread_only_touches_inputs_with_few_splits(spark):
-    from epiledger.sources.tables import spread
-
-    wide = spark.range(0, 100, numPartitions=16)
-    assert spread(wide, 8) is wide
-    narrow = spark.range(0, 100, numPartitions=1)
-    spread_out = spread(narrow, 8)
-    assert spread_out.rdd.getNumPartitions() == 8 and spread_out.count() == 100

@@ -1,4 +1,4 @@
-"""Supply ledger fixture: ten logged movements, edge amounts, rejects and offsets.
+"""Supply ledger fixture: logged movements, edge amounts, rejects and offsets.
 
 The movements are made up for the test.
 """
@@ -13,16 +13,13 @@ from epiledger.operators import supplies as S
 from epiledger.schemas import OFFSET_COMMIT_SCHEMA
 from helpers import as_json, messages
 
-LOGGED = [("N95口罩/个", "需求", 784), ("N95口罩/个", "需求", 755), ("医用防护服/套", "需求", 899),
-          ("护目镜/副", "需求", 154), ("电子体温计/个", "需求", 658), ("护目镜/副", "采购", 230),
-          ("84消毒液/瓶", "需求", 274), ("N95口罩/个", "下拨", 752), ("电子体温计/个", "消耗", 240),
-          ("电子体温计/个", "需求", 980)]
+LOGGED = [("棉被/床", "采购", 120), ("帐篷/顶", "需求", 45), ("棉被/床", "下拨", 30), ("矿泉水/箱", "捐赠", 600),
+          ("棉被/床", "需求", 200), ("帐篷/顶", "消耗", 12), ("矿泉水/箱", "消耗", 150), ("发电机/台", "需求", 9)]
 EXPECTED = {
-    "N95口罩/个": (0, 752, 0, 0, -1539, -787),
-    "医用防护服/套": (0, 0, 0, 0, -899, -899),
-    "护目镜/副": (230, 0, 0, 0, -154, 76),
-    "电子体温计/个": (0, 0, 0, -240, -1638, -1878),
-    "84消毒液/瓶": (0, 0, 0, 0, -274, -274),
+    "棉被/床": (120, 30, 0, 0, -200, -50),
+    "帐篷/顶": (0, 0, 0, -12, -45, -57),
+    "矿泉水/箱": (0, 0, 600, -150, 0, 450),
+    "发电机/台": (0, 0, 0, 0, -9, -9),
 }
 
 
@@ -123,6 +120,5 @@ def test_deficit_ranking(spark):
     msgs = messages(spark, _values(LOGGED))
     deficits = S.supply_deficit_items(S.supply_balance(S.signed_movements(D.decode_supply_messages(msgs))))
     got = [(r["rank"], r["name"], r["shortfall"]) for r in deficits.orderBy("rank").collect()]
-    assert got == [(1, "电子体温计/个", 1878), (2, "医用防护服/套", 899), (3, "N95口罩/个", 787),
-                   (4, "84消毒液/瓶", 274)]
+    assert got == [(1, "帐篷/顶", 57), (2, "棉被/床", 50), (3, "发电机/台", 9)]
     assert deficits.where(F.col("kc") >= 0).count() == 0
