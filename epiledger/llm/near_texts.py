@@ -9,7 +9,7 @@ are candidates, and each candidate pair is verified on the full sets.
 Exact copies are joined first and take part as one text.  In a band's bucket
 every text is first compared with the one of smallest id only.  Where that
 leaves a bucket with texts of several groups, the samples of all pairs across
-groups are compared, in blocks, and the likely pairs are verified as well.
+groups are compared, in blocks, and the likely pairs are verified there.
 
 Rarity: a shingle in fewer than ``COMMON`` of the texts has the weight of one in
 exactly that share.  So only common shingles need a count, and there are never
@@ -36,7 +36,7 @@ COMMON = 0.02
 #: Share of equal samples below which a pair can't be expected to be similar: three deviations under 0.8.
 LIKELY = 0.68
 #: Texts of a bucket whose samples are compared with as many others at once.
-BLOCK = 1024
+BLOCK = 256
 #: Texts among which a task looks for common shingles at once, at least.
 CROWD = 2000
 SLICE_BYTES = 1 << 20
@@ -192,12 +192,19 @@ def weighted_jaccard(rarity: Rarity, one: pa.Array, two: pa.Array) -> np.ndarray
     wa, wb, out = rarity.weigh(a, na), rarity.weigh(b, nb), np.zeros(len(one))
     for i in range(len(one)):
         own, other = slice(fa[i], fa[i + 1]), slice(fb[i], fb[i + 1])
-        _, at, to = np.intersect1d(a[own], b[other], assume_unique=True, return_indices=True)
-        both = np.minimum(wa[own][at], wb[other][to]).sum()
-        out[i] = both / (wa[own].sum() + wb[other].sum() - both) if both else 0
+        out[i] = overlap(a[own], wa[own], b[other], wb[other])
     return out
 
 
+def overlap(a: np.ndarray, wa: np.ndarray, b: np.ndarray, wb: np.ndarray) -> float:
+    """Weighted Jaccard similarity of two ascending sets of shingles."""
+    if not len(a) or not len(b):
+        return 0.0
+    to = np.minimum(np.searchsorted(b, a), len(b) - 1)
+    both = np.minimum(wa, wb[to])[b[to] == a].sum()
+    return both / (wa.sum() + wb.sum() - both)
+
+
 def verified(pairs: DataFrame, texts: DataFrame, rarity: Rarity, similarity: float) -> DataFrame:
     """The pairs (a, b) whose texts are similar enough."""
     sent = pairs.sparkSession.sparkContext.broadcast(rarity)
@@ -212,10 +219,12 @@ def verified(pairs: DataFrame, texts: DataFrame, rarity: Rarity, similarity: flo
             .mapInArrow(verify, "a long, b long"))
 
 
-def likely_pairs(rows: DataFrame) -> DataFrame:
-    """(a, b): texts of one bucket, but of different groups, with enough equal samples.
+def links_across(rows: DataFrame, rarity: Rarity, similarity: float) -> DataFrame:
+    """(a, b): similar texts of one bucket, but of different groups.
 
-    ``rows`` has (band, doc_id, component, bands, samples).  A bucket is cut
+    ``rows`` has (band, doc_id, component, bands, samples, text).  Pairs with
+    enough equal samples are verified where they are found, so only links
+    leave a task, and each text's shingles are made once per block.  A bucket is cut
     into blocks, and each pair of blocks is one group of rows; buckets of a
     single block share groups.  A pair comes from its smallest band only.
     """
@@ -227,8 +236,13 @@ def likely_pairs(rows: DataFrame) -> DataFrame:
              .withColumn("i", F.least("own", "other")).withColumn("j", F.greatest("own", "other"))
              .withColumn("part", F.when(F.col("blocks") == 1, F.pmod("band", F.lit(many))).otherwise(F.col("band"))))
 
+    sent = rows.sparkSession.sparkContext.broadcast(rarity)
+
     def compare(group: pa.Table) -> pa.Table:
         group = group.sort_by("band")
+        sets, counts, bounds = counted_shingles(group.column("text").combine_chunks())
+        weights = sent.value.weigh(sets, counts)
+        own = [(sets[a:b], weights[a:b]) for a, b in zip(bounds, bounds[1:])]
         band, ids, component, block = (np.asarray(group.column(n).combine_chunks()) for n in ("band", "doc_id", "component", "own"))
         bands = np.asarray(group.column("bands").combine_chunks().flatten()).reshape(-1, BANDS)
         samples = np.frombuffer(b"".join(group.column("samples").to_pylist()), np.uint16).reshape(len(ids), -1)
@@ -243,7 +257,9 @@ def likely_pairs(rows: DataFrame) -> DataFrame:
                 near = (samples[a] == samples[b]).mean(1) >= LIKELY
                 a, b = a[near], b[near]
                 first = ~((bands[a] == bands[b]) & (bands[a] < band[low])).any(1)
-                found.append((ids[a[first]], ids[b[first]]))
+                a, b = a[first], b[first]
+                near = np.array([overlap(*own[x], *own[y]) >= similarity for x, y in zip(a, b)], bool)
+                found.append((ids[a[near]], ids[b[near]]))
         a, b = map(np.concatenate, zip(*found))
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
@@ -276,9 +292,9 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
         "band", "doc_id", "least", F.coalesce("component", "doc_id").alias("component"))
     mixed = split.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
     rest = (split.join(mixed.select("band"), "band").where("doc_id <> least").drop("least")
-            .join(copies.withColumnRenamed("first", "doc_id").drop("digest"), "doc_id"))
-    across = likely_pairs(stored(rest, "rest"))
-    groups = components(links.union(verified(across, texts, rarity, similarity)))
+            .join(copies.withColumnRenamed("first", "doc_id").drop("digest"), "doc_id").join(texts, "doc_id"))
+    across = links_across(stored(rest, "rest"), rarity, similarity)
+    groups = components(links.union(across))
 
     known = (signed.join(copies.select("digest", "first"), "digest")
              .join(groups, F.col("first") == F.col("node"), "left")
