@@ -9,8 +9,9 @@ What is left and not in the vocabulary falls back to byte pieces.  No piece of
 such a vocabulary crosses from one word into the next space, so each run of
 spaces with the word behind it is merged by itself and remembered.
 
-Every Arrow batch holds its newly merged words against the sentencepiece
-library in one call; should one differ, the library's ids count.
+Every Arrow batch holds its newly merged words, a line of them at a time,
+against the sentencepiece library in one call; should a word differ, the
+library's ids count.
 """
 
 from __future__ import annotations
@@ -26,12 +27,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epiledger.llm.storage import table
+from epiledger.llm.words import text_bytes
 
 SPACE = "▁"
 #: Words remembered by a Python worker before it starts afresh.
 REMEMBERED = 600_000
 #: Characters up to which words are merged together.
 TOGETHER = 40
+#: Words that the library encodes as one text when they are checked.
+LINE = 64
 NEVER = np.iinfo(np.int64).max
 #: Ids per part when texts are decoded or joined.
 PART = 1 << 20
@@ -84,8 +88,8 @@ class Pieces:
         out[maybe[right_ones]] = self.ranks[at[right_ones]] << 32 | place[maybe[right_ones]]
         return out
 
-    def merge_together(self, words: list[str]) -> list[np.ndarray]:
-        """Ids of words whose letters are all in the vocabulary, each with one space symbol before it."""
+    def merge_together(self, words: list[str]) -> list[bytes]:
+        """Packed ids of words whose letters are all in the vocabulary, each with one space symbol before it."""
         sizes = np.fromiter(map(len, words), np.int64, len(words)) + 1
         symbols = self.letters[np.frombuffer((SPACE + SPACE.join(words)).encode("utf-32-le"), np.uint32)]
         word = np.repeat(np.arange(len(words)), sizes)
@@ -110,12 +114,13 @@ class Pieces:
             moved = np.cumsum(keep) - 1
             at = moved[at]
             word, symbols, place, entry, end = (x[keep] for x in (word, symbols, place, entry, end))
-            near = np.unique(np.concatenate([at, at[at > 0] - 1]))
+            near = np.concatenate([at, at[at > 0] - 1])
             entry[near] = np.where(end[near], NEVER, self.entries(
                 symbols[near], symbols[np.minimum(near + 1, len(symbols) - 1)], place[near]))
         word, symbols = np.concatenate(done_words), np.concatenate(done_symbols)
-        symbols = symbols[np.argsort(word, kind="stable")]
-        return np.split(symbols, np.cumsum(np.bincount(word, minlength=len(words)))[:-1])
+        packed = symbols[np.argsort(word, kind="stable")].tobytes()
+        ends = (np.cumsum(np.bincount(word, minlength=len(words))) * symbols.itemsize).tolist()
+        return [packed[a:b] for a, b in zip([0, *ends], ends)]
 
     def merge(self, text: str) -> list[str]:
         """The pieces of ``text``, which has its spaces written as the space symbol."""
@@ -157,12 +162,20 @@ class Pieces:
         new = [w for w in words if w not in self.words]
         short = [w for w in new if w and len(w) <= TOGETHER and self.simple.issuperset(w)]
         own = dict(zip(short, self.merge_together(short))) if short else {}
-        for word, expected in zip(new, self.library.encode(new, num_threads=1)):
-            ids = own[word] if word in own else np.array(self.encode_word(word), np.int32)
-            # The library gives no ids for an empty text, so a lone space can't be asked for.
-            self.words[word] = np.array(expected, np.int32).tobytes() if word else ids.tobytes()
-            if word and self.words[word] != ids.tobytes():
-                self.differing += 1
+        own.update((w, np.array(self.encode_word(w), np.int32).tobytes()) for w in new if w not in own)
+        self.check(own)
+        self.words.update(own)
+
+    def check(self, words: dict[str, bytes]) -> None:
+        """Replace ids in ``words`` that differ from the library's."""
+        names = [w for w in words if w]  # the library gives no ids for an empty text, so a lone space can't be asked for
+        lines = [names[at:at + LINE] for at in range(0, len(names), LINE)]
+        for line, expected in zip(lines, self.library.encode([" ".join(x) for x in lines], num_threads=1)):
+            if np.array(expected, np.int32).tobytes() != b"".join(map(words.__getitem__, line)):
+                for word, ids in zip(line, self.library.encode(line, num_threads=1)):
+                    right = np.array(ids, np.int32).tobytes()
+                    self.differing += words[word] != right
+                    words[word] = right
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text; none for an empty one."""
@@ -199,7 +212,7 @@ def encode_text(text, model_path: str):
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
         known, done = vocabulary(model_path), []
-        for start, end in by_size(np.array([len(x) if x else 0 for x in texts.to_pylist()], int), PART * 4):
+        for start, end in by_size(np.diff(text_bytes(texts)[1]), PART * 4):
             done += known.encode([x or "" for x in texts.slice(start, end - start).to_pylist()])
         bounds = np.concatenate([[0], np.cumsum([len(x) for x in done])]).astype(np.int32)
         values = np.concatenate(done) if done else np.empty(0, np.int32)
@@ -214,7 +227,7 @@ def decode_pieces(ids, model_path: str):
     @F.arrow_udf("string")
     def decode(lists: pa.Array) -> pa.Array:
         library = vocabulary(model_path).library
-        return pa.array((library.decode(x.as_py() or []) for x in lists), pa.string())
+        return pa.array((library.decode(x.values.to_numpy().tolist() if x.is_valid else []) for x in lists), pa.string())
 
     return decode(ids)
 
