@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -28,6 +29,8 @@ from epiledger.session import new_run_folder
 
 END = 2
 REMEMBERED = 600_000
+#: New words that are encoded as one text.
+LINE = 64
 FORMAT = {
     "parquet.writer.version": "PARQUET_2_0",
     "parquet.enable.dictionary": "false",
@@ -46,7 +49,8 @@ class Encoder:
 
     The byte-level split never joins a single space between two words to the
     first, so the ids of a text are those of its words in turn.  Texts with
-    wider gaps or with special tokens are encoded whole.
+    wider gaps or with special tokens are encoded whole.  New words are encoded
+    a line at a time: each word's first token begins with its space.
     """
 
     def __init__(self, path: str) -> None:
@@ -55,11 +59,27 @@ class Encoder:
         self.library = Tokenizer.from_file(path)
         self.special = [t.content for t in self.library.get_added_tokens_decoder().values()]
         self.words: dict[str, bytes] = {}
+        names = self.library.get_vocab(with_added_tokens=True)
+        self.spaced = np.zeros(max(names.values(), default=0) + 1, bool)
+        self.spaced[[i for name, i in names.items() if name[0] == "Ġ"]] = True  # how byte-level tokens write a space
+        self.line = 1 if any(" " in s for s in self.special) else LINE
 
     def _ids(self, texts: list[str]) -> list[bytes]:
-        return [np.array(x.ids, np.uint32).tobytes()
+        return [array("I", x.ids).tobytes()
                 for x in self.library.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def learn(self, new: list[str]) -> None:
+        """Remember the ids of words not seen before."""
+        spaced, alone = [w for w in new if w[:1] == " "], [w for w in new if w[:1] != " "]
+        lines = [spaced[at:at + self.line] for at in range(0, len(spaced), self.line)]
+        for line, ids in zip(lines, self._ids(["".join(x) for x in lines])):
+            heads = (np.flatnonzero(self.spaced[np.frombuffer(ids, np.uint32)]) * 4).tolist()
+            if len(heads) == len(line):
+                self.words.update((w, ids[a:b]) for w, a, b in zip(line, heads, [*heads[1:], len(ids)]))
+            else:
+                alone += line
+        self.words.update(zip(alone, self._ids(alone)))
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as packed 32-bit numbers."""
         whole = [bool(WIDE.search(t)) or any(s in t for s in self.special) for t in texts]
@@ -67,8 +87,7 @@ class Encoder:
                  for t, w in zip(texts, whole)]
         if len(self.words) > REMEMBERED:
             self.words.clear()
-        new = list(set().union(*split) - self.words.keys())
-        self.words.update(zip(new, self._ids(new)))
+        self.learn(list(set().union(*split) - self.words.keys()))
         rest = iter(self._ids([t for t, w in zip(texts, whole) if w]))
         return [next(rest) if w else b"".join(map(self.words.__getitem__, s)) for s, w in zip(split, whole)]
 
