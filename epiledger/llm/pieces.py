@@ -30,8 +30,8 @@ from epiledger.llm.storage import table
 from epiledger.llm.words import text_bytes
 
 SPACE = "▁"
-#: Words remembered by a Python worker before it starts afresh.
-REMEMBERED = 600_000
+#: Words remembered by a Python worker; beyond it only those that occur again stay.
+REMEMBERED = 150_000
 #: Characters up to which words are merged together.
 TOGETHER = 40
 #: Words that the library encodes as one text when they are checked.
@@ -158,7 +158,7 @@ class Pieces:
     def learn(self, words: set[str]) -> None:
         """Merge words not seen before and check them against the library."""
         if len(self.words) > REMEMBERED:
-            self.words.clear()
+            self.words = {w: self.words[w] for w in words & self.words.keys()}
         new = [w for w in words if w not in self.words]
         short = [w for w in new if w and len(w) <= TOGETHER and self.simple.issuperset(w)]
         own = dict(zip(short, self.merge_together(short))) if short else {}

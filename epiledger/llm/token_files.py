@@ -28,7 +28,8 @@ from epiledger.llm.words import slices
 from epiledger.session import new_run_folder
 
 END = 2
-REMEMBERED = 600_000
+#: Words remembered by a Python worker; beyond it only those that occur again stay.
+REMEMBERED = 150_000
 #: New words that are encoded as one text.
 LINE = 64
 FORMAT = {
@@ -85,9 +86,10 @@ class Encoder:
         whole = [bool(WIDE.search(t)) or any(s in t for s in self.special) for t in texts]
         split = [[] if w else t.replace(" ", "\0 ").split("\0") if "\0" not in t else [t]
                  for t, w in zip(texts, whole)]
+        met = set().union(*split)
         if len(self.words) > REMEMBERED:
-            self.words.clear()
-        self.learn(list(set().union(*split) - self.words.keys()))
+            self.words = {w: self.words[w] for w in met & self.words.keys()}
+        self.learn(list(met - self.words.keys()))
         rest = iter(self._ids([t for t, w in zip(texts, whole) if w]))
         return [next(rest) if w else b"".join(map(self.words.__getitem__, s)) for s, w in zip(split, whole)]
 
