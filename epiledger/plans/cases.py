@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from epiledger.operators import cases as C
 from epiledger.operators import decode as D
@@ -29,6 +30,12 @@ def _cities(spark: SparkSession, base_dir: str) -> DataFrame:
     return D.city_records(_records(spark, base_dir))
 
 
+def _shared_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Records for jobs that read provinces and cities; of a history only its presence is kept."""
+    present = F.when(F.col("statisticsData").isNotNull(), F.lit(""))
+    return shared(_records(spark, base_dir).withColumn("statisticsData", present))
+
+
 def decode_case_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed case records, one per distinct message, with message position."""
     return D.decode_case_messages(_messages(spark, base_dir))
@@ -100,7 +107,7 @@ def province_weekly_growth(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def imported_share(spark: SparkSession, base_dir: str) -> DataFrame:
     """Imported cases as a share of each province's reported confirmed count per crawl date."""
-    records = shared(_records(spark, base_dir))
+    records = _shared_records(spark, base_dir)
     snapshot = C.province_snapshot(D.province_records(records))
     return C.imported_share(snapshot, C.imported_by_province(C.imported_records(D.city_records(records))))
 
@@ -140,7 +147,7 @@ def province_from_cities(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def province_city_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Reported province confirmed counts beside the sums of their cities."""
-    records = shared(_records(spark, base_dir))
+    records = _shared_records(spark, base_dir)
     snapshot = C.province_snapshot(D.province_records(records))
     return C.province_city_reconciliation(snapshot, D.city_records(records))
 

@@ -118,7 +118,13 @@ def process_case_batch(batch: DataFrame, batch_id: int, tables: CaseTables,
                        province: str = DEFAULT_PROVINCE) -> None:
     """Apply one micro-batch of case messages to every table (idempotent per batch id)."""
     spark = batch.sparkSession
-    parsed = D.parse_case_messages(batch).persist()
+    held = []
+
+    def once(df: DataFrame) -> DataFrame:
+        held.append(df.persist())
+        return df
+
+    parsed = once(D.parse_case_messages(batch))
     try:
         tables.rejects.write(parsed.where(F.col("reason").isNotNull()).select(*D.REJECT_COLUMNS), batch_id)
         records = parsed.where(F.col("reason").isNull()).select(*D.CASE_RECORD_COLUMNS)
@@ -126,7 +132,7 @@ def process_case_batch(batch: DataFrame, batch_id: int, tables: CaseTables,
         cities = D.city_records(records)
 
         # Province snapshots, then the national totals of the dates they touch.
-        snap = _with_month(_province_rows(provinces))
+        snap = once(_with_month(_province_rows(provinces)))
         tables.province_snapshot.write(snap, batch_id)
         current = _on_touched(tables.province_snapshot.read(spark, touched=snap.select("month"), empty=snap),
                               snap, "datetime")
@@ -138,9 +144,9 @@ def process_case_batch(batch: DataFrame, batch_id: int, tables: CaseTables,
         # than one folder per day, and still reads back only touched months.
         point_cols = C.POINT_ORDER + C.TREND_MEASURES
         points = C.explode_history(provinces)
-        kept = (latest_per_key(points.select("locationId", "dateId", *point_cols),
-                               ["locationId", "dateId"], C.POINT_ORDER, point_cols)
-                .withColumn("month", F.substring("dateId", 1, 6)))
+        kept = once(latest_per_key(points.select("locationId", "dateId", *point_cols),
+                                   ["locationId", "dateId"], C.POINT_ORDER, point_cols)
+                    .withColumn("month", F.substring("dateId", 1, 6)))
         tables.history_points.write(kept, batch_id)
         days = _on_touched(tables.history_points.read(spark, touched=kept.select("month"), empty=kept),
                            kept, "dateId")
@@ -149,8 +155,8 @@ def process_case_batch(batch: DataFrame, batch_id: int, tables: CaseTables,
         # Imported-case rows, then the per-province totals of the dates they touch.
         imp_cols = MESSAGE_ORDER + ["provinceShortName", "confirmedCount"]
         imported = C.imported_records(cities).where(F.col("cityName").isNotNull())
-        imp = _with_month(latest_per_key(imported.select("datetime", "pid", "cityName", *imp_cols),
-                                         ["datetime", "pid", "cityName"], MESSAGE_ORDER, imp_cols))
+        imp = once(_with_month(latest_per_key(imported.select("datetime", "pid", "cityName", *imp_cols),
+                                              ["datetime", "pid", "cityName"], MESSAGE_ORDER, imp_cols)))
         tables.imported_cities.write(imp, batch_id)
         rows = _on_touched(tables.imported_cities.read(spark, touched=imp.select("month"), empty=imp),
                            imp, "datetime")
@@ -161,7 +167,8 @@ def process_case_batch(batch: DataFrame, batch_id: int, tables: CaseTables,
         # City snapshots of the chosen province.
         tables.city_snapshot.write(_with_month(_city_rows(cities, province)), batch_id)
     finally:
-        parsed.unpersist()
+        for df in held:
+            df.unpersist()
 
 
 def _trigger(writer, trigger: dict | None):
@@ -179,20 +186,26 @@ def start_case_analytics(messages: DataFrame, root: str, checkpoint: str,
     return _trigger(writer, trigger).start()
 
 
-def _distinct_stream(df: DataFrame) -> DataFrame:
-    """Drop repeated messages; the state keeps every message position, so a late message still counts."""
-    return df.dropDuplicates(D.MESSAGE_KEY)
+def _distinct_stream(df: DataFrame, repeats: bool) -> DataFrame:
+    """Drop repeated messages where the source can hold them.
+
+    The state then keeps every message position, so a late message still
+    counts.  A Kafka subscription delivers each position once and needs none.
+    """
+    return df.dropDuplicates(D.MESSAGE_KEY) if repeats else df
 
 
 def _upsert_updates(table: KeyedTable):
     return lambda df, batch_id: table.write(df, batch_id)
 
 
-def start_raw_totals(messages: DataFrame, root: str, checkpoint: str, trigger: dict | None = None) -> list[StreamingQuery]:
+def start_raw_totals(messages: DataFrame, root: str, checkpoint: str, trigger: dict | None = None,
+                     repeats: bool = True) -> list[StreamingQuery]:
     """Start the raw daily totals and raw trend (every distinct message summed).
 
     Two streaming aggregations in update mode; each batch's changed totals
     are upserted by key, so a late message always updates its day.
+    ``repeats=False`` is for sources that deliver each message once.
     """
     root = root.rstrip("/")
     summary = KeyedTable(f"{root}/national_summary_raw", ["datetime"], replace_by=["datetime"],
@@ -201,10 +214,10 @@ def start_raw_totals(messages: DataFrame, root: str, checkpoint: str, trigger: d
                        compact_every=COMPACT_EVERY)
     provinces = D.province_records(D.case_records(messages))
     totals = (_distinct_stream(provinces.select("topic", "partition", "offset", "timestamp", "datetime",
-                                                *COUNTERS))
+                                                *COUNTERS), repeats)
               .groupBy("datetime").agg(*_sums(COUNTERS)))
     history = _distinct_stream(provinces.select("topic", "partition", "offset", "timestamp", "datetime",
-                                                "provinceShortName", "locationId", "statisticsData"))
+                                                "provinceShortName", "locationId", "statisticsData"), repeats)
     daily = C.explode_history(history).groupBy("dateId").agg(*_sums(C.TREND_MEASURES))
     queries = []
     for name, frame, table in (("summary", totals, summary), ("trend", daily, trend)):
@@ -214,13 +227,17 @@ def start_raw_totals(messages: DataFrame, root: str, checkpoint: str, trigger: d
     return queries
 
 
-def start_imported_ranking(messages: DataFrame, root: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Maintain the ranked raw imported totals; every batch rewrites the ranking."""
+def start_imported_ranking(messages: DataFrame, root: str, checkpoint: str, trigger: dict | None = None,
+                           repeats: bool = True) -> StreamingQuery:
+    """Maintain the ranked raw imported totals; every batch rewrites the ranking.
+
+    ``repeats=False`` is for sources that deliver each message once.
+    """
     table = KeyedTable(f"{root.rstrip('/')}/imported_ranking", ["rank"], whole=True,
                        compact_every=COMPACT_EVERY)
     imported = C.imported_records(D.city_records(D.case_records(messages)))
     totals = (_distinct_stream(imported.select("topic", "partition", "offset", "timestamp", "datetime",
-                                               "provinceShortName", "pid", "confirmedCount"))
+                                               "provinceShortName", "pid", "confirmedCount"), repeats)
               .groupBy("datetime", "provinceShortName", "pid")
               .agg(F.sum("confirmedCount").cast("bigint").alias("confirmedCount")))
 
@@ -252,16 +269,18 @@ def start_snapshots(messages: DataFrame, root: str, checkpoint: str, province: s
 
 
 def start_case_pipeline(messages: DataFrame, root: str, checkpoint: str, dedupe: bool = True,
-                        province: str = DEFAULT_PROVINCE, trigger: dict | None = None) -> list[StreamingQuery]:
+                        province: str = DEFAULT_PROVINCE, trigger: dict | None = None,
+                        repeats: bool = True) -> list[StreamingQuery]:
     """Feed every case table from one topic.
 
     ``dedupe=True`` keeps the newest record per reporting key (repeated crawls
     count once); ``dedupe=False`` sums every distinct message, so a repeated
-    crawl adds its counts again, alongside the same keyed snapshots.
+    crawl adds its counts again, alongside the same keyed snapshots.  For the
+    sums, ``repeats=False`` says that the source delivers each message once.
     """
     cp = checkpoint.rstrip("/")
     if dedupe:
         return [start_case_analytics(messages, root, f"{cp}/analytics", province, trigger)]
-    return (start_raw_totals(messages, root, f"{cp}/totals", trigger)
-            + [start_imported_ranking(messages, root, f"{cp}/ranking", trigger),
+    return (start_raw_totals(messages, root, f"{cp}/totals", trigger, repeats)
+            + [start_imported_ranking(messages, root, f"{cp}/ranking", trigger, repeats),
                start_snapshots(messages, root, f"{cp}/snapshots", province, trigger)])

@@ -55,10 +55,17 @@ def _trigger(writer, trigger: dict | None):
     return writer.trigger(**(trigger or {"processingTime": BATCH_INTERVAL}))
 
 
-def start_supply_balance(messages: DataFrame, root: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Per-item running totals, upserted by name every batch."""
+def start_supply_balance(messages: DataFrame, root: str, checkpoint: str, trigger: dict | None = None,
+                         repeats: bool = True) -> StreamingQuery:
+    """Per-item running totals, upserted by name every batch.
+
+    With ``repeats`` the state keeps every message position, so that repeated
+    messages of a dump count once.  Kafka delivers each position once: pass False.
+    """
     tables = SupplyTables(root)
-    moves = D.movements(messages).dropDuplicates(D.MESSAGE_KEY)
+    moves = D.movements(messages)
+    if repeats:
+        moves = moves.dropDuplicates(D.MESSAGE_KEY)
     totals = S.supply_balance(S.signed_movements(moves))
     writer = (totals.writeStream.outputMode("update")
               .foreachBatch(lambda df, batch_id: tables.balance.write(df, batch_id))
@@ -84,8 +91,8 @@ def start_offset_ledger(messages: DataFrame, root: str, checkpoint: str, groupid
 
 
 def start_supply_ledger(messages: DataFrame, root: str, checkpoint: str, groupid: str = DEFAULT_GROUP,
-                        trigger: dict | None = None) -> list[StreamingQuery]:
+                        trigger: dict | None = None, repeats: bool = True) -> list[StreamingQuery]:
     """Start the balance query and the ledger query (10-second batches by default)."""
     cp = checkpoint.rstrip("/")
-    return [start_supply_balance(messages, root, f"{cp}/balance", trigger),
+    return [start_supply_balance(messages, root, f"{cp}/balance", trigger, repeats),
             start_offset_ledger(messages, root, f"{cp}/ledger", groupid, trigger)]

@@ -132,6 +132,18 @@ def test_supply_ledger_restart_keeps_totals(spark, data_root, scratch):
     assert spark_rows(tables.read_rejects(spark)) == spark_rows(D.supply_message_rejects(supply))
 
 
+def test_sums_without_repeats_keep_only_totals(spark, data_root, scratch):
+    supply = read_table(spark, os.path.join(data_root, "odd"), "supply_messages").dropDuplicates(D.MESSAGE_KEY)
+    _stage(_split(supply.cache(), f"{scratch}/slices", 2), f"{scratch}/inbox")
+    stream = file_topic_source(spark, f"{scratch}/inbox", files_per_batch=1)
+    query = supply_job.start_supply_balance(stream, f"{scratch}/tables", f"{scratch}/cp", DRAIN, repeats=False)
+    _run(query)
+    assert [s.operatorName for s in query.lastProgress.stateOperators] == ["stateStoreSave"]
+    want = S.supply_balance(S.signed_movements(D.decode_supply_messages(supply)))
+    assert spark_rows(supply_job.SupplyTables(f"{scratch}/tables").read_balance(spark)) == spark_rows(want)
+    supply.unpersist()
+
+
 def test_case_pipeline_raw_mode(spark, case_input, scratch):
     slices = _split(case_input, f"{scratch}/slices", 2)
     inbox = f"{scratch}/inbox"
