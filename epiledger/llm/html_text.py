@@ -3,10 +3,14 @@
 The standard library's parser streams a page's events.  They are folded into
 lines, one per block of text, each with its text and the number of tags it
 took.  The text-to-tag ratios are smoothed with a Gaussian kernel, and regions
-that hold a line above the threshold (the standard deviation of the smoothed
+whose mean is above the threshold (the standard deviation of the smoothed
 ratios) are the content; a region is taken whole, so its short paragraphs
-stay.  Menus, forms, adverts, notices and reader comments that the markup
-names as such never become lines.
+stay.  A region is the text directly inside one container, in an article too.
+
+Markup that names menus, forms, adverts, notices or reader comments is only
+evidence: it removes an element that is small or has few characters per tag,
+but none that holds most of the page's text, such as a form around all of it.
+Only a few words, such as a footer's, go even so if an article stands beside them.
 """
 
 from __future__ import annotations
@@ -28,9 +32,13 @@ BLOCKS = frozenset("""address article aside blockquote body caption center dd de
     fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol
     p pre section summary table tbody td tfoot th thead tr ul""".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-#: Elements whose content is never main text.
-APART = frozenset("""aside audio button canvas datalist dialog footer form head iframe menu nav noscript
-    object script select style svg template textarea title video""".split())
+#: Blocks that belong to the text around them, not to a region of their own.
+FLOW = frozenset("blockquote dd dt h1 h2 h3 h4 h5 h6 hr li p pre td th tr".split())
+#: Elements whose content is never shown as text of the page.
+APART = frozenset("""audio canvas datalist head iframe noscript object script select style svg template
+    textarea title video""".split())
+#: Elements that mostly stand beside the article.
+BESIDE = frozenset("aside button dialog footer form menu nav".split())
 #: Words in a class, id or role that mark an element as something beside the article.
 NAMES = frozenset("""ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment
     comments complementary consent contentinfo cookie cookies disqus footer menu modal nav navbar
@@ -39,22 +47,24 @@ NAMES = frozenset("""ad ads advert advertisement adverts alert banner breadcrumb
 #: A new one of these ends an open one beside it.
 SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
             "td": {"td", "th"}, "th": {"td", "th"}}
+#: Characters below which an element named as something beside the article is small on any page.
+SMALL = 300
 KERNEL = np.exp(-0.5 * np.arange(-3, 4) ** 2.0)
 
 
 class Lines(HTMLParser):
-    """Collects [text parts, tags, region] per line of one page."""
+    """Collects [text parts, tags, region] per line of one page, and the tree of its regions."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool, int]] = []  # tag, whether its content counts, region
+        self.open: list[tuple[str, bool, int, bool]] = []  # tag, whether it is shown, region, whether in an article
         self.count: Counter[str] = Counter()
         self.lines: list[list] = [[[], 1, 0]]
-        self.regions = 0
-        self.articles: set[int] = set()
+        self.parents, self.named = [0], [False]  # per region: the one around it, whether it is named as beside the article
+        self.articles = [False]  # per region: whether it lies in an article
 
-    def _state(self) -> tuple[bool, int]:
-        return self.open[-1][1:] if self.open else (True, 0)
+    def _state(self) -> tuple[bool, int, bool]:
+        return self.open[-1][1:] if self.open else (True, 0, False)
 
     def _pop_to(self, tags: set[str], through: set[str] | frozenset[str] | None = None) -> None:
         """Close the innermost open element in ``tags``; give up at an element not in ``through``."""
@@ -65,54 +75,79 @@ class Lines(HTMLParser):
             if through is not None and self.open[at][0] not in through:
                 return
             at -= 1
-        for tag, _, _ in self.open[at:]:
+        for tag, *_ in self.open[at:]:
             self.count[tag] -= 1
         del self.open[at:]
 
-    def _line(self) -> None:
+    def _line(self, gap: str) -> None:
         region = self._state()[1]
         if self.lines[-1][0]:
             self.lines.append([[], 1, region])
         else:
             self.lines[-1][2] = region
+        if gap:
+            self.lines[-1][0].append(gap)
 
     def handle_starttag(self, tag, attrs) -> None:
         if tag in BLOCKS and self.open:
             self._pop_to({"p"}, INLINE_OR_P)
             if tag in SIBLINGS:
                 self._pop_to(SIBLINGS[tag], INLINE_OR_P | SIBLINGS[tag])
-        counts, region = self._state()
+        shown, region, article = self._state()
         if tag not in VOID:
             named = dict(attrs)
             words = re.split(r"[^a-z0-9]+", " ".join(named.get(k) or "" for k in ("class", "id", "role")).lower())
-            if tag in APART or "hidden" in named or tag == "header" and region not in self.articles:
-                counts = False
-            elif tag not in ("html", "body", "main") and not NAMES.isdisjoint(words):
-                counts = False
-            if region not in self.articles and tag in BLOCKS and tag != "p":
-                self.regions += 1
-                region = self.regions
-                if counts and tag in ("article", "main"):
-                    self.articles.add(region)
-            self.open.append((tag, counts, region))
+            shown = shown and tag not in APART and "hidden" not in named
+            beside = tag in BESIDE or tag == "header" and not article or (
+                tag not in ("html", "body", "main") and not NAMES.isdisjoint(words))
+            if beside or tag in BLOCKS and tag not in FLOW and tag != "header":
+                self.parents.append(region)
+                self.named.append(beside)
+                self.articles.append(article or tag in ("article", "main"))
+                region = len(self.parents) - 1
+            self.open.append((tag, shown, region, article or tag in ("article", "main")))
             self.count[tag] += 1
-        if tag in BLOCKS:
-            self._line()
-        elif tag == "br":
+        self._turn(tag)
+        if tag == "br":
             self.handle_data(" ")
         self.lines[-1][1] += 1
 
+    def _turn(self, tag: str) -> None:
+        """Start a line at a block's edge, and without a gap in the text where only the region changes."""
+        if tag in BLOCKS:
+            self._line(" ")
+        elif self._state()[1] != self.lines[-1][2]:
+            self._line("")
+
     def handle_endtag(self, tag) -> None:
         self._pop_to({tag})
-        if tag in BLOCKS:
-            self._line()
-        else:
+        self._turn(tag)
+        if tag not in BLOCKS:
             self.lines[-1][1] += 1
 
     def handle_data(self, data) -> None:
         if self._state()[0]:
             self.lines[-1][0].append(data)
 
+    def surroundings(self, sizes: list[int], tags: list[int], regions: list[int]) -> list[bool]:
+        """Whether each region lies beside the article, by its name and by its text; given are the lines."""
+        chars, marks = [0] * len(self.parents), [0] * len(self.parents)
+        for size, n, region in zip(sizes, tags, regions):
+            chars[region] += size
+            marks[region] += n
+        story = [n * inside for n, inside in zip(chars, self.articles)]
+        small = max(SMALL, max(chars) / 2)
+        for region in range(len(chars) - 1, 0, -1):
+            chars[self.parents[region]] += chars[region]
+            marks[self.parents[region]] += marks[region]
+            story[self.parents[region]] += story[region]
+        out = [False] * len(chars)
+        for region in range(1, len(chars)):
+            few = chars[region] < small or chars[region] * marks[0] < chars[0] * marks[region]
+            most = 2 * chars[region] > chars[0] and (chars[region] >= SMALL or story[region] == story[0])
+            out[region] = out[self.parents[region]] or self.named[region] and few and not most
+        return out
+
 
 INLINE_OR_P = frozenset("""a abbr b bdi bdo big cite code del dfn em font i ins kbd label mark p q s samp
     small span strike strong sub sup time tt u var""".split())
@@ -123,17 +158,20 @@ def main_text(html: str | None) -> str:
     page = Lines()
     page.feed(html or "")
     page.close()
-    lines = [(" ".join("".join(parts).split()), tags, region) for parts, tags, region in page.lines]
-    lines = [x for x in lines if x[0]]
-    if any(region in page.articles for _, _, region in lines):
-        lines = [x for x in lines if x[2] in page.articles]
+    lines = [("".join(parts), tags, region) for parts, tags, region in page.lines]
+    lines = [x for x in lines if x[0] and not x[0].isspace()]
     if not lines:
         return ""
-    ratio = np.array([len(text) / tags for text, tags, _ in lines])
+    sizes = [len(" ".join(text.split())) for text, _, _ in lines]
+    beside = page.surroundings(sizes, *list(zip(*lines))[1:])
+    own = [i for i, x in enumerate(lines) if not beside[x[2]]] or range(len(lines))
+    ratio = np.array([sizes[i] / lines[i][1] for i in own])
     weight = np.convolve(np.ones(len(ratio)), KERNEL, "full")[3:-3]
     smooth = np.convolve(ratio, KERNEL, "full")[3:-3] / weight
-    content = {lines[i][2] for i in np.flatnonzero(smooth >= smooth.std())}
-    return " ".join(text for text, _, region in lines if region in content)
+    region, size = np.array([lines[i][2] for i in own]), np.array([sizes[i] for i in own])
+    mean = np.bincount(region, smooth * size) / np.maximum(np.bincount(region, size), 1)
+    content = set(np.flatnonzero(mean >= min(smooth.std(), mean.max())).tolist())
+    return " ".join("".join(lines[i][0] for i in own if lines[i][2] in content).split())
 
 
 @F.arrow_udf(StringType())

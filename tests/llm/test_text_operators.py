@@ -40,6 +40,16 @@ def test_main_text_leaves_out_what_surrounds_the_article():
     assert html_text.main_text("<div>" * 20000 + "deep") == "deep"
 
 
+def test_main_text_is_chosen_by_its_ratio_whatever_the_markup_is_called():
+    story = " ".join(["A sentence of the story that goes on for a while."] * 8)
+    body, links = f"<p>{story}</p><p>{story}</p>", "<ul>" + "<li><a>Link</a></li>" * 12 + "</ul>"
+    both = f"{story} {story}"
+    assert html_text.main_text(f"<form>{links}{body}</form>") == both
+    assert html_text.main_text(f"<div class='content has-sidebar'><div class='sidebar'>Beside</div>{body}</div>") == both
+    assert both in html_text.main_text(f"<article><a>Card</a></article><div>{body}</div>")
+    assert html_text.main_text(f"<article>{body}{links}</article>") == both
+
+
 def test_pieces_equal_the_library_and_decode(spark):
     texts = ODD + [" ".join(prose(300))]
     path = pieces.model_file()
