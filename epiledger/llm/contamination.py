@@ -113,8 +113,13 @@ def word_counts(docs: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
     return out
 
 
+def digest(text: str):
+    """Column that is equal for equal texts; null counts as empty."""
+    return F.sha2(F.coalesce(text, F.lit("")), 256)
+
+
 def find_hits(docs: DataFrame, block: Block) -> DataFrame:
-    """(doc_id, n_words, hit, items) per document: numbers of its words in windows, and whose windows these are."""
+    """(doc_id, digest, n_words, hit, items) per document: numbers of its words in windows, and whose windows these are."""
     vocabulary = block.vocabulary
     count = word_counts(docs, vocabulary)
     rarity = count[np.minimum(np.searchsorted(vocabulary, block.hashes), max(len(vocabulary) - 1, 0))] \
@@ -153,30 +158,35 @@ def find_hits(docs: DataFrame, block: Block) -> DataFrame:
             bounds = np.searchsorted(places, words.first)
             own = places - np.repeat(words.first[:-1], np.diff(bounds))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(words.counts, pa.int64()),
+                [batch.column("doc_id"), batch.column("digest"), pa.array(words.counts, pa.int64()),
                  pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(own, pa.int32())),
                  pa.array([sorted(x - {None}) for x in items], pa.list_(pa.string()))],
-                ["doc_id", "n_words", "hit", "items"])
+                ["doc_id", "digest", "n_words", "hit", "items"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        match, "doc_id long, n_words long, hit array<int>, items array<string>")
+    return docs.select(F.col("doc_id").cast("long"), digest("text").alias("digest"), "text").mapInArrow(
+        match, "doc_id long, digest string, n_words long, hit array<int>, items array<string>")
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, size: int = SIZE, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """(doc_id, n_words, n_hit, items) for every row of ``docs`` (doc_id unique, text).
+    """(doc_id, digest, n_words, n_hit, items) for every row of ``docs`` (doc_id, text).
 
     ``n_hit`` counts the words inside any occurrence of a window, ``items``
     lists the items whose windows occur, sorted as text.  Null texts have no
-    words; an item without an id marks words but is not listed.
+    words; an item without an id marks words but is not listed.  What is found
+    depends on the text alone, so ids may be null or repeat.
     """
-    found = None
-    for block in blocks(benchmark, size, block_bytes):
+    found, n = None, 0
+    for n, block in enumerate(blocks(benchmark, size, block_bytes), 1):
         own = find_hits(docs, block)
         found = own if found is None else found.union(own)
-    return found.groupBy("doc_id").agg(
+    if n == 1:
+        return found.withColumn("n_hit", F.size("hit").cast("long")).select("doc_id", "digest", "n_words", "n_hit", "items")
+    # Each row came once per block, so equal rows are counted and given back.
+    return found.groupBy("doc_id", "digest").agg(
         F.max("n_words").alias("n_words"),
-        F.size(F.array_distinct(F.flatten(F.collect_list("hit")))).cast("long").alias("n_hit"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))
+        F.size(F.array_distinct(F.flatten(F.collect_set("hit")))).cast("long").alias("n_hit"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"),
+        F.explode(F.sequence(F.lit(1), (F.count(F.lit(1)) / n).cast("int"))).alias("copy")).drop("copy")
 
 
 def document_contamination(spark, base_dir: str) -> DataFrame:
@@ -189,5 +199,5 @@ def document_contamination(spark, base_dir: str) -> DataFrame:
 
 def clean_documents(spark, docs: DataFrame, base_dir: str) -> DataFrame:
     """The documents without any benchmark passage, unchanged."""
-    found = contamination(docs, table(spark, base_dir, "benchmark")).where("n_hit > 0").select("doc_id")
-    return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
+    found = contamination(docs, table(spark, base_dir, "benchmark")).where("n_hit > 0").select(F.col("digest").alias("_digest"))
+    return docs.withColumn("_digest", digest("text")).join(found.distinct(), "_digest", "left_anti").select(*docs.columns)

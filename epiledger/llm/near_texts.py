@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epiledger.llm.components import components
-from epiledger.llm.storage import stored, table
+from epiledger.llm.storage import numbered, stored, table
 from epiledger.llm.words import ALPHANUMERIC, find_words, hash_words, scramble, shingles, slices
 
 WORDS = 5
@@ -266,12 +266,11 @@ def links_across(rows: DataFrame, rarity: Rarity, similarity: float) -> DataFram
     return dealt.groupBy("part", "i", "j").applyInArrow(compare, "a long, b long")
 
 
-def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """(doc_id, component_id, kept) for every row of ``docs`` (doc_id unique, text).
+def text_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """(doc_id, component) for every row of ``docs`` (doc_id unique and not null, text).
 
     Texts belong to one component when they are equal or a chain of similar
-    ones leads from one to the other; ``component_id`` is its smallest id.
-    Texts without words and rows without an id stay alone.
+    ones leads from one to the other; texts without words stay alone.
     """
     rarity = common_shingles(docs)
     signed = stored(signatures(docs, rarity), "signatures")
@@ -298,10 +297,29 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
 
     known = (signed.join(copies.select("digest", "first"), "digest")
              .join(groups, F.col("first") == F.col("node"), "left")
-             .select("doc_id", F.coalesce("component", "first").alias("component_id")))
-    return (docs.select(F.col("doc_id").cast("long")).join(known, "doc_id", "left")
-            .select("doc_id", F.coalesce("component_id", "doc_id").alias("component_id"))
-            .withColumn("kept", F.col("doc_id").isNull() | (F.col("doc_id") == F.col("component_id"))))
+             .select("doc_id", F.coalesce("component", "first").alias("component")))
+    return (docs.select("doc_id").join(known, "doc_id", "left")
+            .select("doc_id", F.coalesce("component", "doc_id").alias("component")))
+
+
+def row_classes(rows: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """(_row, doc_id, component_id, kept) for every row of ``rows`` (_row unique, doc_id, text)."""
+    found = text_classes(rows.select(F.col("_row").alias("doc_id"), "text"), similarity)
+    own = stored(rows.select("_row", F.col("doc_id").cast("long"))
+                 .join(found.withColumnRenamed("doc_id", "_row"), "_row"), "classes")
+    # Rows without an id come last, and among rows of one id the number decides.
+    first = own.groupBy("component").agg(F.min("doc_id").alias("component_id"), F.min(F.struct(
+        F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row")).alias("first"))
+    return own.join(first, "component").select("_row", "doc_id", "component_id", (F.col("first._row") == F.col("_row")).alias("kept"))
+
+
+def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """(doc_id, component_id, kept) for every row of ``docs`` (doc_id, text), with repeated and null ids too.
+
+    ``component_id`` is the smallest id of the row's class, null if none has
+    one.  One row of each class is kept: one with that id.
+    """
+    return row_classes(numbered(docs.select("doc_id", "text")), similarity).drop("_row")
 
 
 def distinct_texts(spark, base_dir: str) -> DataFrame:
@@ -311,5 +329,6 @@ def distinct_texts(spark, base_dir: str) -> DataFrame:
 
 def first_documents(spark, docs: DataFrame, base_dir: str) -> DataFrame:
     """One document of each near-duplicate class: the one with the smallest id."""
-    copies = near_duplicates(docs).where("not kept").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    rows = numbered(docs)
+    copies = row_classes(rows).where("not kept").select("_row")
+    return rows.join(copies, "_row", "left_anti").select(*docs.columns)

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epiledger.llm.storage import stored, table
+from epiledger.llm.storage import numbered, stored, table
 
 KINDS = ("email", "ip", "card", "phone")
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -141,12 +141,12 @@ def private_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """(id, base, spans) per row: the base spans, and these with the discovered ones.
 
     Both are arrays of (kind, start, end) in code points, by start and then by
-    kind in the order of ``KINDS``.  Ids must be unique.
+    kind in the order of ``KINDS``.  Ids may be null or repeat.
     """
-    rows = stored(docs.select(F.col(id_col).alias("id"), find_mentions(text_col).alias("m")), "mentions")
-    each = rows.select("id", F.inline("m"))
+    rows = numbered(docs.select(F.col(id_col).alias("id"), find_mentions(text_col).alias("m")))
+    each = rows.select("_row", F.inline("m"))
     extra = (each.where("kind is null").drop("kind").join(bootstrap(each), ["pattern", "instance"])
-             .groupBy("id").agg(F.collect_set(F.struct("kind", "start", "end")).alias("extra")))
+             .groupBy("_row").agg(F.collect_set(F.struct("kind", "start", "end")).alias("extra")))
     rank = F.array(*map(F.lit, KINDS))
     in_order = lambda spans: F.transform(
         F.array_sort(F.transform(spans, lambda s: F.struct(
@@ -155,13 +155,16 @@ def private_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
     base = F.transform(F.filter("m", lambda m: m["kind"].isNotNull()),
                        lambda m: F.struct(m["kind"].alias("kind"), m["start"].alias("start"), m["end"].alias("end")))
-    return (rows.select("id", base.alias("base")).join(extra, "id", "left")
+    return (rows.select("_row", "id", base.alias("base")).join(extra, "_row", "left")
             .select(F.col("id").alias(id_col), in_order(F.col("base")).alias("base"),
                     in_order(F.concat("base", F.coalesce("extra", F.expr(f"cast(array() as array<{SPAN}>)")))).alias("spans")))
 
 
 def mask(docs: DataFrame, spans: DataFrame) -> DataFrame:
-    """``docs`` with each span of ``spans`` (doc_id, spans) in the text replaced by its kind in brackets."""
+    """``docs`` with each span of ``spans`` (digest of the text, spans) replaced by its kind in brackets.
+
+    Equal texts have equal spans, so no row needs an id of its own.
+    """
 
     @F.arrow_udf("string")
     def masked(texts: pa.Array, lists: pa.Array) -> pa.Array:
@@ -175,8 +178,8 @@ def mask(docs: DataFrame, spans: DataFrame) -> DataFrame:
             out.append(text if not parts else "".join([*parts, text[at:]]))
         return pa.array(out, pa.string())
 
-    some = spans.where(F.size("spans") > 0).select("doc_id", F.col("spans").alias("_spans"))
-    return (docs.join(some, "doc_id", "left").withColumn("text", masked("text", "_spans")).select(*docs.columns))
+    some = spans.where(F.size("spans") > 0).groupBy(F.col("digest").alias("_digest")).agg(F.first("spans").alias("_spans"))
+    return (docs.withColumn("_digest", F.sha2("text", 256)).join(some, "_digest", "left").withColumn("text", masked("text", "_spans")).select(*docs.columns))
 
 
 def _written(spans):
@@ -193,5 +196,5 @@ def document_privacy(spark, base_dir: str) -> DataFrame:
 
 def masked_documents(spark, docs: DataFrame, base_dir: str) -> DataFrame:
     """``docs`` without personal data in their texts; n_chars follows."""
-    out = mask(docs, private_spans(docs))
+    out = mask(docs, private_spans(docs.select(F.sha2("text", 256).alias("digest"), "text"), "digest"))
     return out.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else out

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from epiledger.session import new_run_folder
 
@@ -18,6 +19,11 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def numbered(df: DataFrame) -> DataFrame:
+    """``df``, stored, with a unique number per row in ``_row``, which every later read repeats."""
+    return stored(df.withColumn("_row", F.monotonically_increasing_id()), "rows")
+
+
 def table(spark, base_dir: str, name: str) -> DataFrame:
     """One table of a data folder."""
     return spark.read.parquet(f"{base_dir}/{name}.parquet")

@@ -147,6 +147,30 @@ def test_near_texts_find_copies_and_leave_others(spark):
     assert near_texts.near_duplicates(documents(spark, texts).limit(0)).count() == 0
 
 
+def test_rows_with_null_and_repeated_ids_take_part_in_every_stage(spark, scratch):
+    # Texts and the address are made up for the test.
+    story, other, passage = (" ".join(prose(n)) for n in (150, 60, 20))
+    private = other + " write to someone@example.org"
+    rows = [(4, story), (None, story + " end"), (4, story), (None, private), (7, private), (7, private),
+            (None, passage), (None, "plain words"), (8, passage), (8, "more words"), (None, None)]
+    docs = spark.createDataFrame([(*r, 1, "x") for r in rows], DOCS)
+    texts = lambda df: sorted((r.doc_id or 0, r.text or "") for r in df.collect())
+    plain = [(0, ""), (0, "plain words"), (8, "more words")]
+    assert texts(near_texts.first_documents(spark, docs, "")) == sorted([*plain, (4, story), (7, private), (8, passage)])
+    assert near_texts.near_duplicates(docs).count() == len(rows)
+
+    benchmark = spark.createDataFrame([("a", passage), ("b", "no such words")], "item_id string, text string")
+    benchmark.write.parquet(f"{scratch}/benchmark.parquet")
+    assert texts(contamination.clean_documents(spark, docs, scratch)) == sorted((i or 0, t or "") for i, t in rows if t != passage)
+    for size in (10, 1 << 20):
+        found = contamination.contamination(docs, benchmark, block_bytes=size).collect()
+        assert sorted((r.doc_id or 0, r.n_hit) for r in found) == sorted((i or 0, 20 * (t == passage)) for i, t in rows)
+
+    masked = private.replace("someone@example.org", "[email]")
+    assert texts(privacy.masked_documents(spark, docs, "")) == sorted((i or 0, masked if t == private else t or "") for i, t in rows)
+    assert privacy.private_spans(docs).count() == len(rows)
+
+
 def test_archives_round_trip(spark, scratch):
     long = "<p>" + "é" * 100
     html = {1: long, 2: long, 3: None, 4: "", 5: "short", 6: "short", 7: "a\r\n\r\nWARC/1.1\r\n" * 20, 0: "b" * 100}
