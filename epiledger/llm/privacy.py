@@ -1,11 +1,11 @@
 """Personal data in texts: fixed forms first, then what turns up in the same contexts.
 
 One pass over the texts finds identifiers of known forms (the base) and every
-other number-like token.  Each is a mention: an instance (the token) in a
+other number, spaced or not, or address that looks like one.  Each is a mention: an instance (the token) in a
 pattern (the words before it).  The rest is bootstrapping over the graph of
 patterns and instances, which Spark scores in rounds: instances of known kind
 give their patterns a confidence for that kind, confident patterns give it to
-the unknown instances they hold, and these count as known in the next round.
+the unknown instances they hold, and these count as known in the next round, until a round finds nothing new.
 Only the small table of mentions is shuffled, never a text.
 """
 
@@ -27,13 +27,20 @@ CARD = re.compile(r"(?<![0-9])[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 #: A token with at least five digits, as identifiers of unknown form have.
 NUMBERED = re.compile(r"(?<!\S)[^\s\d]*\d(?:[^\s\d]*\d){4,}[^\s\d]*")
+#: Several numbers with single spaces between them, such as (212) 555-0187.
+SPACED = re.compile(r"(?<!\S)[+(]*\d[\d().+/-]*(?:[ \u00a0]\(*\d[\d().+/-]*)+(?![^\s.,;:!?\])}>\"'])")
+#: Digits that such numbers have together, as identifiers do; longer runs are lists.
+DIGITS = range(5, 20)
+#: Addresses without a full domain, or with the at sign written out in brackets.
+AT = re.compile(r"@|[(\[{] ?at ?[)\]}]", re.I)
+ADDRESS = re.compile(r"(?<![^\s(\[{<\"':,;])[^\s@()\[\]{}<>\"':,;]+(?:@| ?[(\[{] ?(?:at|@) ?[)\]}] ?)[^\s@()\[\]{}<>\"',;]+"
+                     r"(?: ?[(\[{] ?dot ?[)\]}] ?[^\s@()\[\]{}<>\"',;]+)*", re.I)
 CONTEXT_CHARS, CONTEXT_WORDS = 60, 2
 
 #: A pattern counts when it holds this many distinct known instances ...
 SUPPORT = 3
 #: ... and they make up this share of all its instances.
 CONFIDENCE = 0.8
-ROUNDS = 3
 
 SPAN = "struct<kind:string,start:int,end:int>"
 MENTION = "struct<kind:string,start:int,end:int,pattern:string,instance:string>"
@@ -76,21 +83,32 @@ def known_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
-def mentions(text: str) -> list[dict]:
-    """Base identifiers and other numbered tokens of a text, each with the words before it."""
-    spans = [(start, end, KINDS[kind]) for start, kind, end in known_spans(text)]
-    taken = sorted((start, end) for start, end, _ in spans)
+def beside(found, taken: list[tuple[int, int]]):
+    """The matches in ``found`` that overlap no span of ``taken``; both are in order."""
     at = 0
-    for m in NUMBERED.finditer(text):
+    for m in found:
         while at < len(taken) and taken[at][1] <= m.start():
             at += 1
         if at == len(taken) or taken[at][0] >= m.end():
-            start, end = m.span()
-            while end > start and not text[end - 1].isalnum():
-                end -= 1
-            while start < end and not text[start].isalnum():
-                start += 1
-            spans.append((start, end, None))
+            yield m
+
+
+def mentions(text: str) -> list[dict]:
+    """Base identifiers of a text and what looks like one, each with the words before it."""
+    spans = [(start, end, KINDS[kind]) for start, kind, end in known_spans(text)]
+    taken = sorted((start, end) for start, end, _ in spans)
+    other = [m for m in beside(SPACED.finditer(text), taken) if sum(map(str.isdigit, m[0])) in DIGITS]
+    if AT.search(text):
+        taken = sorted(taken + [m.span() for m in other])
+        other += beside(ADDRESS.finditer(text), taken)
+    other += beside(NUMBERED.finditer(text), sorted(taken + [m.span() for m in other]))
+    for m in other:
+        start, end = m.span()
+        while end > start and not text[end - 1].isalnum():
+            end -= 1
+        while start < end and not text[start].isalnum() and not (text[start] == "(" and ")" in text[start:end]):
+            start += 1
+        spans.append((start, end, None))
     out = []
     for start, end, kind in spans:
         before = text[max(0, start - CONTEXT_CHARS):start].lower().split()[-CONTEXT_WORDS:]
@@ -111,8 +129,7 @@ def find_mentions(text):
     return found(text)
 
 
-def bootstrap(rows: DataFrame, support: int = SUPPORT, confidence: float = CONFIDENCE,
-              rounds: int = ROUNDS) -> DataFrame:
+def bootstrap(rows: DataFrame, support: int = SUPPORT, confidence: float = CONFIDENCE) -> DataFrame:
     """(pattern, instance, kind): unknown instances with the kind that confident patterns give them.
 
     ``rows`` are mentions (pattern, instance, kind or null).  On a tie the
@@ -122,19 +139,21 @@ def bootstrap(rows: DataFrame, support: int = SUPPORT, confidence: float = CONFI
     sizes = graph.groupBy("pattern").agg(F.count(F.lit(1)).alias("size"))
     unknown = graph.where("seed is null").select("pattern", "instance")
     known = graph.where("seed is not null").select("instance", F.col("seed").alias("kind")).distinct()
-    found, before = None, -1
-    for _ in range(rounds):
+    before = 0
+    while True:
         sure = (graph.join(known, "instance").groupBy("pattern", "kind")
                 .agg(F.countDistinct("instance").alias("n")).where(F.col("n") >= support)
                 .join(sizes, "pattern").where(F.col("n") >= confidence * F.col("size"))
                 .groupBy("pattern").agg(F.max_by("kind", F.struct("n", F.lit(1))).alias("kind")))
         found = stored(unknown.join(sure, "pattern"), "found")
-        now = found.count()
-        if now == before or not now:
-            break
+        if found.isEmpty():
+            return found
+        # What is known only grows, so the rounds end.
+        known = stored(known.union(found.groupBy("instance").agg(F.min("kind").alias("kind"))).distinct(), "known")
+        now = known.count()
+        if now == before:
+            return found
         before = now
-        known = known.union(found.groupBy("instance").agg(F.min("kind").alias("kind"))).distinct()
-    return found
 
 
 def private_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -118,6 +118,24 @@ def test_contexts_of_known_data_find_more(spark):
     assert masked[0] == masked[10] == "please call us [phone] today" and masked[12] is None
 
 
+def test_contexts_find_spaced_numbers_and_unusual_addresses(spark):
+    # Numbers and addresses made up for the test.
+    texts = [f"please call us +1 (200) 555-01{i:02d} or write to a{i}@example.org today" for i in range(20)]
+    odd = {"call us": ["020 7946 0958", "(212) 555-0187"], "write to": ["jane@localhost", "jane(at)example.org"]}
+    texts += [f"please {before} {x} today" for before, own in odd.items() for x in own]
+    rows = {r.doc_id: r for r in privacy.private_spans(documents(spark, texts)).collect()}
+    found = [[(s.kind, texts[i][s.start:s.end]) for s in rows[i].spans] for i in range(20, 24)]
+    assert found == [[("phone", x)] for x in odd["call us"]] + [[("email", x)] for x in odd["write to"]]
+
+
+def test_contexts_are_followed_until_nothing_new_is_found(spark):
+    # Each level's patterns hold the four instances found on the level before and one new one.
+    rows = [(f"{level} {p}", f"{level}.{i}", None if level else "phone") for level in range(5) for p in range(4) for i in range(4)]
+    rows += [(f"{level} {p}", f"{level + 1}.{p}", None) for level in range(5) for p in range(4)]
+    found = privacy.bootstrap(spark.createDataFrame(rows, "pattern string, instance string, kind string")).collect()
+    assert {r.instance for r in found} == {f"{level}.{i}" for level in range(1, 6) for i in range(4)}
+
+
 def test_near_vectors_equal_all_pairs(spark):
     rng = np.random.default_rng(3)
     centre = rng.normal(size=(20, 16))
