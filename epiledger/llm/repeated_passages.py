@@ -9,10 +9,16 @@ sorting brings equal windows together and finds the first document of each.
 Before they travel, equal strings of a task are reduced to those of the first
 document among them: the others are already known to repeat.  A passage that
 a large share of all documents holds so reaches its bucket once per task.
+
+A common line with different text around it gives many different windows one
+minimiser.  Buckets are therefore measured first, and the windows of oversized
+ones travel singly, as digests, to buckets chosen by the digest.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 import numpy as np
 import pyarrow as pa
 import zstandard
@@ -26,9 +32,13 @@ SIZE = 50
 GROUP = 4  # words under a minimiser
 #: Text per bucket, on average; a bucket is held in memory at about 30 times this.
 BUCKET_BYTES = 4 << 20
+#: A bucket with more text than this many average ones is split.
+OVERSIZED = 4
+#: Bytes in a bucket for a window that travels as a digest, with its place.
+WINDOW_BYTES = 28
 SLICE_BYTES = 8 << 20
 
-PACKED = "bucket int, doc binary, start binary, windows binary, known binary, text binary"
+PACKED = "bucket int, size long, n_windows long, doc binary, start binary, windows binary, known binary, text binary"
 RANGE = "doc_id long, start int, end int"
 
 
@@ -56,8 +66,28 @@ def single_spaced(words: Words) -> tuple[bytes, np.ndarray]:
     return out.tobytes(), begins
 
 
-def pack(docs: DataFrame, size: int, buckets: int) -> DataFrame:
-    """Packed strings of (doc_id, text) by bucket, and the ranges already known to repeat."""
+def digests_of(text: bytes, begins: np.ndarray, at: np.ndarray, size: int) -> np.ndarray:
+    """(window, 2) halves of a digest of the ``size`` words from each place in ``at``."""
+    digest = lambda a, b: hashlib.blake2b(text[a:b], digest_size=16).digest()
+    return np.frombuffer(b"".join(map(digest, begins[at].tolist(), begins[at + size].tolist())), np.uint64).reshape(-1, 2)
+
+
+def later_windows(digests: np.ndarray, doc: np.ndarray) -> np.ndarray:
+    """Whether a smaller document has the same digest, for each window."""
+    order = np.lexsort((doc, digests[:, 1], digests[:, 0]))
+    fresh = np.append(True, (np.diff(digests[order], axis=0) != 0).any(1))[:len(order)]
+    head = np.maximum.accumulate(np.where(fresh, np.arange(len(order)), 0))
+    out = np.zeros(len(order), bool)
+    out[order] = doc[order] > doc[order[head]]
+    return out
+
+
+def pack(docs: DataFrame, size: int, buckets: int, split: np.ndarray = np.empty(0, np.int64), parts: int = 1) -> DataFrame:
+    """Packed strings of (doc_id, text) by bucket, and the ranges already known to repeat.
+
+    Windows of the buckets in ``split`` (ascending) go as digests to ``parts`` more buckets.
+    """
+    sent = docs.sparkSession.sparkContext.broadcast(split)
 
     def send(batches):
         squeeze = zstandard.ZstdCompressor(level=1).compress
@@ -84,12 +114,32 @@ def pack(docs: DataFrame, size: int, buckets: int) -> DataFrame:
             own = doc == np.fromiter(map(owner.__getitem__, strings), np.int64, len(strings))
             known = np.stack([doc, place, place + windows + size - 1], 1)[~own].astype(np.int64)
             bucket = (least[first] % np.uint64(buckets)).astype(np.int64)
+            single = own & np.isin(bucket, sent.value)
+            if single.any():
+                runs = windows[single]
+                nth = np.arange(runs.sum()) - np.repeat(np.cumsum(runs) - runs, runs)
+                at, d, begin = (np.repeat(x[single], runs) for x in (first, doc, place))
+                at, begin = at + nth, begin + nth
+                digests = digests_of(text, begins, at, size)
+                later = later_windows(digests, d)
+                known = np.concatenate([known, np.stack([d, begin, begin + size], 1)[later].astype(np.int64)])
+                part = (digests[:, 0] % np.uint64(parts)).astype(np.int64)
+                order = np.flatnonzero(~later)[np.argsort(part[~later], kind="stable")]
+                edges = np.flatnonzero(np.diff(part[order], prepend=-1, append=-1))
+                for a, b in zip(edges, edges[1:]):
+                    to = order[a:b]
+                    yield pa.RecordBatch.from_pylist([{
+                        "bucket": buckets + int(part[to[0]]), "size": len(to) * WINDOW_BYTES, "n_windows": len(to),
+                        "doc": d[to].astype(np.int64).tobytes(), "start": begin[to].astype(np.int32).tobytes(),
+                        "windows": b"", "known": known.tobytes() if not a else b"", "text": digests[to].tobytes()}], PACKED_SCHEMA)
+                own, known = own & ~single, known[:0]
             order = np.flatnonzero(own)[np.argsort(bucket[own], kind="stable")]
             edges = np.flatnonzero(np.diff(bucket[order], prepend=-1, append=-1))
             for a, b in zip(edges, edges[1:]):
                 part = order[a:b]
                 yield pa.RecordBatch.from_pylist([{
-                    "bucket": int(bucket[part[0]]), "doc": doc[part].astype(np.int64).tobytes(),
+                    "bucket": int(bucket[part[0]]), "size": sum(len(strings[i]) for i in part),
+                    "n_windows": int(windows[part].sum()), "doc": doc[part].astype(np.int64).tobytes(),
                     "start": place[part].astype(np.int32).tobytes(), "windows": windows[part].astype(np.int32).tobytes(),
                     "known": known.tobytes() if not a else b"",
                     "text": squeeze(b"".join(strings[i] for i in part))}], PACKED_SCHEMA)
@@ -97,7 +147,7 @@ def pack(docs: DataFrame, size: int, buckets: int) -> DataFrame:
     return docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text").mapInArrow(send, PACKED)
 
 
-PACKED_SCHEMA = pa.schema([("bucket", pa.int32()), *((n, pa.binary()) for n in ("doc", "start", "windows", "known", "text"))])
+PACKED_SCHEMA = pa.schema([("bucket", pa.int32()), ("size", pa.int64()), ("n_windows", pa.int64()), *((n, pa.binary()) for n in ("doc", "start", "windows", "known", "text"))])
 
 
 def repeats_in(group: pa.Table, size: int) -> np.ndarray:
@@ -129,17 +179,34 @@ def repeats_in(group: pa.Table, size: int) -> np.ndarray:
     return np.stack([doc[string[hit[fresh]]], begin, start[string[hit[last]]] + nth[hit[last]] + size], 1)
 
 
-def repeated_ranges(docs: DataFrame, size: int = SIZE) -> DataFrame:
+def repeated_digests(group: pa.Table, size: int) -> np.ndarray:
+    """(doc, start, end) of the windows in a bucket of digests that an earlier document also has."""
+    column = lambda name, kind: np.frombuffer(b"".join(group.column(name).to_pylist()), kind)
+    doc, start = column("doc", np.int64), column("start", np.int32).astype(np.int64)
+    return np.stack([doc, start, start + size], 1)[later_windows(column("text", np.uint64).reshape(-1, 2), doc)]
+
+
+def packed_evenly(docs: DataFrame, size: int, bucket_bytes: int) -> tuple[DataFrame, int]:
+    """Packed strings and digests in buckets of bounded size, and the number of the first bucket of digests."""
+    buckets = 1 + (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // bucket_bytes
+    large = (pack(docs, size, buckets).groupBy("bucket").agg(F.sum("size").alias("size"), F.sum("n_windows").alias("n"))
+             .where(F.col("size") > OVERSIZED * bucket_bytes).collect())
+    parts = 1 + sum(r.n for r in large) * WINDOW_BYTES // bucket_bytes
+    return pack(docs, size, buckets, np.array(sorted(r.bucket for r in large), np.int64), parts), buckets
+
+
+def repeated_ranges(docs: DataFrame, size: int = SIZE, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
     """(doc_id, start, end): ranges of words of ``docs`` whose windows an earlier document also has."""
-    total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    packed, digests_from = packed_evenly(docs, size, bucket_bytes)
 
     def sort(group: pa.Table) -> pa.Table:
         known = np.frombuffer(b"".join(group.column("known").to_pylist()), np.int64).reshape(-1, 3)
-        found = np.concatenate([known, repeats_in(group, size)])
+        repeats = repeats_in if group.column("bucket")[0].as_py() < digests_from else repeated_digests
+        found = np.concatenate([known, repeats(group, size)])
         return pa.table({"doc_id": pa.array(found[:, 0], pa.int64()), "start": pa.array(found[:, 1], pa.int32()),
                          "end": pa.array(found[:, 2], pa.int32())})
 
-    return pack(docs, size, 1 + total // BUCKET_BYTES).groupBy("bucket").applyInArrow(sort, RANGE)
+    return packed.groupBy("bucket").applyInArrow(sort, RANGE)
 
 
 def remove_ranges(text, ranges):
@@ -164,14 +231,14 @@ def remove_ranges(text, ranges):
     return cut(text, ranges)
 
 
-def without_repeats(docs: DataFrame, size: int = SIZE) -> DataFrame:
+def without_repeats(docs: DataFrame, size: int = SIZE, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
     """(doc_id, n_words, n_removed, kept) for every row of ``docs`` (doc_id unique, text).
 
     A word goes when it lies in a window whose words also start somewhere in a
     document with a smaller id.  Null texts have no words; a row without an id
     keeps its words and removes none elsewhere.
     """
-    ranges = repeated_ranges(docs, size).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
+    ranges = repeated_ranges(docs, size, bucket_bytes).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
     return (docs.select("doc_id", "text").join(ranges, "doc_id", "left")
             .select("doc_id", remove_ranges("text", "ranges").alias("cut")).select("doc_id", "cut.*"))
 

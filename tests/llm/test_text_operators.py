@@ -218,6 +218,11 @@ def test_repeated_passages_equal_a_plain_search(spark, size):
     passage = prose(size + 30)
     texts = [" ".join(prose(draw.randint(0, 90)) + (passage[draw.randint(0, 20):] if i % 3 else []) + prose(20)) for i in range(40)]
     texts += [texts[0], None, "", " \n".join(passage), " ".join(["same"] * 3 * size), " ".join(["same"] * 2 * size)]
+    rows = repeated_passages.without_repeats(documents(spark, texts), size).collect()
+    assert [tuple(r)[1:] for r in sorted(rows)] == plainly_without_repeats(texts, size)
+
+
+def plainly_without_repeats(texts, size):
     first, expected = {}, []
     for i, text in enumerate(texts):
         words, gone = (text or "").split(), set()
@@ -225,8 +230,18 @@ def test_repeated_passages_equal_a_plain_search(spark, size):
             if first.setdefault(tuple(words[at:at + size]), i) < i:
                 gone.update(range(at, at + size))
         expected.append((len(words), len(gone), " ".join(w for n, w in enumerate(words) if n not in gone)))
-    rows = repeated_passages.without_repeats(documents(spark, texts), size).collect()
-    assert [tuple(r)[1:] for r in sorted(rows)] == expected
+    return expected
+
+
+def test_a_common_line_in_different_texts_fills_no_bucket(spark):
+    line, passage = prose(12), prose(40)
+    texts = [" ".join(prose(30) + line + (passage if i % 9 == 0 else prose(30))) for i in range(400)]
+    docs = documents(spark, texts)
+    packed, _ = repeated_passages.packed_evenly(docs, 20, 4000)
+    largest = packed.groupBy("bucket").sum("size").agg({"sum(size)": "max"}).first()[0]
+    assert largest <= repeated_passages.OVERSIZED * 4000
+    rows = repeated_passages.without_repeats(docs, 20, 4000).collect()
+    assert [tuple(r)[1:] for r in sorted(rows)] == plainly_without_repeats(texts, 20)
 
 
 def test_words_are_found_as_by_patterns():
