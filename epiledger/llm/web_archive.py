@@ -1,8 +1,8 @@
 """Web archives (WARC) in which every payload is stored once.
 
-Only headers are shuffled: each page's payload digest finds the smallest page
-with the same payload, and the others become revisit records that refer to
-it.  Spark's text writer puts the records into archives, so any store Spark
+Each page's payload digest finds the smallest page with the same payload, and
+the others become revisit records that refer to it.  A page without an id gets
+a random record id and is read back without one.  Spark's text writer puts the records into archives, so any store Spark
 writes to will do and lost tasks are repeated safely.  Reading goes by the
 lengths in the headers; a revisit gets its payload's size from the response
 it refers to.
@@ -30,23 +30,23 @@ PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
 def resolve_revisits(pages: DataFrame) -> DataFrame:
-    """(page_id, digest, refers_to) per page; ``refers_to`` is null for a response."""
-    heads = pages.select("page_id", F.sha2("html", 256).alias("digest"), F.octet_length("html").alias("n"))
-    first = heads.where(F.col("n") >= LEAST_BYTES).groupBy("digest").agg(F.min("page_id").alias("first"))
-    return heads.join(first, "digest", "left").select(
-        "page_id", "digest", F.when(F.col("first") != F.col("page_id"), F.col("first")).alias("refers_to"))
+    """``pages`` with the columns digest and refers_to, which is null for a response."""
+    known = pages.withColumn("digest", F.sha2("html", 256))
+    first = (known.where(F.octet_length("html") >= LEAST_BYTES).groupBy("digest")
+             .agg(F.min("page_id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"))
+    return known.join(first, "digest", "left").withColumn(
+        "refers_to", F.when(~F.col("first").eqNullSafe(F.col("page_id")), F.col("first"))).drop("first")
 
 
 def write_archives(pages: DataFrame, target: str, date: str = "1970-01-01T00:00:00Z") -> None:
     """Write (page_id, url, html) as gzipped archives to the new folder ``target``.
 
-    A null html is an empty payload.  Page ids must be unique.  ``date`` is
+    A null html is an empty payload.  Page ids may be null or repeat.  ``date`` is
     the capture time put into the headers.
     """
     pages = pages.select("page_id", F.coalesce("url", F.lit("")).alias("url"), F.coalesce("html", F.lit("")).alias("html"))
     urls = F.regexp_replace("url", r"[\s\x00-\x1f]+", "%20")
-    known = resolve_revisits(pages)
-    record = lambda page: F.concat(F.lit("<urn:page:"), page, F.lit(">"))
+    record = lambda page: F.coalesce(F.concat(F.lit("<urn:page:"), page, F.lit(">")), F.concat(F.lit("<urn:uuid:"), F.uuid(), F.lit(">")))
     revisit = F.col("refers_to").isNotNull()
     block = F.concat(F.lit(HTTP), F.when(revisit, "").otherwise(F.col("html")))
     headers = F.concat_ws(
@@ -56,7 +56,7 @@ def write_archives(pages: DataFrame, target: str, date: str = "1970-01-01T00:00:
         F.when(revisit, F.concat(F.lit(f"WARC-Profile: {PROFILE}{LINE}WARC-Refers-To: "), record(F.col("refers_to")))),
         F.lit("Content-Type: application/http;msgtype=response"),
         F.concat(F.lit("Content-Length: "), F.octet_length(block)))
-    (pages.join(known, "page_id").select(F.concat(headers, F.lit(LINE * 2), block))
+    (resolve_revisits(pages).select(F.concat(headers, F.lit(LINE * 2), block))
      .write.option("lineSep", LINE * 2).option("compression", "gzip").option("maxRecordsPerFile", RECORDS)
      .text(target))
 
@@ -81,7 +81,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
             for content in batch.column(0):
                 rows = []
                 for named, payload in records_of(gzip.decompress(content.as_py())):
-                    page = lambda key: int(named[key].strip("<>").rpartition(":")[2]) if key in named else None
+                    page = lambda key: int(named[key][10:-1]) if named.get(key, "").startswith("<urn:page:") else None
                     kind, digest = named["WARC-Type"], named["WARC-Payload-Digest"].removeprefix("sha256:")
                     if kind == "response" and hashlib.sha256(payload).hexdigest() != digest:
                         raise ValueError(f"damaged payload in record {named['WARC-Record-ID']}")
@@ -102,7 +102,7 @@ def archived_pages(spark, base_dir: str) -> DataFrame:
     write_archives(table(spark, base_dir, "pages"), target)
     rows = read_archives(spark, target).select(
         "page_id", F.octet_length("payload").cast("long").alias("own"), "digest", "record_type", "refers_to")
-    full = rows.where("record_type = 'response'").select(F.col("page_id").alias("refers_to"), F.col("own").alias("full"))
-    return rows.join(full, "refers_to", "left").select(
+    full = (rows.where("record_type = 'response'").groupBy("digest").agg(F.max("own").alias("full")))
+    return rows.join(full, "digest", "left").select(
         "page_id", F.coalesce("own", "full").alias("payload_bytes"), F.col("digest").alias("payload_digest"),
         "record_type", "refers_to")

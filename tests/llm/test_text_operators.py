@@ -201,6 +201,15 @@ def test_archives_round_trip(spark, scratch):
         assert rows[i].payload is None if i == 2 else bytes(rows[i].payload) == (h or "").encode()
 
 
+def test_archives_hold_pages_with_null_and_repeated_ids(spark, scratch):
+    long, other = "a" * 200, "b" * 300
+    pages = [(None, long), (1, long), (2, long), (2, other), (2, other), (None, "short"), (None, None)]
+    spark.createDataFrame([(i, "u", h) for i, h in pages], "page_id long, url string, html string").write.parquet(f"{scratch}/pages.parquet")
+    rows = web_archive.archived_pages(spark, scratch).collect()
+    assert sorted((r.page_id or 0, r.payload_bytes) for r in rows) == sorted((i or 0, len(h or "")) for i, h in pages)
+    assert sorted((r.page_id or 0, r.refers_to) for r in rows if r.record_type == "revisit") == [(0, 1), (2, 1)]
+
+
 def test_benchmark_passages_equal_a_plain_search(spark):
     items = [("a", " ".join(prose(14))), ("b", "Zwei wörter"), ("c", None), ("d", ""), (None, " ".join(prose(10)))]
     items.append(("e", items[0][1]))
