@@ -8,8 +8,8 @@ are candidates, and each candidate pair is verified on the full sets.
 
 Exact copies are joined first and take part as one text.  In a band's bucket
 every text is first compared with the one of smallest id only.  Where that
-leaves a bucket with texts of several groups, the samples of all pairs across
-groups are compared, in blocks, and the likely pairs are verified there.
+leaves a bucket with texts of several groups, all pairs across groups are
+verified there, in blocks.
 
 Rarity: a shingle in fewer than ``COMMON`` of the texts has the weight of one in
 exactly that share.  So only common shingles need a count, and there are never
@@ -33,9 +33,7 @@ WORDS = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 18, 5
 COMMON = 0.02
-#: Share of equal samples below which a pair can't be expected to be similar: three deviations under 0.8.
-LIKELY = 0.68
-#: Texts of a bucket whose samples are compared with as many others at once.
+#: Texts of a bucket that are compared with as many others at once.
 BLOCK = 256
 #: Texts among which a task looks for common shingles at once, at least.
 CROWD = 2000
@@ -137,16 +135,16 @@ def common_shingles(docs: DataFrame, common: float = COMMON) -> Rarity:
     return Rarity(sent.value[own], np.log1p(counts[-1] / np.maximum(counts[own], 1)), common)
 
 
-def band_keys(column: pa.Array, rarity: Rarity, usual: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(text, band) keys and (text, sample) digests; texts without words have zeros.
+def band_keys(column: pa.Array, rarity: Rarity, usual: np.ndarray) -> np.ndarray:
+    """(text, band) keys; texts without words have zeros.
 
     ``usual`` is the sample_order of all draws at the usual weight.
     """
     found, counts, bounds = counted_shingles(column)
-    out, samples = np.zeros((len(column), BANDS), np.uint64), np.zeros((len(column), len(FACTORS)), np.uint16)
+    out = np.zeros((len(column), BANDS), np.uint64)
     rows = np.flatnonzero(np.diff(bounds))
     if not len(rows):
-        return out, samples
+        return out
     weights = rarity.weigh(found, counts)
     other = np.flatnonzero(weights != rarity.usual)
     keys = np.zeros((len(rows), BANDS), np.uint64)
@@ -158,32 +156,30 @@ def band_keys(column: pa.Array, rarity: Rarity, usual: np.ndarray) -> tuple[np.n
             order[other] = sample_order(draw[other], weights[other])
         order |= (mixed >> np.uint64(16)) & np.uint64(0xFFFFFFFF)
         band, least = number // ROWS, np.minimum.reduceat(order, bounds[rows])
-        samples[rows, number] = least & np.uint64(0xFFFF)
         keys[:, band] = scramble(keys[:, band] + least + np.uint64(band + 1))
     out[rows] = keys
-    return out, samples
+    return out
 
 
 def signatures(docs: DataFrame, rarity: Rarity) -> DataFrame:
-    """(doc_id, digest, bands, samples) of each text with words."""
+    """(doc_id, digest, bands) of each text with words."""
     sent = docs.sparkSession.sparkContext.broadcast(rarity)
 
     def sign(batches):
         usual = sample_order(np.arange(DRAWS), sent.value.usual)
         for batch in slices(batches, "text", SLICE_BYTES):
-            keys, samples = band_keys(batch.column("text"), sent.value, usual)
+            keys = band_keys(batch.column("text"), sent.value, usual)
             own = np.flatnonzero(keys.any(1))
             texts = batch.column("text").take(pa.array(own))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").take(pa.array(own)),
                  pa.array([hashlib.blake2b(x.as_buffer(), digest_size=16).digest() for x in texts], pa.binary()),
                  pa.ListArray.from_arrays(pa.array(np.arange(len(own) + 1, dtype=np.int32) * BANDS),
-                                          pa.array(keys[own].ravel().view(np.int64))),
-                 pa.array([x.tobytes() for x in samples[own]], pa.binary())],
-                ["doc_id", "digest", "bands", "samples"])
+                                          pa.array(keys[own].ravel().view(np.int64)))],
+                ["doc_id", "digest", "bands"])
 
     return (docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
-            .mapInArrow(sign, "doc_id long, digest binary, bands array<long>, samples binary"))
+            .mapInArrow(sign, "doc_id long, digest binary, bands array<long>"))
 
 
 def weighted_jaccard(rarity: Rarity, one: pa.Array, two: pa.Array) -> np.ndarray:
@@ -222,8 +218,8 @@ def verified(pairs: DataFrame, texts: DataFrame, rarity: Rarity, similarity: flo
 def links_across(rows: DataFrame, rarity: Rarity, similarity: float) -> DataFrame:
     """(a, b): similar texts of one bucket, but of different groups.
 
-    ``rows`` has (band, doc_id, component, bands, samples, text).  Pairs with
-    enough equal samples are verified where they are found, so only links
+    ``rows`` has (band, doc_id, component, bands, text).  Pairs are verified
+    where they are found, so only links
     leave a task, and each text's shingles are made once per block.  A bucket is cut
     into blocks, and each pair of blocks is one group of rows; buckets of a
     single block share groups.  A pair comes from its smallest band only.
@@ -245,7 +241,6 @@ def links_across(rows: DataFrame, rarity: Rarity, similarity: float) -> DataFram
         own = [(sets[a:b], weights[a:b]) for a, b in zip(bounds, bounds[1:])]
         band, ids, component, block = (np.asarray(group.column(n).combine_chunks()) for n in ("band", "doc_id", "component", "own"))
         bands = np.asarray(group.column("bands").combine_chunks().flatten()).reshape(-1, BANDS)
-        samples = np.frombuffer(b"".join(group.column("samples").to_pylist()), np.uint16).reshape(len(ids), -1)
         single, found = group.column("i")[0].as_py() == group.column("j")[0].as_py(), [(ids[:0], ids[:0])]
         edges = np.concatenate([[0], np.flatnonzero(np.diff(band)) + 1, [len(ids)]])
         for low, high in zip(edges, edges[1:]):
@@ -254,8 +249,6 @@ def links_across(rows: DataFrame, rarity: Rarity, similarity: float) -> DataFram
                                   & (single | (block[at][:, None] != block[at])))
             for start in range(0, len(one), 1 << 16):
                 a, b = one[start:start + (1 << 16)] + low, two[start:start + (1 << 16)] + low
-                near = (samples[a] == samples[b]).mean(1) >= LIKELY
-                a, b = a[near], b[near]
                 first = ~((bands[a] == bands[b]) & (bands[a] < band[low])).any(1)
                 a, b = a[first], b[first]
                 near = np.array([overlap(*own[x], *own[y]) >= similarity for x, y in zip(a, b)], bool)
@@ -274,8 +267,7 @@ def text_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """
     rarity = common_shingles(docs)
     signed = stored(signatures(docs, rarity), "signatures")
-    copies = signed.groupBy("digest").agg(F.min("doc_id").alias("first"), F.first("bands").alias("bands"),
-                                           F.first("samples").alias("samples"))
+    copies = signed.groupBy("digest").agg(F.min("doc_id").alias("first"), F.first("bands").alias("bands"))
     banded = copies.select(F.col("first").alias("doc_id"), F.explode("bands").alias("band"))
     least = banded.groupBy("band").agg(F.min("doc_id").alias("least"), F.count(F.lit(1)).alias("n")).where("n > 1")
     shared = stored(banded.join(least, "band").select("band", "doc_id", "least"), "buckets")

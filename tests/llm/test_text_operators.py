@@ -165,6 +165,16 @@ def test_near_texts_find_copies_and_leave_others(spark):
     assert near_texts.near_duplicates(documents(spark, texts).limit(0)).count() == 0
 
 
+def test_every_similar_pair_of_a_bucket_is_linked(spark):
+    # Texts of a bucket, with the bands that a pair shares by one only.
+    words = prose(300)
+    texts = [" ".join(words), " ".join([*words[:280], *prose(20)])]
+    rows = [(7, i, i, [7] + [100 * i + n for n in range(1, near_texts.BANDS)], t) for i, t in enumerate(texts)]
+    bucket = spark.createDataFrame(rows, "band long, doc_id long, component long, bands array<long>, text string")
+    rarity = near_texts.Rarity(np.empty(0, np.uint64), np.empty(0))
+    assert [tuple(r) for r in near_texts.links_across(bucket, rarity, 0.8).collect()] == [(0, 1)]
+
+
 def test_rows_with_null_and_repeated_ids_take_part_in_every_stage(spark, scratch):
     # Texts and the address are made up for the test.
     story, other, passage = (" ".join(prose(n)) for n in (150, 60, 20))
