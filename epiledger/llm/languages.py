@@ -101,12 +101,16 @@ def shares(filters: Filters, texts: pa.Array) -> np.ndarray:
 
 def gram_counts(docs: DataFrame, texts: int, size: int) -> DataFrame:
     """(lang, gram, n) over a sample of ``docs`` (doc_id, text, lang), the same on every run."""
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (docs.where("lang is not null and text is not null").select("doc_id", "lang")
-              .withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= texts))
+    order = Window.partitionBy("lang").orderBy("hash", "doc_id")
+    named = docs.where("lang is not null and text is not null").select("doc_id", "lang", F.xxhash64("doc_id").alias("hash"))
+    # Hashes below a bound that twice the texts needed fall under, so that few ids of a large language meet.
+    share = 2 * texts / F.col("many")
+    chosen = (named.join(F.broadcast(named.groupBy("lang").agg(F.count(F.lit(1)).alias("many"))), "lang")
+              .where(F.col("hash") / 2.0 ** 63 < 2 * share - 1)
+              .withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= texts).select("doc_id", "lang"))
     length = F.length("text")
     start = 1 + F.pmod(F.xxhash64("doc_id"), F.greatest(length - size, F.lit(0)) + 1)
-    parts = (docs.join(F.broadcast(chosen.drop("nth")), ["doc_id", "lang"])  # at most ``texts`` ids a language
+    parts = (docs.join(F.broadcast(chosen), ["doc_id", "lang"])  # at most ``texts`` ids a language
              .select("lang", F.substring("text", start.cast("int"), F.lit(size)).alias("text")))
 
     def count(batches):
