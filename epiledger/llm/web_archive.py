@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import gzip
 import hashlib
+import io
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -22,8 +23,10 @@ from epiledger.session import new_run_folder
 
 #: Payloads below this size are always stored in full.
 LEAST_BYTES = 100
-#: Records per archive; a reader holds one archive in memory.
+#: Records per archive; a reader holds one compressed archive in memory.
 RECORDS = 2000
+#: Payload bytes that a reader hands on at once.
+READ_BYTES = 16 << 20
 LINE = "\r\n"
 HTTP = f"HTTP/1.1 200 OK{LINE}Content-Type: text/html; charset=utf-8{LINE}{LINE}"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -61,36 +64,43 @@ def write_archives(pages: DataFrame, target: str, date: str = "1970-01-01T00:00:
      .text(target))
 
 
-def records_of(data: bytes):
-    """(headers, payload) of each record of an archive."""
-    at = 0
-    while at < len(data):
-        head = data.index(b"\r\n\r\n", at)
-        named = dict(line.split(": ", 1) for line in data[at:head].decode().split("\r\n")[1:])
-        end = head + 4 + int(named["Content-Length"])
-        yield named, data[data.index(b"\r\n\r\n", head + 4, end) + 4:end]
-        at = end + 4
+def records_of(archive):
+    """(headers, payload) of each record of an unpacked archive, read as a stream."""
+    while archive.readline():
+        named = dict(line.decode().rstrip(LINE).split(": ", 1) for line in iter(archive.readline, LINE.encode()))
+        block = archive.read(int(named["Content-Length"]))
+        archive.read(len(LINE * 2))
+        yield named, block.partition(LINE.encode() * 2)[2]
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """(page_id, url, record_type, refers_to, digest, payload) per record; a revisit's payload is null."""
     fields = "page_id long, url string, record_type string, refers_to long, digest string, payload binary"
 
+    def page(record: str | None) -> int | None:
+        return int(record[10:-1]) if (record or "").startswith("<urn:page:") else None
+
+    def row(named: dict, payload: bytes) -> dict:
+        kind, digest = named["WARC-Type"], named["WARC-Payload-Digest"].removeprefix("sha256:")
+        if kind == "response" and hashlib.sha256(payload).hexdigest() != digest:
+            raise ValueError(f"damaged payload in record {named['WARC-Record-ID']}")
+        return {"page_id": page(named["WARC-Record-ID"]), "url": named["WARC-Target-URI"], "record_type": kind,
+                "refers_to": page(named.get("WARC-Refers-To")), "digest": digest, "payload": payload if kind == "response" else None}
+
+    schema = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("record_type", pa.string()),
+                        ("refers_to", pa.int64()), ("digest", pa.string()), ("payload", pa.binary())])
+
     def parse(batches):
         for batch in batches:
             for content in batch.column(0):
-                rows = []
-                for named, payload in records_of(gzip.decompress(content.as_py())):
-                    page = lambda key: int(named[key][10:-1]) if named.get(key, "").startswith("<urn:page:") else None
-                    kind, digest = named["WARC-Type"], named["WARC-Payload-Digest"].removeprefix("sha256:")
-                    if kind == "response" and hashlib.sha256(payload).hexdigest() != digest:
-                        raise ValueError(f"damaged payload in record {named['WARC-Record-ID']}")
-                    rows.append((page("WARC-Record-ID"), named["WARC-Target-URI"], kind, page("WARC-Refers-To"),
-                                 digest, payload if kind == "response" else None))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.string(), pa.string(), pa.int64(),
-                                                                 pa.string(), pa.binary()))],
-                    ["page_id", "url", "record_type", "refers_to", "digest", "payload"])
+                rows, held = [], 0
+                for named, payload in records_of(gzip.open(io.BytesIO(content.as_py()))):
+                    rows.append(row(named, payload))
+                    held += len(payload)
+                    if held >= READ_BYTES:
+                        yield pa.RecordBatch.from_pylist(rows, schema)
+                        rows, held = [], 0
+                yield pa.RecordBatch.from_pylist(rows, schema)
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(path)
     return files.select("content").mapInArrow(parse, fields)

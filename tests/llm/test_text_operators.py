@@ -220,6 +220,14 @@ def test_archives_hold_pages_with_null_and_repeated_ids(spark, scratch):
     assert sorted((r.page_id or 0, r.refers_to) for r in rows if r.record_type == "revisit") == [(0, 1), (2, 1)]
 
 
+def test_archives_of_no_pages_and_with_other_columns(spark, scratch):
+    kind = "page_id long, url string, html string, digest int"
+    for name, rows in (("none", []), ("some", [(i, "u", "x" * i, 1) for i in range(300)])):
+        spark.createDataFrame(rows, kind).write.parquet(f"{scratch}/{name}/pages.parquet")
+        found = web_archive.archived_pages(spark, f"{scratch}/{name}").collect()
+        assert sorted((r.page_id, r.payload_bytes) for r in found) == [(i, i) for i, *_ in rows]
+
+
 def test_benchmark_passages_equal_a_plain_search(spark):
     items = [("a", " ".join(prose(14))), ("b", "Zwei wörter"), ("c", None), ("d", ""), (None, " ".join(prose(10)))]
     items.append(("e", items[0][1]))
