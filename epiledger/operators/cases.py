@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from epiledger.functions.json_values import integer_or_zero, object_array, text_struct
+from epiledger.functions.json_values import integer_or_zero, object_array
 from epiledger.operators.decode import distinct_messages
 from epiledger.operators.latest import latest_per_key
 from epiledger.schemas import COUNTERS, IMPORTED_MARKER, INCREMENTS, MESSAGE_ORDER
@@ -74,7 +74,7 @@ def repeated_crawls(provinces: DataFrame) -> DataFrame:
 
 def _point_array(history: Column) -> Column:
     """History text as array<struct> of points; null entries mark non-objects."""
-    return object_array(history, text_struct(POINT_FIELDS))
+    return object_array(history, POINT_FIELDS)
 
 
 def explode_history(provinces: DataFrame) -> DataFrame:

@@ -15,12 +15,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from epiledger.functions.json_values import (
-    integer_or_null, integer_or_zero, is_bad_integer, is_one_value, text_struct)
+from epiledger.functions.json_values import integer_or_null, integer_or_zero, is_bad_integer, parse_object, parse_value
 from epiledger.schemas import CASE_INT_FIELDS, CASE_TEXT_FIELDS, MOVEMENT_KINDS
 
 MESSAGE_KEY = ["topic", "partition", "offset"]
-_CORRUPT = "_corrupt_record"
 POSITION = ["topic", "partition", "offset", "timestamp"]
 
 CASE_RECORD_COLUMNS = POSITION + [
@@ -55,18 +53,14 @@ def parse_case_messages(messages: DataFrame) -> DataFrame:
 
     Reasons, first that applies: 'null' (no bytes), 'not_json' (not a JSON
     object), 'bad_number' (a present counter or id that is neither a JSON
-    integer nor integer text).  Absent or null numbers decode as 0.  A
-    single ``from_json`` reads every field as text and flags input that is
-    not a JSON object in its corrupt-record column.
+    integer nor integer text).  Absent or null numbers decode as 0.
     """
     text = F.col("value").cast("string")
-    schema = text_struct(CASE_TEXT_FIELDS + CASE_INT_FIELDS + [_CORRUPT])
-    record = F.from_json(text, schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
-    parsed = parse_once(messages, POSITION, {"_text": text, "_r": record, "_whole": is_one_value(text)})
+    parsed = parse_once(messages, POSITION, {"_text": text, "_r": parse_object(text, CASE_TEXT_FIELDS + CASE_INT_FIELDS)})
     bad_number = reduce(lambda a, b: a | b,
                         [is_bad_integer(F.col(f"_r.{name}")) for name in CASE_INT_FIELDS])
     reason = (F.when(F.col("_text").isNull() | (F.length("_text") == 0), F.lit("null"))
-              .when(~F.col("_whole") | F.col("_r").isNull() | F.col(f"_r.{_CORRUPT}").isNotNull(), F.lit("not_json"))
+              .when(F.col("_r").isNull(), F.lit("not_json"))
               .when(bad_number, F.lit("bad_number")))
     fields = [F.col(f"_r.{name}").alias(name) for name in CASE_TEXT_FIELDS] + \
              [integer_or_zero(F.col(f"_r.{name}")).alias(name) for name in CASE_INT_FIELDS]
@@ -107,10 +101,9 @@ def city_records(records: DataFrame) -> DataFrame:
     return records.where(F.col("statisticsData").isNull()).drop("statisticsData")
 
 
-def parse_variant(df: DataFrame, text: Column) -> Column:
-    """``text`` as a VARIANT, null unless it is exactly one JSON value; of a repeated key the last counts."""
+def keep_last_of_repeated_keys(df: DataFrame) -> None:
+    """Have VARIANT parsing take the last value of a repeated key, as other JSON parsing does, in the session of ``df``."""
     df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    return F.when(is_one_value(text), F.try_parse_json(text))
 
 
 def parse_supply_messages(messages: DataFrame,
@@ -122,9 +115,10 @@ def parse_supply_messages(messages: DataFrame,
     first that applies: 'null', 'not_json', 'no_name', 'bad_kind' (not
     exactly one of the movement kinds, no trimming) and 'bad_count'.
     """
+    keep_last_of_repeated_keys(messages)
     kinds = kinds or [kind for kind, _, _ in MOVEMENT_KINDS]
     text = F.col("value").cast("string")
-    parsed = parse_once(messages, POSITION, {"_text": text, "_v": parse_variant(messages, text)})
+    parsed = parse_once(messages, POSITION, {"_text": text, "_v": parse_value(text)})
     is_object = F.expr("schema_of_variant(_v)").startswith("OBJECT")
     name_type = F.expr("schema_of_variant(variant_get(_v, '$.name'))")
     name = F.expr("try_variant_get(_v, '$.name', 'string')")

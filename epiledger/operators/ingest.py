@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epiledger.functions.dates import DEFAULT_PATTERN, DEFAULT_ZONE, local_text_from_millis
-from epiledger.functions.json_values import integer_or_null, object_array, text_struct
+from epiledger.functions.json_values import integer_or_null, object_array, parse_value
 from epiledger.functions.keys import route_partition
-from epiledger.operators.decode import parse_once, parse_variant
+from epiledger.operators.decode import keep_last_of_repeated_keys, parse_once
 from epiledger.operators.latest import latest_per_key
 from epiledger.operators.reuse import shared
 from epiledger.schemas import COUNTERS
@@ -83,7 +83,7 @@ def _province_rows(arrays: DataFrame) -> DataFrame:
     """Explode ``json`` of (page_id, datetime, fetched_ms, json) into province rows."""
     exploded = arrays.select(
         "page_id", "datetime", "fetched_ms",
-        F.posexplode(object_array(F.col("json"), text_struct(PROVINCE_FIELDS))).alias("pos", "_p"))
+        F.posexplode(object_array(F.col("json"), PROVINCE_FIELDS)).alias("pos", "_p"))
     return exploded.where(F.col("_p").isNotNull()).select(
         "page_id", F.col("pos").cast("int").alias("pos"), "datetime", "fetched_ms",
         F.col("_p.provinceName").alias("provinceName"),
@@ -111,7 +111,7 @@ def explode_cities(provinces: DataFrame) -> DataFrame:
     exploded = provinces.select(
         "page_id", F.col("pos").alias("ppos"), "datetime", "provinceShortName",
         F.col("locationId").alias("pid"),
-        F.posexplode(object_array(F.col("cities"), text_struct(CITY_FIELDS))).alias("cpos", "_c"))
+        F.posexplode(object_array(F.col("cities"), CITY_FIELDS)).alias("cpos", "_c"))
     return exploded.where(F.col("_c").isNotNull()).select(
         "page_id", "ppos", F.col("cpos").cast("int").alias("cpos"), "datetime", "provinceShortName", "pid",
         F.col("_c.cityName").alias("cityName"),
@@ -131,11 +131,12 @@ def history_payloads(fetches: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
     A later body without usable data is not replaced by an earlier one: the
     latest fetch is chosen first, its payload read second.
     """
+    keep_last_of_repeated_keys(fetches)
     good = fetches.where((F.col("status") == 200) & F.col("body").isNotNull())
     ok = good.select("url", "body", "fetched_ms").withColumn(
         "fetch_date", local_text_from_millis(F.col("fetched_ms"), zone))
     latest = latest_per_key(ok, ["url", "fetch_date"], ["fetched_ms", "body"], ["fetched_ms", "body"])
-    parsed = parse_once(latest, ["url", "fetch_date", "fetched_ms"], {"_v": parse_variant(fetches, F.col("body"))})
+    parsed = parse_once(latest, ["url", "fetch_date", "fetched_ms"], {"_v": parse_value(F.col("body"))})
     data = F.expr("variant_get(_v, '$.data')")
     payload = F.when(F.expr("schema_of_variant(_v)").startswith("OBJECT")
                      & data.isNotNull() & ~F.expr("is_variant_null(variant_get(_v, '$.data'))"),

@@ -40,17 +40,22 @@ def stored_positions(commits: DataFrame, groupid: str) -> DataFrame:
             .select(*PARTITION_KEY, F.col("offset").alias("_stored")))
 
 
-def resume_from_offsets(messages: DataFrame, commits: DataFrame, groupid: str) -> DataFrame:
-    """Distinct messages at or after the group's stored offset of their partition.
+def split_at_positions(messages: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Messages before their partition's position in ``stored`` (see :func:`stored_positions`), and the others.
 
-    The position table has one row per topic partition, so it is joined as a
-    broadcast after its size is checked; the message side is never shuffled
-    by its (few, skewed) partition values.
+    The position table has one row per topic partition, so Spark broadcasts
+    it after checking its size; the message side is never shuffled by its
+    (few, skewed) partition values.
     """
-    stored = stored_positions(commits, groupid)
-    pending = (messages.join(stored, PARTITION_KEY, "left")
-               .where(F.col("_stored").isNull() | (F.col("offset") >= F.col("_stored"))))
-    return distinct_messages(pending.select("topic", "partition", "offset", "timestamp", "key", "value"))
+    placed = messages.join(stored, PARTITION_KEY, "left")
+    before = F.coalesce(F.col("offset") < F.col("_stored"), F.lit(False))
+    return placed.where(before).select(*messages.columns), placed.where(~before).select(*messages.columns)
+
+
+def resume_from_offsets(messages: DataFrame, commits: DataFrame, groupid: str) -> DataFrame:
+    """Distinct messages at or after the group's stored offset of their partition."""
+    _, unread = split_at_positions(messages, stored_positions(commits, groupid))
+    return distinct_messages(unread.select("topic", "partition", "offset", "timestamp", "key", "value"))
 
 
 def consumer_lag(messages: DataFrame, commits: DataFrame, bucket_width: int = 1 << 20) -> DataFrame:

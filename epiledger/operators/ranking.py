@@ -9,7 +9,7 @@ from epiledger.operators.reuse import shared
 
 
 def rank_rows(df: DataFrame, order: list[Column], rank_col: str = "rank") -> DataFrame:
-    """Add ``rank_col`` = 1, 2, ... following ``order`` (which should be total).
+    """Add ``rank_col`` (a bigint) = 1, 2, ... following ``order`` (which should be total).
 
     A window with no partition would pull every row into one task.  Instead
     the rows are range-partitioned by ``order`` and sorted inside each range;
@@ -35,5 +35,5 @@ def rank_rows(df: DataFrame, order: list[Column], rank_col: str = "rank") -> Dat
         F.coalesce(F.sum("_n").over(Window.orderBy("_range").rowsBetween(
             Window.unboundedPreceding, -1)), F.lit(0)))
     ranked = numbered.join(F.broadcast(starts.select("_range", "_start")), "_range")
-    return (ranked.withColumn(rank_col, (F.col("_start") + F.col("_local") + 1).cast("int"))
+    return (ranked.withColumn(rank_col, F.col("_start") + F.col("_local") + 1)
             .drop("_id", "_range", "_local", "_start"))

@@ -43,7 +43,7 @@ def supply_deficit_items(balance: DataFrame) -> DataFrame:
     """Items with negative stock, most short first (ties by name)."""
     short = balance.where(F.col("kc") < 0).select("name", "kc", (-F.col("kc")).alias("shortfall"))
     ranked = rank_rows(short, [F.col("kc").asc(), F.col("name").asc()])
-    return ranked.select("rank", "name", "kc", "shortfall")
+    return ranked.select(F.col("rank").cast("int"), "name", "kc", "shortfall")
 
 
 def supply_daily_movements(moves: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:

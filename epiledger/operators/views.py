@@ -48,7 +48,7 @@ def imported_ranking(imported: DataFrame) -> DataFrame:
     """Every (date, province) imported total ranked 1..n, largest first."""
     ranked = rank_rows(imported, [F.col("confirmedCount").desc(), F.col("datetime").asc(),
                                   F.col("provinceShortName").asc(), F.col("pid").asc()])
-    return ranked.select("rank", "datetime", "provinceShortName", "pid", "confirmedCount")
+    return ranked.select(F.col("rank").cast("int"), "datetime", "provinceShortName", "pid", "confirmedCount")
 
 
 def top_imported(imported: DataFrame, day: str, k: int = 10) -> DataFrame:

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from epiledger.operators import decode as D
 from epiledger.operators.latest import latest_per_key
+from epiledger.operators.supplies import LEDGER
+from epiledger.plans.supplies import AUDIT_GROUP, LATEST_COMMITS_SQL, SUPPLY_PARSE_SQL
 from epiledger.schemas import COUNTERS, MESSAGE_ORDER
 from epiledger.session import new_run_folder
 from epiledger.sinks.keyed_table import KeyedTable
@@ -44,14 +46,10 @@ def case_analytics_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stream_case_totals(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Raw streaming totals; returns the raw national trend it maintains."""
+    """Raw streaming totals; returns the raw national trend they maintain."""
     run = new_run_folder(spark, "case-totals")
-    _run(case_job.start_raw_totals(_case_stream(spark, base_dir), f"{run}/tables",
-                                   f"{run}/checkpoint", trigger=DRAIN))
-    measures = ["confirmedIncr", "confirmedCount", "suspectedCount", "curedCount", "deadCount"]
-    table = KeyedTable(f"{run}/tables/national_trend_raw", ["dateId"], replace_by=["dateId"])
-    ddl = "dateId string, " + ", ".join(f"{c} bigint" for c in measures)
-    return table.read(spark, empty=ddl).select("dateId", *measures)
+    _run([case_job.start_raw_totals(_case_stream(spark, base_dir), f"{run}/tables", f"{run}/checkpoint", trigger=DRAIN)])
+    return case_job.RawTables(f"{run}/tables").read_trend(spark)
 
 
 def stream_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -63,38 +61,52 @@ def stream_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stream_imported_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Raw imported totals ranked by a complete-mode stream."""
+    """Raw imported totals, ranked anew with every micro-batch."""
     run = new_run_folder(spark, "imported-ranking")
     _run([case_job.start_imported_ranking(_case_stream(spark, base_dir), f"{run}/tables",
                                           f"{run}/checkpoint", trigger=DRAIN)])
-    ddl = "rank int, datetime string, provinceShortName string, pid bigint, confirmedCount bigint"
-    return KeyedTable(f"{run}/tables/imported_ranking", ["rank"], whole=True).read(spark, empty=ddl).select(
-        "rank", "datetime", "provinceShortName", "pid", "confirmedCount")
+    return case_job.RawTables(f"{run}/tables").read_ranking(spark)
+
+
+def _supply_ledger(spark: SparkSession, base_dir: str) -> supply_job.SupplyTables:
+    """The tables of the supply ledger after the whole topic was streamed."""
+    run = new_run_folder(spark, "supply-ledger")
+    _run([supply_job.start_supply_ledger(_supply_stream(spark, base_dir), f"{run}/tables", f"{run}/checkpoint",
+                                         trigger=DRAIN)])
+    return supply_job.SupplyTables(f"{run}/tables")
 
 
 def stream_supply_balance(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Streaming per-item balances with aggregation state."""
-    run = new_run_folder(spark, "supply-balance")
-    _run([supply_job.start_supply_balance(_supply_stream(spark, base_dir), f"{run}/tables",
-                                          f"{run}/checkpoint", trigger=DRAIN)])
-    return supply_job.SupplyTables(f"{run}/tables").read_balance(spark)
+    """Per-item balances that every micro-batch adds to."""
+    return _supply_ledger(spark, base_dir).read_balance(spark)
 
 
 def supply_ledger_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Balance and offset-ledger streams; returns the balance table."""
-    run = new_run_folder(spark, "supply-ledger")
-    _run(supply_job.start_supply_ledger(_supply_stream(spark, base_dir), f"{run}/tables",
-                                        f"{run}/checkpoint", trigger=DRAIN))
-    return supply_job.SupplyTables(f"{run}/tables").read_balance(spark)
+    """The supply ledger (balances, then consumed offsets); returns the balance table."""
+    return _supply_ledger(spark, base_dir).read_balance(spark)
 
 
 def stream_offset_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Balances first, then the offsets consumed; returns the offset ledger the stream keeps."""
-    run = new_run_folder(spark, "offset-ledger")
-    stream = _supply_stream(spark, base_dir)
-    _run([supply_job.start_supply_balance(stream, f"{run}/tables", f"{run}/balance", trigger=DRAIN)])
-    _run([supply_job.start_offset_ledger(stream, f"{run}/tables", f"{run}/ledger", trigger=DRAIN)])
-    return supply_job.SupplyTables(f"{run}/tables").read_ledger(spark)
+    """The supply ledger's own record of consumed offsets, stored after each batch's balances."""
+    return _supply_ledger(spark, base_dir).read_ledger(spark)
+
+
+def supply_recovery(spark: SparkSession, base_dir: str, groupid: str = AUDIT_GROUP) -> DataFrame:
+    """Restart the supply ledger without its checkpoint, from the offsets a group has stored.
+
+    The totals of the messages before these offsets are restored in one batch
+    job; the rest of the topic follows as a stream.  Returns each item's
+    balance, with its stock in the restored state.
+    """
+    run = new_run_folder(spark, "supply-recovery")
+    root = f"{run}/tables"
+    supply_job.restore_supply_ledger(read_table(spark, base_dir, "supply_messages"),
+                                     read_table(spark, base_dir, "offset_commits"), root, groupid)
+    _run([supply_job.start_supply_ledger(_supply_stream(spark, base_dir), root, f"{run}/checkpoint", groupid, trigger=DRAIN)])
+    tables = supply_job.SupplyTables(root)
+    restored = tables.read_restored_balance(spark).select("name", F.col("kc").alias("restored_kc"))
+    return (tables.read_balance(spark).join(restored, "name", "left")
+            .select("name", F.coalesce("restored_kc", F.lit(0).cast("bigint")).alias("restored_kc"), *LEDGER))
 
 
 def stream_case_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -132,3 +144,14 @@ def snapshot_upsert(spark: SparkSession, base_dir: str, batches: int = 4) -> Dat
         provinces.unpersist()
     ddl = "datetime string, locationId bigint, provinceShortName string, " + ", ".join(f"{c} bigint" for c in COUNTERS)
     return table.read(spark, empty=ddl).select("datetime", "locationId", "provinceShortName", *COUNTERS)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) for the job that equals no batch job.
+
+SUPPLY_RECOVERY_SQL = (
+    f"WITH {SUPPLY_PARSE_SQL}, {LATEST_COMMITS_SQL}, restored AS (SELECT s.name, sum(s.kc) AS kc FROM signed_kc s "
+    "JOIN commits c ON s.topic = c.topic AND s.\"partition\" = c.\"partition\" "
+    "WHERE c.groupid = 'relief-audit' AND s.\"offset\" < c.\"offset\" GROUP BY s.name) "
+    "SELECT b.name, CAST(coalesce(r.kc, 0) AS BIGINT) AS restored_kc, cg, xb, jz, xh, xq, b.kc "
+    "FROM balance b LEFT JOIN restored r ON b.name = r.name")

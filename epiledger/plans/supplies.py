@@ -133,7 +133,8 @@ SUPPLY_PARSE_SQL = (
     "CAST(sum(kc) AS BIGINT) AS kc FROM signed_kc GROUP BY name)"
 )
 
-_LATEST_COMMITS = (
+# Each consumer group's newest commit per partition.
+LATEST_COMMITS_SQL = (
     "commits AS (SELECT topic, \"partition\", groupid, \"offset\", committed_at FROM offset_commits "
     "QUALIFY row_number() OVER (PARTITION BY topic, \"partition\", groupid "
     "ORDER BY committed_at DESC, \"offset\" DESC) = 1)")
@@ -160,15 +161,15 @@ SUPPLY_BALANCE_BY_INTERVAL_SQL = (
 OFFSET_LEDGER_SQL = (
     "SELECT topic, \"partition\", 'relief-balance' AS groupid, max(\"offset\") + 1 AS \"offset\" "
     "FROM supply_messages GROUP BY topic, \"partition\"")
-LATEST_COMMITTED_OFFSETS_SQL = f"WITH {_LATEST_COMMITS} SELECT * FROM commits"
+LATEST_COMMITTED_OFFSETS_SQL = f"WITH {LATEST_COMMITS_SQL} SELECT * FROM commits"
 RESUME_FROM_OFFSETS_SQL = (
-    f"WITH {_LATEST_COMMITS}, m AS (SELECT DISTINCT ON (topic, \"partition\", \"offset\") * FROM supply_messages) "
+    f"WITH {LATEST_COMMITS_SQL}, m AS (SELECT DISTINCT ON (topic, \"partition\", \"offset\") * FROM supply_messages) "
     "SELECT m.topic, m.\"partition\", m.\"offset\", m.\"timestamp\", m.key, m.value FROM m "
     "LEFT JOIN (SELECT * FROM commits WHERE groupid = 'relief-audit') c "
     "ON m.topic = c.topic AND m.\"partition\" = c.\"partition\" "
     "WHERE c.\"offset\" IS NULL OR m.\"offset\" >= c.\"offset\"")
 CONSUMER_LAG_SQL = (
-    f"WITH {_LATEST_COMMITS}, ends AS (SELECT topic, \"partition\", max(\"offset\") + 1 AS end_offset "
+    f"WITH {LATEST_COMMITS_SQL}, ends AS (SELECT topic, \"partition\", max(\"offset\") + 1 AS end_offset "
     "FROM supply_messages GROUP BY ALL), d AS (SELECT DISTINCT topic, \"partition\", \"offset\" FROM supply_messages) "
     "SELECT c.topic, c.\"partition\", c.groupid, c.\"offset\" AS committed, e.end_offset, "
     "e.end_offset - c.\"offset\" AS lag, "

@@ -15,15 +15,21 @@ key on read (merge on read):
 * ``whole``: the table is rewritten by every batch and the newest batch's
   rows are the table.
 
-``partition_by`` lays the table out by a column (a date) so that a batch
-recomputing a few dates reads only those dates' folders.
+``partition_by`` lays the table out by a column (a month) so that a batch
+recomputing a few months reads only those months' folders.  Its values must be
+few, as each is a folder and readers name the ones they want.
+
+A job that adds to what it stored reads the table as it stood before its batch
+(``before``), so a batch that runs again starts from the same rows.
 
 Folders accumulate with every batch, so a table can be compacted into a new
 *generation*: the resolved table is written as batch -1 of
 ``generation=<g>``, later batches write into the same generation, and the
 generation counts only once its ``_COMPLETE`` marker exists.  Batch writes
-never touch batch -1, so a replay after compaction keeps the base intact.  Readers and writers use the newest complete
-generation; older generations are left in place for the operator to remove.
+never touch batch -1.  Compaction comes before a batch's write and takes in
+earlier batches only, so the base is the same to a replay.  Readers and
+writers use the newest complete generation; older generations are left in
+place for the operator to remove.
 """
 
 from __future__ import annotations
@@ -57,9 +63,14 @@ def _child_names(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in fs.listStatus(hpath)]
 
 
-def _mark_complete(spark: SparkSession, folder: str) -> None:
+def mark_complete(spark: SparkSession, folder: str) -> None:
+    """Leave the marker that says that a folder was written to its end."""
     fs, hpath = _fs(spark, f"{folder}/{COMPLETE}")
-    fs.create(hpath, False).close()
+    fs.create(hpath, True).close()
+
+
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    return path_exists(spark, f"{folder}/{COMPLETE}")
 
 
 GENERATION = "generation"
@@ -91,36 +102,35 @@ class KeyedTable:
     def generation(self, spark: SparkSession) -> int:
         """The newest complete generation (0 when never compacted)."""
         done = [g for g in self._generations(spark)
-                if g == 0 or path_exists(spark, f"{self._gen_path(g)}/{COMPLETE}")]
+                if g == 0 or is_complete(spark, self._gen_path(g))]
         return max(done, default=0)
 
     def _gen_path(self, gen: int) -> str:
         return f"{self.path}/{GENERATION}={gen}"
 
-    def compact(self, spark: SparkSession) -> int:
-        """Write the resolved table as a new generation; returns its number.
+    def compact(self, spark: SparkSession, before: int | None = None) -> int:
+        """Write the resolved table, as it stood before a batch, as a new generation; returns its number.
 
         Each attempt takes an unused generation number, so an attempt that
         stopped half way is never overwritten, only ignored.
         """
-        current = self.read(spark)
+        current = self.read(spark, before=before)
         gen = max(self._generations(spark), default=0) + 1
         self._write_rows(current, BASE_BATCH, f"{self._gen_path(gen)}/rows")
-        _mark_complete(spark, self._gen_path(gen))
+        mark_complete(spark, self._gen_path(gen))
         return gen
 
     def write(self, df: DataFrame, batch_id: int, compact_every: int | None = None) -> None:
         """Write one batch's rows (already one row per key); replays overwrite.
 
         With ``compact_every`` (default: the table's own setting), every that
-        many batches the table is compacted into a new generation after the
-        write.
+        many batches the table is first compacted into a new generation.
         """
         spark = df.sparkSession
         compact_every = compact_every or self.compact_every
+        if compact_every and int(batch_id) > 0 and int(batch_id) % compact_every == 0 and self.exists(spark):
+            self.compact(spark, before=int(batch_id))
         self._write_rows(df, batch_id, f"{self._gen_path(self.generation(spark))}/rows")
-        if compact_every and (int(batch_id) + 1) % compact_every == 0:
-            self.compact(spark)
 
     def _write_rows(self, df: DataFrame, batch_id: int, folder: str) -> None:
         parts = ([self.partition_by] if self.partition_by else []) + [BATCH]
@@ -155,9 +165,11 @@ class KeyedTable:
         return spark.read.schema(T.StructType(fields)).parquet(folder)
 
     def read(self, spark: SparkSession, touched: DataFrame | None = None,
-             empty: DataFrame | str | None = None) -> DataFrame:
+             empty: DataFrame | str | None = None, before: int | None = None) -> DataFrame:
         """Current rows; ``touched`` (one column, the partition column) limits the scan.
 
+        With ``before`` the table is read as it stood before that batch.
+
         Before any row has been written the table has no files; ``empty`` (a
         DataFrame with the table's columns, or a DDL schema) then gives the
         shape of the empty result.
@@ -169,6 +181,8 @@ class KeyedTable:
                 return spark.createDataFrame([], empty)
             return empty.limit(0).drop(BATCH)
         df = self.raw(spark)
+        if before is not None:
+            df = df.where(F.col(BATCH) < int(before))
         if touched is not None:
             df = restrict(df, touched, self.partition_by)
         cols = [F.nullif(F.col(c), F.lit(NO_VALUE)).alias(c) if c == self.partition_by else c
@@ -185,6 +199,10 @@ class KeyedTable:
 
 
 def restrict(df: DataFrame, touched: DataFrame, column: str) -> DataFrame:
-    """Stored rows whose partition ``column`` is among ``touched`` values; Spark skips the other folders."""
-    keys = touched.select(F.coalesce(F.col(column).cast("string"), F.lit(NO_VALUE)).alias(column)).distinct()
-    return df.join(keys, column, "left_semi")
+    """Stored rows whose partition ``column`` is among the ``touched`` values; other folders are not read.
+
+    The values are collected, since Spark plans a scan's folders from constants;
+    there are never more than the table has folders.
+    """
+    values = touched.select(F.coalesce(F.col(column).cast("string"), F.lit(NO_VALUE)).alias(column)).distinct().collect()
+    return df.where(F.col(column).isin([r[0] for r in values]))

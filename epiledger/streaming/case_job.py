@@ -8,8 +8,10 @@ Two counting rules are served, as in :mod:`epiledger.operators.cases`:
   into keyed stores and then recomputes the totals of just the dates (or
   history days) the batch touched from those stores.  Stores are laid out by
   month, so the recompute reads only the touched months' folders.
-* the raw jobs (:func:`start_raw_totals`, :func:`start_imported_ranking`) sum
-  every distinct message with Spark's own streaming aggregation state.
+* the raw jobs (:func:`start_raw_totals`, :func:`start_imported_ranking`) add
+  every distinct message to running totals.  Which messages were counted is
+  kept as bitmaps of offsets, about a bit per message, so repeated and late
+  messages count once however long the topic grows.
 """
 
 from __future__ import annotations
@@ -24,6 +26,8 @@ from epiledger.operators.latest import latest_per_key
 from epiledger.operators.ranking import rank_rows
 from epiledger.schemas import COUNTERS, MESSAGE_ORDER
 from epiledger.sinks.keyed_table import KeyedTable
+from epiledger.sinks.positions import ConsumedPositions
+from epiledger.sinks.running_totals import RunningTotals
 
 DEFAULT_PROVINCE = "澜川"
 
@@ -88,9 +92,13 @@ class CaseTables:
         return self.rejects.read(spark, empty=ddl).select(*D.REJECT_COLUMNS)
 
 
-def _with_month(df: DataFrame) -> DataFrame:
-    """Add the storage folder key: the crawl month (yyyy-MM) of ``datetime``."""
-    return df.withColumn("month", F.substring("datetime", 1, 7))
+def _with_month(df: DataFrame, date: str = "datetime", pattern: str = r"^(\d{4}-(?:0[1-9]|1[0-2]))-") -> DataFrame:
+    """Add the storage folder key: the month that ``date`` begins with.
+
+    Dates that name no month share one folder, so the calendar bounds the
+    number of folders whatever text arrives.
+    """
+    return df.withColumn("month", F.nullif(F.regexp_extract(date, pattern, 1), F.lit("")))
 
 
 def _on_touched(stored: DataFrame, batch_rows: DataFrame, column: str) -> DataFrame:
@@ -144,9 +152,9 @@ def process_case_batch(batch: DataFrame, batch_id: int, tables: CaseTables,
         # than one folder per day, and still reads back only touched months.
         point_cols = C.POINT_ORDER + C.TREND_MEASURES
         points = C.explode_history(provinces)
-        kept = once(latest_per_key(points.select("locationId", "dateId", *point_cols),
-                                   ["locationId", "dateId"], C.POINT_ORDER, point_cols)
-                    .withColumn("month", F.substring("dateId", 1, 6)))
+        kept = once(_with_month(latest_per_key(points.select("locationId", "dateId", *point_cols),
+                                               ["locationId", "dateId"], C.POINT_ORDER, point_cols),
+                                "dateId", r"^(\d{4}(?:0[1-9]|1[0-2]))"))
         tables.history_points.write(kept, batch_id)
         days = _on_touched(tables.history_points.read(spark, touched=kept.select("month"), empty=kept),
                            kept, "dateId")
@@ -186,45 +194,76 @@ def start_case_analytics(messages: DataFrame, root: str, checkpoint: str,
     return _trigger(writer, trigger).start()
 
 
-def _distinct_stream(df: DataFrame, repeats: bool) -> DataFrame:
-    """Drop repeated messages where the source can hold them.
+class RawTables:
+    """The tables the raw jobs keep under one folder."""
 
-    The state then keeps every message position, so a late message still
-    counts.  A Kafka subscription delivers each position once and needs none.
-    """
-    return df.dropDuplicates(D.MESSAGE_KEY) if repeats else df
+    def __init__(self, root: str, compact_every: int | None = COMPACT_EVERY):
+        root = root.rstrip("/")
+        self.summary = RunningTotals(f"{root}/national_summary_raw", ["datetime"], COUNTERS, compact_every)
+        self.trend = RunningTotals(f"{root}/national_trend_raw", ["dateId"], C.TREND_MEASURES, compact_every)
+        self.totals_consumed = ConsumedPositions(f"{root}/totals_consumed", compact_every)
+        self.imported = RunningTotals(f"{root}/imported_raw", ["datetime", "provinceShortName", "pid"],
+                                      ["confirmedCount"], compact_every)
+        self.imported_consumed = ConsumedPositions(f"{root}/imported_consumed", compact_every)
+        self.ranking = KeyedTable(f"{root}/imported_ranking", ["rank"], whole=True, compact_every=compact_every)
+
+    def read_summary(self, spark) -> DataFrame:
+        return self.summary.read(spark, f"datetime string, {_COUNTER_DDL}")
 
+    def read_trend(self, spark) -> DataFrame:
+        return self.trend.read(spark, "dateId string, " + ", ".join(f"{c} bigint" for c in C.TREND_MEASURES))
 
-def _upsert_updates(table: KeyedTable):
-    return lambda df, batch_id: table.write(df, batch_id)
+    def read_ranking(self, spark) -> DataFrame:
+        ddl = "rank int, datetime string, provinceShortName string, pid bigint, confirmedCount bigint"
+        return self.ranking.read(spark, empty=ddl).select("rank", "datetime", "provinceShortName", "pid", "confirmedCount")
+
+
+def _count_new(records: DataFrame, batch_id: int, consumed: ConsumedPositions, repeats: bool, add) -> None:
+    """Call ``add`` with the records not counted by earlier batches, then record their positions."""
+    fresh = (consumed.new_messages(records, batch_id) if repeats else records).persist()
+    try:
+        add(fresh)
+        if repeats:
+            consumed.add(fresh, batch_id)
+    finally:
+        fresh.unpersist()
+
+
+def process_raw_batch(batch: DataFrame, batch_id: int, tables: RawTables, repeats: bool = True) -> None:
+    """Add one micro-batch to the raw daily totals and the raw trend (idempotent per batch id)."""
+    def add(provinces: DataFrame) -> None:
+        tables.summary.add(provinces.groupBy("datetime").agg(*_sums(COUNTERS)), batch_id)
+        points = C.explode_history(provinces)
+        tables.trend.add(points.groupBy("dateId").agg(*_sums(C.TREND_MEASURES)), batch_id)
+
+    _count_new(D.province_records(D.case_records(batch)), batch_id, tables.totals_consumed, repeats, add)
 
 
 def start_raw_totals(messages: DataFrame, root: str, checkpoint: str, trigger: dict | None = None,
-                     repeats: bool = True) -> list[StreamingQuery]:
-    """Start the raw daily totals and raw trend (every distinct message summed).
+                     repeats: bool = True) -> StreamingQuery:
+    """Start the raw daily totals and raw trend (every distinct message summed; see :class:`RawTables`).
 
-    Two streaming aggregations in update mode; each batch's changed totals
-    are upserted by key, so a late message always updates its day.
-    ``repeats=False`` is for sources that deliver each message once.
+    A late message always updates its day.  ``repeats=False`` is for sources
+    that deliver each message once.
     """
-    root = root.rstrip("/")
-    summary = KeyedTable(f"{root}/national_summary_raw", ["datetime"], replace_by=["datetime"],
-                         compact_every=COMPACT_EVERY)
-    trend = KeyedTable(f"{root}/national_trend_raw", ["dateId"], replace_by=["dateId"],
-                       compact_every=COMPACT_EVERY)
-    provinces = D.province_records(D.case_records(messages))
-    totals = (_distinct_stream(provinces.select("topic", "partition", "offset", "timestamp", "datetime",
-                                                *COUNTERS), repeats)
-              .groupBy("datetime").agg(*_sums(COUNTERS)))
-    history = _distinct_stream(provinces.select("topic", "partition", "offset", "timestamp", "datetime",
-                                                "provinceShortName", "locationId", "statisticsData"), repeats)
-    daily = C.explode_history(history).groupBy("dateId").agg(*_sums(C.TREND_MEASURES))
-    queries = []
-    for name, frame, table in (("summary", totals, summary), ("trend", daily, trend)):
-        writer = (frame.writeStream.outputMode("update").foreachBatch(_upsert_updates(table))
-                  .option("checkpointLocation", f"{checkpoint.rstrip('/')}/{name}"))
-        queries.append(_trigger(writer, trigger).start())
-    return queries
+    tables = RawTables(root)
+    writer = (messages.writeStream.option("checkpointLocation", checkpoint)
+              .foreachBatch(lambda df, batch_id: process_raw_batch(df, batch_id, tables, repeats)))
+    return _trigger(writer, trigger).start()
+
+
+def process_imported_batch(batch: DataFrame, batch_id: int, tables: RawTables, repeats: bool = True) -> None:
+    """Add one micro-batch to the raw imported totals and rank them anew (idempotent per batch id)."""
+    keys = ["datetime", "provinceShortName", "pid"]
+
+    def add(imported: DataFrame) -> None:
+        tables.imported.add(imported.groupBy(*keys).agg(*_sums(["confirmedCount"])), batch_id)
+        ranked = rank_rows(tables.imported.read(batch.sparkSession, imported), [
+            F.col("confirmedCount").desc(), *[F.col(k).asc() for k in keys]])
+        tables.ranking.write(ranked.select(F.col("rank").cast("int"), *keys, "confirmedCount"), batch_id)
+
+    imported = C.imported_records(D.city_records(D.case_records(batch)))
+    _count_new(imported, batch_id, tables.imported_consumed, repeats, add)
 
 
 def start_imported_ranking(messages: DataFrame, root: str, checkpoint: str, trigger: dict | None = None,
@@ -233,21 +272,9 @@ def start_imported_ranking(messages: DataFrame, root: str, checkpoint: str, trig
 
     ``repeats=False`` is for sources that deliver each message once.
     """
-    table = KeyedTable(f"{root.rstrip('/')}/imported_ranking", ["rank"], whole=True,
-                       compact_every=COMPACT_EVERY)
-    imported = C.imported_records(D.city_records(D.case_records(messages)))
-    totals = (_distinct_stream(imported.select("topic", "partition", "offset", "timestamp", "datetime",
-                                               "provinceShortName", "pid", "confirmedCount"), repeats)
-              .groupBy("datetime", "provinceShortName", "pid")
-              .agg(F.sum("confirmedCount").cast("bigint").alias("confirmedCount")))
-
-    def rewrite(df: DataFrame, batch_id: int) -> None:
-        ranked = rank_rows(df, [F.col("confirmedCount").desc(), F.col("datetime").asc(),
-                                F.col("provinceShortName").asc(), F.col("pid").asc()])
-        table.write(ranked.select("rank", "datetime", "provinceShortName", "pid", "confirmedCount"), batch_id)
-
-    writer = (totals.writeStream.outputMode("complete").foreachBatch(rewrite)
-              .option("checkpointLocation", checkpoint))
+    tables = RawTables(root)
+    writer = (messages.writeStream.option("checkpointLocation", checkpoint)
+              .foreachBatch(lambda df, batch_id: process_imported_batch(df, batch_id, tables, repeats)))
     return _trigger(writer, trigger).start()
 
 
@@ -281,6 +308,6 @@ def start_case_pipeline(messages: DataFrame, root: str, checkpoint: str, dedupe:
     cp = checkpoint.rstrip("/")
     if dedupe:
         return [start_case_analytics(messages, root, f"{cp}/analytics", province, trigger)]
-    return (start_raw_totals(messages, root, f"{cp}/totals", trigger, repeats)
-            + [start_imported_ranking(messages, root, f"{cp}/ranking", trigger, repeats),
-               start_snapshots(messages, root, f"{cp}/snapshots", province, trigger)])
+    return [start_raw_totals(messages, root, f"{cp}/totals", trigger, repeats),
+            start_imported_ranking(messages, root, f"{cp}/ranking", trigger, repeats),
+            start_snapshots(messages, root, f"{cp}/snapshots", province, trigger)]

@@ -99,7 +99,7 @@ def test_compaction_keeps_the_table(spark, scratch, mode):
         packed.write(rows(data), i, compact_every=2)
     packed.write(rows(batches[-1]), len(batches) - 1, compact_every=2)  # a replay after compaction
     cols = ["k", "v", "d", "x"]
-    assert packed.generation(spark) == 2
+    assert packed.generation(spark) == 3
     assert sorted(map(tuple, packed.read(spark).select(*cols).collect())) == \
         sorted(map(tuple, plain.read(spark).select(*cols).collect()))
 

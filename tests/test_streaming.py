@@ -10,6 +10,7 @@ from epiledger.operators import decode as D
 from epiledger.operators import offsets as O
 from epiledger.operators import supplies as S
 from epiledger.operators import views as V
+from epiledger.sinks.keyed_table import KeyedTable
 from epiledger.sources.tables import read_table
 from epiledger.sources.topics import file_topic_source
 from epiledger.streaming import case_job, supply_job
@@ -105,16 +106,11 @@ def test_raw_totals_and_ranking_streams(spark, case_input, scratch):
     _run(case_job.start_imported_ranking(file_topic_source(spark, inbox, files_per_batch=1), root,
                                          f"{cp}/ranking", trigger=DRAIN))
     provinces = D.province_records(D.case_records(case_input))
-    from epiledger.sinks.keyed_table import KeyedTable
-    trend = KeyedTable(f"{root}/national_trend_raw", ["dateId"], replace_by=["dateId"]).read(spark)
-    summary = KeyedTable(f"{root}/national_summary_raw", ["datetime"], replace_by=["datetime"]).read(spark)
-    distinct = D.distinct_messages(provinces)
-    assert spark_rows(trend.select("dateId", *C.TREND_MEASURES)) == spark_rows(
-        C.national_trend_raw(C.explode_history(distinct)))
-    assert spark_rows(summary.select("datetime", *C.COUNTERS)) == spark_rows(C.national_summary_raw(provinces))
-    ranking = KeyedTable(f"{root}/imported_ranking", ["rank"], whole=True).read(spark)
+    tables, distinct = case_job.RawTables(root), D.distinct_messages(provinces)
+    assert spark_rows(tables.read_trend(spark)) == spark_rows(C.national_trend_raw(C.explode_history(distinct)))
+    assert spark_rows(tables.read_summary(spark)) == spark_rows(C.national_summary_raw(provinces))
     want = V.imported_ranking(C.imported_by_province_raw(C.imported_records(D.city_records(D.case_records(case_input)))))
-    assert spark_rows(ranking.select(*want.columns)) == spark_rows(want)
+    assert spark_rows(tables.read_ranking(spark)) == spark_rows(want)
 
 
 def test_supply_ledger_restart_keeps_totals(spark, data_root, scratch):
@@ -136,9 +132,8 @@ def test_sums_without_repeats_keep_only_totals(spark, data_root, scratch):
     supply = read_table(spark, os.path.join(data_root, "odd"), "supply_messages").dropDuplicates(D.MESSAGE_KEY)
     _stage(_split(supply.cache(), f"{scratch}/slices", 2), f"{scratch}/inbox")
     stream = file_topic_source(spark, f"{scratch}/inbox", files_per_batch=1)
-    query = supply_job.start_supply_balance(stream, f"{scratch}/tables", f"{scratch}/cp", DRAIN, repeats=False)
-    _run(query)
-    assert [s.operatorName for s in query.lastProgress.stateOperators] == ["stateStoreSave"]
+    _run(supply_job.start_supply_ledger(stream, f"{scratch}/tables", f"{scratch}/cp", trigger=DRAIN, repeats=False))
+    assert not os.path.exists(f"{scratch}/tables/consumed")
     want = S.supply_balance(S.signed_movements(D.decode_supply_messages(supply)))
     assert spark_rows(supply_job.SupplyTables(f"{scratch}/tables").read_balance(spark)) == spark_rows(want)
     supply.unpersist()
@@ -151,10 +146,8 @@ def test_case_pipeline_raw_mode(spark, case_input, scratch):
     root = f"{scratch}/tables"
     _run(case_job.start_case_pipeline(file_topic_source(spark, inbox, files_per_batch=1), root,
                                       f"{scratch}/cp", dedupe=False, trigger=DRAIN))
-    from epiledger.sinks.keyed_table import KeyedTable
-    summary = KeyedTable(f"{root}/national_summary_raw", ["datetime"], replace_by=["datetime"]).read(spark)
     provinces = D.province_records(D.case_records(case_input))
-    assert spark_rows(summary.select("datetime", *C.COUNTERS)) == spark_rows(C.national_summary_raw(provinces))
+    assert spark_rows(case_job.RawTables(root).read_summary(spark)) == spark_rows(C.national_summary_raw(provinces))
     snapshots = case_job.CaseTables(root).read_province_snapshot(spark)
     assert spark_rows(snapshots) == spark_rows(C.province_snapshot(provinces))
 
@@ -171,3 +164,21 @@ def test_batches_without_provinces_or_rows(spark, scratch):
     assert tables.read_rejects(spark).count() == 1
     empty = supply_job.SupplyTables(f"{scratch}/supply")
     assert empty.read_balance(spark).count() == 0 and empty.read_ledger(spark).count() == 0
+
+
+def test_a_batch_reads_only_the_months_it_touches(spark, scratch):
+    table = KeyedTable(f"{scratch}/t", ["day"], partition_by="month")
+    rows = lambda data: spark.createDataFrame(data, "day string, month string")
+    table.write(rows([(f"2021-{m:02d}-01", f"2021-{m:02d}") for m in range(1, 13)] + [("?", None)]), 0)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        for touched, files in (([("", "2021-03")], 1), ([("", "2021-03"), ("", None)], 2), ([], 0)):
+            found = table.read(spark, touched=rows(touched).select("month"))
+            assert found.count() == files
+            plan = found._jdf.queryExecution()
+            plan.toRdd().count()
+            leaves = plan.executedPlan().collectLeaves()
+            read = [leaves.apply(i).metrics().get("numFiles") for i in range(leaves.size())]
+            assert sum(m.get().value() for m in read if m.isDefined()) == files
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")

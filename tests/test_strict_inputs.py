@@ -17,27 +17,34 @@ def _reasons(rejects):
 
 def test_a_case_value_is_one_whole_object(spark):
     values = ['{"confirmedCount":1} trailing', '{"confirmedCount":1}{"confirmedCount":2}', "{'confirmedCount':1}",
-              ' {"confirmedCount":1} ', "{}"]
-    assert _reasons(D.case_message_rejects(messages(spark, values))) == {0: "not_json", 1: "not_json", 2: "not_json"}
+              ' {"confirmedCount":1} ', "{}", '{"confirmedCount":1},5] junk', '{"confirmedCount":1}]', "[1]", '{"confirmedCount":NaN}']
+    assert _reasons(D.case_message_rejects(messages(spark, values))) == dict.fromkeys([0, 1, 2, 5, 6, 7, 8], "not_json")
 
 
 def test_a_supply_count_is_an_integer(spark):
     body = '{"name":"a","from":"采购","count":%s}'
-    values = [body % "12.0", body % "100.00", body % "12", body % '"12"', body % "1" + " x", body % "1,\"count\":2"]
+    values = [body % "12.0", body % "100.00", body % "12", body % '"12"', body % "1" + " x", body % "1,\"count\":2",
+              body % "1" + ",5] junk", body % "1" + "]"]
     msgs = messages(spark, values)
-    assert _reasons(D.supply_message_rejects(msgs)) == {0: "bad_count", 1: "bad_count", 4: "not_json"}
+    assert _reasons(D.supply_message_rejects(msgs)) == {0: "bad_count", 1: "bad_count", 4: "not_json", 6: "not_json", 7: "not_json"}
     assert {r["offset"]: r["quantity"] for r in D.decode_supply_messages(msgs).collect()} == {2: 12, 3: 12, 5: 2}
 
 
 def test_arrays_with_text_behind_them_give_no_rows(spark):
+    for array, count in (('[{"locationId":1}],5]', 0), ('[{"locationId":1}]]', 0), ('[{"locationId":1},3,null,{}]', 2), ("[]", 0)):
+        assert I.explode_provinces(page(spark, wrap_script(array))).count() == count
+    cities = spark.createDataFrame([(1, 0, "d", "n", 2, '[{"cityName":"a"}],5]'), (1, 1, "d", "n", 2, '[{"cityName":"a"}]')],
+                                   "page_id long, pos int, datetime string, provinceShortName string, locationId long, cities string")
+    assert [r["ppos"] for r in I.explode_cities(cities).collect()] == [1]
     assert I.explode_provinces(page(spark, wrap_script('[{"locationId":1}]}catch(e){x[0]'))).count() == 0
     record = '{"locationId":1,"datetime":"2021-02-01","statisticsData":"[{\\"dateId\\":20210131}] junk"}'
     assert C.explode_history(D.province_records(D.decode_case_messages(messages(spark, [record])))).count() == 0
 
 
 def test_history_payload_reads_whole_bodies(spark):
-    rows = [("u", 200, '{"data":[1]} junk', 0), ("v", 200, '{"code":1,"code":2,"data":[1]}', 0)]
-    assert {r["url"]: r["payload"] for r in I.history_payloads(fetches(spark, rows)).collect()} == {"u": None, "v": "[1]"}
+    rows = [("u", 200, '{"data":[1]} junk', 0), ("v", 200, '{"code":1,"code":2,"data":[1]}', 0),
+            ("w", 200, '{"data":[1]},5] junk', 0)]
+    assert {r["url"]: r["payload"] for r in I.history_payloads(fetches(spark, rows)).collect()} == {"u": None, "v": "[1]", "w": None}
 
 
 @pytest.mark.parametrize("tag, found", [
