@@ -12,9 +12,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from epiledger.functions.dates import DEFAULT_ZONE, local_text_from_timestamp
 from epiledger.functions.json_values import integer_or_zero, object_array
 from epiledger.operators.decode import distinct_messages
 from epiledger.operators.latest import latest_per_key
+from epiledger.operators.reuse import shared
 from epiledger.schemas import COUNTERS, IMPORTED_MARKER, INCREMENTS, MESSAGE_ORDER
 
 TREND_MEASURES = ["confirmedIncr", "confirmedCount", "suspectedCount", "curedCount", "deadCount"]
@@ -131,6 +133,48 @@ def history_increment_check(series: DataFrame) -> DataFrame:
             .select("locationId", "dateId", "prev_dateId", "confirmedIncr", "derived"))
 
 
+def history_revisions(points: DataFrame) -> DataFrame:
+    """Province days whose cumulative confirmed count was revised, from the first crawl that gave it to the last.
+
+    A version is what one message says of a day.  The window per province day
+    holds one narrow row per crawl.
+    """
+    message = ["datetime"] + MESSAGE_ORDER
+    versions = (points.groupBy("locationId", "dateId", "topic", *message)
+                .agg(F.max_by("confirmedCount", "pos").alias("n")))
+    in_order = Window.partitionBy("locationId", "dateId").orderBy(*message, "topic")
+    version = F.struct(*message, "topic", "n")
+    return (versions.withColumn("_changed", F.coalesce(F.col("n") != F.lag("n").over(in_order), F.lit(False)))
+            .groupBy("locationId", "dateId").agg(
+                F.count(F.lit(1)).alias("versions"), F.count_if("_changed").alias("changes"),
+                F.min(version)["n"].alias("first_count"), F.max(version)["n"].alias("last_count"),
+                F.max(F.when(F.col("_changed"), version))["datetime"].alias("settled_on"))
+            .where(F.col("changes") > 0))
+
+
+def trend_as_shown(points: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
+    """The national trend as it stood at the end of each day on which messages arrived.
+
+    Per province day, each arrival day brings at most one new version; the
+    difference to the version shown before is summed over provinces and then
+    added up over the arrival days.  Everything after the first aggregation
+    is bounded by the calendar and the number of provinces.
+    """
+    shown = local_text_from_timestamp(F.col("timestamp"), zone)
+    best = (points.groupBy("locationId", "dateId", shown.alias("shown_on"))
+            .agg(F.max(F.struct(*POINT_ORDER, *TREND_MEASURES)).alias("_v")))
+    so_far = Window.partitionBy("locationId", "dateId").orderBy("shown_on")
+    current = best.withColumn("_v", F.max("_v").over(so_far.rowsBetween(Window.unboundedPreceding, 0)))
+    change = [(F.col(f"_v.{c}") - F.coalesce(F.lag(f"_v.{c}").over(so_far), F.lit(0))).alias(c) for c in TREND_MEASURES]
+    changes = shared(current.select("dateId", "shown_on", *change).groupBy("dateId", "shown_on").agg(*_sums(TREND_MEASURES)))
+    days = sorted(r[0] for r in changes.select("shown_on").distinct().collect())
+    known = changes.groupBy("dateId").agg(F.min("shown_on").alias("_first")).select(
+        "dateId", F.explode(F.filter(F.lit(days).cast("array<string>"), lambda d: d >= F.col("_first"))).alias("shown_on"))
+    running = Window.partitionBy("dateId").orderBy("shown_on").rowsBetween(Window.unboundedPreceding, 0)
+    return known.join(changes, ["dateId", "shown_on"], "left").select(
+        "shown_on", "dateId", *[F.sum(c).over(running).cast("bigint").alias(c) for c in TREND_MEASURES])
+
+
 # ---------------------------------------------------------------- cities
 
 def imported_records(cities: DataFrame, marker: str = IMPORTED_MARKER) -> DataFrame:

@@ -107,13 +107,13 @@ def explode_provinces(pages: DataFrame, script_id: str = DATA_SCRIPT_ID,
 
 
 def explode_cities(provinces: DataFrame) -> DataFrame:
-    """One row per city object of each province's ``cities`` array."""
+    """One row per city object of each province's ``cities`` array; ``fetched_ms`` is kept."""
     exploded = provinces.select(
-        "page_id", F.col("pos").alias("ppos"), "datetime", "provinceShortName",
+        "page_id", "fetched_ms", F.col("pos").alias("ppos"), "datetime", "provinceShortName",
         F.col("locationId").alias("pid"),
         F.posexplode(object_array(F.col("cities"), CITY_FIELDS)).alias("cpos", "_c"))
     return exploded.where(F.col("_c").isNotNull()).select(
-        "page_id", "ppos", F.col("cpos").cast("int").alias("cpos"), "datetime", "provinceShortName", "pid",
+        "page_id", "fetched_ms", "ppos", F.col("cpos").cast("int").alias("cpos"), "datetime", "provinceShortName", "pid",
         F.col("_c.cityName").alias("cityName"),
         *[integer_or_null(F.col(f"_c.{c}")).alias(c) for c in COUNTERS],
         integer_or_null(F.col("_c.locationId")).alias("locationId"))
@@ -188,6 +188,9 @@ def fetch_failures(provinces: DataFrame, fetches: DataFrame, zone: str = DEFAULT
         F.col("s.last_status").alias("last_status"))
 
 
+# Age of a crawled record: a later page wins, then a later place on the page.
+CRAWL_ORDER = ["fetched_ms", "page_id", "pos", "cpos"]
+
 CASE_RECORD_FIELDS = ["provinceName", "provinceShortName", "cityName"] + COUNTERS + [
     "locationId", "pid", "statisticsData", "datetime"]
 
@@ -197,13 +200,14 @@ def case_feed(province_rows: DataFrame, city_rows: DataFrame) -> DataFrame:
 
     A province is keyed by its own id; a city by its province's id
     (``pid``), so that a province and its cities share a topic partition.
+    ``CRAWL_ORDER`` tells which of two records is newer.
     """
     provinces = province_rows.select(
-        "page_id", F.col("locationId").alias("msg_key"), "provinceName", "provinceShortName",
+        "fetched_ms", "page_id", "pos", F.lit(-1).alias("cpos"), F.col("locationId").alias("msg_key"), "provinceName", "provinceShortName",
         F.lit(None).cast("string").alias("cityName"), *COUNTERS, "locationId",
         F.lit(None).cast("bigint").alias("pid"), "statisticsData", "datetime")
     cities = city_rows.select(
-        "page_id", F.col("pid").alias("msg_key"), F.lit(None).cast("string").alias("provinceName"),
+        "fetched_ms", "page_id", F.col("ppos").alias("pos"), "cpos", F.col("pid").alias("msg_key"), F.lit(None).cast("string").alias("provinceName"),
         "provinceShortName", "cityName", *COUNTERS, "locationId", "pid",
         F.lit(None).cast("string").alias("statisticsData"), "datetime")
     return provinces.unionByName(cities)
@@ -224,7 +228,7 @@ def crawl_records(provinces: DataFrame, fetches: DataFrame, partitions: int = 3,
     provinces = shared(provinces)
     attached = attach_history(provinces, history_payloads(fetches, zone))
     routed = route_by_key(case_feed(attached, explode_cities(provinces)), "msg_key", partitions)
-    return routed.select("page_id", "msg_key", "part", *CASE_RECORD_FIELDS)
+    return routed.select(*CRAWL_ORDER, "msg_key", "part", *CASE_RECORD_FIELDS)
 
 
 def pages_without_array(pages: DataFrame, script_id: str = DATA_SCRIPT_ID) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from epiledger.operators.decode import distinct_messages
@@ -99,3 +99,36 @@ def starting_offsets_json(positions: DataFrame) -> str:
     for row in positions.select("topic", "partition", "offset").collect():
         spec.setdefault(row["topic"], {})[str(row["partition"])] = int(row["offset"])
     return json.dumps(spec)
+
+
+def repeated_ranges(commits: DataFrame) -> DataFrame:
+    """(topic, partition, groupid, first, end, extra): offsets that a group consumed ``extra`` times more than once.
+
+    A group starts at 0.  A commit above its position says that everything up to
+    the commit was consumed; one below it moves the position back, so the
+    same messages come again.
+    """
+    group = PARTITION_KEY + ["groupid"]
+    in_time = Window.partitionBy(*group).orderBy("committed_at", "offset")
+    moves = commits.withColumn("_from", F.coalesce(F.lag("offset").over(in_time), F.lit(0))).where(F.col("offset") > F.col("_from"))
+    edges = moves.select(*group, F.explode(F.array(
+        F.struct(F.col("_from").alias("first"), F.lit(1).alias("step")),
+        F.struct(F.col("offset").alias("first"), F.lit(-1).alias("step")))).alias("_e")).select(*group, "_e.*")
+    along = Window.partitionBy(*group).orderBy("first")
+    return (edges.groupBy(*group, "first").agg(F.sum("step").alias("step"))
+            .select(*group, "first", F.lead("first").over(along).alias("end"), (F.sum("step").over(along) - 1).alias("extra"))
+            .where(F.col("extra") > 0))
+
+
+def in_ranges(messages: DataFrame, ranges: DataFrame, block: int = 1 << 16) -> DataFrame:
+    """Each message with every one of the ``ranges`` (topic, partition, first, end, ...) that holds its offset.
+
+    Both sides meet in blocks of offsets, so that a busy partition spreads over
+    many keys.  Ranges are cut at the end of their partition first.
+    """
+    ends = messages.groupBy(*PARTITION_KEY).agg(F.max("offset").alias("_last"))
+    place = lambda offset: F.floor(offset / block)
+    cut = (ranges.join(ends, PARTITION_KEY).where(F.col("first") <= F.col("_last"))
+           .withColumn("_block", F.explode(F.sequence(place(F.col("first")), place(F.least(F.col("end") - 1, "_last"))))).drop("_last"))
+    return (messages.withColumn("_block", place(F.col("offset"))).join(cut, PARTITION_KEY + ["_block"])
+            .where((F.col("offset") >= F.col("first")) & (F.col("offset") < F.col("end"))).drop("_block", "first", "end"))

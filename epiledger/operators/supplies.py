@@ -39,6 +39,17 @@ def supply_balance(signed: DataFrame) -> DataFrame:
     return signed.groupBy("name").agg(*_sums(LEDGER))
 
 
+def supply_replay_corrections(repeated: DataFrame) -> DataFrame:
+    """Per group and item, what was counted too much.
+
+    ``repeated`` holds signed movements with the ``groupid`` that consumed them
+    more than once and ``extra``, the times beyond the first.
+    """
+    return repeated.groupBy("groupid", "name").agg(
+        F.sum("extra").cast("bigint").alias("repeats"),
+        *[F.sum(F.col(c) * F.col("extra")).cast("bigint").alias(c) for c in LEDGER])
+
+
 def supply_deficit_items(balance: DataFrame) -> DataFrame:
     """Items with negative stock, most short first (ties by name)."""
     short = balance.where(F.col("kc") < 0).select("name", "kc", (-F.col("kc")).alias("shortfall"))

@@ -72,6 +72,16 @@ def explode_history(spark: SparkSession, base_dir: str) -> DataFrame:
     return C.explode_history(provinces).drop("timestamp")
 
 
+def history_revisions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Province days whose confirmed count changed from crawl to crawl, and when it settled."""
+    return C.history_revisions(C.explode_history(_provinces(spark, base_dir)))
+
+
+def trend_as_shown(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The national trend as it stood at the end of each past day."""
+    return C.trend_as_shown(C.explode_history(_provinces(spark, base_dir)))
+
+
 def national_trend(spark: SparkSession, base_dir: str) -> DataFrame:
     """National daily trend, each province-day counted once (newest version)."""
     return C.national_trend(C.explode_history(_provinces(spark, base_dir)))
@@ -326,3 +336,21 @@ IMPORTED_SHARE_SQL = (
     "coalesce(i.imported, 0) AS imported, "
     "CASE WHEN s.confirmedCount <> 0 THEN coalesce(i.imported, 0) / s.confirmedCount END AS share "
     "FROM snap s LEFT JOIN imp i ON s.datetime IS NOT DISTINCT FROM i.datetime AND s.locationId = i.pid")
+HISTORY_REVISIONS_SQL = (
+    f"WITH {CASE_PARSE_SQL}, {HISTORY_POINTS_SQL}, "
+    "versions AS (SELECT * FROM points QUALIFY row_number() OVER (PARTITION BY locationId, dateId, topic, "
+    "\"partition\", \"offset\" ORDER BY pos DESC) = 1), "
+    "steps AS (SELECT *, row_number() OVER w AS nth, confirmedCount <> lag(confirmedCount) OVER w AS changed FROM versions "
+    "WINDOW w AS (PARTITION BY locationId, dateId ORDER BY datetime NULLS FIRST, \"timestamp\", \"partition\", \"offset\")) "
+    "SELECT locationId, dateId, count(*) AS versions, count(*) FILTER (changed) AS changes, "
+    "arg_min(confirmedCount, nth) AS first_count, arg_max(confirmedCount, nth) AS last_count, "
+    "arg_max_null(datetime, nth) FILTER (changed) AS settled_on FROM steps GROUP BY locationId, dateId "
+    "HAVING count(DISTINCT confirmedCount) > 1")
+TREND_AS_SHOWN_SQL = (
+    f"WITH {CASE_PARSE_SQL}, {HISTORY_POINTS_SQL}, "
+    "dated AS (SELECT *, strftime(\"timestamp\" + INTERVAL 8 HOUR, '%Y-%m-%d') AS known FROM points), "
+    "days AS (SELECT DISTINCT known AS shown_on FROM dated), "
+    "kept AS (SELECT shown_on, p.* FROM days JOIN dated p ON p.known <= shown_on QUALIFY row_number() OVER ("
+    "PARTITION BY shown_on, locationId, dateId ORDER BY datetime DESC NULLS LAST, \"timestamp\" DESC, "
+    "\"partition\" DESC, \"offset\" DESC, pos DESC) = 1) SELECT shown_on, dateId, "
+    + ", ".join(f"CAST(sum({c}) AS BIGINT) AS {c}" for c in C.TREND_MEASURES) + " FROM kept GROUP BY shown_on, dateId")

@@ -3,9 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from epiledger.functions.keys import route_partition
+from epiledger.operators import audit as A
+from epiledger.operators import decode as D
 from epiledger.operators import ingest as I
 from epiledger.operators.reuse import shared
+from epiledger.plans.cases import CASE_PARSE_SQL
+from epiledger.sinks.files import path_exists
 from epiledger.sinks.topic import case_messages_from_records, publish_files, publish_kafka
 from epiledger.schemas import MESSAGE_SCHEMA
 from epiledger.session import new_run_folder
@@ -48,7 +54,7 @@ def explode_provinces(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def explode_cities(spark: SparkSession, base_dir: str) -> DataFrame:
     """One dated row per city of every province of every page."""
-    return I.explode_cities(_provinces(spark, base_dir))
+    return I.explode_cities(_provinces(spark, base_dir)).drop("fetched_ms")
 
 
 def successful_fetches(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -82,7 +88,7 @@ def crawl_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     records = shared(crawl_records(spark, base_dir))
     publish_files(case_messages_from_records(records), f"{run}/messages", CASE_TOPIC)
     pages_without_array(spark, base_dir).write.parquet(f"{run}/pages_without_array")
-    return records
+    return records.select("page_id", "msg_key", "part", *I.CASE_RECORD_FIELDS)
 
 
 def crawl_records(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -107,6 +113,62 @@ def backfill_national_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return I.backfill_national_summary(_provinces(spark, base_dir))
 
 
+def publish_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Records that were lost, added or changed between the saved pages and the case topic."""
+    return _audit(spark, base_dir, read_table(spark, base_dir, "case_messages"))
+
+
+def _audit(spark: SparkSession, base_dir: str, topic: DataFrame) -> DataFrame:
+    provinces = shared(_provinces(spark, base_dir))
+    return A.publish_audit(A.page_places(provinces, I.explode_cities(provinces)), A.topic_places(D.case_records(topic)))
+
+
+def repaired_topic(spark: SparkSession, base_dir: str, target: str) -> DataFrame:
+    """The case topic with what :func:`repair_case_topic` has published to ``target``."""
+    stored = read_table(spark, base_dir, "case_messages")
+    if not path_exists(spark, target):
+        return stored
+    return stored.unionByName(spark.read.schema(MESSAGE_SCHEMA).parquet(target))
+
+
+def repair_case_topic(spark: SparkSession, base_dir: str, target: str) -> DataFrame:
+    """Publish again, to the dump folder ``target``, every record that was lost or changed on its way.
+
+    Returns a row per published message: its place, why it was published, and
+    where it stands on the topic.  The new messages are the latest of the
+    topic, so the case tables take them.  Repairing again publishes nothing.
+    """
+    topic = repaired_topic(spark, base_dir, target)
+    wanted = shared(A.records_to_publish(crawl_records(spark, base_dir), _audit(spark, base_dir, topic)))
+    last = topic.agg(F.max("timestamp") + F.expr("INTERVAL 1 SECOND")).first()[0]
+    created = F.greatest(F.current_timestamp(), F.lit(last).cast("timestamp"))
+    messages = case_messages_from_records(
+        wanted.withColumn("part", route_partition(F.col("province_id"), 3)).withColumn("timestamp", created),
+        keep=["timestamp", *A.PLACE, "status"])
+    places = [*A.PLACE, "status"]
+    published = publish_files(messages, target, CASE_TOPIC, stored=topic, keep=places)
+    sent = D.case_records(published.select(*MESSAGE_SCHEMA.fieldNames())).select("partition", "offset", "confirmedCount")
+    return published.select(*places, "partition", "offset").join(sent, ["partition", "offset"]).select(
+        *places, "confirmedCount", "partition", "offset")
+
+
+def case_topic_repair(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Repair the case topic from the archive of saved pages; returns the messages published."""
+    return repair_case_topic(spark, base_dir, f"{new_run_folder(spark, 'repair')}/messages")
+
+
+def publish_archive(spark: SparkSession, base_dir: str, target: str, topic: str = CASE_TOPIC) -> None:
+    """Publish every archived record so that positions and create times carry the age of its page.
+
+    A message is created when its page was fetched, and in each partition newer
+    pages stand behind older ones.  Whoever keeps the newest message of a key
+    thus keeps the newest page's, also after the archive was published again.
+    """
+    records = crawl_records(spark, base_dir).withColumn("timestamp", F.timestamp_millis("fetched_ms"))
+    messages = case_messages_from_records(records, keep=[*I.CRAWL_ORDER, "timestamp"])
+    publish_files(messages, target, topic, order=I.CRAWL_ORDER)
+
+
 def publish_crawl(spark: SparkSession, base_dir: str, target: str, topic: str = CASE_TOPIC,
                   kafka_options: dict | None = None) -> DataFrame:
     """Publish the crawl of the page archive on the case topic; return pages with no array.
@@ -224,3 +286,38 @@ BACKFILL_NATIONAL_SUMMARY_SQL = (
     "pos DESC) = 1) SELECT datetime, "
     + ", ".join(f"CAST(sum(coalesce({c}, 0)) AS BIGINT) AS {c}" for c in _COUNTER_FIELDS)
     + " FROM kept GROUP BY datetime")
+
+# Trend of the newest archived history per province and day.
+ARCHIVE_REPLAY_SQL = (
+    f"WITH {PAGE_ARRAYS_SQL}, hist AS (SELECT *, json_extract(payload, '$[*]') AS l FROM attached "
+    "WHERE payload IS NOT NULL AND json_type(payload) = 'ARRAY'), "
+    "pts AS (SELECT coalesce(locationId, 0) AS loc, fetched_ms, page_id, pos, unnest(l) AS el, "
+    "generate_subscripts(l, 1) AS nth FROM hist), "
+    "kept AS (SELECT *, json_extract_string(el, '$.dateId') AS dateId FROM pts WHERE json_type(el) = 'OBJECT' "
+    "AND json_extract_string(el, '$.dateId') IS NOT NULL QUALIFY row_number() OVER (PARTITION BY loc, "
+    "json_extract_string(el, '$.dateId') ORDER BY fetched_ms DESC, page_id DESC, pos DESC, nth DESC) = 1) SELECT dateId, "
+    + ", ".join(f"CAST(sum(coalesce({_int_or_null('el', c)}, 0)) AS BIGINT) AS {c}"
+                for c in ["confirmedIncr", "confirmedCount", "suspectedCount", "curedCount", "deadCount"])
+    + " FROM kept GROUP BY dateId")
+
+_OR_ZERO = ", ".join(f"coalesce({c}, 0) AS {c}" for c in _COUNTER_FIELDS)
+PUBLISH_AUDIT_SQL = (
+    f"WITH {CASE_PARSE_SQL}, {PAGE_ARRAYS_SQL}, "
+    f"p AS (SELECT datetime, coalesce(locationId, 0) AS province_id, NULL AS cityName, fetched_ms, page_id, pos, -1 AS cpos, {_OR_ZERO} "
+    f"FROM prov UNION ALL SELECT city.datetime, coalesce(pid, 0), cityName, fetched_ms, page_id, ppos, cpos, {_OR_ZERO} "
+    "FROM city JOIN feed_pages USING (page_id) WHERE cityName IS NOT NULL), "
+    "pn AS (SELECT * FROM p QUALIFY row_number() OVER (PARTITION BY datetime, province_id, cityName "
+    "ORDER BY fetched_ms DESC, page_id DESC, pos DESC, cpos DESC) = 1), "
+    "t AS (SELECT datetime, locationId AS province_id, NULL AS cityName, \"timestamp\", \"partition\", \"offset\", "
+    + ", ".join(_COUNTER_FIELDS) + " FROM provinces UNION ALL SELECT datetime, pid, cityName, \"timestamp\", \"partition\", "
+    "\"offset\", " + ", ".join(_COUNTER_FIELDS) + " FROM cities WHERE cityName IS NOT NULL), "
+    "tn AS (SELECT * FROM t QUALIFY row_number() OVER (PARTITION BY datetime, province_id, cityName "
+    "ORDER BY \"timestamp\" DESC, \"partition\" DESC, \"offset\" DESC) = 1) "
+    "SELECT CASE WHEN pn.province_id IS NULL THEN tn.datetime ELSE pn.datetime END AS datetime, "
+    "coalesce(pn.province_id, tn.province_id) AS province_id, coalesce(pn.cityName, tn.cityName) AS cityName, "
+    "CASE WHEN tn.province_id IS NULL THEN 'lost' WHEN pn.province_id IS NULL THEN 'extra' ELSE 'changed' END AS status, "
+    "pn.confirmedCount AS archived, tn.confirmedCount AS published FROM pn FULL JOIN tn "
+    "ON coalesce(pn.datetime, '?') = coalesce(tn.datetime, '?') AND pn.province_id = tn.province_id "
+    "AND coalesce('=' || pn.cityName, '') = coalesce('=' || tn.cityName, '') "
+    "WHERE pn.province_id IS NULL OR tn.province_id IS NULL OR "
+    + " OR ".join(f"pn.{c} <> tn.{c}" for c in _COUNTER_FIELDS))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from epiledger.operators import decode as D
 from epiledger.operators.latest import latest_per_key
 from epiledger.operators.supplies import LEDGER
+from epiledger.plans.ingest import publish_archive
 from epiledger.plans.supplies import AUDIT_GROUP, LATEST_COMMITS_SQL, SUPPLY_PARSE_SQL
 from epiledger.schemas import COUNTERS, MESSAGE_ORDER
 from epiledger.session import new_run_folder
@@ -52,6 +53,19 @@ def stream_case_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     return case_job.RawTables(f"{run}/tables").read_trend(spark)
 
 
+def archive_replay(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rebuild the case tables from saved pages and fetched histories alone; returns the national trend.
+
+    The archive is published to a topic of its own, which the deduplicating case
+    job then consumes.
+    """
+    run = new_run_folder(spark, "archive-replay")
+    publish_archive(spark, base_dir, f"{run}/messages")
+    _run([case_job.start_case_analytics(file_topic_source(spark, f"{run}/messages"), f"{run}/tables",
+                                        f"{run}/checkpoint", trigger=DRAIN)])
+    return case_job.CaseTables(f"{run}/tables").read_national_trend(spark)
+
+
 def stream_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stateless snapshot stream; returns the province snapshot table."""
     run = new_run_folder(spark, "snapshots")

@@ -98,6 +98,11 @@ def pending_supply_changes(spark: SparkSession, base_dir: str, groupid: str = AU
     return S.supply_balance(S.signed_movements(D.movements(unread)))
 
 
+def supply_replay_corrections(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each consumer group counted twice after its stored position moved back, per item."""
+    return S.supply_replay_corrections(O.in_ranges(_signed(spark, base_dir), O.repeated_ranges(_commits(spark, base_dir))))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect) stating what the jobs above return, over the
 # input tables registered as views under their names.
@@ -187,3 +192,12 @@ SUPPLY_VIEW_SQL = (
 SUPPLY_FIRST_SHORTFALL_SQL = (
     "SELECT name, arg_min(interval_start, interval_start) AS interval_start, arg_min(kc, interval_start) AS kc "
     "FROM (" + SUPPLY_BALANCE_BY_INTERVAL_SQL + ") WHERE kc < 0 GROUP BY name")
+SUPPLY_REPLAY_CORRECTIONS_SQL = (
+    f"WITH {SUPPLY_PARSE_SQL}, moved AS (SELECT topic, \"partition\", groupid, \"offset\" AS upto, "
+    "lag(\"offset\", 1, 0) OVER (PARTITION BY topic, \"partition\", groupid ORDER BY committed_at, \"offset\") AS start "
+    "FROM offset_commits), times AS (SELECT c.groupid, s.topic, s.\"partition\", s.\"offset\", count(*) - 1 AS extra "
+    "FROM signed_kc s JOIN moved c ON s.topic = c.topic AND s.\"partition\" = c.\"partition\" "
+    "AND s.\"offset\" >= c.start AND s.\"offset\" < c.upto GROUP BY ALL HAVING count(*) > 1) "
+    "SELECT groupid, name, CAST(sum(extra) AS BIGINT) AS repeats, "
+    + ", ".join(f"CAST(sum({c} * extra) AS BIGINT) AS {c}" for c in S.LEDGER)
+    + " FROM times JOIN signed_kc USING (topic, \"partition\", \"offset\") GROUP BY groupid, name")

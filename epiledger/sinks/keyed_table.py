@@ -39,6 +39,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from epiledger.operators.latest import latest_per_key
+from epiledger.sinks.files import child_names, is_complete, mark_complete
 
 BATCH = "write_batch"
 
@@ -46,35 +47,7 @@ BATCH = "write_batch"
 NO_VALUE = "none"
 
 
-def _fs(spark: SparkSession, path: str):
-    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _fs(spark, path)
-    return fs.exists(hpath)
-
-
-def _child_names(spark: SparkSession, path: str) -> list[str]:
-    fs, hpath = _fs(spark, path)
-    if not fs.exists(hpath):
-        return []
-    return [status.getPath().getName() for status in fs.listStatus(hpath)]
-
-
-def mark_complete(spark: SparkSession, folder: str) -> None:
-    """Leave the marker that says that a folder was written to its end."""
-    fs, hpath = _fs(spark, f"{folder}/{COMPLETE}")
-    fs.create(hpath, True).close()
-
-
-def is_complete(spark: SparkSession, folder: str) -> bool:
-    return path_exists(spark, f"{folder}/{COMPLETE}")
-
-
 GENERATION = "generation"
-COMPLETE = "_COMPLETE"
 # Batch number given to the rows of a generation's base (older than any batch).
 BASE_BATCH = -1
 
@@ -94,7 +67,7 @@ class KeyedTable:
     # -- generations ---------------------------------------------------------
     def _generations(self, spark: SparkSession) -> list[int]:
         gens = []
-        for name in _child_names(spark, self.path):
+        for name in child_names(spark, self.path):
             if name.startswith(GENERATION + "="):
                 gens.append(int(name.split("=", 1)[1]))
         return sorted(gens)
@@ -145,7 +118,7 @@ class KeyedTable:
     def exists(self, spark: SparkSession) -> bool:
         """True once some batch has written rows into the current generation."""
         folder = f"{self._gen_path(self.generation(spark))}/rows"
-        return any(not name.startswith(("_", ".")) for name in _child_names(spark, folder))
+        return any(not name.startswith(("_", ".")) for name in child_names(spark, folder))
 
     def raw(self, spark: SparkSession) -> DataFrame:
         """Every stored row version of the current generation, with ``write_batch``.

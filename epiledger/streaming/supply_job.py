@@ -20,7 +20,8 @@ from pyspark.sql.streaming import StreamingQuery
 from epiledger.operators import decode as D
 from epiledger.operators import supplies as S
 from epiledger.operators.offsets import offset_ledger, split_at_positions, stored_positions
-from epiledger.sinks.keyed_table import BASE_BATCH, KeyedTable, is_complete, mark_complete
+from epiledger.sinks.files import is_complete, mark_complete
+from epiledger.sinks.keyed_table import BASE_BATCH, KeyedTable
 from epiledger.sinks.positions import ConsumedPositions
 from epiledger.sinks.running_totals import RunningTotals
 

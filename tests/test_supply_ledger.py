@@ -1,5 +1,6 @@
 """The supply ledger: positions counted once, a stop between its writes, and restoring it without a checkpoint."""
 
+import datetime as dt
 import os
 import random
 
@@ -93,3 +94,27 @@ def test_recovery_goes_on_from_stored_offsets(spark, scratch):
 def test_recovery_equals_reference_sql(spark, data_root, folder):
     base = os.path.join(data_root, folder)
     assert_same(streams.supply_recovery(spark, base), duckdb_over(base), streams.SUPPLY_RECOVERY_SQL)
+
+
+def test_what_was_counted_twice_equals_a_plain_count(spark):
+    draw = random.Random(8)
+    items = [(draw.choice("ab"), draw.randint(-3, 9), draw.choice(["采购", "消耗"])) for _ in range(60)]
+    msgs = messages(spark, [movement(*i) for i in items])
+    moves = {g: [draw.randint(0, 70) for _ in range(n)] for g, n in (("g", 8), ("h", 3), ("once", 1))}
+    moves["back"] = [50, 10, 10, 60]
+    rows = [("t", 0, g, o, T0 + dt.timedelta(seconds=i)) for g, own in moves.items() for i, o in enumerate(own)]
+    commits = spark.createDataFrame(rows + rows[:3], OFFSET_COMMIT_SCHEMA)
+    signed = S.signed_movements(D.decode_supply_messages(msgs.union(msgs)))
+    found = S.supply_replay_corrections(O.in_ranges(signed, O.repeated_ranges(commits), block=16)).collect()
+    expected = {}
+    for g, own in moves.items():
+        times, at = [0] * 60, 0
+        for o in own:
+            for i in range(at, min(o, 60)):
+                times[i] += 1
+            at = o
+        for (name, count, kind), n in zip(items, times):
+            if n > 1:
+                repeats, kc = expected.get((g, name), (0, 0))
+                expected[g, name] = (repeats + n - 1, kc + (n - 1) * count * (1 if kind == "采购" else -1))
+    assert {(r["groupid"], r["name"]): (r["repeats"], r["kc"]) for r in found} == expected
