@@ -5,9 +5,10 @@ Two counting rules are served, as in :mod:`epiledger.operators.cases`:
 * the deduplicating job (:func:`start_case_analytics`) keeps the newest
   version per reporting key.  Spark cannot run "latest per key, then sum" as
   one incremental aggregation, so each micro-batch upserts its newest rows
-  into keyed stores and then recomputes the totals of just the dates (or
-  history days) the batch touched from those stores.  Stores are laid out by
-  month, so the recompute reads only the touched months' folders.
+  into keyed stores and moves the totals by the difference: what a new row
+  reports is added, what the row it replaces reported is taken off.  Stores
+  are laid out by month, or by province for histories, so a batch reads back
+  only folders that hold rows it may replace.
 * the raw jobs (:func:`start_raw_totals`, :func:`start_imported_ranking`) add
   every distinct message to running totals.  Which messages were counted is
   kept as bitmaps of offsets, about a bit per message, so repeated and late
@@ -16,6 +17,8 @@ Two counting rules are served, as in :mod:`epiledger.operators.cases`:
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -41,6 +44,16 @@ COMPACT_EVERY = 1000
 _COUNTER_DDL = ", ".join(f"{c} bigint" for c in COUNTERS)
 
 
+# How many records a total sums; one that has lost all of them is gone.
+RECORDS = "records"
+# Folders that histories are spread over by province.
+PROVINCE_FOLDERS = 32
+
+
+def _with_records(totals: RunningTotals, spark, ddl: str) -> DataFrame:
+    return totals.read(spark, f"{ddl}, {RECORDS} bigint").where(F.col(RECORDS) > 0).drop(RECORDS)
+
+
 class CaseTables:
     """The tables the deduplicating case job keeps under one folder."""
 
@@ -53,24 +66,21 @@ class CaseTables:
         self.city_snapshot = KeyedTable(f"{root}/city_snapshot", ["datetime", "provinceShortName", "cityName"],
                                         version=MESSAGE_ORDER, partition_by="month", **every)
         self.history_points = KeyedTable(f"{root}/history_points", ["locationId", "dateId"],
-                                         version=C.POINT_ORDER, partition_by="month", **every)
+                                         version=C.POINT_ORDER, partition_by="provinces", **every)
         self.imported_cities = KeyedTable(f"{root}/imported_cities", ["datetime", "pid", "cityName"],
                                           version=MESSAGE_ORDER, partition_by="month", **every)
-        self.national_summary = KeyedTable(f"{root}/national_summary", ["datetime"],
-                                           replace_by=["datetime"], **every)
-        self.national_trend = KeyedTable(f"{root}/national_trend", ["dateId"], replace_by=["dateId"], **every)
-        self.imported_by_province = KeyedTable(f"{root}/imported_by_province",
-                                               ["datetime", "provinceShortName", "pid"],
-                                               replace_by=["datetime"], **every)
+        self.national_summary = RunningTotals(f"{root}/national_summary", ["datetime"], [*COUNTERS, RECORDS], compact_every)
+        self.national_trend = RunningTotals(f"{root}/national_trend", ["dateId"], [*C.TREND_MEASURES, RECORDS], compact_every)
+        self.imported_by_province = RunningTotals(f"{root}/imported_by_province", ["datetime", "provinceShortName", "pid"],
+                                                  ["confirmedCount", RECORDS], compact_every)
 
     # Reads of the maintained tables, shaped as the batch jobs return them.
     def read_national_summary(self, spark) -> DataFrame:
-        return self.national_summary.read(spark, empty=f"datetime string, {_COUNTER_DDL}").select(
-            "datetime", *COUNTERS)
+        return _with_records(self.national_summary, spark, f"datetime string, {_COUNTER_DDL}")
 
     def read_national_trend(self, spark) -> DataFrame:
         ddl = "dateId string, " + ", ".join(f"{c} bigint" for c in C.TREND_MEASURES)
-        return self.national_trend.read(spark, empty=ddl).select("dateId", *C.TREND_MEASURES)
+        return _with_records(self.national_trend, spark, ddl)
 
     def read_province_snapshot(self, spark) -> DataFrame:
         ddl = f"datetime string, locationId bigint, provinceShortName string, {_COUNTER_DDL}"
@@ -84,27 +94,42 @@ class CaseTables:
 
     def read_imported_by_province(self, spark) -> DataFrame:
         ddl = "datetime string, provinceShortName string, pid bigint, confirmedCount bigint"
-        return self.imported_by_province.read(spark, empty=ddl).select(
-            "datetime", "provinceShortName", "pid", "confirmedCount")
+        return _with_records(self.imported_by_province, spark, ddl)
 
     def read_rejects(self, spark) -> DataFrame:
         ddl = "topic string, partition int, offset bigint, timestamp timestamp, value string, reason string"
         return self.rejects.read(spark, empty=ddl).select(*D.REJECT_COLUMNS)
 
 
-def _with_month(df: DataFrame, date: str = "datetime", pattern: str = r"^(\d{4}-(?:0[1-9]|1[0-2]))-") -> DataFrame:
-    """Add the storage folder key: the month that ``date`` begins with.
+def _with_month(df: DataFrame) -> DataFrame:
+    """Add the storage folder key: the month that ``datetime`` begins with.
 
     Dates that name no month share one folder, so the calendar bounds the
     number of folders whatever text arrives.
     """
-    return df.withColumn("month", F.nullif(F.regexp_extract(date, pattern, 1), F.lit("")))
+    return df.withColumn("month", F.nullif(F.regexp_extract("datetime", r"^(\d{4}-(?:0[1-9]|1[0-2]))-", 1), F.lit("")))
 
 
-def _on_touched(stored: DataFrame, batch_rows: DataFrame, column: str) -> DataFrame:
-    """Stored rows whose ``column`` value occurs in the batch (null matches null)."""
-    touched = batch_rows.select(column).distinct()
-    return stored.join(touched, stored[column].eqNullSafe(touched[column]), "left_semi")
+def _move_totals(totals: RunningTotals, store: KeyedTable, rows: DataFrame, batch_id: int) -> None:
+    """Move ``totals`` by what a batch's ``rows``, one per key of ``store``, change in that store.
+
+    A row counts if it is newer than the stored one, which then no longer
+    counts, wherever the two belong.  The store is read as it stood before the batch.
+    """
+    measures = [c for c in totals.sums if c != RECORDS]
+    old = store.read(rows.sparkSession, touched=rows.select(store.partition_by), empty=rows, before=batch_id)
+    old = old.withColumn("_stored", F.lit(True)).alias("old")
+    same = reduce(lambda a, b: a & b, [F.col(f"new.{k}").eqNullSafe(F.col(f"old.{k}")) for k in store.keys])
+    version = lambda side: F.struct(*[F.col(f"{side}.{c}") for c in store.version])
+    stored = F.col("_stored").isNotNull()
+
+    def counted(side: str, sign: int):
+        return F.struct(*[F.col(f"{side}.{k}").alias(k) for k in totals.keys],
+                        *[(F.col(f"{side}.{c}") * sign).alias(c) for c in measures], F.lit(sign).cast("bigint").alias(RECORDS))
+
+    changes = (rows.alias("new").join(old, same, "left").where(~stored | (version("new") > version("old")))
+               .select(F.inline(F.when(stored, F.array(counted("new", 1), counted("old", -1))).otherwise(F.array(counted("new", 1))))))
+    totals.add(changes.groupBy(*totals.keys).agg(*_sums(totals.sums)), batch_id)
 
 
 def _province_rows(provinces: DataFrame) -> DataFrame:
@@ -139,38 +164,28 @@ def process_case_batch(batch: DataFrame, batch_id: int, tables: CaseTables,
         provinces = D.province_records(records)
         cities = D.city_records(records)
 
-        # Province snapshots, then the national totals of the dates they touch.
+        # Province snapshots and the national totals of their dates.
         snap = once(_with_month(_province_rows(provinces)))
+        _move_totals(tables.national_summary, tables.province_snapshot, snap, batch_id)
         tables.province_snapshot.write(snap, batch_id)
-        current = _on_touched(tables.province_snapshot.read(spark, touched=snap.select("month"), empty=snap),
-                              snap, "datetime")
-        tables.national_summary.write(current.groupBy("datetime").agg(*_sums(COUNTERS)), batch_id)
-
-        # History points, then the national trend of the days they touch.  Every
-        # province message carries its whole history, so points are stored by
-        # month (yyyyMM of dateId): a batch rewrites a few month folders rather
-        # than one folder per day, and still reads back only touched months.
+
+        # History points and the national trend of their days.  Every province
+        # message carries its whole history, so points are stored by province.
         point_cols = C.POINT_ORDER + C.TREND_MEASURES
         points = C.explode_history(provinces)
-        kept = once(_with_month(latest_per_key(points.select("locationId", "dateId", *point_cols),
-                                               ["locationId", "dateId"], C.POINT_ORDER, point_cols),
-                                "dateId", r"^(\d{4}(?:0[1-9]|1[0-2]))"))
+        kept = once(latest_per_key(points.select("locationId", "dateId", *point_cols),
+                                   ["locationId", "dateId"], C.POINT_ORDER, point_cols)
+                    .withColumn("provinces", F.pmod(F.xxhash64("locationId"), F.lit(PROVINCE_FOLDERS)).cast("string")))
+        _move_totals(tables.national_trend, tables.history_points, kept, batch_id)
         tables.history_points.write(kept, batch_id)
-        days = _on_touched(tables.history_points.read(spark, touched=kept.select("month"), empty=kept),
-                           kept, "dateId")
-        tables.national_trend.write(days.groupBy("dateId").agg(*_sums(C.TREND_MEASURES)), batch_id)
 
-        # Imported-case rows, then the per-province totals of the dates they touch.
+        # Imported-case rows and the totals of their provinces.
         imp_cols = MESSAGE_ORDER + ["provinceShortName", "confirmedCount"]
         imported = C.imported_records(cities).where(F.col("cityName").isNotNull())
         imp = once(_with_month(latest_per_key(imported.select("datetime", "pid", "cityName", *imp_cols),
                                               ["datetime", "pid", "cityName"], MESSAGE_ORDER, imp_cols)))
+        _move_totals(tables.imported_by_province, tables.imported_cities, imp, batch_id)
         tables.imported_cities.write(imp, batch_id)
-        rows = _on_touched(tables.imported_cities.read(spark, touched=imp.select("month"), empty=imp),
-                           imp, "datetime")
-        tables.imported_by_province.write(
-            rows.groupBy("datetime", "provinceShortName", "pid")
-            .agg(F.sum("confirmedCount").cast("bigint").alias("confirmedCount")), batch_id)
 
         # City snapshots of the chosen province.
         tables.city_snapshot.write(_with_month(_city_rows(cities, province)), batch_id)

@@ -14,6 +14,7 @@ from epiledger.sinks.keyed_table import KeyedTable
 from epiledger.sources.tables import read_table
 from epiledger.sources.topics import file_topic_source
 from epiledger.streaming import case_job, supply_job
+from helpers import T0, messages
 from oracle import spark_rows
 
 DRAIN = {"availableNow": True}
@@ -93,6 +94,18 @@ def test_late_older_record_does_not_replace_newer(spark, case_input, scratch):
     assert spark_rows(tables.read_province_snapshot(spark)) == spark_rows(C.province_snapshot(provinces))
 
 
+def test_totals_follow_records_that_change_their_province(spark, scratch):
+    # Made-up imported cases: one record moves to another province name, and back in an older copy that comes late.
+    case = '{"cityName":"境外输入","pid":1,"provinceShortName":"%s","confirmedCount":%d,"datetime":"2021-02-01"}'
+    msgs = messages(spark, [case % ("甲", 3), case % ("乙", 4), case % ("甲", 9)], times=[T0, T0.replace(hour=9), T0.replace(hour=2)])
+    tables = case_job.CaseTables(f"{scratch}/tables")
+    for batch, expected in enumerate([{("甲", 3)}, {("乙", 4)}, {("乙", 4)}]):
+        for _ in range(2):
+            case_job.process_case_batch(msgs.where(F.col("offset") == batch), batch, tables)
+            rows = tables.read_imported_by_province(spark).collect()
+            assert {(r["provinceShortName"], r["confirmedCount"]) for r in rows} == expected
+
+
 def test_raw_totals_and_ranking_streams(spark, case_input, scratch):
     slices = _split(case_input, f"{scratch}/slices", 3)
     inbox = f"{scratch}/inbox"
@@ -153,8 +166,6 @@ def test_case_pipeline_raw_mode(spark, case_input, scratch):
 
 
 def test_batches_without_provinces_or_rows(spark, scratch):
-    from helpers import messages
-
     tables = case_job.CaseTables(f"{scratch}/tables")
     # A made-up first batch holding only a city record and a reject.
     city = '{"cityName":"甲市","pid":1,"provinceShortName":"澜川","confirmedCount":3,"datetime":"2021-02-01"}'

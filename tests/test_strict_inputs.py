@@ -33,8 +33,8 @@ def test_a_supply_count_is_an_integer(spark):
 def test_arrays_with_text_behind_them_give_no_rows(spark):
     for array, count in (('[{"locationId":1}],5]', 0), ('[{"locationId":1}]]', 0), ('[{"locationId":1},3,null,{}]', 2), ("[]", 0)):
         assert I.explode_provinces(page(spark, wrap_script(array))).count() == count
-    cities = spark.createDataFrame([(1, 0, "d", "n", 2, '[{"cityName":"a"}],5]'), (1, 1, "d", "n", 2, '[{"cityName":"a"}]')],
-                                   "page_id long, pos int, datetime string, provinceShortName string, locationId long, cities string")
+    cities = spark.createDataFrame([(1, 9, 0, "d", "n", 2, '[{"cityName":"a"}],5]'), (1, 9, 1, "d", "n", 2, '[{"cityName":"a"}]')],
+                                   "page_id long, fetched_ms long, pos int, datetime string, provinceShortName string, locationId long, cities string")
     assert [r["ppos"] for r in I.explode_cities(cities).collect()] == [1]
     assert I.explode_provinces(page(spark, wrap_script('[{"locationId":1}]}catch(e){x[0]'))).count() == 0
     record = '{"locationId":1,"datetime":"2021-02-01","statisticsData":"[{\\"dateId\\":20210131}] junk"}'
