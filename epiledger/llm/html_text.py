@@ -7,10 +7,10 @@ whose mean is above the threshold (the standard deviation of the smoothed
 ratios) are the content; a region is taken whole, so its short paragraphs
 stay.  A region is the text directly inside one container, in an article too.
 
-Markup that names menus, forms, adverts, notices or reader comments is only
-evidence: it removes an element that is small or has few characters per tag,
-but none that holds most of the page's text, such as a form around all of it.
-Only a few words, such as a footer's, go even so if an article stands beside them.
+Markup that names menus, forms, adverts, notices or reader comments removes an
+element, however much text it holds, but not one that encloses the article, such as
+a form around the whole page.  The article is known by its element, or else by
+being the only text that could be one.
 """
 
 from __future__ import annotations
@@ -47,8 +47,8 @@ NAMES = frozenset("""ad ads advert advertisement adverts alert banner breadcrumb
 #: A new one of these ends an open one beside it.
 SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
             "td": {"td", "th"}, "th": {"td", "th"}}
-#: Characters below which an element named as something beside the article is small on any page.
-SMALL = 300
+#: Text that could be an article has at least so many characters, and so many per tag.
+STORY, STORY_RATIO = 100, 20
 KERNEL = np.exp(-0.5 * np.arange(-3, 4) ** 2.0)
 
 
@@ -61,7 +61,7 @@ class Lines(HTMLParser):
         self.count: Counter[str] = Counter()
         self.lines: list[list] = [[[], 1, 0]]
         self.parents, self.named = [0], [False]  # per region: the one around it, whether it is named as beside the article
-        self.articles = [False]  # per region: whether it lies in an article
+        self.articles = [False]  # per region: whether it is part of an article, and not of something named within
 
     def _state(self) -> tuple[bool, int, bool]:
         return self.open[-1][1:] if self.open else (True, 0, False)
@@ -100,12 +100,13 @@ class Lines(HTMLParser):
             shown = shown and tag not in APART and "hidden" not in named
             beside = tag in BESIDE or tag == "header" and not article or (
                 tag not in ("html", "body", "main") and not NAMES.isdisjoint(words))
+            article = (article or tag in ("article", "main")) and not beside
             if beside or tag in BLOCKS and tag not in FLOW and tag != "header":
                 self.parents.append(region)
                 self.named.append(beside)
-                self.articles.append(article or tag in ("article", "main"))
+                self.articles.append(article)
                 region = len(self.parents) - 1
-            self.open.append((tag, shown, region, article or tag in ("article", "main")))
+            self.open.append((tag, shown, region, article))
             self.count[tag] += 1
         self._turn(tag)
         if tag == "br":
@@ -130,22 +131,24 @@ class Lines(HTMLParser):
             self.lines[-1][0].append(data)
 
     def surroundings(self, sizes: list[int], tags: list[int], regions: list[int]) -> list[bool]:
-        """Whether each region lies beside the article, by its name and by its text; given are the lines."""
+        """Whether each region lies beside the article; given are the lines."""
         chars, marks = [0] * len(self.parents), [0] * len(self.parents)
         for size, n, region in zip(sizes, tags, regions):
             chars[region] += size
             marks[region] += n
         story = [n * inside for n, inside in zip(chars, self.articles)]
-        small = max(SMALL, max(chars) / 2)
-        for region in range(len(chars) - 1, 0, -1):
-            chars[self.parents[region]] += chars[region]
-            marks[self.parents[region]] += marks[region]
+        within, free = self.named[:], False  # in a named region; whether other text could be the article
+        for region, parent in enumerate(self.parents[1:], 1):
+            within[region] = within[region] or within[parent]
+        if sum(story) < STORY:  # no article element: all text may be the story
+            free = any(n >= max(STORY, STORY_RATIO * m) and not w for n, m, w in zip(chars, marks, within))
+            story = chars
+        for region in range(len(story) - 1, 0, -1):
             story[self.parents[region]] += story[region]
-        out = [False] * len(chars)
-        for region in range(1, len(chars)):
-            few = chars[region] < small or chars[region] * marks[0] < chars[0] * marks[region]
-            most = 2 * chars[region] > chars[0] and (chars[region] >= SMALL or story[region] == story[0])
-            out[region] = out[self.parents[region]] or self.named[region] and few and not most
+        out = [False] * len(story)
+        for region in range(1, len(story)):
+            encloses = 2 * story[region] > story[0] and not free
+            out[region] = out[self.parents[region]] or self.named[region] and not encloses
         return out
 
 
@@ -156,7 +159,7 @@ INLINE_OR_P = frozenset("""a abbr b bdi bdo big cite code del dfn em font i ins
 def main_text(html: str | None) -> str:
     """The article of one page; empty for a page without text."""
     page = Lines()
-    page.feed(html or "")
+    page.feed((html or "") + "<!-- -->")  # ends a comment that is left open
     page.close()
     lines = [("".join(parts), tags, region) for parts, tags, region in page.lines]
     lines = [x for x in lines if x[0] and not x[0].isspace()]

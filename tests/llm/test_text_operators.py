@@ -50,6 +50,25 @@ def test_main_text_is_chosen_by_its_ratio_whatever_the_markup_is_called():
     assert html_text.main_text(f"<article>{body}{links}</article>") == both
 
 
+def test_main_text_leaves_out_comments_and_footers_of_any_length():
+    # An article, reader comments and a footer made up for the test.
+    story = " ".join(["A sentence of the story that goes on for a while."] * 6)
+    comment = " ".join(["I have read this and want to say a lot about it."] * 8)
+    comments = "<div id='comments'>" + f"<div><p>{comment}</p></div>" * 6 + "</div>"
+    for page in (f"<article><p>{story}</p></article>{comments}", f"<main><p>{story}</p>{comments}</main>",
+                 f"<div><p>{story}</p></div>{comments}", f"<article><p>{story}</p></article><footer><p>{comment}</p></footer>",
+                 f"<form><div><article><p>{story}</p></article></div>{comments}</form>"):
+        assert html_text.main_text(page) == story
+
+
+def test_main_text_ends_open_comments_in_linear_time():
+    import time
+    began = time.process_time()
+    assert html_text.main_text("<p>only text" + "<!--" * 250_000) == "only text"
+    assert time.process_time() - began < 1
+    assert html_text.main_text("<script>a = '<!--'</script><p>only text") == "only text"
+
+
 def test_pieces_equal_the_library_and_decode(spark):
     texts = ODD + [" ".join(prose(300))]
     path = pieces.model_file()
