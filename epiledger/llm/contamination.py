@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epiledger.llm.storage import table
+from epiledger.llm.storage import put_back, set_aside, table
 from epiledger.llm.words import ALPHANUMERIC, Words, find_words, hash_words, slices
 
 SIZE = 10
@@ -199,5 +199,5 @@ def document_contamination(spark, base_dir: str) -> DataFrame:
 
 def clean_documents(spark, docs: DataFrame, base_dir: str) -> DataFrame:
     """The documents without any benchmark passage, unchanged."""
-    found = contamination(docs, table(spark, base_dir, "benchmark")).where("n_hit > 0").select(F.col("digest").alias("_digest"))
-    return docs.withColumn("_digest", digest("text")).join(found.distinct(), "_digest", "left_anti").select(*docs.columns)
+    found = contamination(docs, table(spark, base_dir, "benchmark")).where("n_hit > 0").select("digest").distinct()
+    return put_back(set_aside(docs).withColumn("digest", digest("text")).join(found, "digest", "left_anti"), docs.columns)

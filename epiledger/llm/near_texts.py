@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epiledger.llm.components import components
-from epiledger.llm.storage import numbered, stored, table
+from epiledger.llm.storage import numbered, put_back, set_aside, stored, table
 from epiledger.llm.words import ALPHANUMERIC, find_words, hash_words, scramble, shingles, slices
 
 WORDS = 5
@@ -321,6 +321,6 @@ def distinct_texts(spark, base_dir: str) -> DataFrame:
 
 def first_documents(spark, docs: DataFrame, base_dir: str) -> DataFrame:
     """One document of each near-duplicate class: the one with the smallest id."""
-    rows = numbered(docs)
+    rows = numbered(set_aside(docs))
     copies = row_classes(rows).where("not kept").select("_row")
-    return rows.join(copies, "_row", "left_anti").select(*docs.columns)
+    return put_back(rows.join(copies, "_row", "left_anti"), docs.columns)

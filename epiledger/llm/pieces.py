@@ -249,6 +249,6 @@ def document_pieces(spark, base_dir: str, model_path: str | None = None) -> Data
 
 
 def encoded_documents(spark, docs: DataFrame, base_dir: str) -> DataFrame:
-    """``docs`` with a column ``piece_ids``, ready for training."""
+    """``docs`` with a column ``piece_ids``, ready for training; a column of that name is replaced."""
     return docs.select(*[docs[c] for c in docs.columns if c != "piece_ids"],
                        encode_text(docs["text"], model_file()).alias("piece_ids"))

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epiledger.llm.storage import numbered, stored, table
+from epiledger.llm.storage import numbered, put_back, set_aside, stored, table
 
 KINDS = ("email", "ip", "card", "phone")
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -198,7 +198,8 @@ def mask(docs: DataFrame, spans: DataFrame) -> DataFrame:
         return pa.array(out, pa.string())
 
     some = spans.where(F.size("spans") > 0).groupBy(F.col("digest").alias("_digest")).agg(F.first("spans").alias("_spans"))
-    return (docs.withColumn("_digest", F.sha2("text", 256)).join(some, "_digest", "left").withColumn("text", masked("text", "_spans")).select(*docs.columns))
+    rows = set_aside(docs).withColumn("_digest", F.sha2("text", 256)).join(some, "_digest", "left")
+    return put_back(rows.withColumn("text", masked("text", "_spans")), docs.columns)
 
 
 def _written(spans):

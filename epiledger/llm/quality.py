@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epiledger.llm.storage import table
+from epiledger.llm.storage import put_back, set_aside, table
 from epiledger.llm.words import slices, text_bytes
 
 CHUNK, STEP = 512, 448
@@ -175,5 +175,5 @@ def document_quality(spark, base_dir: str) -> DataFrame:
 def good_documents(spark, docs: DataFrame, base_dir: str) -> DataFrame:
     """The documents that the classifier does not reject, unchanged."""
     net = learn(docs, table(spark, base_dir, "labels").where(~held_out()))
-    return (docs.withColumn("_score", score_texts(docs, net)).where(F.col("_score") >= THRESHOLD)
-            .select(*docs.columns))
+    rows = set_aside(docs)
+    return put_back(rows.withColumn("score", score_texts(rows, net)).where(F.col("score") >= THRESHOLD), docs.columns)
