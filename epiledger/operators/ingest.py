@@ -125,17 +125,17 @@ def successful_fetches(fetches: DataFrame) -> DataFrame:
     return ok.select("url", "body", "fetched_ms").dropDuplicates(["url", "fetched_ms", "body"])
 
 
-def history_payloads(fetches: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
-    """Per (url, local fetch date), the ``data`` member of the latest good fetch.
-
-    A later body without usable data is not replaced by an earlier one: the
-    latest fetch is chosen first, its payload read second.
-    """
-    keep_last_of_repeated_keys(fetches)
+def latest_fetches(fetches: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
+    """(url, fetch_date, fetched_ms, body): the latest good fetch per address and local date."""
     good = fetches.where((F.col("status") == 200) & F.col("body").isNotNull())
     ok = good.select("url", "body", "fetched_ms").withColumn(
         "fetch_date", local_text_from_millis(F.col("fetched_ms"), zone))
-    latest = latest_per_key(ok, ["url", "fetch_date"], ["fetched_ms", "body"], ["fetched_ms", "body"])
+    return latest_per_key(ok, ["url", "fetch_date"], ["fetched_ms", "body"], ["fetched_ms", "body"])
+
+
+def fetch_payloads(latest: DataFrame) -> DataFrame:
+    """(url, fetch_date, fetched_ms, payload): the ``data`` member of each fetched body, null if it has none."""
+    keep_last_of_repeated_keys(latest)
     parsed = parse_once(latest, ["url", "fetch_date", "fetched_ms"], {"_v": parse_value(F.col("body"))})
     data = F.expr("variant_get(_v, '$.data')")
     payload = F.when(F.expr("schema_of_variant(_v)").startswith("OBJECT")
@@ -144,21 +144,31 @@ def history_payloads(fetches: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
     return parsed.select("url", "fetch_date", "fetched_ms", payload.alias("payload"))
 
 
+def history_payloads(fetches: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
+    """Per (url, local fetch date), the ``data`` member of the latest good fetch.
+
+    A later body without usable data is not replaced by an earlier one: the
+    latest fetch is chosen first, its payload read second.
+    """
+    return fetch_payloads(latest_fetches(fetches, zone))
+
+
 def attach_history(provinces: DataFrame, payloads: DataFrame) -> DataFrame:
     """Replace each province's history URL with the payload fetched on its crawl date.
 
     A missing fetch, a null payload or a null URL gives '[]', so the row
-    stays a province.  ``payloads`` is unique per (url, fetch_date), so the
-    left join keeps exactly one row per province row.
+    stays a province; ``history_ms``, the payload's fetch time, is then null.
+    ``payloads`` is unique per (url, fetch_date), so the left join keeps exactly
+    one row per province row.
     """
     p = provinces.alias("p")
-    h = payloads.select("url", "fetch_date", "payload").alias("h")
+    h = payloads.select("url", "fetch_date", "payload", "fetched_ms").alias("h")
     joined = p.join(h, (F.col("p.statisticsData") == F.col("h.url"))
                     & (F.col("p.datetime") == F.col("h.fetch_date")), "left")
     cols = [c for c in provinces.columns if c not in ("statisticsData", "cities")]
     return joined.select(*[F.col(f"p.{c}").alias(c) for c in cols],
                          F.coalesce(F.col("h.payload"), F.lit("[]")).alias("statisticsData"),
-                         F.col("h.payload").isNull().alias("_fell_back"))
+                         F.when(F.col("h.payload").isNotNull(), F.col("h.fetched_ms")).alias("history_ms"))
 
 
 def fetch_failures(provinces: DataFrame, fetches: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
@@ -169,7 +179,7 @@ def fetch_failures(provinces: DataFrame, fetches: DataFrame, zone: str = DEFAULT
     """
     attached = attach_history(provinces.withColumn("_url", F.col("statisticsData")),
                               history_payloads(fetches, zone))
-    failed = attached.where("_fell_back").select("page_id", "pos", "datetime", "locationId",
+    failed = attached.where("history_ms is null").select("page_id", "pos", "datetime", "locationId",
                                                  F.col("_url").alias("url"))
     log = (fetches.select("url", "status", "fetched_ms",
                           F.sha2(F.col("body"), 256).alias("_digest"),

@@ -70,7 +70,7 @@ def history_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
 def attach_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Province rows with their history attached in place of the URL."""
     attached = I.attach_history(_provinces(spark, base_dir), I.history_payloads(_fetches(spark, base_dir)))
-    return attached.drop("fetched_ms", "_fell_back")
+    return attached.drop("fetched_ms", "history_ms")
 
 
 def fetch_failures(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -321,3 +321,10 @@ PUBLISH_AUDIT_SQL = (
     "AND coalesce('=' || pn.cityName, '') = coalesce('=' || tn.cityName, '') "
     "WHERE pn.province_id IS NULL OR tn.province_id IS NULL OR "
     + " OR ".join(f"pn.{c} <> tn.{c}" for c in _COUNTER_FIELDS))
+
+# Province records with their histories, as the continuous crawl leaves them.
+STREAM_CRAWL_SQL = (
+    f"WITH {PAGE_ARRAYS_SQL} SELECT a.page_id, a.pos, a.datetime, a.locationId, a.confirmedCount, "
+    "CASE WHEN a.payload IS NOT NULL THEN h.fetched_ms END AS history_ms, "
+    "CASE WHEN json_type(a.payload) = 'ARRAY' THEN CAST(json_array_length(a.payload) AS BIGINT) ELSE 0 END AS points "
+    "FROM attached a LEFT JOIN payloads h ON a.statisticsData = h.url AND a.datetime = h.fetch_date")

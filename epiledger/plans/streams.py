@@ -15,12 +15,12 @@ from epiledger.operators.latest import latest_per_key
 from epiledger.operators.supplies import LEDGER
 from epiledger.plans.ingest import publish_archive
 from epiledger.plans.supplies import AUDIT_GROUP, LATEST_COMMITS_SQL, SUPPLY_PARSE_SQL
-from epiledger.schemas import COUNTERS, MESSAGE_ORDER
+from epiledger.schemas import COUNTERS, MESSAGE_ORDER, TABLE_SCHEMAS
 from epiledger.session import new_run_folder
 from epiledger.sinks.keyed_table import KeyedTable
 from epiledger.sources.tables import read_table, table_path
-from epiledger.sources.topics import file_topic_source
-from epiledger.streaming import case_job, supply_job
+from epiledger.sources.topics import file_table_source, file_topic_source
+from epiledger.streaming import case_job, crawl_job, supply_job
 
 DRAIN = {"availableNow": True}
 
@@ -53,6 +53,16 @@ def stream_case_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     return case_job.RawTables(f"{run}/tables").read_trend(spark)
 
 
+def stream_crawl(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Crawl continuously from two streams, pages and fetched histories; returns the province records it keeps."""
+    run = new_run_folder(spark, "crawl-stream")
+    source = lambda name: file_table_source(spark, table_path(base_dir, name), TABLE_SCHEMAS[name])
+    _run([crawl_job.start_crawl(source("feed_pages"), source("history_fetches"), f"{run}/tables", f"{run}/checkpoint", trigger=DRAIN)])
+    return crawl_job.CrawlTables(f"{run}/tables").read_provinces(spark).select(
+        "page_id", "pos", "datetime", "locationId", "confirmedCount", "history_ms",
+        F.coalesce(F.json_array_length("statisticsData"), F.lit(0)).cast("bigint").alias("points"))
+
+
 def archive_replay(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rebuild the case tables from saved pages and fetched histories alone; returns the national trend.
 

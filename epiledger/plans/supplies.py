@@ -8,6 +8,7 @@ from epiledger.operators import decode as D
 from epiledger.operators import offsets as O
 from epiledger.operators import supplies as S
 from epiledger.operators import views as V
+from epiledger.operators.waits import supply_demand_waits as supply_waits
 from epiledger.sources.tables import read_table
 
 SUPPLY_TOPIC = "supply_messages"
@@ -103,6 +104,11 @@ def supply_replay_corrections(spark: SparkSession, base_dir: str) -> DataFrame:
     return S.supply_replay_corrections(O.in_ranges(_signed(spark, base_dir), O.repeated_ranges(_commits(spark, base_dir))))
 
 
+def supply_demand_waits(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How long every request for an item waited for stock, and which still wait."""
+    return supply_waits(D.decode_supply_messages(_messages(spark, base_dir)))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect) stating what the jobs above return, over the
 # input tables registered as views under their names.
@@ -201,3 +207,12 @@ SUPPLY_REPLAY_CORRECTIONS_SQL = (
     "SELECT groupid, name, CAST(sum(extra) AS BIGINT) AS repeats, "
     + ", ".join(f"CAST(sum({c} * extra) AS BIGINT) AS {c}" for c in S.LEDGER)
     + " FROM times JOIN signed_kc USING (topic, \"partition\", \"offset\") GROUP BY groupid, name")
+SUPPLY_DEMAND_WAITS_SQL = (
+    f"WITH {SUPPLY_PARSE_SQL}, flow AS (SELECT *, row_number() OVER w AS nth, "
+    "sum(CASE WHEN kind IN ('采购', '下拨', '捐赠') THEN quantity ELSE 0 END) OVER w AS inflow, "
+    "sum(CASE WHEN kind IN ('消耗', '需求') THEN quantity ELSE 0 END) OVER w AS outflow FROM moves "
+    "WINDOW w AS (PARTITION BY name ORDER BY \"timestamp\", \"partition\", \"offset\" ROWS UNBOUNDED PRECEDING)), "
+    "covered AS (SELECT r.topic, r.\"partition\", r.\"offset\", r.name, r.quantity, r.\"timestamp\" AS requested_at, "
+    "arg_min(c.\"timestamp\", c.nth) AS covered_at FROM flow r LEFT JOIN flow c ON r.name = c.name AND c.nth >= r.nth "
+    "AND c.inflow >= r.outflow WHERE r.kind = '需求' AND r.quantity > 0 GROUP BY ALL) "
+    "SELECT *, CAST(floor((epoch_us(covered_at) - epoch_us(requested_at)) / 1000000) AS BIGINT) AS wait_seconds FROM covered")

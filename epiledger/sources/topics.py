@@ -7,6 +7,7 @@ value`` so the decode operators work on either.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from epiledger.schemas import MESSAGE_SCHEMA
 
@@ -38,16 +39,21 @@ def _is_file(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
 
 
-def file_topic_source(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """Stream a topic dump: a Parquet folder, or one Parquet file.
+def file_table_source(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
+    """Stream a table of the given schema: a Parquet folder, or one Parquet file.
 
     New files dropped into the folder become new micro-batches.
     ``files_per_batch`` bounds how many files one micro-batch takes.
     """
-    reader = spark.readStream.schema(MESSAGE_SCHEMA)
+    reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if _is_file(spark, path):
         parent, _, name = path.rstrip("/").rpartition("/")
         return reader.option("pathGlobFilter", name).parquet(parent)
     return reader.parquet(path)
+
+
+def file_topic_source(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """Stream a topic dump (see :func:`file_table_source`)."""
+    return file_table_source(spark, path, MESSAGE_SCHEMA, files_per_batch)

@@ -9,7 +9,8 @@ import pytest
 from epiledger.operators import decode as D
 from epiledger.operators import offsets as O
 from epiledger.operators import supplies as S
-from epiledger.plans import streams
+from epiledger.operators.waits import supply_demand_waits
+from epiledger.plans import streams, supplies
 from epiledger.schemas import OFFSET_COMMIT_SCHEMA
 from epiledger.sinks.positions import BLOCK, ConsumedPositions
 from epiledger.sources.topics import file_topic_source
@@ -118,3 +119,37 @@ def test_what_was_counted_twice_equals_a_plain_count(spark):
                 repeats, kc = expected.get((g, name), (0, 0))
                 expected[g, name] = (repeats + n - 1, kc + (n - 1) * count * (1 if kind == "采购" else -1))
     assert {(r["groupid"], r["name"]): (r["repeats"], r["kc"]) for r in found} == expected
+
+
+@pytest.mark.parametrize("stretches", [1, 7, 40])
+def test_waits_equal_a_plain_queue(spark, stretches):
+    draw = random.Random(stretches)
+    kinds = ["采购", "捐赠", "消耗", "需求", "需求"]
+    moves = [(draw.choice("aaaab"), draw.randint(-4, 30), draw.choice(kinds)) for _ in range(400)]
+    times = [T0 + dt.timedelta(milliseconds=300 * draw.randint(0, 500)) for _ in moves]
+    msgs = messages(spark, [movement(*m) for m in moves], times=times)
+    spark.conf.set("spark.sql.shuffle.partitions", str(stretches))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = {r["offset"]: (r["covered_at"], r["wait_seconds"]) for r in supply_demand_waits(D.decode_supply_messages(msgs.union(msgs))).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "4")
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    expected = {}
+    for item in "ab":
+        own = sorted((times[i], i) for i, m in enumerate(moves) if m[0] == item)
+        flows, inflow, outflow = [], 0, 0
+        for _, i in own:
+            _, count, kind = moves[i]
+            inflow, outflow = inflow + count * (kind in "采购捐赠"), outflow + count * (kind in "消耗需求")
+            flows.append((inflow, outflow))
+        for k, (asked, i) in enumerate(own):
+            if moves[i][2] == "需求" and moves[i][1] > 0:
+                at = next((t for (t, _), (reached, _) in zip(own[k:], flows[k:]) if reached >= flows[k][1]), None)
+                expected[i] = (at, at and (at - asked) // dt.timedelta(seconds=1))
+    assert found == expected and any(at is None for at, _ in expected.values()) and any(w for _, w in expected.values())
+
+
+def test_waits_equal_reference_sql(spark, data_root):
+    base = os.path.join(data_root, "sf0.001")
+    assert_same(supplies.supply_demand_waits(spark, base), duckdb_over(base), supplies.SUPPLY_DEMAND_WAITS_SQL)
