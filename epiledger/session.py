@@ -16,8 +16,6 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
-    "spark.sql.streaming.stateStore.providerClass":
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.variant.allowDuplicateKeys": "true",  # of a repeated JSON key the last value counts
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
