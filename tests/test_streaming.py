@@ -11,6 +11,7 @@ from epiledger.operators import offsets as O
 from epiledger.operators import supplies as S
 from epiledger.operators import views as V
 from epiledger.sinks.keyed_table import KeyedTable
+from epiledger.sinks.topic import console_sink
 from epiledger.sources.tables import read_table
 from epiledger.sources.topics import file_topic_source
 from epiledger.streaming import case_job, supply_job
@@ -193,3 +194,11 @@ def test_a_batch_reads_only_the_months_it_touches(spark, scratch):
             assert sum(m.get().value() for m in read if m.isDefined()) == files
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_a_stream_can_be_printed(spark, scratch):
+    spark.createDataFrame([("x" * 200,)], "value string").write.parquet(f"{scratch}/in")
+    query = console_sink(spark.readStream.schema("value string").parquet(f"{scratch}/in"))
+    query.processAllAvailable()
+    query.stop()
+    assert query.exception() is None and query.recentProgress[0].numInputRows == 1
