@@ -2,7 +2,6 @@
 
 import datetime as dt
 import os
-import random
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
