@@ -9,7 +9,8 @@ are candidates, and each candidate pair is verified on the full sets.
 Exact copies are joined first and take part as one text.  In a band's bucket
 every text is first compared with the one of smallest id only.  Where that
 leaves a bucket with texts of several groups, all pairs across groups are
-verified there, in blocks.
+verified there, in blocks.  Texts of one large group never meet in a block
+pair, so a stray text among a million near copies costs one copy of each.
 
 Rarity: a shingle in fewer than ``COMMON`` of the texts has the weight of one in
 exactly that share.  So only common shingles need a count, and there are never
@@ -26,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epiledger.llm.components import components
+from epiledger.llm.joins import join_evenly
 from epiledger.llm.storage import numbered, put_back, set_aside, stored, table
 from epiledger.llm.words import ALPHANUMERIC, find_words, hash_words, scramble, shingles, slices
 
@@ -89,9 +91,11 @@ class Rarity:
 def common_shingles(docs: DataFrame, common: float = COMMON) -> Rarity:
     """Weights of the shingles in at least ``common`` of all texts, exactly counted.
 
-    A shingle that is common in all texts is so in at least one crowd of them.
-    Tasks propose what is common in a crowd of theirs; a second pass counts
-    the proposals everywhere.
+    Tasks tell what is at least half as common in a crowd of their texts, with
+    its count there.  The other crowds add less than half of ``common`` of all
+    texts, so these counts of a common shingle sum up to more than the other
+    half.  Few shingles reach that sum, however large the corpus; only these
+    go to the driver, and a second pass counts them everywhere.
     """
 
     def propose(batches):
@@ -109,10 +113,12 @@ def common_shingles(docs: DataFrame, common: float = COMMON) -> Rarity:
 
     def often(held, texts):
         keys, n = np.unique(np.concatenate(held), return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(keys[n >= common * texts].view(np.int64))], ["key"])
+        own = n >= common / 2 * texts
+        return pa.RecordBatch.from_arrays([pa.array(keys[own].view(np.int64)), pa.array(n[own])], ["key", "n"])
 
     texts = docs.select("text")
-    rows = texts.mapInArrow(propose, "key long").distinct().toArrow()
+    rows = (texts.mapInArrow(propose, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+            .where(F.col("n") >= common / 2 * docs.count()).select("key").toArrow())
     sent = docs.sparkSession.sparkContext.broadcast(np.sort(np.asarray(rows.column("key").combine_chunks()).view(np.uint64)))
 
     def count(batches):
@@ -211,27 +217,50 @@ def verified(pairs: DataFrame, texts: DataFrame, rarity: Rarity, similarity: flo
             yield batch.select(["a", "b"]).filter(pa.array(near))
 
     side = lambda key, text: texts.select(F.col("doc_id").alias(key), F.col("text").alias(text))
-    return (pairs.join(side("a", "one"), "a").join(side("b", "two"), "b").select("a", "b", "one", "two")
+    return (join_evenly(pairs, side("a", "one"), "a", by="b").join(side("b", "two"), "b").select("a", "b", "one", "two")
             .mapInArrow(verify, "a long, b long"))
 
 
+def block_pairs(rows: DataFrame, size: int = BLOCK) -> DataFrame:
+    """``rows`` (band, doc_id, component, ...) once for each pair of blocks (i, j) of their bucket that they belong to.
+
+    A component with more than ``size`` texts in a bucket has blocks of its
+    own, the smaller ones share theirs.  Two blocks of one large component form
+    no pair.  ``left`` tells whether a row is from block i; buckets with a
+    single block share a ``part``, others are one.
+    """
+    sizes = rows.groupBy("band", "component").agg(F.count(F.lit(1)).alias("n"))
+    blocks = lambda n: F.ceil(n / size).cast("int").alias("blocks")
+    large = F.col("n") > size
+    owners = (sizes.groupBy("band").agg(
+        F.collect_list(F.when(large, F.struct(F.col("component").alias("owner"), blocks(F.col("n"))))).alias("large"),
+        F.sum(F.when(large, 0).otherwise(F.col("n"))).alias("small"), F.sum("n").alias("n"))
+        .withColumn("owners", F.concat("large", F.array(F.struct(F.lit(None).cast("long").alias("owner"), blocks(F.col("small"))))))
+        .select("band", "owners", "n"))
+    owners = stored(owners, "owners")
+    many = 1 + rows.count() // size
+
+    mine = F.coalesce(F.get(F.filter("owners", lambda o: o.owner == F.col("component")), F.lit(0)), F.element_at("owners", -1))
+    met = F.filter("owners", lambda o: (o.blocks > 0) & (o.owner.isNull() | ~o.owner.eqNullSafe(F.col("mine.owner"))))
+    single = (F.size("owners") == 1) & (F.col("mine.blocks") == 1)
+    return (join_evenly(rows, owners.drop("n"), "band", by="doc_id", counts=owners).withColumn("mine", mine)
+            .withColumn("own", F.struct("mine.owner", F.pmod(F.xxhash64("doc_id"), "mine.blocks").cast("int").alias("nth")))
+            .withColumn("met", F.explode(met))
+            .withColumn("nth", F.explode(F.sequence(F.lit(0), F.col("met.blocks") - 1)))
+            .withColumn("other", F.struct("met.owner", "nth"))
+            .withColumn("i", F.least("own", "other")).withColumn("j", F.greatest("own", "other"))
+            .withColumn("left", F.col("own") == F.col("i"))
+            .withColumn("part", F.when(single, F.pmod("band", F.lit(many))).otherwise(F.col("band")))
+            .drop("owners", "mine", "own", "met", "nth", "other"))
+
+
 def links_across(rows: DataFrame, rarity: Rarity, similarity: float) -> DataFrame:
     """(a, b): similar texts of one bucket, but of different groups.
 
     ``rows`` has (band, doc_id, component, bands, text).  Pairs are verified
-    where they are found, so only links
-    leave a task, and each text's shingles are made once per block.  A bucket is cut
-    into blocks, and each pair of blocks is one group of rows; buckets of a
-    single block share groups.  A pair comes from its smallest band only.
+    where they are found, so only links leave a task, and each text's shingles
+    are made once per pair of blocks.  A pair comes from its smallest band only.
     """
-    blocks = rows.groupBy("band").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
-    many = 1 + rows.count() // BLOCK
-    own = F.pmod(F.xxhash64("doc_id"), "blocks").cast("int")
-    dealt = (rows.join(blocks, "band").withColumn("own", own)
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .withColumn("i", F.least("own", "other")).withColumn("j", F.greatest("own", "other"))
-             .withColumn("part", F.when(F.col("blocks") == 1, F.pmod("band", F.lit(many))).otherwise(F.col("band"))))
-
     sent = rows.sparkSession.sparkContext.broadcast(rarity)
 
     def compare(group: pa.Table) -> pa.Table:
@@ -239,14 +268,14 @@ def links_across(rows: DataFrame, rarity: Rarity, similarity: float) -> DataFram
         sets, counts, bounds = counted_shingles(group.column("text").combine_chunks())
         weights = sent.value.weigh(sets, counts)
         own = [(sets[a:b], weights[a:b]) for a, b in zip(bounds, bounds[1:])]
-        band, ids, component, block = (np.asarray(group.column(n).combine_chunks()) for n in ("band", "doc_id", "component", "own"))
+        band, ids, component, left = (group.column(n).to_numpy() for n in ("band", "doc_id", "component", "left"))
         bands = np.asarray(group.column("bands").combine_chunks().flatten()).reshape(-1, BANDS)
         single, found = group.column("i")[0].as_py() == group.column("j")[0].as_py(), [(ids[:0], ids[:0])]
         edges = np.concatenate([[0], np.flatnonzero(np.diff(band)) + 1, [len(ids)]])
         for low, high in zip(edges, edges[1:]):
             at = slice(low, high)
             one, two = np.nonzero((ids[at][:, None] < ids[at]) & (component[at][:, None] != component[at])
-                                  & (single | (block[at][:, None] != block[at])))
+                                  & (single | (left[at][:, None] != left[at])))
             for start in range(0, len(one), 1 << 16):
                 a, b = one[start:start + (1 << 16)] + low, two[start:start + (1 << 16)] + low
                 first = ~((bands[a] == bands[b]) & (bands[a] < band[low])).any(1)
@@ -256,7 +285,7 @@ def links_across(rows: DataFrame, rarity: Rarity, similarity: float) -> DataFram
         a, b = map(np.concatenate, zip(*found))
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
-    return dealt.groupBy("part", "i", "j").applyInArrow(compare, "a long, b long")
+    return block_pairs(rows).groupBy("part", "i", "j").applyInArrow(compare, "a long, b long")
 
 
 def text_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -267,10 +296,11 @@ def text_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """
     rarity = common_shingles(docs)
     signed = stored(signatures(docs, rarity), "signatures")
-    copies = signed.groupBy("digest").agg(F.min("doc_id").alias("first"), F.first("bands").alias("bands"))
+    copies = stored(signed.groupBy("digest").agg(F.min("doc_id").alias("first"), F.first("bands").alias("bands"),
+                                                 F.count(F.lit(1)).alias("n")), "copies")
     banded = copies.select(F.col("first").alias("doc_id"), F.explode("bands").alias("band"))
-    least = banded.groupBy("band").agg(F.min("doc_id").alias("least"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    shared = stored(banded.join(least, "band").select("band", "doc_id", "least"), "buckets")
+    least = stored(banded.groupBy("band").agg(F.min("doc_id").alias("least"), F.count(F.lit(1)).alias("n")).where("n > 1"), "bands")
+    shared = stored(join_evenly(banded, least.drop("n"), "band", by="doc_id", counts=least), "buckets")
     # The ids grow with the corpus, so they are merged with the texts and not sent to all tasks.
     texts = stored(docs.select(F.col("doc_id").cast("long"), "text")
                    .join(shared.select("doc_id").distinct().hint("merge"), "doc_id", "left_semi"), "texts")
@@ -279,17 +309,18 @@ def text_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     links = stored(verified(first, texts, rarity, similarity), "links")
     groups = stored(components(links), "groups")
 
-    split = shared.join(groups, F.col("doc_id") == F.col("node"), "left").select(
-        "band", "doc_id", "least", F.coalesce("component", "doc_id").alias("component"))
-    mixed = split.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
-    rest = (split.join(mixed.select("band"), "band").where("doc_id <> least").drop("least")
-            .join(copies.withColumnRenamed("first", "doc_id").drop("digest"), "doc_id").join(texts, "doc_id"))
+    split = stored(shared.join(groups, F.col("doc_id") == F.col("node"), "left").select(
+        "band", "doc_id", "least", F.coalesce("component", "doc_id").alias("component")), "grouped")
+    mixed = stored(split.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.count(F.lit(1)).alias("n"))
+                   .where("x <> y").select("band", "n"), "mixed")
+    rest = (join_evenly(split.where("doc_id <> least").drop("least"), mixed.select("band"), "band", by="doc_id", counts=mixed)
+            .join(copies.select(F.col("first").alias("doc_id"), "bands"), "doc_id").join(texts, "doc_id"))
     across = links_across(stored(rest, "rest"), rarity, similarity)
     groups = components(links.union(across))
 
-    known = (signed.join(copies.select("digest", "first"), "digest")
-             .join(groups, F.col("first") == F.col("node"), "left")
-             .select("doc_id", F.coalesce("component", "first").alias("component")))
+    named = (copies.join(groups, F.col("first") == F.col("node"), "left")
+             .select("digest", F.coalesce("component", "first").alias("component")))
+    known = join_evenly(signed.select("doc_id", "digest"), named, "digest", by="doc_id", counts=copies).drop("digest")
     return (docs.select("doc_id").join(known, "doc_id", "left")
             .select("doc_id", F.coalesce("component", "doc_id").alias("component")))
 
@@ -300,9 +331,10 @@ def row_classes(rows: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     own = stored(rows.select("_row", F.col("doc_id").cast("long"))
                  .join(found.withColumnRenamed("doc_id", "_row"), "_row"), "classes")
     # Rows without an id come last, and among rows of one id the number decides.
-    first = own.groupBy("component").agg(F.min("doc_id").alias("component_id"), F.min(F.struct(
-        F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row")).alias("first"))
-    return own.join(first, "component").select("_row", "doc_id", "component_id", (F.col("first._row") == F.col("_row")).alias("kept"))
+    first = stored(own.groupBy("component").agg(F.min("doc_id").alias("component_id"), F.min(F.struct(
+        F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row"))["_row"].alias("first"), F.count(F.lit(1)).alias("n")), "first")
+    return (join_evenly(own, first.drop("n"), "component", by="_row", counts=first)
+            .select("_row", "doc_id", "component_id", (F.col("first") == F.col("_row")).alias("kept")))
 
 
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
