@@ -25,7 +25,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epiledger.llm.storage import table
+from epiledger.llm.storage import numbered, stored, table
 from epiledger.llm.words import NOT_SPACE, Words, find_words, hash_words, scramble, slices, window_hashes
 
 SIZE = 50
@@ -231,15 +231,30 @@ def remove_ranges(text, ranges):
     return cut(text, ranges)
 
 
+def placed(docs: DataFrame) -> DataFrame:
+    """``docs`` with a unique number in ``_at`` that ascends with ``doc_id``, null where that is: the id itself, if none repeats."""
+    ids = docs.where("doc_id is not null").groupBy("doc_id").count()
+    if ids.where("count > 1").isEmpty():
+        return docs.withColumn("_at", F.col("doc_id").cast("long"))
+    rows = numbered(docs)
+    places = stored(rows.where("doc_id is not null").select("doc_id", "_row").orderBy("doc_id", "_row")
+                    .select("_row", F.monotonically_increasing_id().alias("_at")), "places")
+    return rows.join(places, "_row", "left").drop("_row")
+
+
 def without_repeats(docs: DataFrame, size: int = SIZE, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
-    """(doc_id, n_words, n_removed, kept) for every row of ``docs`` (doc_id unique, text).
+    """(doc_id, n_words, n_removed, kept) for every row of ``docs`` (doc_id, text).
 
     A word goes when it lies in a window whose words also start somewhere in a
-    document with a smaller id.  Null texts have no words; a row without an id
-    keeps its words and removes none elsewhere.
+    document with a smaller id.  Rows that share an id are documents of their
+    own, one after the other, so of repeated rows one keeps its words.  Null
+    texts have no words; a row without an id keeps its words and removes none
+    elsewhere.
     """
-    ranges = repeated_ranges(docs, size, bucket_bytes).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
-    return (docs.select("doc_id", "text").join(ranges, "doc_id", "left")
+    rows = placed(docs.select("doc_id", "text"))
+    ranges = (repeated_ranges(rows.select(F.col("_at").alias("doc_id"), "text"), size, bucket_bytes)
+              .groupBy(F.col("doc_id").alias("_at")).agg(F.collect_list(F.struct("start", "end")).alias("ranges")))
+    return (rows.join(ranges, "_at", "left")
             .select("doc_id", remove_ranges("text", "ranges").alias("cut")).select("doc_id", "cut.*"))
 
 
