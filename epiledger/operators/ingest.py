@@ -159,10 +159,11 @@ def attach_history(provinces: DataFrame, payloads: DataFrame) -> DataFrame:
     A missing fetch, a null payload or a null URL gives '[]', so the row
     stays a province; ``history_ms``, the payload's fetch time, is then null.
     ``payloads`` is unique per (url, fetch_date), so the left join keeps exactly
-    one row per province row.
+    one row per province row.  Histories are long texts whose size Spark guesses
+    far too low, so they are merged in and never broadcast.
     """
     p = provinces.alias("p")
-    h = payloads.select("url", "fetch_date", "payload", "fetched_ms").alias("h")
+    h = payloads.select("url", "fetch_date", "payload", "fetched_ms").hint("merge").alias("h")
     joined = p.join(h, (F.col("p.statisticsData") == F.col("h.url"))
                     & (F.col("p.datetime") == F.col("h.fetch_date")), "left")
     cols = [c for c in provinces.columns if c not in ("statisticsData", "cities")]

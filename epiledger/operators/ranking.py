@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from epiledger.operators.reuse import shared
 
 
-def rank_rows(df: DataFrame, order: list[Column], rank_col: str = "rank") -> DataFrame:
+def rank_rows(df: DataFrame, order: list[Column], rank_col: str = "rank", ranges: list[Column] | None = None) -> DataFrame:
     """Add ``rank_col`` (a bigint) = 1, 2, ... following ``order`` (which should be total).
 
     A window with no partition would pull every row into one task.  Instead
@@ -23,8 +23,12 @@ def rank_rows(df: DataFrame, order: list[Column], rank_col: str = "rank") -> Dat
     branches read one materialisation whatever a recomputation after a lost
     executor would do; without one, both branches recompute the same
     deterministic plan (a total order, sorted within fixed ranges).
+
+    Spark finds the bounds of the ranges in a sample that it collects.  When
+    ``order`` holds long texts, pass ``ranges``: the same order with the texts
+    cut short, by which rows are then dealt to ranges.
     """
-    numbered = shared(df.repartitionByRange(*order)
+    numbered = shared(df.repartitionByRange(*(ranges or order))
                       .sortWithinPartitions(*order)
                       .withColumn("_id", F.monotonically_increasing_id()))
     numbered = numbered.withColumn("_range", F.shiftright(F.col("_id"), 33)) \

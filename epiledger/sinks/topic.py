@@ -15,6 +15,8 @@ from epiledger.schemas import MESSAGE_SCHEMA
 from epiledger.sinks.files import child_names, filesystem, read_text, write_text
 
 CLAIMS = "_claims"
+# Bytes of a message value by which messages are dealt to ranges of positions; a value can hold a whole history.
+VALUE_START = 128
 
 
 def encode_records(df: DataFrame, key: str, fields: list[str], partitions: int | None = None,
@@ -95,7 +97,9 @@ def publish_files(messages: DataFrame, path: str, topic: str, order: list[str] |
     fs, folder = filesystem(spark, path)
     fs.mkdirs(folder)
     placed = messages.withColumn("partition", F.coalesce("partition", F.lit(0)))
-    ranked = rank_rows(placed, [F.col(c).asc() for c in ["partition", *(order or []), "key", "value"]], "_rank")
+    before = [F.col(c).asc() for c in ["partition", *(order or []), "key"]]
+    ranked = rank_rows(placed, [*before, F.col("value").asc()], "_rank",
+                       ranges=[*before, F.substring("value", 1, VALUE_START).asc()])
     sizes = ranked.groupBy("partition").agg(F.min("_rank").alias("first"), F.count(F.lit(1)).alias("n")).collect()
     known = [] if stored is None else [stored.select("partition", "offset")]
     if any(n.endswith(".parquet") for n in child_names(spark, path)):
