@@ -82,8 +82,9 @@ def supply_balance_by_interval(signed: DataFrame, seconds: int = 10) -> DataFram
                     .agg(*_sums(LEDGER))
                     .withColumn("_day", F.floor(F.col("_start") / F.lit(86_400_000_000))))
     # Both levels read the per-interval sums; materialising them once keeps
-    # the decode and de-duplication from running for each level.
-    per_interval = shared(per_interval)
+    # the decode and de-duplication from running for each level.  Spark judges
+    # them by the compressed topic, so the join says that they are not broadcast.
+    per_interval = shared(per_interval).hint("merge")
     per_day = per_interval.groupBy("name", "_day").agg(*_sums(LEDGER))
     before_day = Window.partitionBy("name").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
     openings = per_day.select("name", "_day", *[

@@ -2,8 +2,10 @@
 
 import json
 
+from epiledger.operators import decode as D
 from epiledger.operators import ingest as I
 from epiledger.operators import ranking
+from epiledger.operators import supplies as S
 from epiledger.sinks.topic import publish_files
 from helpers import fetches, messages, page, wrap_script
 
@@ -23,6 +25,11 @@ def _stored(df, folder):
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def _movements(spark, folder):
+    values = [json.dumps({"count": n, "from": "采购", "name": "mask"}, ensure_ascii=False) for n in (5, 7, 9)]
+    return S.signed_movements(D.decode_supply_messages(_stored(messages(spark, values), folder)))
+
+
 def test_histories_are_not_broadcast(spark, scratch):
     log = fetches(spark, [("u", 200, '{"data":[{"dateId":20210201}]}', 1612144800000)])
     attached = I.attach_history(_pages(spark), I.history_payloads(_stored(log, f"{scratch}/log")))
@@ -30,6 +37,12 @@ def test_histories_are_not_broadcast(spark, scratch):
     assert [r["statisticsData"] for r in attached.collect()] == ['[{"dateId":20210201}]']
 
 
+def test_interval_sums_are_not_broadcast(spark, scratch):
+    running = S.supply_balance_by_interval(_movements(spark, f"{scratch}/m"))
+    assert "Broadcast" not in _plan(running)
+    assert [r["kc"] for r in running.collect()] == [21]
+
+
 def test_published_values_are_cut_short_where_ranges_are_sampled(spark, scratch, monkeypatch):
     seen, shared = [], ranking.shared
     monkeypatch.setattr(ranking, "shared", lambda df: seen.append(_plan(df)) or shared(df))
