@@ -124,11 +124,12 @@ def in_ranges(messages: DataFrame, ranges: DataFrame, block: int = 1 << 16) -> D
     """Each message with every one of the ``ranges`` (topic, partition, first, end, ...) that holds its offset.
 
     Both sides meet in blocks of offsets, so that a busy partition spreads over
-    many keys.  Ranges are cut at the end of their partition first.
+    many keys.  Ranges are cut at the end of their partition first.  They are
+    few in each block, so they are what a task looks messages up in.
     """
     ends = messages.groupBy(*PARTITION_KEY).agg(F.max("offset").alias("_last"))
     place = lambda offset: F.floor(offset / block)
     cut = (ranges.join(ends, PARTITION_KEY).where(F.col("first") <= F.col("_last"))
            .withColumn("_block", F.explode(F.sequence(place(F.col("first")), place(F.least(F.col("end") - 1, "_last"))))).drop("_last"))
-    return (messages.withColumn("_block", place(F.col("offset"))).join(cut, PARTITION_KEY + ["_block"])
+    return (messages.withColumn("_block", place(F.col("offset"))).join(cut.hint("shuffle_hash"), PARTITION_KEY + ["_block"])
             .where((F.col("offset") >= F.col("first")) & (F.col("offset") < F.col("end"))).drop("_block", "first", "end"))

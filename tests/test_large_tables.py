@@ -4,10 +4,11 @@ import json
 
 from epiledger.operators import decode as D
 from epiledger.operators import ingest as I
+from epiledger.operators import offsets as O
 from epiledger.operators import ranking
 from epiledger.operators import supplies as S
 from epiledger.sinks.topic import publish_files
-from helpers import fetches, messages, page, wrap_script
+from helpers import T0, fetches, messages, page, wrap_script
 
 
 def _plan(df) -> str:
@@ -43,6 +44,14 @@ def test_interval_sums_are_not_broadcast(spark, scratch):
     assert [r["kc"] for r in running.collect()] == [21]
 
 
+def test_messages_are_looked_up_in_ranges_and_not_broadcast(spark, scratch):
+    commits = spark.createDataFrame([("t", 0, "g", o, T0.replace(minute=m)) for m, o in enumerate([3, 1, 3])],
+                                    "topic string, partition int, groupid string, offset bigint, committed_at timestamp")
+    repeated = O.in_ranges(_movements(spark, f"{scratch}/m"), O.repeated_ranges(commits))
+    assert "ShuffledHashJoin" in _plan(repeated)
+    assert sorted(r["offset"] for r in repeated.collect()) == [1, 2]
+
+
 def test_published_values_are_cut_short_where_ranges_are_sampled(spark, scratch, monkeypatch):
     seen, shared = [], ranking.shared
     monkeypatch.setattr(ranking, "shared", lambda df: seen.append(_plan(df)) or shared(df))
