@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epiledger.functions.dates import DEFAULT_PATTERN, DEFAULT_ZONE, local_text_from_millis
-from epiledger.functions.json_values import integer_or_null, object_array, parse_value
+from epiledger.functions.json_values import computed_once, integer_or_null, object_array, parse_value
 from epiledger.functions.keys import route_partition
-from epiledger.operators.decode import keep_last_of_repeated_keys, parse_once
+from epiledger.operators.decode import keep_last_of_repeated_keys
 from epiledger.operators.latest import latest_per_key
 from epiledger.operators.reuse import shared
 from epiledger.schemas import COUNTERS
@@ -134,14 +134,19 @@ def latest_fetches(fetches: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
 
 
 def fetch_payloads(latest: DataFrame) -> DataFrame:
-    """(url, fetch_date, fetched_ms, payload): the ``data`` member of each fetched body, null if it has none."""
+    """(url, fetch_date, fetched_ms, payload): the ``data`` member of each fetched body, null if it has none.
+
+    The rows keep the order in which the latest fetches were found, so a merge
+    by address and date need not sort the long texts again.
+    """
     keep_last_of_repeated_keys(latest)
-    parsed = parse_once(latest, ["url", "fetch_date", "fetched_ms"], {"_v": parse_value(F.col("body"))})
-    data = F.expr("variant_get(_v, '$.data')")
-    payload = F.when(F.expr("schema_of_variant(_v)").startswith("OBJECT")
-                     & data.isNotNull() & ~F.expr("is_variant_null(variant_get(_v, '$.data'))"),
-                     F.to_json(data))
-    return parsed.select("url", "fetch_date", "fetched_ms", payload.alias("payload"))
+    return latest.select("url", "fetch_date", "fetched_ms", computed_once(parse_value(F.col("body")), _data_member).alias("payload"))
+
+
+def _data_member(value: Column) -> Column:
+    """The ``data`` member of a VARIANT object as JSON text; null if it is absent or null."""
+    data = F.variant_get(value, "$.data", "variant")
+    return F.when(F.schema_of_variant(value).startswith("OBJECT") & data.isNotNull() & ~F.is_variant_null(data), F.to_json(data))
 
 
 def history_payloads(fetches: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:

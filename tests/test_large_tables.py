@@ -1,6 +1,7 @@
 """Long texts and whole topics stay with the executors: they are neither broadcast nor collected in samples."""
 
 import json
+import re
 
 from epiledger.operators import decode as D
 from epiledger.operators import ingest as I
@@ -38,6 +39,13 @@ def test_histories_are_not_broadcast(spark, scratch):
     assert [r["statisticsData"] for r in attached.collect()] == ['[{"dateId":20210201}]']
 
 
+def test_histories_are_sorted_once_where_they_are_merged_in(spark, scratch):
+    log = fetches(spark, [("u", 200, '{"data":[{"dateId":20210201}]}', 1612144800000)])
+    plan = _plan(I.attach_history(_pages(spark), I.history_payloads(_stored(log, f"{scratch}/log"))))
+    assert "SortMergeJoin" in plan
+    assert not re.search(r"Sort \[url#\d+ ASC NULLS FIRST, fetch_date#\d+ ASC NULLS FIRST\]", plan)
+
+
 def test_interval_sums_are_not_broadcast(spark, scratch):
     running = S.supply_balance_by_interval(_movements(spark, f"{scratch}/m"))
     assert "Broadcast" not in _plan(running)
