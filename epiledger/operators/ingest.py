@@ -181,7 +181,8 @@ def fetch_failures(provinces: DataFrame, fetches: DataFrame, zone: str = DEFAULT
     """Province rows whose history fell back to '[]', with that day's fetch log.
 
     Repeated log rows are removed on a digest of the body, so the shuffle
-    moves fixed-size keys instead of whole response bodies.
+    moves fixed-size keys instead of whole response bodies.  The log's sums grow
+    with addresses and days, so they are merged in and never broadcast.
     """
     attached = attach_history(provinces.withColumn("_url", F.col("statisticsData")),
                               history_payloads(fetches, zone))
@@ -196,7 +197,7 @@ def fetch_failures(provinces: DataFrame, fetches: DataFrame, zone: str = DEFAULT
              .agg(F.count(F.lit(1)).alias("attempts"),
                   F.max(F.struct("fetched_ms", "status")).getField("status").alias("last_status")))
     joined = failed.alias("f").join(
-        stats.alias("s"), (F.col("f.url") == F.col("s.url")) & (F.col("f.datetime") == F.col("s.fetch_date")),
+        stats.hint("merge").alias("s"), (F.col("f.url") == F.col("s.url")) & (F.col("f.datetime") == F.col("s.fetch_date")),
         "left")
     return joined.select(
         "f.page_id", "f.pos", "f.datetime", "f.locationId", F.col("f.url").alias("url"),

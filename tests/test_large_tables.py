@@ -46,6 +46,13 @@ def test_histories_are_sorted_once_where_they_are_merged_in(spark, scratch):
     assert not re.search(r"Sort \[url#\d+ ASC NULLS FIRST, fetch_date#\d+ ASC NULLS FIRST\]", plan)
 
 
+def test_fetch_log_is_not_broadcast(spark, scratch):
+    log = fetches(spark, [("u", 500, None, 1612144800000), ("u", 404, None, 1612144800001)])
+    failed = I.fetch_failures(_pages(spark), _stored(log, f"{scratch}/log"))
+    assert "Broadcast" not in _plan(failed)
+    assert [(r["url"], r["attempts"], r["last_status"]) for r in failed.collect()] == [("u", 2, 404)]
+
+
 def test_interval_sums_are_not_broadcast(spark, scratch):
     running = S.supply_balance_by_interval(_movements(spark, f"{scratch}/m"))
     assert "Broadcast" not in _plan(running)
