@@ -77,7 +77,7 @@ def process_crawl_batch(batch: DataFrame, batch_id: int, tables: CrawlTables, pa
                                 ["url", "fetch_date"], ["fetched_ms", "body"])
         complete = once(I.attach_history(concerned, I.fetch_payloads(both)))
         old = tables.provinces.read(spark, touched=complete.select("month"), empty=complete, before=batch_id)
-        same = old.select("page_id", "pos", "statisticsData")
+        same = old.select("page_id", "pos", "statisticsData").hint("merge")  # whole histories: never broadcast
         changed = complete.join(same, ["page_id", "pos", "statisticsData"], "left_anti")
 
         records = I.route_by_key(I.case_feed(changed, cities), "msg_key", partitions)

@@ -9,6 +9,7 @@ from epiledger.operators import offsets as O
 from epiledger.operators import ranking
 from epiledger.operators import supplies as S
 from epiledger.sinks.topic import publish_files
+from epiledger.streaming import crawl_job
 from helpers import T0, fetches, messages, page, wrap_script
 
 
@@ -53,6 +54,20 @@ def test_fetch_log_is_not_broadcast(spark, scratch):
     assert [(r["url"], r["attempts"], r["last_status"]) for r in failed.collect()] == [("u", 2, 404)]
 
 
+def test_stored_histories_are_not_broadcast_to_find_changes(spark, scratch, monkeypatch):
+    plans, publish = [], crawl_job.publish_files
+    monkeypatch.setattr(crawl_job, "publish_files", lambda df, *a, **b: plans.append(_plan(df)) or publish(df, *a, **b))
+    tables = crawl_job.CrawlTables(f"{scratch}/tables")
+    provinces = [{"provinceName": "A", "locationId": 1, "statisticsData": "u", "cities": []}]
+    pages = page(spark, wrap_script(json.dumps(provinces)))
+    for n, day in enumerate([20210201, 20210202]):
+        log = fetches(spark, [("u", 200, '{"data":[{"dateId":%d}]}' % day, 1612144800000 + n)])
+        crawl_job.process_crawl_batch((pages if n == 0 else pages.limit(0)).unionByName(log, allowMissingColumns=True), n, tables)
+    changes = [line for line in plans[1].splitlines() if "LeftAnti" in line]
+    assert changes and not any("Broadcast" in line for line in changes)
+    assert [r["statisticsData"] for r in tables.read_provinces(spark).collect()] == ['[{"dateId":20210202}]']
+
+
 def test_interval_sums_are_not_broadcast(spark, scratch):
     running = S.supply_balance_by_interval(_movements(spark, f"{scratch}/m"))
     assert "Broadcast" not in _plan(running)
